@@ -57,6 +57,16 @@ def _shape_reason(fields: Column, expected: int) -> Column:
     )
 
 
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns behind a one-row generator.
+
+    Spark would otherwise copy their expressions into a later filter, once for every mention, and
+    split each line some twenty times.
+    """
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
 def parse_transactions(lines: DataFrame, line: Column, separator: str = SEPARATOR) -> DataFrame:
     """Add the five transaction columns and ``reason``, which is null for a valid line.
 
@@ -65,35 +75,28 @@ def parse_transactions(lines: DataFrame, line: Column, separator: str = SEPARATO
     fields = F.col("fields")
 
     def field(position: int) -> Column:
-        return F.when((F.size(fields) == 5) & (fields[position] != ""), fields[position])
-
-    reason = (
-        _shape_reason(fields, 5)
-        .when(fields.isNull(), "unreadable")
-        .when(F.col("amt").isNull(), "bad_amt")
-        .when(F.col("tdate").isNull(), "bad_tdate")
+        return F.when((F.size(fields) == 5) & (F.get(fields, position) != ""), F.get(fields, position))
+
+    typed = _computed_once(
+        _computed_once(lines, fields=split_fields(line, separator)),
+        id=field(0),
+        amt=parse_amount(field(1)),
+        tdate=parse_time(field(2)),
+        buid=field(3),
+        piid=field(4),
     )
-    columns = {
-        "id": field(0),
-        "amt": parse_amount(field(1)),
-        "tdate": parse_time(field(2)),
-        "buid": field(3),
-        "piid": field(4),
-    }
-    return (
-        lines.withColumn("fields", split_fields(line, separator))
-        .withColumns(columns)
-        .withColumn("reason", reason)
-        .drop("fields")
+    reason = F.when(fields.isNull(), "unreadable").otherwise(
+        _shape_reason(fields, 5).when(F.isnull("amt"), "bad_amt").when(F.isnull("tdate"), "bad_tdate")
     )
+    return typed.withColumn("reason", reason).drop("fields")
 
 
 def parse_pairs(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add ``buid``, ``piid`` and ``reason`` (null if valid) to two-field ``raw_line`` rows."""
-    fields = split_fields("raw_line", separator)
-    return lines.withColumns(
-        {"buid": F.get(fields, 0), "piid": F.get(fields, 1), "reason": _shape_reason(fields, 2)}
-    )
+    fields = F.col("fields")
+    columns = {"buid": F.get(fields, 0), "piid": F.get(fields, 1), "reason": _shape_reason(fields, 2)}
+    split = _computed_once(lines, fields=split_fields("raw_line", separator))
+    return split.withColumns(columns).drop("fields")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

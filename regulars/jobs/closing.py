@@ -16,7 +16,7 @@ from regulars.operators.history import parse_saved
 from regulars.operators.periods import in_months
 from regulars.operators.ratios import month_closes
 from regulars.schemas import PAIR
-from regulars.session import cached
+from regulars.session import staged
 from regulars.storage.store import Store, Table
 from regulars.storage.tables import CLOSED_RATIOS, LOOKBACK_SET, MONTH_SET
 
@@ -96,9 +96,11 @@ def close_month(store: Store, txns: DataFrame, as_of: date | Month) -> None:
         .groupBy(*PAIR)
         .agg(membership(closing).alias("closing"), membership(opening).alias("opening"))
     )
-    with store.commit(), cached(pairs):
-        _save_members(store, pairs.select(*PAIR, "closing.*"), closing)
-        open_month.replace_sets(store, pairs.select(*PAIR, "opening.*"), opening)
+    with staged(pairs) as both:
+        store.together(
+            lambda: _save_members(store, both.select(*PAIR, "closing.*"), closing),
+            lambda: open_month.replace_sets(store, both.select(*PAIR, "opening.*"), opening),
+        )
 
 
 def close_summary(store: Store, txns: DataFrame) -> DataFrame:
@@ -130,6 +132,12 @@ def history_changes(store: Store) -> DataFrame:
     return store.read(CLOSED_RATIOS).select("buid", "month_label", "rcr", kind.alias("change_kind"))
 
 
+def as_saved_ratios(store: Store) -> DataFrame:
+    """The stored history in the text form that ``import_history`` takes."""
+    text = F.when(F.isnull("all_cnt"), F.col("imported_text")).otherwise(F.col("rcr").cast("string"))
+    return store.read(CLOSED_RATIOS).select("buid", "month_label", text.alias("ratio_text"))
+
+
 def readable_history(store: Store) -> DataFrame:
     """``buid``, ``month`` and ``rcr`` of the stored entries that have a month and a value."""
     entries = store.read(CLOSED_RATIOS).where((F.col("ym") != UNDATED) & all_present("rcr"))

@@ -39,9 +39,10 @@ def _replace_set(store: Store, table: Table, pairs: DataFrame, month: Month) ->
 
 def replace_sets(store: Store, members: DataFrame, month: Month) -> None:
     """Put the sets described by ``customer_sets.members`` in place of the stored ones."""
-    with store.commit():
-        _replace_set(store, LOOKBACK_SET, sets.lookback_set(members), month)
-        _replace_set(store, MONTH_SET, sets.month_set(members), month)
+    store.together(
+        lambda: _replace_set(store, LOOKBACK_SET, sets.lookback_set(members), month),
+        lambda: _replace_set(store, MONTH_SET, sets.month_set(members), month),
+    )
 
 
 def rebuild_sets(store: Store, txns: DataFrame, month: Month) -> None:
@@ -60,12 +61,14 @@ def bootstrap(
 ) -> None:
     """Start ``month`` with the lookback from prepared files and its customers from ``txns``."""
     lines = parse_pairs(read_baseline_lines(store.spark, folder, line_end), separator)
-    with store.commit():
-        store.replace(REJECTED_BASELINE_LINES, rejected(lines))
+
+    def write_sets() -> None:
         _replace_set(store, LOOKBACK_SET, sets.distinct_pairs(accepted(lines)), month)
         customers = sets.flag_recurrent(sets.month_customers(txns, month), store.read(LOOKBACK_SET))
         _replace_set(store, MONTH_SET, customers, month)
 
+    store.together(write_sets, lambda: store.replace(REJECTED_BASELINE_LINES, rejected(lines)))
+
 
 def add_day(store: Store, txns: DataFrame, day: date) -> None:
     """The daily job: add the customers of the transactions dated ``day``."""

@@ -7,7 +7,7 @@ from regulars.operators.activity import monthly_totals, purchases
 from regulars.operators.ratios import count_customers, with_ym
 from regulars.operators.restatement import changed_customer_months, changed_ratios
 from regulars.schemas import PAIR
-from regulars.session import cached
+from regulars.session import staged
 from regulars.storage.store import Months, Store
 from regulars.storage.tables import CUSTOMER_MONTHS, LIVE_RATIOS
 
@@ -29,12 +29,18 @@ def start(store: Store, txns: DataFrame) -> None:
 
 def apply_moves(store: Store, moves: DataFrame) -> None:
     """Restate what ``purchase_moves`` bear on. Only the moved pairs are recomputed or written."""
-    with store.commit(), cached(moves):
-        stored = CUSTOMER_MONTHS.lookup(store, moves, PAIR)
-        with cached(changed_customer_months(stored, moves)) as changed:
-            CUSTOMER_MONTHS.upsert(store, changed, delete_if=F.col("txn_cnt") == 0)
-            points = changed_ratios(LIVE_RATIOS.lookup(store, changed, LIVE_RATIOS.key), changed)
-            LIVE_RATIOS.upsert(store, points, delete_if=F.col("all_cnt") == 0)
+
+    def upsert_ratios(changed: DataFrame) -> None:
+        points = changed_ratios(LIVE_RATIOS.lookup(store, changed, LIVE_RATIOS.key), changed)
+        LIVE_RATIOS.upsert(store, points, delete_if=F.col("all_cnt") == 0)
+
+    with store.commit(), staged(moves) as moved:
+        stored = CUSTOMER_MONTHS.lookup(store, moved, PAIR)
+        with staged(changed_customer_months(stored, moved)) as changed:
+            store.together(
+                lambda: CUSTOMER_MONTHS.upsert(store, changed, delete_if=F.col("txn_cnt") == 0),
+                lambda: upsert_ratios(changed),
+            )
 
 
 def customer_sets(store: Store, months: Months | None = None) -> DataFrame:

@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from regulars.functions.columns import all_present
 from regulars.functions.months import ym_or_undated
 from regulars.jobs import restating
-from regulars.operators.restatement import purchase_moves
-from regulars.operators.versions import latest_per_key, merge_report
+from regulars.operators.restatement import purchase_moves, replacements
+from regulars.operators.versions import merge_report
 from regulars.schemas import TXN_COLUMNS, checked_transactions
-from regulars.session import cached
 from regulars.storage.store import Months, Store
 from regulars.storage.tables import ARRIVAL_TYPE, ROWS_WITHOUT_ID, TRANSACTIONS
 
 
 def with_arrival(
     rows: DataFrame,
-    seq: Column | None,
+    seq: Column,
     at: Column | None = None,
     source: Column | None = None,
     part: Column | None = None,
@@ -26,16 +25,17 @@ def with_arrival(
     return rows.select(*TXN_COLUMNS, arrival.alias("arrival"), ym_or_undated("tdate").alias("ym"))
 
 
-def load_history(store: Store, txns: DataFrame) -> None:
+def load_history(store: Store, txns: DataFrame, restate: bool = False) -> None:
     """Replace the stored transactions with ``txns``, whose ids must be distinct.
 
-    No row is changed or left out: undated ones go to the month ``none``.
+    No row is changed or left out: undated ones go to the month ``none``. With ``restate``, the
+    store also keeps restated sets and ratios from now on.
     """
     rows = checked_transactions(txns).withColumn("ym", ym_or_undated("tdate"))
-    with store.commit():
+    if restate or restating.is_started(store):
+        store.together(lambda: TRANSACTIONS.load(store, rows), lambda: restating.start(store, txns))
+    else:
         TRANSACTIONS.load(store, rows)
-        if restating.is_started(store):
-            restating.start(store, txns)
 
 
 def read_transactions(store: Store, months: Months | None = None) -> DataFrame:
@@ -52,23 +52,19 @@ def upsert(store: Store, rows: DataFrame) -> None:
         if not restating.is_started(store):
             TRANSACTIONS.upsert(store, rows)
             return
-        with cached(TRANSACTIONS.lookup(store, rows, ["id"])) as old:
-            new = latest_per_key(old.unionByName(rows), ["id"], "arrival")
-            signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-            restating.apply_moves(store, purchase_moves(signed))
-        TRANSACTIONS.upsert(store, rows)
-
-
-def set_aside_without_id(store: Store, feed: DataFrame) -> DataFrame:
-    """Store the feed rows that have no id, and return the others."""
-    store.append(ROWS_WITHOUT_ID, feed.where(F.isnull("id")))
-    return feed.where(all_present("id"))
+        moves = purchase_moves(replacements(TRANSACTIONS.lookup(store, rows, ["id"]), rows))
+        store.together(
+            lambda: TRANSACTIONS.upsert(store, rows),
+            lambda: restating.apply_moves(store, moves),
+        )
 
 
 def upsert_feed(store: Store, feed: DataFrame) -> None:
-    """Apply feed rows that haven't been seen before; per id, the greatest ``seq`` wins."""
-    with store.commit():
-        upsert(store, with_arrival(set_aside_without_id(store, feed), F.col("seq")))
+    """Apply new feed rows: per id the greatest ``seq`` wins, and rows without id are set aside."""
+    store.together(
+        lambda: upsert(store, with_arrival(feed.where(all_present("id")), F.col("seq"))),
+        lambda: store.append(ROWS_WITHOUT_ID, feed.where(F.isnull("id"))),
+    )
 
 
 def merge_feed(store: Store, feed: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ REJECTED_LINES = Table("rejected_lines", f"{schemas.TXN_LINES}, reason string")
 
 def validate_lines(store: Store, lines: DataFrame, separator: str = SEPARATOR) -> None:
     """Replace both outputs, so that every line is in exactly one of them."""
-    with store.commit(), cached(parse_transactions(lines, F.col("raw_line"), separator)) as parsed:
-        store.replace(REJECTED_LINES, rejected(parsed))
-        store.replace(CLEAN_LINES, accepted(parsed))
+    with cached(parse_transactions(lines, F.col("raw_line"), separator)) as parsed:
+        store.together(
+            lambda: store.replace(REJECTED_LINES, rejected(parsed)),
+            lambda: store.replace(CLEAN_LINES, accepted(parsed)),
+        )

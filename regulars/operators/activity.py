@@ -1,6 +1,6 @@
 """From transactions to one row per customer, business and month: the base of every ratio.
 
-All three forms combine rows before they shuffle them, and shuffle by customer as well as by
+All forms combine rows before they shuffle them, and shuffle by customer as well as by
 business. What reaches a task for one pair is bounded by the calendar, so neither a supermarket
 nor a stand-in card with a third of all rows makes a task large.
 """
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from regulars.functions.columns import all_present, bit, or_zero, shifted_right
+from regulars.functions.columns import all_present, bit, or_false, or_zero, shifted_right
 from regulars.functions.months import LOOKBACK_MONTHS, month_index
 from regulars.schemas import PAIR
 
@@ -105,17 +105,24 @@ def pair_timeline() -> WindowSpec:
     return Window.partitionBy("piid", "buid").orderBy("month")
 
 
-def monthly_totals(rows: DataFrame, *totals: Column, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
-    """Per pair and month: ``txn_cnt``, further ``totals``, and the lookback's rows and months."""
+def monthly_totals(rows: DataFrame, *totals: Column) -> DataFrame:
+    """Per pair and month: ``txn_cnt``, further ``totals`` and ``is_recurrent``."""
+    gap = F.col("month") - F.lag("month").over(pair_timeline())
+    months = rows.groupBy(*PAIR, "month").agg(F.count("*").alias("txn_cnt"), *totals)
+    return months.withColumn("is_recurrent", or_false(gap <= LOOKBACK_MONTHS))
+
+
+def trailing_counts(
+    rows: DataFrame, min_prior: int = 1, lookback: int = LOOKBACK_MONTHS
+) -> DataFrame:
+    """Per pair and month, its rows, and its rows and purchase months in the lookback.
+
+    ``is_recurrent`` says that the lookback has at least ``min_prior`` rows.
+    """
     before = pair_timeline().rangeBetween(-lookback, -1)
-    return (
-        rows.groupBy(*PAIR, "month")
-        .agg(F.count("*").alias("txn_cnt"), *totals)
-        .withColumns(
-            {
-                "prior_txn_cnt": or_zero(F.sum("txn_cnt").over(before)),
-                "prior_month_cnt": F.count("*").over(before).cast("int"),
-            }
-        )
-        .withColumn("is_recurrent", F.col("prior_txn_cnt") > 0)
-    )
+    prior = {
+        "prior_txn_cnt": or_zero(F.sum("txn_cnt").over(before)),
+        "prior_month_cnt": F.count("*").over(before).cast("int"),
+    }
+    months = rows.groupBy(*PAIR, "month").agg(F.count("*").alias("txn_cnt"))
+    return months.withColumns(prior).withColumn("is_recurrent", F.col("prior_txn_cnt") >= min_prior)

@@ -19,6 +19,7 @@ from regulars.operators.activity import (
     pair_timeline,
     purchases,
     reach,
+    trailing_counts,
 )
 from regulars.operators.periods import in_months
 from regulars.schemas import PAIR
@@ -52,8 +53,7 @@ def ratio_series(txns: DataFrame, min_prior: int = 1, lookback: int = LOOKBACK_M
     if min_prior == 1 and lookback <= MAX_PACKED_LOOKBACK:
         customers = active_months(purchases(txns), lookback=lookback)
     else:
-        totals = monthly_totals(purchases(txns), lookback=lookback)
-        customers = totals.withColumn("is_recurrent", F.col("prior_txn_cnt") >= min_prior)
+        customers = trailing_counts(purchases(txns), min_prior, lookback)
     return count_customers(customers, "buid", "month")
 
 
@@ -156,12 +156,9 @@ def ratio_by_lookback_length(txns: DataFrame, lengths: Sequence[int]) -> DataFra
 def month_to_date(txns: DataFrame) -> DataFrame:
     """The ratio at the end of each day with a purchase, counted from the start of its month."""
     day = F.col("day")
-    is_recurrent = F.col("month") - F.lag("month").over(pair_timeline()) <= LOOKBACK_MONTHS
+    rows = purchases(txns, F.dayofmonth("tdate").alias("day"))
     by_first_day = (
-        purchases(txns, F.dayofmonth("tdate").alias("day"))
-        .groupBy(*PAIR, "month")
-        .agg(F.min(day).alias("first_day"), F.bit_or(bit(day)).alias("days"))
-        .withColumn("is_recurrent", is_recurrent)
+        monthly_totals(rows, F.min(day).alias("first_day"), F.bit_or(bit(day)).alias("days"))
         .groupBy("buid", "month", "first_day")
         .agg(
             F.count("*").alias("added"),

@@ -15,6 +15,21 @@ from regulars.operators.versions import feed_changes, latest_per_key
 from regulars.schemas import PAIR
 
 
+def replacements(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The rows that leave (``sign`` -1) and enter (+1) the table when ``arriving`` is upserted.
+
+    ``stored`` holds the current rows of the arriving ids; the greater ``arrival`` wins.
+    """
+    place = F.struct("tdate", *PAIR)
+    both = stored.withColumn("old", place).unionByName(arriving, allowMissingColumns=True)
+    return (
+        both.groupBy("id")
+        .agg(F.max("old").alias("old"), F.max_by(place, F.struct("arrival")).alias("new"))
+        .select(F.posexplode(F.array("old", "new")).alias("side", "place"))
+        .select("place.*", (2 * F.col("side") - 1).alias("sign"))
+    )
+
+
 def purchase_moves(signed_txns: DataFrame) -> DataFrame:
     """The net change ``delta`` of each pair's monthly count, from rows with a ``sign`` of ±1."""
     moves = purchases(signed_txns, "sign").groupBy(*PAIR, "month").agg(F.sum("sign").alias("delta"))

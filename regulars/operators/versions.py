@@ -9,6 +9,7 @@ from regulars.functions.columns import all_present, or_false
 from regulars.functions.months import month_index, month_text
 from regulars.functions.times import seconds_between
 from regulars.operators import skew
+from regulars.operators.keys import key_set
 from regulars.schemas import TXN_COLUMNS, TXN_VALUES
 
 
@@ -34,8 +35,8 @@ def feed_winners(feed: DataFrame, *totals: Column) -> DataFrame:
 
 def apply_feed(txns: DataFrame, feed: DataFrame) -> DataFrame:
     """The table after the whole feed: each id's last row is inserted or replaces the stored one."""
-    winners = feed_winners(feed).select(*TXN_COLUMNS)
-    return txns.select(*TXN_COLUMNS).join(winners, "id", "left_anti").unionByName(winners)
+    untouched = txns.select(*TXN_COLUMNS).join(key_set(feed, ["id"]), "id", "left_anti")
+    return untouched.unionByName(feed_winners(feed).select(*TXN_COLUMNS))
 
 
 def feed_changes(txns: DataFrame, feed: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def feed_changes(txns: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _rows_of_feed_ids(txns: DataFrame, feed: DataFrame) -> DataFrame:
     """Narrow the large table first: if the feed is small, the table then needs no shuffle."""
-    return txns.join(feed.select("id").distinct(), "id", "left_semi")
+    return txns.join(key_set(feed, ["id"]), "id", "left_semi")
 
 
 def merge_report(txns: DataFrame, feed: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from regulars.operators import audits, restatement, versions
 from regulars.operators.ratios import with_ym
 from regulars.plans.defaults import CURRENT_MONTH, new_store
 from regulars.sources.parquet import read_table
-from regulars.streaming.ingest import start_from_history
 
 
 def _txns_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -28,7 +27,7 @@ def affected_business_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored ratio history up to date with the feed, and list the points that changed."""
     store, (txns, feed) = new_store(spark), _txns_and_feed(spark, data_dir)
-    start_from_history(store, txns)
+    transactions.load_history(store, txns, restate=True)
     before = restating.ratio_history(store)
     transactions.upsert_feed(store, feed)
     return restatement.ratio_differences(before, restating.ratio_history(store))

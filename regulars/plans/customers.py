@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from regulars.functions.months import Month, month_text
 from regulars.operators import customer_sets as sets
 from regulars.operators import overlap, retention
-from regulars.operators.activity import monthly_totals, purchases
+from regulars.operators.activity import purchases, trailing_counts
 from regulars.operators.ratios import with_ym
 from regulars.plans.defaults import CURRENT_MONTH, PREVIOUS_MONTH
 from regulars.schemas import PAIR
@@ -63,7 +63,7 @@ def customer_set_shards(
 
 def customer_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer at every business in every month they bought, with their trailing year."""
-    return with_ym(monthly_totals(purchases(read_table(spark, data_dir, "txns"))))
+    return with_ym(trailing_counts(purchases(read_table(spark, data_dir, "txns"))))
 
 
 def lookback_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def stream_customer_sets(
 ) -> DataFrame:
     """Month and recurrent sets kept current from the feed, honouring late rows and corrections."""
     store = new_store(spark)
-    ingest.start_from_history(store, read_table(spark, data_dir, "txns"))
+    transactions.load_history(store, read_table(spark, data_dir, "txns"), restate=True)
     ingest.ingest_feed(replay(spark, data_dir, "txn_feed"), store, new_run(spark))
     return restating.customer_sets(store).where(F.col("ym") >= str(first))
 

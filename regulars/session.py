@@ -1,13 +1,12 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regulars.storage.files import Location
+from regulars.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,9 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts as long as the application."""
-    folder = Location(spark, shared_folder(spark)) / f"regulars-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return str(folder)
+    return str(TemporaryFolder(spark, shared_folder(spark)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,6 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a block, so that a stream leaves nothing behind."""
+    spark = rows.sparkSession
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk while several writes use them."""

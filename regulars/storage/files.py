@@ -62,9 +62,21 @@ class Location:
         self._files.setTimes(self._path, epoch_ms, -1)
         return self._files.getFileStatus(self._path).getModificationTime() == epoch_ms
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that didn't exist before, and remove it when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``: the only thing that this library deletes.
+
+    It is removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/regulars-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regulars.operators.keys import key_set
 from regulars.operators.versions import latest_per_key
-from regulars.session import cached
 from regulars.storage.store import Months, Store, Table
 
 _UPSERT_NO = "upsert_no"
@@ -55,26 +55,25 @@ class KeyedTable:
         return len(store.folders(self.buffer))
 
     def read(self, store: Store, months: Months | None = None) -> DataFrame:
-        """The current rows, each key once. Only the given months of the main table are opened."""
+        """The current rows of the table or of some months, each key once."""
         months = None if months is None else [str(month) for month in months]
         with store.commit():
             if not self.buffered_upserts(store):
                 return store.read(self.main, months)
-            return self._merged(store, self._pending(store), months)
+            return self._merged(store, key_set(store.read(self.buffer), self.key), months)
 
     def lookup(self, store: Store, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that match ``wanted`` on some of the key columns.
 
         The table is narrowed before it meets the buffer, so a small batch only scans it.
         """
-        wanted = wanted.select(*on).distinct()
+        keys = key_set(wanted, on)
         with store.commit():
             stored = store.read(self.main)
             if not self.buffered_upserts(store):
-                return stored.join(wanted, list(on), "left_semi")
+                return stored.join(keys, list(on), "left_semi")
             rows = stored.unionByName(store.read(self.buffer), allowMissingColumns=True)
-        latest = self._latest(rows.join(wanted, list(on), "left_semi"))
-        return latest.where(~F.col("is_deleted").eqNullSafe(True)).select(*stored.columns)
+        return self._winners(rows.join(keys, list(on), "left_semi")).select(*stored.columns)
 
     def flush(self, store: Store) -> list[str]:
         """Move the buffer into the main table, and return the months that were rewritten.
@@ -84,32 +83,28 @@ class KeyedTable:
         with store.commit():
             if not self.buffered_upserts(store):
                 return []
-            with cached(self._pending(store)) as pending:
-                touched = pending.select("ym")
-                if "ym" not in self.key:
-                    replaced = store.read(self.main).join(pending, list(self.key), "left_semi")
-                    touched = touched.union(replaced.select("ym"))
-                months = sorted(row.ym for row in touched.distinct().collect())
-                store.replace(self.main, self._merged(store, pending, months), months)
+            buffered = store.read(self.buffer)
+            keys, touched = key_set(buffered, self.key), buffered.select("ym")
+            if "ym" not in self.key:
+                replaced = store.read(self.main).join(keys, list(self.key), "left_semi")
+                touched = touched.union(replaced.select("ym"))
+            months = sorted(row.ym for row in touched.distinct().collect())
+            store.replace(self.main, self._merged(store, keys, months), months)
             store.clear(self.buffer)
         return months
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.version or _UPSERT_NO)
-
-    def _pending(self, store: Store) -> DataFrame:
-        """The buffer's last word on each key, unless the main table has a greater version."""
-        latest = self._latest(store.read(self.buffer))
-        if self.version is None:
-            return latest
-        stored = store.read(self.main).select(*self.key, self.version)
-        outdated = [latest[column] == stored[column] for column in self.key]
-        outdated.append(latest[self.version] < stored[self.version])
-        return latest.join(stored, outdated, "left_anti")
-
-    def _merged(self, store: Store, pending: DataFrame, months: list[str] | None) -> DataFrame:
-        stored = store.read(self.main, months)
-        upserted = pending.where(~F.col("is_deleted")).select(*stored.columns)
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        latest = latest_per_key(rows, self.key, self.version or _UPSERT_NO)
+        return latest.where("is_deleted IS NOT TRUE")
+
+    def _merged(self, store: Store, buffered_keys: DataFrame, months: list[str] | None) -> DataFrame:
+        key, stored, rivals = list(self.key), store.read(self.main, months), store.read(self.buffer)
+        if self.version:
+            # A flushed row, in whichever month, may be newer than the one that arrived after it.
+            versioned = store.read(self.main).where(F.isnotnull(self.version))
+            contested = versioned.join(buffered_keys, key, "left_semi")
+            rivals = rivals.unionByName(contested, allowMissingColumns=True)
+        winners = self._winners(rivals).select(*stored.columns)
         if months is not None:
-            upserted = upserted.where(F.col("ym").isin(months))
-        return upserted.unionByName(stored.join(pending, list(self.key), "left_anti"))
+            winners = winners.where(F.col("ym").isin(months))
+        return winners.unionByName(stored.join(buffered_keys, key, "left_anti"))

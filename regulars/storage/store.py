@@ -14,13 +14,15 @@ A store has one writer at a time and any number of readers. Nothing in it is eve
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regulars.functions.months import Month
@@ -35,15 +37,17 @@ Months = Iterable[Month | str]
 class Table:
     """Name, columns and layout of a stored table.
 
-    A ``monthly`` table has one folder per value of its ``ym`` column. Files hold disjoint, sorted
-    ranges of ``cluster_by``, so Parquet statistics let a filter on its first column skip the rest,
-    and a huge month or business is spread over as many files as it needs.
+    A ``monthly`` table has one folder per value of its ``ym`` column. Each file is in the order
+    of ``sort_by``, so Parquet statistics let a filter on its first column skip most pages. The
+    files of a ``ranged`` table also hold disjoint ranges, which costs a sampling pass when writing
+    and lets readers skip whole files. A huge month is spread over as many files as it needs.
     """
 
     name: str
     columns: str
     monthly: bool = False
-    cluster_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    ranged: bool = False
     file_format: str = "parquet"
 
 
@@ -55,6 +59,8 @@ class Store:
         self.root = Location(spark, root)
         self._commits = self.root / "_commits"
         self._changing = False
+        # Written folders never change, so a stream needn't list the same files for every batch.
+        self._open = lru_cache(maxsize=32)(self._open_folders)
         latest = self._commits.last_match("*.json")
         self.version = int(latest.removesuffix(".json")) if latest else 0
         self._state = self._load(self.version)
@@ -78,14 +84,16 @@ class Store:
         finally:
             self._changing = False
 
+    def together(self, *steps: Callable[[], object]) -> None:
+        """Run steps that write different tables at the same time, as part of one commit."""
+        targets = [inheritable_thread_target(self.spark)(step) for step in steps]
+        with self.commit(), ThreadPoolExecutor(len(steps)) as pool:
+            for running in [pool.submit(target) for target in targets]:
+                running.result()
+
     def read(self, table: Table, months: Months | None = None) -> DataFrame:
         """The table, or some months of it, as of now. Later commits don't change the result."""
-        schema = StructType.fromDDL(table.columns)
-        folders = self.folders(table, months)
-        if not folders:
-            return _conformed(self.spark.range(0).where(F.lit(False)).drop("id"), schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.load(folders, table.file_format).select(*schema.names)
+        return self._open(table, tuple(self.folders(table, months)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns that ``rows`` lacks are stored as null; others are left out."""
@@ -154,13 +162,23 @@ class Store:
             return {"tables": {}, "notes": {}}
         return json.loads((self._commits / _commit_name(version)).read_text())
 
+    def _open_folders(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
+        if not folders:
+            return _conformed(self.spark.range(0).drop("id").limit(0), table)
+        schema = _schema(table)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+        return reader.load(list(folders), table.file_format).selectExpr(*schema.names)
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder, and return the folder of each month that got rows."""
         partition = ["ym"] if table.monthly else []
-        rows = _conformed(rows, StructType.fromDDL(table.columns))
-        if table.cluster_by:
-            layout = [*partition, *table.cluster_by]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        rows = _conformed(rows, table)
+        if table.ranged:
+            rows = rows.repartitionByRange(*partition, *table.sort_by)
+        elif table.monthly and table.sort_by:
+            rows = rows.hint("rebalance", "ym")
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*partition, *table.sort_by)
         folder = f"{table.name}/write=w{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.save(f"{self.root}/{folder}", table.file_format, partitionBy=partition or None)
         if not table.monthly:
@@ -173,13 +191,17 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+@lru_cache(maxsize=None)
+def _schema(table: Table) -> StructType:
+    return StructType.fromDDL(table.columns)
+
+
+def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in present else 'NULL'} "
+            f"AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in _schema(table)
+        )
     )

@@ -14,7 +14,8 @@ TRANSACTIONS = KeyedTable(
         "transactions",
         f"{schemas.TXNS}, arrival {ARRIVAL_TYPE}, ym string",
         monthly=True,
-        cluster_by=(*PAIR, "id"),
+        sort_by=(*PAIR, "id"),
+        ranged=True,
     ),
     key=("id",),
     version="arrival",
@@ -24,12 +25,12 @@ ROWS_WITHOUT_ID = Table("rows_without_id", schemas.FEED)
 # The sets of the open month, kept by the daily and monthly jobs. The recurrent set is the
 # flagged part of the month set, so the two can't drift apart.
 LOOKBACK_SET = Table(
-    "lookback_set", "ym string, buid string, piid string, last_month int", cluster_by=PAIR
+    "lookback_set", "ym string, buid string, piid string, last_month int", sort_by=PAIR
 )
 MONTH_SET = Table(
     "month_set",
     "ym string, buid string, piid string, is_recurrent boolean, added_on date",
-    cluster_by=PAIR,
+    sort_by=PAIR,
 )
 
 # Ratios as they stood when their month was closed, and entries imported from an earlier system.
@@ -38,7 +39,7 @@ CLOSED_RATIOS = Table(
     "buid string, month_label string, lookback_cnt bigint, all_cnt bigint, recur_cnt bigint, "
     "rcr double, imported_text string, ym string",
     monthly=True,
-    cluster_by=("buid",),
+    sort_by=("buid",),
 )
 
 # The sets and ratios of all months, restated whenever a late or corrected row bears on them.
@@ -47,7 +48,7 @@ CUSTOMER_MONTHS = KeyedTable(
         "customer_months",
         "buid string, piid string, txn_cnt bigint, is_recurrent boolean, ym string",
         monthly=True,
-        cluster_by=PAIR,
+        sort_by=PAIR,
     ),
     key=(*PAIR, "ym"),
 )
@@ -57,7 +58,7 @@ LIVE_RATIOS = KeyedTable(
         "buid string, all_cnt bigint, recur_cnt bigint, rcr double, has_arrivals boolean, "
         "ym string",
         monthly=True,
-        cluster_by=("buid",),
+        sort_by=("buid",),
     ),
     key=("buid", "ym"),
 )

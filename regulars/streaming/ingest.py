@@ -36,14 +36,16 @@ def ingest_files(
         # A block of a file is read in order by one task, so these numbers rise within it.
         numbered = batch.withColumn("line_no", F.monotonically_increasing_id())
         with cached(parse_transactions(numbered, F.col("raw_line"), separator)) as parsed:
-            store.append(QUARANTINED_LINES, rejected(parsed))
             rows = transactions.with_arrival(
                 accepted(parsed),
                 source=F.col("file_name"),
                 part=F.col("block_start"),
                 seq=F.col("line_no"),
             )
-            transactions.upsert(store, rows)
+            store.together(
+                lambda: transactions.upsert(store, rows),
+                lambda: store.append(QUARANTINED_LINES, rejected(parsed)),
+            )
 
     lines = stream_lines(store.spark, folder, line_end)
     apply_batches(lines, store, run, apply, [*UPSERTED_TABLES, QUARANTINED_LINES])
@@ -59,7 +61,6 @@ def ingest_messages(messages: DataFrame, store: Store, run: Run) -> None:
         with cached(decode(batch)) as parsed:
             known = store.read(QUARANTINED_MESSAGES)
             unseen = rejected(parsed).join(known, list(MESSAGE_POSITION), "left_anti")
-            store.append(QUARANTINED_MESSAGES, unseen)
             rows = transactions.with_arrival(
                 accepted(parsed),
                 at=F.col("msg_time"),
@@ -67,7 +68,10 @@ def ingest_messages(messages: DataFrame, store: Store, run: Run) -> None:
                 part=F.col("msg_partition"),
                 seq=F.col("msg_offset"),
             )
-            transactions.upsert(store, rows)
+            store.together(
+                lambda: transactions.upsert(store, rows),
+                lambda: store.append(QUARANTINED_MESSAGES, unseen),
+            )
 
     apply_batches(messages, store, run, apply, [*UPSERTED_TABLES, QUARANTINED_MESSAGES])
 
@@ -81,14 +85,6 @@ def ingest_feed(feed: DataFrame, store: Store, run: Run) -> None:
     apply_batches(feed, store, run, apply, [*UPSERTED_TABLES, ROWS_WITHOUT_ID])
 
 
-def start_from_history(store: Store, history: DataFrame) -> None:
-    """Load the transactions and build their restated sets and ratios, unless that is done."""
-    with store.commit():
-        if not restating.is_started(store):
-            transactions.load_history(store, history)
-            restating.start(store, history)
-
-
 def files_to_ratios(
     history: DataFrame,
     folder: str,
@@ -101,5 +97,6 @@ def files_to_ratios(
 
     Called again with the same store and checkpoint, it goes on where it stopped.
     """
-    start_from_history(store, history)
+    if not restating.is_started(store):
+        transactions.load_history(store, history, restate=True)
     ingest_files(folder, store, run, separator, line_end)

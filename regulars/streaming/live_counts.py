@@ -18,7 +18,7 @@ CUSTOMER_ESTIMATES = KeyedTable(
         "customer_estimates",
         "buid string, ym string, row_cnt bigint, customer_est bigint",
         monthly=True,
-        cluster_by=("buid",),
+        sort_by=("buid",),
     ),
     key=("buid", "ym"),
 )

@@ -28,7 +28,7 @@ ARRIVAL_WINDOWS = KeyedTable(
         "window_start timestamp_ntz, row_cnt bigint, business_cnt bigint, top_buid string, "
         "top_cnt bigint, ym string",
         monthly=True,
-        cluster_by=("window_start",),
+        sort_by=("window_start",),
     ),
     key=("window_start", "ym"),
 )
@@ -57,8 +57,11 @@ def track_arrivals(feed: DataFrame, store: Store, run: Run, window_s: int = WIND
             months = [row.ym for row in tallies.select("ym").distinct().collect()]
             touched = tallies.select("window_start").distinct()
             earlier = store.read(WINDOW_TALLIES, months).join(touched, "window_start", "left_semi")
-            store.append(WINDOW_TALLIES, tallies)
-            ARRIVAL_WINDOWS.upsert(store, _window_summaries(tallies.unionByName(earlier)))
+            summaries = _window_summaries(tallies.unionByName(earlier))
+            store.together(
+                lambda: store.append(WINDOW_TALLIES, tallies),
+                lambda: ARRIVAL_WINDOWS.upsert(store, summaries),
+            )
 
     arrivals = feed.select(window_start(F.col("received_at"), window_s).alias("window_start"), "buid")
     apply_batches(arrivals, store, run, apply, [WINDOW_TALLIES, ARRIVAL_WINDOWS])

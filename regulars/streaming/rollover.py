@@ -19,22 +19,19 @@ def ingest_and_close(feed: DataFrame, store: Store, run: Run, first_month: Month
     wherever the batch boundaries fall. A closed month is never counted again.
     """
 
-    def upsert(rows: DataFrame) -> None:
-        transactions.upsert(store, transactions.with_arrival(rows, F.col("seq")))
-
     def apply(batch: DataFrame) -> None:
         received_in = batch.select(month_index("received_at").alias("month")).distinct()
-        waiting = transactions.set_aside_without_id(store, batch)
+        waiting = batch
         for reached in sorted(Month(row.month) for row in received_in.collect()):
             opened = open_month.month_of(store) or first_month
             if reached <= opened:
                 continue
             is_due = F.col("received_at") < time_literal(reached.first_day)
-            upsert(waiting.where(is_due))
+            transactions.upsert_feed(store, waiting.where(is_due))
             waiting = waiting.where(~is_due)
             txns = transactions.read_transactions(store, opened.lookback_start.through(reached))
             closing.close_months(store, txns, opened, reached - 2)
             closing.close_month(store, txns, reached)
-        upsert(waiting)
+        transactions.upsert_feed(store, waiting)
 
     apply_batches(feed, store, run, apply, [*UPSERTED_TABLES, ROWS_WITHOUT_ID])

@@ -11,6 +11,7 @@ from regulars.functions.months import Month, month_index, ym, ym_or_undated
 from regulars.functions.times import time_literal
 from regulars.operators.activity import purchases
 from regulars.operators.customer_sets import distinct_pairs
+from regulars.operators.keys import key_set
 from regulars.operators.periods import in_month
 from regulars.operators.skew import find_hot_keys, salted_join
 from regulars.operators.versions import feed_winners, without_resends
@@ -29,7 +30,7 @@ PUNCTUAL_ROWS = Table("punctual_rows", f"{schemas.FEED}, ym string", monthly=Tru
 DISTINCT_SENDS = Table("distinct_sends", f"{schemas.FEED}, ym string", monthly=True)
 LAST_SENDS = KeyedTable(
     Table(
-        "last_sends", f"{schemas.FEED}, ym string", monthly=True, cluster_by=("received_at", "seq")
+        "last_sends", f"{schemas.FEED}, ym string", monthly=True, sort_by=("received_at", "seq")
     ),
     key=("id",),
 )
@@ -67,14 +68,12 @@ def divert_late_rows(feed: DataFrame, txns: DataFrame, store: Store, run: Run) -
     stored = purchases(txns, "id")
     hot_in_stored = find_hot_keys(stored, place)
 
-    def apply(batch: DataFrame) -> None:
-        store.append(PUNCTUAL_ROWS, _by_month_received(batch.where(~is_late)))
+    def append_late(batch: DataFrame) -> None:
         late = batch.where(is_late).withColumns(
             {"month": month_index("tdate"), "months_late": months_late}
         )
-        wanted = late.select(*place).distinct()
         members = (
-            salted_join(stored, wanted, place, "left_semi", "id", hot_in_stored)
+            salted_join(stored, key_set(late, place), place, "left_semi", "id", hot_in_stored)
             .select(*place, F.lit(True).alias("is_member"))
             .distinct()
         )
@@ -82,6 +81,12 @@ def divert_late_rows(feed: DataFrame, txns: DataFrame, store: Store, run: Run) -
         marked = salted_join(late, members, place, "left", "seq")
         store.append(LATE_ROWS, marked.select("*", ym(), is_new_member.alias("is_new_member")))
 
+    def apply(batch: DataFrame) -> None:
+        store.together(
+            lambda: append_late(batch),
+            lambda: store.append(PUNCTUAL_ROWS, _by_month_received(batch.where(~is_late))),
+        )
+
     apply_batches(feed, store, run, apply, [PUNCTUAL_ROWS, LATE_ROWS])
 
 
@@ -101,7 +106,9 @@ def drop_resends(feed: DataFrame, store: Store, run: Run, within_s: int = RESEND
         is_near = F.col("received_at").between(time_literal(start), time_literal(end))
         predecessors = LAST_SENDS.read(store, Month.of(start).through(Month.of(end))).where(is_near)
         kept = without_resends(batch, predecessors, within_s)
-        store.append(DISTINCT_SENDS, _by_month_received(kept))
-        LAST_SENDS.upsert(store, _by_month_received(feed_winners(batch)))
+        store.together(
+            lambda: store.append(DISTINCT_SENDS, _by_month_received(kept)),
+            lambda: LAST_SENDS.upsert(store, _by_month_received(feed_winners(batch))),
+        )
 
     apply_batches(feed, store, run, apply, [DISTINCT_SENDS, LAST_SENDS])
