@@ -11,7 +11,7 @@ from regulars import plans, schemas
 from regulars.functions.months import Month
 from regulars.functions.parsing import SEPARATOR
 from regulars.jobs import baseline, closing, open_month, reads, transactions
-from regulars.operators import history, lookups, ratios
+from regulars.operators import ratios
 from regulars.session import build_session
 from regulars.sources.messages import stream_kafka
 from regulars.sources.parquet import stream_parquet
@@ -42,6 +42,9 @@ OPTIONS = {
     "--business": dict(required=True, help="business id"),
     "--customer": dict(required=True, help="payment instrument id"),
     "--businesses": dict(type=int, default=5, help="how many to show (default: %(default)s)"),
+    "--requests": dict(required=True, help="Parquet log of interactive requests"),
+    "--pairs": dict(type=int, default=100, help="how many to keep (default: %(default)s)"),
+    "--precomputed": dict(action="store_true", help="accept a precomputed answer"),
     "--min-prior": dict(type=int, default=1, help="transactions needed in the lookback"),
     "--keep-commits": dict(type=int, default=10, help="latest commits that must stay readable"),
     "--output": dict(help="write the result to this new Parquet folder instead of printing it"),
@@ -68,18 +71,24 @@ def _run(args: Arguments) -> Run:
     return Run(args.checkpoint, args.every, args.flush_every)
 
 
-def _open(spark: SparkSession, args: Arguments) -> tuple[Store, DataFrame]:
-    """An existing store and its transactions. A mistyped path must not pass for an empty store."""
+def _existing_store(spark: SparkSession, args: Arguments) -> Store:
+    """A mistyped path must not pass for an empty store."""
     store = Store(spark, args.store)
     if store.version == 0:
         raise SystemExit(f"nothing is stored in {args.store}")
+    return store
+
+
+def _open(spark: SparkSession, args: Arguments) -> tuple[Store, DataFrame]:
+    store = _existing_store(spark, args)
     return store, transactions.read_transactions(store)
 
 
 @command("--store", "--history", "--restate")
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load the existing transactions, replacing those stored."""
-    transactions.load_history(Store(spark, args.store), spark.read.parquet(args.history), args.restate)
+    store, existing = Store(spark, args.store), spark.read.parquet(args.history)
+    transactions.load_history(store, existing, args.restate)
 
 
 @command("--store", "--saved")
@@ -138,9 +147,9 @@ def merge(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("--store")
 def flush(spark: SparkSession, args: Arguments) -> None:
     """Move buffered upserts into the main tables."""
-    store, _ = _open(spark, args)
+    store = _existing_store(spark, args)
     for table in ingest.UPSERTED_TABLES:
-        print(f"{table.main.name}: {len(table.flush(store))} months rewritten")
+        table.flush(store)
 
 
 @command("--store", "--folder", "--month", "--separator")
@@ -180,17 +189,26 @@ def roll_lookback(spark: SparkSession, args: Arguments) -> None:
     open_month.roll_lookback(*_open(spark, args), args.month)
 
 
-@command("--store", "--business", "--customer", "--output")
+@command("--store", "--requests", "--pairs", "--output")
+def precompute_pairs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the answers to the most frequent pair lookups, and list the pairs."""
+    store, txns = _open(spark, args)
+    requests = spark.read.schema(schemas.REQUESTS).parquet(args.requests)
+    reads.precompute_frequent_pairs(store, txns, requests, args.pairs)
+    return reads.frequent_pairs(store).orderBy("pos")
+
+
+@command("--store", "--business", "--customer", "--precomputed", "--output")
 def pair(spark: SparkSession, args: Arguments) -> DataFrame:
     """List a customer's transactions at a business."""
-    _, txns = _open(spark, args)
-    return lookups.transactions_for(txns, args.business, args.customer)
+    store = _existing_store(spark, args)
+    return reads.pair_transactions(store, args.business, args.customer, args.precomputed)
 
 
 @command("--store", "--business", "--output")
 def ratio(spark: SparkSession, args: Arguments) -> DataFrame:
     """List a business's closed ratios and its live one."""
-    store, _ = _open(spark, args)
+    store = _existing_store(spark, args)
     return reads.ratio_history(store, args.business)
 
 
@@ -205,15 +223,13 @@ def series(spark: SparkSession, args: Arguments) -> DataFrame:
 def report(spark: SparkSession, args: Arguments) -> None:
     """Print the history and current ratio of the first few businesses active in a month."""
     store, txns = _open(spark, args)
-    saved = closing.as_saved_ratios(store)
-    shown = history.ratio_report(txns, saved, Month.of(args.as_of), args.businesses)
-    print(*reads.report_lines(shown), sep="\n")
+    reads.print_report(txns, closing.as_saved_ratios(store), args.as_of, args.businesses)
 
 
 @command("--store", "statement", "--output")
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL over views of the stored tables."""
-    store, _ = _open(spark, args)
+    store = _existing_store(spark, args)
     reads.register_views(store)
     return spark.sql(args.statement)
 
@@ -221,7 +237,7 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("--store", "--keep-commits")
 def superseded(spark: SparkSession, args: Arguments) -> None:
     """List the folders that no recent commit uses, for a retention job to remove."""
-    for folder in Store(spark, args.store).superseded(args.keep_commits):
+    for folder in _existing_store(spark, args).superseded(args.keep_commits):
         print(folder)
 
 

@@ -75,7 +75,8 @@ def parse_transactions(lines: DataFrame, line: Column, separator: str = SEPARATO
     fields = F.col("fields")
 
     def field(position: int) -> Column:
-        return F.when((F.size(fields) == 5) & (F.get(fields, position) != ""), F.get(fields, position))
+        text = F.get(fields, position)
+        return F.when((F.size(fields) == 5) & (text != ""), text)
 
     typed = _computed_once(
         _computed_once(lines, fields=split_fields(line, separator)),
@@ -86,7 +87,9 @@ def parse_transactions(lines: DataFrame, line: Column, separator: str = SEPARATO
         piid=field(4),
     )
     reason = F.when(fields.isNull(), "unreadable").otherwise(
-        _shape_reason(fields, 5).when(F.isnull("amt"), "bad_amt").when(F.isnull("tdate"), "bad_tdate")
+        _shape_reason(fields, 5)
+        .when(F.isnull("amt"), "bad_amt")
+        .when(F.isnull("tdate"), "bad_tdate")
     )
     return typed.withColumn("reason", reason).drop("fields")
 
@@ -94,7 +97,11 @@ def parse_transactions(lines: DataFrame, line: Column, separator: str = SEPARATO
 def parse_pairs(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     """Add ``buid``, ``piid`` and ``reason`` (null if valid) to two-field ``raw_line`` rows."""
     fields = F.col("fields")
-    columns = {"buid": F.get(fields, 0), "piid": F.get(fields, 1), "reason": _shape_reason(fields, 2)}
+    columns = {
+        "buid": F.get(fields, 0),
+        "piid": F.get(fields, 1),
+        "reason": _shape_reason(fields, 2),
+    }
     split = _computed_once(lines, fields=split_fields("raw_line", separator))
     return split.withColumns(columns).drop("fields")
 

@@ -24,11 +24,18 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)")
 
 
+def _midnight(time: Column) -> Column:
+    return F.to_date(time).cast("timestamp_ntz")
+
+
+def seconds_into_day(time: Column) -> Column:
+    """The whole seconds since midnight."""
+    return (time - _midnight(time)).cast("bigint")
+
+
 def window_start(time: Column, length_s: int) -> Column:
-    """The start of the tumbling window, aligned to the full hour, that holds ``time``."""
-    midnight = F.to_date(time).cast("timestamp_ntz")
-    into_day = (time - midnight).cast("bigint")
-    return midnight + seconds(into_day - into_day % length_s)
+    """The start of the tumbling window, aligned to midnight, that holds ``time``."""
+    return _midnight(time) + seconds(F.floor(seconds_into_day(time) / length_s) * length_s)
 
 
 def as_instant(time: Column) -> Column:

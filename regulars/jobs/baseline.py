@@ -31,8 +31,9 @@ def export_baseline(
         & ~line.rlike("[\r\n]")
     )
     pairs = distinct_pairs(in_lookback(txns, month))
+    lines = pairs.withColumn("raw_line", F.concat_ws(separator, *PAIR))
     export = Store(txns.sparkSession, folder)
-    with export.commit(), cached(pairs.withColumn("raw_line", F.concat_ws(separator, *PAIR))) as rows:
+    with export.commit(), cached(lines) as rows:
         export.replace(EXPORTED_LINES, rows.where(fits))
         export.replace(UNEXPORTABLE_PAIRS, rows.where(~fits))
     return export.folders(EXPORTED_LINES)

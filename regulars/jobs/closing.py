@@ -32,9 +32,9 @@ def closed_months(store: Store) -> list[Month]:
 def import_history(store: Store, saved: DataFrame) -> None:
     """Start the history from an earlier system's entries. Unreadable ones are kept as they are."""
     partition = F.coalesce(month_text(F.col("month")), F.lit(UNDATED))
-    entries = parse_saved(saved).withColumns({"imported_text": F.col("ratio_text"), "ym": partition})
+    entries = parse_saved(saved).withColumnRenamed("ratio_text", "imported_text")
     with store.commit():
-        store.replace(CLOSED_RATIOS, entries)
+        store.replace(CLOSED_RATIOS, entries.withColumn("ym", partition))
         store.set_note(_CLOSED, [])
 
 
@@ -134,7 +134,8 @@ def history_changes(store: Store) -> DataFrame:
 
 def as_saved_ratios(store: Store) -> DataFrame:
     """The stored history in the text form that ``import_history`` takes."""
-    text = F.when(F.isnull("all_cnt"), F.col("imported_text")).otherwise(F.col("rcr").cast("string"))
+    is_imported = F.isnull("all_cnt")
+    text = F.when(is_imported, F.col("imported_text")).otherwise(F.col("rcr").cast("string"))
     return store.read(CLOSED_RATIOS).select("buid", "month_label", text.alias("ratio_text"))
 
 

@@ -14,6 +14,7 @@ from regulars.functions.months import Month
 from regulars.functions.parsing import SEPARATOR, accepted, parse_pairs, rejected
 from regulars.jobs.baseline import read_baseline_lines
 from regulars.operators import customer_sets as sets
+from regulars.operators.keys import key_set
 from regulars.operators.periods import on_day
 from regulars.schemas import PAIR
 from regulars.session import cached
@@ -81,8 +82,12 @@ def add_batch(store: Store, batch: DataFrame, day: date) -> None:
         held = {month_of(store, MONTH_SET), month_of(store, LOOKBACK_SET)}
         if held != {Month.of(day)}:
             raise ValueError(f"the stored sets aren't those of {Month.of(day)}; open it first")
-        unseen = sets.distinct_pairs(batch).join(store.read(MONTH_SET), list(PAIR), "left_anti")
-        added = sets.flag_recurrent(unseen, store.read(LOOKBACK_SET))
+        # The stored sets are narrowed first, so that a small batch doesn't shuffle them.
+        arriving = key_set(batch, PAIR)
+        seen = store.read(MONTH_SET).join(arriving, list(PAIR), "left_semi")
+        known = store.read(LOOKBACK_SET).join(arriving, list(PAIR), "left_semi")
+        unseen = sets.distinct_pairs(batch).join(seen, list(PAIR), "left_anti")
+        added = sets.flag_recurrent(unseen, known)
         stamps = {"ym": F.lit(str(Month.of(day))), "added_on": F.lit(day)}
         store.append(MONTH_SET, added.withColumns(stamps))
 

@@ -1,15 +1,19 @@
-"""Interactive reads that answer from the stored sets and history, without recounting anything."""
+"""The interactive reads, answered from the stored transactions, sets and history."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars import schemas
+from regulars.functions.months import Month
 from regulars.jobs import closing, open_month, restating
 from regulars.jobs.transactions import read_transactions
-from regulars.operators.history import merge_history
-from regulars.operators.lookups import most_requested_pairs
+from regulars.operators.history import merge_history, ratio_report
+from regulars.operators.lookups import most_requested_pairs, transactions_for
 from regulars.operators.ratios import count_customers, with_ym
 from regulars.schemas import PAIR
+from regulars.session import materialize
 from regulars.storage.store import Store, Table
 from regulars.storage.tables import CLOSED_RATIOS, LOOKBACK_SET, MONTH_SET
 
@@ -37,18 +41,32 @@ def live_figures(store: Store, buid: str) -> tuple[int, int, float]:
 def ratio_history(store: Store, buid: str, freeze: bool = False) -> DataFrame:
     """One business's closed ratios and its live one, in date order."""
     is_asked = F.col("buid") == buid
-    with store.commit():
+    with store.snapshot():
         saved, live = closing.readable_history(store), live_ratios(store)
-    return with_ym(merge_history(saved.where(is_asked), live.where(is_asked), freeze)).orderBy("pos")
+    merged = merge_history(saved.where(is_asked), live.where(is_asked), freeze)
+    return with_ym(merged).orderBy("pos")
+
 
+def print_report(txns: DataFrame, saved: DataFrame, as_of: date, businesses: int) -> DataFrame:
+    """Print a history line and a current-month line for a few businesses, and return the texts."""
+    report = materialize(ratio_report(txns, saved, Month.of(as_of), businesses))
+    for row in report.toLocalIterator():
+        print(f"{row.buid} history: {row.history_text}")
+        print(f"{row.buid} now: {row.current_text}")
+    return report
 
-def report_lines(report: DataFrame) -> list[str]:
-    """A history line and a current-month line for each business of a ``ratio_report``."""
-    return [
-        line
-        for row in report.collect()
-        for line in (f"{row.buid} history: {row.history_text}", f"{row.buid} now: {row.current_text}")
-    ]
+
+def pair_transactions(store: Store, buid: str, piid: str, precomputed: bool = False) -> DataFrame:
+    """A customer's transactions at a business, newest first.
+
+    With ``precomputed``, a frequent pair is answered from the small table of its own, which is as
+    old as the last ``precompute_frequent_pairs``.
+    """
+    is_asked = (F.col("buid") == buid) & (F.col("piid") == piid)
+    with store.snapshot():
+        is_ready = precomputed and not store.read(FREQUENT_PAIRS).where(is_asked).isEmpty()
+        txns = store.read(FREQUENT_PAIR_TXNS) if is_ready else read_transactions(store)
+    return transactions_for(txns, buid, piid)
 
 
 def precompute_frequent_pairs(
@@ -72,7 +90,7 @@ def frequent_pairs(store: Store) -> DataFrame:
 
 def register_views(store: Store) -> list[str]:
     """Offer the store's current state to ``spark.sql`` as temporary views, and name them."""
-    with store.commit():
+    with store.snapshot():
         views = {
             "transactions": read_transactions(store).drop("arrival"),
             "lookback_set": store.read(LOOKBACK_SET).select("ym", *PAIR),

@@ -49,7 +49,7 @@ def customer_sets(store: Store, months: Months | None = None) -> DataFrame:
 
 
 def ratio_history(store: Store, only_with_arrivals: bool = False) -> DataFrame:
-    """The ratio of every business-month, or only of those that gained a purchase since ``start``."""
+    """Every business-month's ratio, or only those that gained a purchase since ``start``."""
     points = LIVE_RATIOS.read(store)
     points = points.where("has_arrivals") if only_with_arrivals else points
     return points.select("buid", "ym", "all_cnt", "recur_cnt", "rcr")

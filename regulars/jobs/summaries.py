@@ -35,7 +35,7 @@ def write_lookback_filter(store: Store, txns: DataFrame, month: Month) -> None:
 
 def flag_with_filter(store: Store, pairs: DataFrame) -> DataFrame:
     """Distinct pairs with the stored filter's answer, ``maybe_recurrent``."""
-    with store.commit():
+    with store.snapshot():
         blocks, block_cnt = store.read(LOOKBACK_FILTER), store.note(_FILTER_BLOCKS)
     if block_cnt is None:
         raise ValueError("the store has no lookback filter yet")

@@ -38,5 +38,6 @@ def forecast_ratios(txns: DataFrame, month: Month) -> DataFrame:
         .where(F.col("past_all") > 0)
     )
     network = businesses.select(F.sum("past_recur") / F.sum("past_all")).scalar()
-    pooled = (F.col("past_recur") + PRIOR_CUSTOMERS * network) / (F.col("past_all") + PRIOR_CUSTOMERS)
+    recurrent = F.col("past_recur") + PRIOR_CUSTOMERS * network
+    pooled = recurrent / (F.col("past_all") + PRIOR_CUSTOMERS)
     return businesses.select("buid", "all_cnt", "actual_rcr", pooled.alias("forecast_rcr"))

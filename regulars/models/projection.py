@@ -37,7 +37,7 @@ def project_known_customers(txns: DataFrame, start: Month, horizon: int = 12) ->
 
 
 def _buying_rates(steps: DataFrame, start: Month) -> np.ndarray:
-    """For each recency from 1 to 12, the share of cases in the year before ``start`` that bought."""
+    """Per recency from 1 to 12, the share of cases in the year before ``start`` that bought."""
     recency = F.col("recency")
     buyers = or_zero(F.sum(F.when(F.col("gap_after") == recency, F.col("count"))))
     shares = (

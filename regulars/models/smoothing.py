@@ -32,7 +32,8 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
     if not rows:
         return 1.0, 1.0
     recurrent, others, everybody = (
-        sorted((value, times) for kind, value, times in rows if kind == wanted) for wanted in range(3)
+        sorted((value, times) for kind, value, times in rows if kind == wanted)
+        for wanted in range(3)
     )
 
     def log_rising(histogram: list[tuple[int, int]], base: float) -> float:

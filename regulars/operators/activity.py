@@ -54,7 +54,8 @@ def active_months(
     offset = F.col("offset")
     earlier = shifted_right(F.col("word"), offset).bitwiseAND((1 << lookback) - 1)
     return (
-        words.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_months - 1))))
+        words.where(F.shiftrightunsigned("word", lookback) != 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(block_months - 1))))
         .where(F.bit_get("word", offset + lookback) == 1)
         .select(
             *keys,

@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present, any_of, or_zero
@@ -12,10 +12,12 @@ from regulars.functions.times import seconds
 from regulars.operators import skew
 from regulars.operators.activity import purchases
 from regulars.operators.history import parse_saved
+from regulars.operators.keys import matching
 from regulars.operators.periods import in_months
 from regulars.operators.ratios import closing_ratios
 from regulars.operators.versions import apply_feed
 from regulars.schemas import PAIR, TXN_COLUMNS, TXN_VALUES
+from regulars.session import materialize
 
 
 def set_drift(txns: DataFrame, feed: DataFrame, first: Month) -> DataFrame:
@@ -89,30 +91,29 @@ def quality_profile(txns: DataFrame) -> DataFrame:
     Ids look alike if they differ only in ASCII case or in spaces at either end. One customer is
     then counted as two, which lowers the ratio.
     """
-    counts = {
+    trimmed = F.trim("piid")
+    is_ascii = F.length(trimmed) == F.octet_length(trimmed)
+    folded = F.when(is_ascii, F.lower(trimmed)).otherwise(
+        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    spellings = txns.select("piid").distinct().groupBy(folded.alias("folded")).count()
+    ambiguous = materialize(spellings.where(F.col("count") > 1))
+
+    rows = txns.withColumns({"month": month_index("tdate"), "folded": folded})
+    lookalikes = matching(rows, ambiguous, ["folded"], "id").groupBy("month")
+    conditions = {
         "txn_cnt": F.lit(True),
         "null_amt_cnt": F.isnull("amt"),
         "null_buid_cnt": F.isnull("buid"),
         "null_piid_cnt": F.isnull("piid"),
         "unusable_cnt": ~all_present("tdate", *PAIR),
     }
-    trimmed = F.trim("piid")
-    folded = F.when(F.length(trimmed) == F.octet_length(trimmed), F.lower(trimmed)).otherwise(
-        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
-    )
-    spellings = txns.groupBy(folded.alias("folded"), month_index("tdate").alias("month")).agg(
-        F.min("piid").alias("least"),
-        F.max("piid").alias("greatest"),
-        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-    )
-    all_months = Window.partitionBy("folded")
-    has_lookalike = F.min("least").over(all_months) != F.max("greatest").over(all_months)
     return (
-        spellings.withColumn("lookalike_cnt", F.when(has_lookalike, F.col("txn_cnt")))
-        .groupBy("month")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in [*counts, "lookalike_cnt"]))
-        .select(F.coalesce(month_text(F.col("month")), F.lit(UNDATED)).alias("ym"), "*")
-        .drop("month")
+        rows.groupBy("month")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+        .unionByName(lookalikes.agg(F.count("*").alias("lookalike_cnt")), allowMissingColumns=True)
+        .groupBy(F.coalesce(month_text(F.col("month")), F.lit(UNDATED)).alias("ym"))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in [*conditions, "lookalike_cnt"]))
     )
 
 

@@ -8,7 +8,7 @@ component's size, however long its chains are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.operators.skew import HotKeys, find_hot_keys, salted_join
+from regulars.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from regulars.session import materialize
 
 
@@ -18,7 +18,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` holds distinct rows of ``low`` and ``high``, with ``low < high``.
     """
     edges = materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("other")))
-    hot = find_hot_keys(edges, [])
+    # Only a graph too large for one task can have hot nodes, so a small one isn't searched.
+    hot = None if find_hot_keys(edges, []) else NO_HOT_KEYS
     while not _are_stars(edges):
         edges = materialize(_link_smaller(_link_larger(edges, hot), hot))
     return edges.withColumnRenamed("other", "root")
@@ -28,21 +29,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("node", "other").union(edges.select("other", "node"))
 
 
-def _with_least(edges: DataFrame, is_large: HotKeys) -> DataFrame:
-    """Add the ``least`` of each node and its neighbours. Only a large graph can have hot nodes."""
+def _with_least(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Add the ``least`` of each node and its neighbours."""
     least = edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
-    return salted_join(edges, least, ["node"], "inner", "other", None if is_large else is_large)
+    return salted_join(edges, least, ["node"], "inner", "other", hot)
 
 
-def _link_larger(edges: DataFrame, is_large: HotKeys) -> DataFrame:
+def _link_larger(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Link every node's larger neighbours to the least node around it."""
-    around = _with_least(_both_ways(edges), is_large).where(F.col("other") > F.col("node"))
+    around = _with_least(_both_ways(edges), hot).where(F.col("other") > F.col("node"))
     return around.select(F.col("other").alias("node"), F.col("least").alias("other"))
 
 
-def _link_smaller(edges: DataFrame, is_large: HotKeys) -> DataFrame:
+def _link_smaller(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    around = _with_least(edges, is_large)
+    around = _with_least(edges, hot)
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return around.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 

@@ -1,23 +1,40 @@
-"""Matching a huge table against the keys of a batch without shuffling the table."""
+"""Matching a huge table against the keys of a batch without shuffling the table.
+
+Spark learns that a derived frame is small only after it has begun to shuffle the other side of a
+join. So keys are measured here first, and broadcast if they fit
+``spark.regulars.broadcastKeyBytes``. Beyond that the join shuffles as usual.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regulars.operators.skew import salted_join
+
 BROADCAST_BYTES_SETTING = "spark.regulars.broadcastKeyBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 48
 
 
+def _fits_broadcast(keys: DataFrame) -> bool:
+    limit = int(keys.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
+    return (keys.select(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``keys`` of ``rows``, as the right side of a semi-join or anti-join.
+    """The ``keys`` of ``rows``, to semi-join or anti-join a table that has few rows per key."""
+    wanted = rows.select(*keys)
+    return F.broadcast(wanted) if _fits_broadcast(wanted) else wanted.distinct()
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``. Both sides may have hot keys.
 
-    Spark learns that a derived frame is small only after it has begun to shuffle the other side.
-    So the keys are measured here, and broadcast if they fit ``spark.regulars.broadcastKeyBytes``.
-    Beyond that the join shuffles as usual.
+    If the join has to shuffle, the rows of a hot key are dealt out by the column ``spread_by``.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = rows.select(F.sum(F.octet_length(F.concat_ws("", *keys)) + ROW_OVERHEAD_BYTES))
-    distinct = rows.select(*keys).distinct()
-    return F.broadcast(distinct) if (size.collect()[0][0] or 0) <= limit else distinct
+    wanted = wanted.select(*keys)
+    if _fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return salted_join(rows, wanted.distinct(), keys, "left_semi", spread_by)

@@ -7,7 +7,8 @@ from regulars.functions.columns import all_present, or_zero
 from regulars.functions.months import Month
 from regulars.functions.times import EPOCH, time_literal
 from regulars.operators import skew
-from regulars.operators.customer_sets import distinct_pairs, members, month_ratios
+from regulars.operators.customer_sets import members, month_ratios
+from regulars.operators.keys import matching
 from regulars.operators.periods import in_months
 from regulars.operators.versions import visible_spans
 from regulars.schemas import PAIR, TXN_COLUMNS
@@ -58,13 +59,10 @@ def requested_businesses(requests: DataFrame) -> DataFrame:
     return asked.select("buid").distinct()
 
 
-def requested_transactions(
-    txns: DataFrame, requests: DataFrame, hot: skew.HotKeys | None = None
-) -> DataFrame:
+def requested_transactions(txns: DataFrame, requests: DataFrame) -> DataFrame:
     """Every transaction of the pairs that were asked for, once."""
     rows = txns.where(all_present(*PAIR))
-    asked = distinct_pairs(pair_requests(requests))
-    return skew.salted_join(rows, asked, PAIR, "left_semi", "id", hot).select(*TXN_COLUMNS)
+    return matching(rows, pair_requests(requests), PAIR, "id").select(*TXN_COLUMNS)
 
 
 def _hot_pairs(*frames: DataFrame) -> skew.HotKeys:
@@ -83,7 +81,7 @@ def latest_pages(txns: DataFrame, requests: DataFrame, page_size: int) -> DataFr
     """
     asked = pair_requests(requests).where(all_present(*PAIR))
     hot = _hot_pairs(txns, asked)
-    dated = requested_transactions(txns.where(all_present("tdate")), requests, hot)
+    dated = requested_transactions(txns.where(all_present("tdate")), requests)
 
     # Newest first. A request has no id, and so comes before the transactions of its own instant.
     timeline = dated.withColumn("at", F.col("tdate")).unionByName(
@@ -117,7 +115,7 @@ def totals_as_of(txns: DataFrame, feed: DataFrame, requests: DataFrame) -> DataF
     first_receipts = (
         feed.where(all_present("id")).groupBy("id").agg(F.min("received_at").alias("replaced_at"))
     )
-    stored = requested_transactions(txns, requests, hot).join(first_receipts, "id", "left")
+    stored = requested_transactions(txns, requests).join(first_receipts, "id", "left")
     spans = visible_spans(feed).unionByName(stored, allowMissingColumns=True)
 
     sign = F.col("sign")

@@ -45,4 +45,5 @@ def probe_filter(pairs: DataFrame, blocks: DataFrame, block_cnt: int) -> DataFra
     """Distinct pairs with ``maybe_recurrent``, which is true for every pair in the filter."""
     covered = [F.col(word).bitwiseAND(_mask(no)) == _mask(no) for no, word in enumerate(WORDS)]
     answer = or_false(reduce(operator.and_, covered)).alias("maybe_recurrent")
-    return pairs.select(*PAIR, _block(block_cnt)).join(blocks, "block", "left").select(*PAIR, answer)
+    probes = pairs.select(*PAIR, _block(block_cnt))
+    return probes.join(blocks, "block", "left").select(*PAIR, answer)

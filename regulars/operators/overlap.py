@@ -12,7 +12,6 @@ TILE_BUSINESSES = 128
 
 def _with_degrees(sets: DataFrame) -> DataFrame:
     """Add ``degree``, the number of businesses that the row's customer visits."""
-    sets = materialize(sets.select("buid", "piid"))
     degrees = sets.groupBy("piid").agg(F.count("*").alias("degree"))
     return salted_join(sets, degrees, ["piid"], "inner", "buid")
 
@@ -58,10 +57,10 @@ def shared_customers(sets: DataFrame) -> DataFrame:
     The result itself has a row for every two businesses of the most widely seen customer.
     ``strong_links`` gives the pairs that matter without that cost.
     """
-    visits = _with_degrees(sets)
-    sizes = visits.groupBy("buid").agg(F.count("*").alias("size"))
+    sets = materialize(sets.select("buid", "piid"))
+    sizes = sets.groupBy("buid").agg(F.count("*").alias("size"))
     union_cnt = F.col("a.size") + F.col("b.size") - F.col("shared_cnt")
-    return _with_both_ends(_shared_counts(visits), sizes).select(
+    return _with_both_ends(_shared_counts(_with_degrees(sets)), sizes).select(
         "buid_a",
         "buid_b",
         "shared_cnt",
@@ -102,6 +101,7 @@ def strong_links(sets: DataFrame, one_in: int) -> DataFrame:
 
 def business_groups(sets: DataFrame, one_in: int) -> DataFrame:
     """Each business with the group that it reaches through chains of ``strong_links``."""
+    sets = materialize(sets.select("buid", "piid"))
     links = strong_links(sets, one_in)
     edges = links.select(F.col("buid_a").alias("low"), F.col("buid_b").alias("high"))
     roots = component_roots(edges).toDF("buid", "group_id")

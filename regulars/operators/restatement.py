@@ -52,10 +52,12 @@ def changed_customer_months(stored: DataFrame, moves: DataFrame) -> DataFrame:
             F.sum(or_zero("txn_cnt") + or_zero("delta")).alias("txn_cnt"),
         )
     )
-    lookback = pair_timeline().rangeBetween(-LOOKBACK_MONTHS, -1)
+    month, earlier = F.col("month"), pair_timeline().rowsBetween(Window.unboundedPreceding, -1)
 
     def recurrent(count: str) -> Column:
-        return (F.col(count) > 0) & or_false(F.max(count).over(lookback) > 0)
+        bought = F.col(count) > 0
+        gap = month - F.max(F.when(bought, month)).over(earlier)
+        return bought & or_false(gap <= LOOKBACK_MONTHS)
 
     flagged = counts.withColumns(
         {"was_recurrent": recurrent("old_txn_cnt"), "is_recurrent": recurrent("txn_cnt")}
@@ -121,12 +123,12 @@ def affected_months(txns: DataFrame, feed: DataFrame) -> DataFrame:
     def place(version: str) -> Column:
         fields = [F.col(version)[name].alias(name) for name in PAIR]
         is_purchase = all_present(*(f"{version}.{name}" for name in ("tdate", *PAIR)))
-        return F.when(is_purchase, F.struct(*fields, month_index(f"{version}.tdate").alias("month")))
+        month = month_index(f"{version}.tdate").alias("month")
+        return F.when(is_purchase, F.struct(*fields, month))
 
     def touched(version: Column) -> Column:
-        return (version["buid"] == F.col("buid")) & (F.col("month") - version["month"]).between(
-            0, LOOKBACK_MONTHS
-        )
+        months_after = F.col("month") - version["month"]
+        return (version["buid"] == F.col("buid")) & months_after.between(0, LOOKBACK_MONTHS)
 
     def lies_here(version: Column) -> Column:
         return (version["buid"] == F.col("buid")) & (version["month"] == F.col("month"))
@@ -160,7 +162,8 @@ def frozen_and_restated(txns: DataFrame, feed: DataFrame, first: Month, last: Mo
     One pass serves all months: every version of a row is tagged with the month in which it came
     and the month in which it was replaced.
     """
-    came = F.least(F.greatest(month_index("received_at"), F.lit(first.index)), F.lit(last.index + 1))
+    came = F.greatest(month_index("received_at"), F.lit(first.index))
+    came = F.least(came, F.lit(last.index + 1))
     arrivals = feed.where(all_present("id")).withColumn("came", came)
 
     # Only an id's last row of each month can be seen at a month's end, which bounds the window.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present, or_zero
 from regulars.functions.months import month_index
+from regulars.functions.times import seconds_into_day
 from regulars.operators import skew
 from regulars.schemas import PAIR
 from regulars.session import materialize
@@ -15,7 +16,7 @@ FIXED_ROW_BYTES = 12
 def daily_volume(txns: DataFrame) -> DataFrame:
     """Rows, bytes and the busiest hour of each day, with the bytes stored so far."""
     size = sum((or_zero(F.octet_length(text)) for text in ("id", *PAIR)), F.lit(FIXED_ROW_BYTES))
-    hour = F.floor((F.col("tdate") - F.to_date("tdate").cast("timestamp_ntz")).cast("bigint") / 3600)
+    hour = F.floor(seconds_into_day(F.col("tdate")) / 3600)
     days = (
         txns.where(all_present("tdate"))
         .groupBy(F.to_date("tdate").alias("txn_day"), hour.cast("int").alias("hour"))

@@ -40,6 +40,9 @@ class HotKeys:
         return _key_hash(self.keys).isin(*self.hashes)
 
 
+NO_HOT_KEYS = HotKeys((), ())
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(len(keys)), *keys)
 

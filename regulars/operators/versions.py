@@ -53,6 +53,12 @@ def _rows_of_feed_ids(txns: DataFrame, feed: DataFrame) -> DataFrame:
     return txns.join(key_set(feed, ["id"]), "id", "left_semi")
 
 
+def touched_businesses(txns: DataFrame, feed: DataFrame) -> DataFrame:
+    """The businesses that a feed row names, or that hold the stored row it replaces."""
+    named = feed.where(all_present("id")).select("buid")
+    return named.union(_rows_of_feed_ids(txns, feed).select("buid")).distinct()
+
+
 def merge_report(txns: DataFrame, feed: DataFrame) -> DataFrame:
     """What upserting the feed does to each id: ``inserted``, ``updated`` or ``unchanged``."""
     kind = (

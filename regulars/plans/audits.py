@@ -13,47 +13,79 @@ from regulars.sources.parquet import read_table
 def baseline_reconciliation(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """Prepared lookback files against the transactions, and the effect on recurrent counts."""
+    """Prepared lookback files against the transactions, and the effect on recurrent counts.
+
+    One row per business: the pairs that both sides or only one know, and how many of this month's
+    customers each side would call recurrent.
+    """
     pairs = accepted(parse_pairs(read_table(spark, data_dir, "lookback_lines")))
     return audits.reconcile_baseline(pairs, read_table(spark, data_dir, "txns"), month)
 
 
-def saved_ratio_audit(spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH) -> DataFrame:
-    """The saved ratios of closed months against a recomputation."""
+def saved_ratio_audit(
+    spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
+) -> DataFrame:
+    """The saved ratios of closed months against a recomputation.
+
+    Each business-month is a ``match``, ``differs``, is ``missing`` from the history, or is an
+    ``orphan`` without transactions.
+    """
     saved, txns = read_table(spark, data_dir, "saved_ratios"), read_table(spark, data_dir, "txns")
     return with_ym(audits.audit_saved_ratios(saved, txns, month))
 
 
 def table_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the stored rows with missing values or look-alike customer ids."""
+    """Per month, the stored rows with missing values or look-alike customer ids.
+
+    Both distort the ratio: a row without date, business or customer counts nowhere, and a customer
+    with two spellings counts twice.
+    """
     return audits.quality_profile(read_table(spark, data_dir, "txns"))
 
 
 def double_booked_purchases(spark: SparkSession, data_dir: str, within_s: int = 60) -> DataFrame:
-    """Purchases probably booked twice under different ids, which upserts can't catch."""
+    """Purchases probably booked twice under different ids, which upserts can't catch.
+
+    Each is listed with the transaction of the same pair and amount that came just before it.
+    """
     return audits.double_bookings(read_table(spark, data_dir, "txns"), within_s)
 
 
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incoming file's lines as rejected, new, sent again or corrections."""
+    """Every incoming file's lines as rejected, new, sent again or corrections.
+
+    A valid line is compared with the previous valid line of its id, in whichever file that was.
+    """
     return delivery.file_report(read_table(spark, data_dir, "txn_lines"))
 
 
 def message_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated deliveries, sender retries and gaps in each broker log."""
+    """Repeated deliveries, sender retries and gaps in each broker log.
+
+    Repeats and retries are harmless to the ingest; missing offsets may be lost transactions.
+    """
     return delivery.offset_audit(read_table(spark, data_dir, "txn_messages"))
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late transactions arrive, to decide how long a day or month should stay open."""
+    """How late transactions arrive, to decide how long a day or month should stay open.
+
+    One row per day of receipt, with the median, 99th percentile and greatest delay in seconds.
+    """
     return delivery.lateness_profile(read_table(spark, data_dir, "txn_feed"))
 
 
 def volume_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily volume, peak load and storage growth."""
+    """Daily volume, peak load and storage growth.
+
+    One row per purchase day, for capacity planning. Sizes are those of uncompressed rows.
+    """
     return sizing.daily_volume(read_table(spark, data_dir, "txns"))
 
 
 def business_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All businesses by size, showing how much of the data a few of them hold."""
+    """All businesses by size, showing how much of the data a few of them hold.
+
+    ``cumulative_share`` is the share of all rows held by the businesses down to that position.
+    """
     return sizing.business_sizes(read_table(spark, data_dir, "txns"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars.functions.months import Month
-from regulars.jobs import restating, transactions
+from regulars.jobs import recounting
 from regulars.operators import audits, restatement, versions
 from regulars.operators.ratios import with_ym
 from regulars.plans.defaults import CURRENT_MONTH, new_store
@@ -15,32 +15,48 @@ def _txns_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of the versions that overwriting by id would lose."""
+    """The audit trail of the versions that overwriting by id would lose.
+
+    One row per id of the feed and version, with the times between which it held. Resends add none.
+    """
     return versions.version_history(*_txns_and_feed(spark, data_dir))
 
 
 def affected_business_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business-months whose ratio the feed may have changed."""
+    """The business-months whose ratio the feed may have changed.
+
+    A purchase that is added, withdrawn or moved bears on its own month (``is_direct``) and on the
+    twelve after it. A corrected amount bears on none.
+    """
     return with_ym(restatement.affected_months(*_txns_and_feed(spark, data_dir)))
 
 
 def restate_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a stored ratio history up to date with the feed, and list the points that changed."""
+    """Bring a stored ratio history up to date with the feed, and list the points that changed.
+
+    Each comes with its old and new counts. One that lost all its customers is deleted from the
+    history and has a null ``new_rcr``.
+    """
     store, (txns, feed) = new_store(spark), _txns_and_feed(spark, data_dir)
-    transactions.load_history(store, txns, restate=True)
-    before = restating.ratio_history(store)
-    transactions.upsert_feed(store, feed)
-    return restatement.ratio_differences(before, restating.ratio_history(store))
+    recounting.count_all(store, txns)
+    return recounting.restate(store, txns, feed)
 
 
 def frozen_vs_restated_ratio(
     spark: SparkSession, data_dir: str, first: Month = CURRENT_MONTH, months: int = 4
 ) -> DataFrame:
-    """Ratios as frozen at each month's end, beside the same months after the whole feed."""
+    """Ratios as frozen at each month's end, beside the same months after the whole feed.
+
+    The difference is the price of never touching a closed month.
+    """
     txns, feed = _txns_and_feed(spark, data_dir)
     return with_ym(restatement.frozen_and_restated(txns, feed, first, first + (months - 1)))
 
 
 def set_drift_audit(spark: SparkSession, data_dir: str, first: Month = CURRENT_MONTH) -> DataFrame:
-    """The members that add-only daily sets keep after a correction, or miss for lateness."""
+    """The members that add-only daily sets keep after a correction, or miss for lateness.
+
+    One row per month and pair that is ``stale`` or ``missing``, to judge whether daily sets will
+    do.
+    """
     return with_ym(audits.set_drift(*_txns_and_feed(spark, data_dir), first))

@@ -13,15 +13,23 @@ from regulars.schemas import PAIR
 from regulars.sources.parquet import read_table
 
 
-def active_businesses(spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH) -> DataFrame:
-    """The businesses with a transaction this month, with their set sizes and live ratio."""
+def active_businesses(
+    spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
+) -> DataFrame:
+    """The businesses with a transaction this month, with their set sizes and live ratio.
+
+    This is what closing the month would save if it ended now.
+    """
     return sets.month_ratios(sets.members(read_table(spark, data_dir, "txns"), month))
 
 
 def lookback_customers(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """The customers that each business knows from the past year, and when they last bought."""
+    """The customers that each business knows from the past year, and when they last bought.
+
+    This is the set against which the month's customers are checked, one row per pair.
+    """
     pairs = sets.lookback_customers(read_table(spark, data_dir, "txns"), month)
     return pairs.select(*PAIR, month_text(F.col("last_month")).alias("last_ym"))
 
@@ -29,26 +37,39 @@ def lookback_customers(
 def recurrent_customers(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """This month's customers who also bought at the business in the past year."""
+    """This month's customers who also bought at the business in the past year.
+
+    These are the pairs behind ``recur_cnt``; ``new_customers`` lists all the rest.
+    """
     return sets.recurrent_customers(read_table(spark, data_dir, "txns"), month)
 
 
 def new_customers(spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH) -> DataFrame:
-    """This month's other customers: first-timers, and those back after more than a year."""
+    """This month's other customers: first-timers, and those back after more than a year.
+
+    Each pair comes with its first purchase of the month and, unless it is new, its last one before.
+    """
     return sets.new_customers(read_table(spark, data_dir, "txns"), month)
 
 
 def top_recurrent_customers(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH, count: int = 10
 ) -> DataFrame:
-    """Each business's most faithful recurrent customers of this month."""
+    """Each business's most faithful recurrent customers of this month.
+
+    They are ranked by purchase months in the lookback, then by transactions, then by id.
+    """
     return sets.most_faithful(read_table(spark, data_dir, "txns"), month, count)
 
 
 def customer_set_arrays(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """Each business's customers and recurrent customers of this month, as one record."""
+    """Each business's customers and recurrent customers of this month, as one record.
+
+    The arrays are sorted and complete, so a record is as large as its business. Prefer
+    ``customer_set_shards`` where one business can have millions of customers.
+    """
     customers = sets.month_set(sets.members(read_table(spark, data_dir, "txns"), month))
     return sets.set_arrays(customers, "buid")
 
@@ -56,45 +77,76 @@ def customer_set_arrays(
 def customer_set_shards(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH, shard_size: int = 500
 ) -> DataFrame:
-    """The same sets in records of bounded size, for stores that can't take a supermarket in one."""
+    """The same sets in records of bounded size, for stores that can't take a supermarket in one.
+
+    One row per business and shard. A customer is in shard ``crc32(piid) % shard_cnt``.
+    """
     customers = sets.month_set(sets.members(read_table(spark, data_dir, "txns"), month))
     return sets.set_shards(customers, shard_size)
 
 
 def customer_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer at every business in every month they bought, with their trailing year."""
+    """Every customer at every business in every month they bought, with their trailing year.
+
+    With the transactions and purchase months of the lookback at hand, any rule for "recurrent" is a
+    filter on this table.
+    """
     return with_ym(trailing_counts(purchases(read_table(spark, data_dir, "txns"))))
 
 
 def lookback_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of months during which each customer is known to a business."""
+    """The spans of months during which each customer is known to a business.
+
+    A span runs from the month after a purchase until a year after the last one that prolongs it. It
+    holds every month's lookback set in far fewer rows.
+    """
     return sets.lookback_spans(read_table(spark, data_dir, "txns"))
 
 
 def customer_flows(spark: SparkSession, data_dir: str, last: Month = CURRENT_MONTH) -> DataFrame:
-    """Each month's first-time, kept, returned, revived and lapsing customers."""
+    """Each month's first-time, kept, returned, revived and lapsing customers.
+
+    Kept customers bought in the month before, returned ones within the year and revived ones longer
+    ago. Lapsing ones last bought a year ago and now leave the lookback.
+    """
     return with_ym(retention.customer_flows(read_table(spark, data_dir, "txns"), last))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the customers who first bought in a month buy in each later one."""
+    """How many of the customers who first bought in a month buy in each later one.
+
+    One row per business, cohort month and age at which a member bought.
+    """
     return retention.cohort_retention(read_table(spark, data_dir, "txns"))
 
 
 def repeat_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each business's customers take between visits."""
+    """How many days each business's customers take between visits.
+
+    A visit is a day with a purchase. ``over_year_cnt`` counts the gaps of more than 365 days, which
+    shows how much a lookback of a year misses.
+    """
     return retention.repeat_intervals(read_table(spark, data_dir, "txns"))
 
 
-def return_time_curve(spark: SparkSession, data_dir: str, last: Month = PREVIOUS_MONTH) -> DataFrame:
-    """How soon first-time customers come back, allowing for those who haven't had the time."""
+def return_time_curve(
+    spark: SparkSession, data_dir: str, last: Month = PREVIOUS_MONTH
+) -> DataFrame:
+    """How soon first-time customers come back, allowing for those who haven't had the time.
+
+    One row per business and number of months after which someone returned, with the Kaplan-Meier
+    estimate of the share that is back by then.
+    """
     return retention.return_curve(read_table(spark, data_dir, "txns"), last)
 
 
 def shared_customer_pairs(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """The businesses whose lookback sets overlap, and by how much."""
+    """The businesses whose lookback sets overlap, and by how much.
+
+    One row per two businesses with a customer in common, with the Jaccard similarity of their sets.
+    """
     known = sets.lookback_customers(read_table(spark, data_dir, "txns"), month)
     return overlap.shared_customers(known)
 
@@ -102,6 +154,10 @@ def shared_customer_pairs(
 def business_groups(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH, one_in: int = 50
 ) -> DataFrame:
-    """Groups of businesses tied together, directly or through others, by a common clientele."""
+    """Groups of businesses tied together, directly or through others, by a common clientele.
+
+    Two are tied if they share at least two customers and one in ``one_in`` of all that either has.
+    A group is named after its least business id.
+    """
     known = sets.lookback_customers(read_table(spark, data_dir, "txns"), month)
     return overlap.business_groups(known, one_in)

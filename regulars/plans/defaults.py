@@ -1,4 +1,4 @@
-"""What the named queries assume unless they are told otherwise, and where they keep their tables."""
+"""What the named queries assume unless told otherwise, and where they keep their tables."""
 
 from datetime import date
 

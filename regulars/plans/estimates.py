@@ -14,7 +14,10 @@ from regulars.sources.parquet import read_table
 
 
 def approx_ratio_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every business's monthly ratio, estimated from stored monthly sketches."""
+    """Every business's monthly ratio, estimated from stored monthly sketches.
+
+    Sketches hold no ids and don't grow with a business. They are exact for all but the largest.
+    """
     store = new_store(spark)
     summaries.write_sketches(store, read_table(spark, data_dir, "txns"))
     return with_ym(summaries.estimated_ratios(store))
@@ -23,52 +26,81 @@ def approx_ratio_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lookback_sizes(
     spark: SparkSession, data_dir: str, last: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """The estimated number of customers that each business had in every trailing year."""
+    """The estimated number of customers that each business had in every trailing year.
+
+    Twelve monthly sketches are merged, so a customer of several months counts once. ``month_cnt``
+    says how many of the twelve had trade.
+    """
     return with_ym(sketches.lookback_size_estimates(read_table(spark, data_dir, "txns"), last))
 
 
 def lookback_membership_filter(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """This month's customers, checked against a compact filter that never misses a regular."""
+    """This month's customers, checked against a compact filter that never misses a regular.
+
+    ``maybe_recurrent`` is also true for about one in a thousand of the others.
+    """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
     summaries.write_lookback_filter(store, txns, month)
     return summaries.flag_with_filter(store, month_customers(txns, month))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and large amounts of recurrent and other customers at each business."""
+    """Typical and large amounts of recurrent and other customers at each business.
+
+    The median, 90th and 99th percentile are amounts that occur, within 0.05% of their true rank.
+    """
     return sketches.amount_quantiles(read_table(spark, data_dir, "txns"))
 
 
 def sampled_network_ratio(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
-    """The network's monthly ratio, estimated from a sample of customers."""
+    """The network's monthly ratio, estimated from a sample of customers.
+
+    Customers are sampled with their whole histories, since sampling rows would hide their returns.
+    """
     return with_ym(sketches.sampled_network_ratio(read_table(spark, data_dir, "txns"), one_in))
 
 
 def project_recurrent_base(
     spark: SparkSession, data_dir: str, start: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """The recurrent customers that each business can expect over the coming year."""
+    """The recurrent customers that each business can expect over the coming year.
+
+    Only customers it already knows are projected. They return at the rates that the whole network
+    showed in the past year.
+    """
     return with_ym(projection.project_known_customers(read_table(spark, data_dir, "txns"), start))
 
 
 def predict_customer_return(
     spark: SparkSession, data_dir: str, held_out: Month = PREVIOUS_MONTH
 ) -> DataFrame:
-    """Each known customer's learned chance of buying in a held-out month, and whether they did."""
+    """Each known customer's learned chance of buying in a held-out month, and whether they did.
+
+    The model sees no row from that month on, and is stored so that it can score later months.
+    """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
     customer_return.fit(txns, before=held_out).save(store)
     return customer_return.score(customer_return.ReturnModel.load(store), txns, held_out)
 
 
-def forecast_ratio(spark: SparkSession, data_dir: str, held_out: Month = PREVIOUS_MONTH) -> DataFrame:
-    """Each business's forecast ratio for a held-out month, beside the actual one."""
+def forecast_ratio(
+    spark: SparkSession, data_dir: str, held_out: Month = PREVIOUS_MONTH
+) -> DataFrame:
+    """Each business's forecast ratio for a held-out month, beside the actual one.
+
+    The forecast uses only earlier months. ``actual_rcr`` is null if the business had no customers.
+    """
     return forecast.forecast_ratios(read_table(spark, data_dir, "txns"), held_out)
 
 
 def smoothed_ratio(spark: SparkSession, data_dir: str, month: Month = PREVIOUS_MONTH) -> DataFrame:
-    """A month's ratios, with those of small businesses steadied by a learned prior."""
+    """A month's ratios, with those of small businesses steadied by a learned prior.
+
+    One regular among two customers says little. The beta prior adds as many imagined customers as
+    the spread between all businesses justifies.
+    """
     counts = live_ratios(read_table(spark, data_dir, "txns"), month)
     return smoothing.smooth_ratios(counts.select("buid", "all_cnt", "recur_cnt"))
 
@@ -76,6 +108,10 @@ def smoothed_ratio(spark: SparkSession, data_dir: str, month: Month = PREVIOUS_M
 def cluster_business_profiles(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """Businesses in four segments, such as steady regulars, passing trade or seasonal trade."""
+    """Businesses in four segments, such as steady regulars, passing trade or seasonal trade.
+
+    Segments are learned from the shares of recurrent customers, of repeat buyers and of active
+    months in the past year. Their numbers have no meaning of their own.
+    """
     profiles = segments.business_profiles(read_table(spark, data_dir, "txns"), month)
     return segments.segment_businesses(profiles)

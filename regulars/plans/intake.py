@@ -14,35 +14,55 @@ from regulars.streaming import ingest
 
 
 def load_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history by month and business, and account for every row that was written."""
+    """Load the history by month and business, and account for every row that was written.
+
+    One row per stored month, ``none`` for undated rows, with its rows, businesses, takings and time
+    span. The figures are read back from the written files, so they prove the load.
+    """
     store = new_store(spark)
     transactions.load_history(store, spark.read.parquet(table_path(data_dir, "txns")))
     return month_manifest(transactions.read_transactions(store))
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split incoming lines into clean rows and a quarantine, and list the latter with reasons."""
+    """Split incoming lines into clean rows and a quarantine, and list the latter with reasons.
+
+    The reason is the first of ``field_count``, ``empty_field``, ``bad_amt`` and ``bad_tdate`` that
+    applies. Lines are kept as they came, so that the sender can repair them.
+    """
     store = new_store(spark)
     validation.validate_lines(store, read_table(spark, data_dir, "txn_lines"))
     return store.read(validation.REJECTED_LINES)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broker messages as typed columns, keeping whatever can be read from damaged ones."""
+    """Broker messages as typed columns, keeping whatever can be read from damaged ones.
+
+    One row per position in a log, however often it was delivered. A field that can't be read is
+    null, and ``is_valid`` says that none is.
+    """
     return decode(read_table(spark, data_dir, "txn_messages")).select(
         *MESSAGE_POSITION, "key_text", *TXN_COLUMNS, F.isnull("reason").alias("is_valid")
     )
 
 
 def merge_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the whole feed into the history at once, and report what happened to each id."""
+    """Upsert the whole feed into the history at once, and report what happened to each id.
+
+    Each id is ``inserted``, ``updated`` or ``unchanged``. ``old_ym`` and ``new_ym`` show the
+    corrections that moved a purchase to another month.
+    """
     store = new_store(spark)
     transactions.load_history(store, read_table(spark, data_dir, "txns"))
     return transactions.merge_feed(store, read_table(spark, data_dir, "txn_feed"))
 
 
 def ingest_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream delimited files into an empty table keyed by id."""
+    """Stream delimited files into an empty table keyed by id.
+
+    The result is the table: each id with the values and month of its last valid line. Invalid lines
+    go to a quarantine and replace nothing.
+    """
     store = new_store(spark)
     folder = restore_text_files(read_table(spark, data_dir, "txn_lines"), "line_seq")
     ingest.ingest_files(folder, store, new_run(spark, flush_at_end=True), line_end="\n")
@@ -50,24 +70,35 @@ def ingest_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply at-least-once broker messages to the history with exactly-once effect."""
+    """Apply at-least-once broker messages to the history with exactly-once effect.
+
+    The result is the table, each id once. The messages stay in its buffer until a flush is due,
+    since a short backlog isn't worth rewriting years of history for.
+    """
     store = new_store(spark)
     transactions.load_history(store, read_table(spark, data_dir, "txns"))
-    messages = replay(spark, data_dir, "txn_messages")
-    ingest.ingest_messages(messages, store, new_run(spark, flush_at_end=True))
+    ingest.ingest_messages(replay(spark, data_dir, "txn_messages"), store, new_run(spark))
     return transactions.read_transactions(store).select(*TXN_COLUMNS)
 
 
 def buffered_ingest_flush(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed in the buffer, flush it into the history, and show each row's winning seq."""
+    """Land the feed in the buffer, flush it into the history, and show each row's winning seq.
+
+    ``seq`` is null for rows that the feed left alone. Rows without id are set aside.
+    """
     store = new_store(spark)
     transactions.load_history(store, read_table(spark, data_dir, "txns"))
-    ingest.ingest_feed(replay(spark, data_dir, "txn_feed"), store, new_run(spark, flush_at_end=True))
+    feed = replay(spark, data_dir, "txn_feed")
+    ingest.ingest_feed(feed, store, new_run(spark, flush_at_end=True))
     return transactions.read_transactions(store).select(*TXN_COLUMNS, "arrival.seq")
 
 
 def files_to_ratio_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system on the history and raw files, and return the ratios that it stores."""
+    """Run the whole system on the history and raw files, and return the ratios that it stores.
+
+    They equal a ``ratio_series`` of the corrected table, although only the customers that the files
+    touch are counted again.
+    """
     store, history = new_store(spark), read_table(spark, data_dir, "txns")
     folder = restore_text_files(read_table(spark, data_dir, "txn_lines"), "line_seq")
     ingest.files_to_ratios(history, folder, store, new_run(spark), line_end="\n")

@@ -11,19 +11,29 @@ from regulars.sources.parquet import read_table
 
 
 def pair_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transactions of every customer and business that were asked for together."""
+    """All transactions of every customer and business that were asked for together.
+
+    Each is listed once, however often its pair was requested, even if its amount or date is null.
+    """
     requests = read_table(spark, data_dir, "access_requests")
     return lookups.requested_transactions(read_table(spark, data_dir, "txns"), requests)
 
 
 def pair_latest_page(spark: SparkSession, data_dir: str, page_size: int = 20) -> DataFrame:
-    """The first page of each lookup's answer: the pair's newest transactions at that time."""
+    """The first page of each lookup's answer: the pair's newest transactions at that time.
+
+    One row per request and position on the page. Transactions of one instant are in id order.
+    """
     requests = read_table(spark, data_dir, "access_requests")
     return lookups.latest_pages(read_table(spark, data_dir, "txns"), requests, page_size)
 
 
 def pair_totals_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and sum that each lookup should have shown, while corrections kept arriving."""
+    """The count and sum that each lookup should have shown, while corrections kept arriving.
+
+    One row per pair request, to settle what a caller saw. A corrected transaction counts in its old
+    form until the correction was received.
+    """
     return lookups.totals_as_of(
         read_table(spark, data_dir, "txns"),
         read_table(spark, data_dir, "txn_feed"),
@@ -32,12 +42,19 @@ def pair_totals_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_pair_results(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """Store the answers to the most frequent lookups, and show how many requests they cover."""
+    """Store the answers to the most frequent lookups, and show how many requests they cover.
+
+    ``hit_share`` adds up from the most requested pair down, which tells how many are worth keeping.
+    """
     store, requests = new_store(spark), read_table(spark, data_dir, "access_requests")
     reads.precompute_frequent_pairs(store, read_table(spark, data_dir, "txns"), requests, count)
     return reads.frequent_pairs(store)
 
 
 def period_extracts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The transactions of the day, the month, the month before and the trailing year."""
+    """The transactions of the day, the month, the month before and the trailing year.
+
+    These are the inputs of the daily and monthly jobs. A row is listed once for each
+    ``period_name`` that it falls in.
+    """
     return periods.period_extracts(read_table(spark, data_dir, "txns"), as_of)

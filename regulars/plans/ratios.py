@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regulars.functions.months import Month
 from regulars.functions.parsing import accepted
-from regulars.jobs import closing
+from regulars.jobs import closing, reads
 from regulars.operators import history, lookups, ratios, trends
 from regulars.operators.periods import in_months
 from regulars.operators.ratios import with_ym
@@ -16,56 +16,92 @@ from regulars.sources.parquet import read_table
 
 
 def ratio_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratio of every business, month by month, over the whole history."""
+    """The ratio of every business, month by month, over the whole history.
+
+    One row per business and month with a customer: ``all_cnt`` customers, ``recur_cnt`` of them
+    recurrent, and their share ``rcr``.
+    """
     return with_ym(ratios.ratio_series(read_table(spark, data_dir, "txns")))
 
 
 def ratio_series_min_two(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly ratio if a customer needs two transactions in the lookback to be recurrent."""
+    """The monthly ratio if a customer needs two transactions in the lookback to be recurrent.
+
+    The two may fall in the same month. This reading never gives more than ``ratio_series``.
+    """
     return with_ym(ratios.ratio_series(read_table(spark, data_dir, "txns"), min_prior=2))
 
 
 def ratio_series_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with several transactions in each month's lookback, whether or not they buy in it."""
+    """Customers with several transactions in a month's lookback, whether or not they buy in it.
+
+    ``recur_cnt`` counts them among the ``known_cnt`` customers of the lookback. It measures the
+    base of regulars, where ``ratio_series`` measures their part in the month's trade.
+    """
     return with_ym(ratios.known_customer_series(read_table(spark, data_dir, "txns")))
 
 
 def ratio_by_lookback_length(
     spark: SparkSession, data_dir: str, lengths: Sequence[int] = (1, 3, 6, 12, 24)
 ) -> DataFrame:
-    """The monthly ratio for lookbacks from one month to two years."""
+    """The monthly ratio for lookbacks from one month to two years.
+
+    One row per business, month and length, to show how much the choice of a year matters.
+    """
     return with_ym(ratios.ratio_by_lookback_length(read_table(spark, data_dir, "txns"), lengths))
 
 
 def month_to_date_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ratio as it builds up from day to day."""
+    """Each month's ratio as it builds up from day to day.
+
+    One row per business and day with a purchase, with the customers so far and those that the day
+    added. A month's last row is its ratio.
+    """
     return ratios.month_to_date(read_table(spark, data_dir, "txns"))
 
 
 def network_ratio_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly recurrence over all businesses together."""
+    """Monthly recurrence over all businesses together.
+
+    ``pooled_rcr`` weighs businesses by their customers and ``mean_rcr`` equally.
+    ``known_customer_cnt`` counts the cards that bought anywhere in the lookback.
+    """
     return with_ym(ratios.network_series(read_table(spark, data_dir, "txns")))
 
 
 def recurrent_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of each business's monthly transactions and takings that regulars bring."""
+    """The part of each business's monthly transactions and takings that regulars bring.
+
+    Refunds count against the takings. ``spend_share`` is null unless those are positive.
+    """
     return with_ym(ratios.spend_share(read_table(spark, data_dir, "txns")))
 
 
 def ratio_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly ratio beside the business's earlier ones, with unusual months flagged."""
+    """Each monthly ratio beside the business's earlier ones, with unusual months flagged.
+
+    ``alert`` is ``drop`` or ``rise`` when the ratio is over three standard errors from that of the
+    trailing year.
+    """
     return with_ym(trends.trend_alerts(ratios.ratio_series(read_table(spark, data_dir, "txns"))))
 
 
 def ratio_peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly ratio among those of businesses of similar size."""
+    """Each monthly ratio among those of businesses of similar size.
+
+    Peers share the month and the number of digits of their customer count. Each row gives the share
+    of peers below it, and their median.
+    """
     return with_ym(trends.peer_ranks(ratios.ratio_series(read_table(spark, data_dir, "txns"))))
 
 
 def current_ratio_lookup(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """This month's counts and ratio for every business asked for; zeros if it is idle or unknown."""
+    """This month's counts and ratio for every business asked for; zeros if it is idle or unknown.
+
+    This answers the log's ratio requests in one pass; ``operators.lookups`` also answers one alone.
+    """
     asked = lookups.requested_businesses(read_table(spark, data_dir, "access_requests"))
     return lookups.current_ratios(read_table(spark, data_dir, "txns"), asked, month)
 
@@ -73,13 +109,20 @@ def current_ratio_lookup(
 def ratio_chart_points(
     spark: SparkSession, data_dir: str, first: Month = HISTORY_START, last: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """A chart point for every month and every business whose ratio was asked for."""
+    """A chart point for every month and every business whose ratio was asked for.
+
+    A month without customers has a null ratio, so that a chart can tell a gap from a true 0.
+    """
     asked = lookups.requested_businesses(read_table(spark, data_dir, "access_requests"))
     return with_ym(ratios.chart_points(read_table(spark, data_dir, "txns"), asked, first, last))
 
 
 def ratio_history_map(spark: SparkSession, data_dir: str, last: Month = CURRENT_MONTH) -> DataFrame:
-    """Each business's whole history as one map from month label to ratio."""
+    """Each business's whole history as one map from month label to ratio.
+
+    Labels are unpadded (``2021-9``), as serving stores expect them. They don't sort by date, so
+    ``latest_label`` names the newest.
+    """
     txns = in_months(read_table(spark, data_dir, "txns"), None, last)
     return ratios.history_maps(ratios.ratio_series(txns))
 
@@ -87,7 +130,11 @@ def ratio_history_map(spark: SparkSession, data_dir: str, last: Month = CURRENT_
 def ratio_history_merge(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """Each business's valid saved ratios and its live one, numbered by date."""
+    """Each business's valid saved ratios and its live one, numbered by date.
+
+    ``origin`` is ``saved`` or ``live``; the live ratio replaces a provisional entry for its month.
+    Entries that can't be read are set aside.
+    """
     saved = read_table(spark, data_dir, "saved_ratios")
     closing.set_aside_invalid(new_store(spark), saved)
     live = history.live_ratios(read_table(spark, data_dir, "txns"), month)
@@ -97,6 +144,9 @@ def ratio_history_merge(
 def ratio_report(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, businesses: int = 5
 ) -> DataFrame:
-    """The current ratio and the history, as text, of the first few businesses active this month."""
+    """The current ratio and the history, as text, of the first few businesses active this month.
+
+    Both are printed as well as returned, with four decimals.
+    """
     txns, saved = read_table(spark, data_dir, "txns"), read_table(spark, data_dir, "saved_ratios")
-    return history.ratio_report(txns, saved, Month.of(as_of), businesses)
+    return reads.print_report(txns, saved, as_of, businesses)

@@ -43,7 +43,8 @@ current_txns AS (
     SELECT *, NULL FROM txns WHERE id NOT IN (SELECT id FROM feed_winners)
 ),
 current_pair_months AS (
-    SELECT DISTINCT buid, piid, date_trunc('month', tdate)::DATE AS m, strftime(tdate, '%Y-%m') AS ym
+    SELECT DISTINCT buid, piid, date_trunc('month', tdate)::DATE AS m,
+        strftime(tdate, '%Y-%m') AS ym
     FROM current_txns
     WHERE tdate IS NOT NULL AND buid IS NOT NULL AND piid IS NOT NULL
 ),

@@ -13,8 +13,10 @@ flows AS (
     WHERE last_m = m - INTERVAL 12 MONTH
 )
 SELECT buid, strftime(m, '%Y-%m') AS ym, count(*) FILTER (kind = 'first') AS first_cnt,
-    count(*) FILTER (kind = 'kept') AS kept_cnt, count(*) FILTER (kind = 'returned') AS returned_cnt,
-    count(*) FILTER (kind = 'revived') AS revived_cnt, count(*) FILTER (kind = 'lapsed') AS lapsed_cnt
+    count(*) FILTER (kind = 'kept') AS kept_cnt,
+    count(*) FILTER (kind = 'returned') AS returned_cnt,
+    count(*) FILTER (kind = 'revived') AS revived_cnt,
+    count(*) FILTER (kind = 'lapsed') AS lapsed_cnt
 FROM flows
 WHERE m <= DATE '2021-09-01'
 GROUP BY ALL

@@ -1,4 +1,5 @@
-SELECT received_at::DATE AS received_day, count(*) AS row_cnt, count(*) - count(tdate) AS undated_cnt,
+SELECT received_at::DATE AS received_day, count(*) AS row_cnt,
+    count(*) - count(tdate) AS undated_cnt,
     count(*) FILTER (tdate > received_at) AS ahead_cnt,
     count(*) FILTER (tdate < date_trunc('day', received_at)) AS earlier_day_cnt,
     count(*) FILTER (tdate < date_trunc('month', received_at)) AS earlier_month_cnt,

@@ -6,7 +6,8 @@ FROM (
     SELECT *,
         msg_offset - lag(msg_offset)
             OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) AS step,
-        row_number() OVER (PARTITION BY topic, msg_partition, msg_value ORDER BY msg_offset) AS copy_no
+        row_number() OVER (PARTITION BY topic, msg_partition, msg_value ORDER BY msg_offset)
+            AS copy_no
     FROM (SELECT *, count(*) AS deliveries FROM txn_messages GROUP BY ALL)
 )
 GROUP BY topic, msg_partition

@@ -8,7 +8,8 @@ FROM (
     GROUP BY ym
 )
 JOIN (
-    SELECT a.ym, count(DISTINCT a.piid) AS customer_cnt, count(DISTINCT b.piid) AS known_customer_cnt
+    SELECT a.ym, count(DISTINCT a.piid) AS customer_cnt,
+        count(DISTINCT b.piid) AS known_customer_cnt
     FROM visits a
     LEFT JOIN visits b ON a.piid = b.piid AND b.m >= a.m - INTERVAL 12 MONTH AND b.m < a.m
     GROUP BY a.ym

@@ -14,5 +14,6 @@ histories AS (
     FROM valid_saved FULL JOIN (FROM shown WHERE live_text IS NOT NULL) USING (buid, ym)
     GROUP BY buid
 )
-SELECT buid, coalesce(live_text, '0.0000') AS current_text, coalesce(history_text, '') AS history_text
+SELECT buid, coalesce(live_text, '0.0000') AS current_text,
+    coalesce(history_text, '') AS history_text
 FROM shown LEFT JOIN histories USING (buid)

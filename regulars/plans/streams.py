@@ -20,7 +20,11 @@ from regulars.streaming.runner import append_to_folder
 def stream_customer_sets(
     spark: SparkSession, data_dir: str, first: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """Month and recurrent sets kept current from the feed, honouring late rows and corrections."""
+    """Month and recurrent sets kept current from the feed, honouring late rows and corrections.
+
+    One row per pair and month from ``first`` on, with ``is_recurrent``. A correction can withdraw a
+    member, and a late row can make one recurrent afterwards.
+    """
     store = new_store(spark)
     transactions.load_history(store, read_table(spark, data_dir, "txns"), restate=True)
     ingest.ingest_feed(replay(spark, data_dir, "txn_feed"), store, new_run(spark))
@@ -28,14 +32,20 @@ def stream_customer_sets(
 
 
 def stream_live_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact live counts and ratios of the months that the feed adds to, from sets that only grow."""
+    """Exact live counts and ratios, from customer sets that only grow.
+
+    One row per business and month in which the feed has a purchase, counted with the history.
+    """
     store, history = new_store(spark), read_table(spark, data_dir, "txns")
     live_counts.track_ratios(history, replay(spark, data_dir, "txn_feed"), store, new_run(spark))
     return restating.ratio_history(store, only_with_arrivals=True)
 
 
 def stream_approx_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheap live estimates of each business's monthly customer count."""
+    """Cheap live estimates of each business's monthly customer count.
+
+    ``row_cnt`` is exact, and ``customer_est`` has a standard error of under 2%.
+    """
     store = new_store(spark)
     live_counts.estimate_customers(replay(spark, data_dir, "txn_feed"), store, new_run(spark))
     return live_counts.CUSTOMER_ESTIMATES.read(store)
@@ -44,7 +54,10 @@ def stream_approx_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_month_rollover(
     spark: SparkSession, data_dir: str, first: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """The ratios of the months that closed as the feed passed their end."""
+    """The ratios of the months that closed as the feed passed their end.
+
+    Each is counted once, from the rows received by the month's end. The open month isn't listed.
+    """
     store = new_store(spark)
     transactions.load_history(store, read_table(spark, data_dir, "txns"))
     feed = replay_in_order(spark, data_dir, "txn_feed", "received_at", "seq")
@@ -55,7 +68,10 @@ def stream_month_rollover(
 def stream_recurrent_matches(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """The month's incoming transactions whose customer is in the prepared lookback files."""
+    """The month's incoming transactions whose customer is in the prepared lookback files.
+
+    Every feed row is judged alone and passed on unchanged, so that a regular is recognised at once.
+    """
     store, feed = new_store(spark), replay(spark, data_dir, "txn_feed")
     lookback = accepted(parse_pairs(read_table(spark, data_dir, "lookback_lines")))
     routing.match_recurrent(feed, lookback, month, store, new_run(spark))
@@ -63,7 +79,11 @@ def stream_recurrent_matches(
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side table of rows that came after their month had ended."""
+    """The side table of rows that came after their month had ended.
+
+    ``is_new_member`` marks those whose customer the stored month lacks, since only they would
+    change its ratio.
+    """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
     routing.divert_late_rows(replay(spark, data_dir, "txn_feed"), txns, store, new_run(spark))
     late = store.read(routing.LATE_ROWS)
@@ -71,17 +91,23 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without its prompt resends, but with every correction."""
+    """The feed without its prompt resends, but with every correction.
+
+    A row is dropped if it repeats the previous row of its id within ten minutes.
+    """
     store = new_store(spark)
     routing.drop_resends(replay_in_order(spark, data_dir, "txn_feed", "seq"), store, new_run(spark))
-    return store.read(routing.DISTINCT_SENDS).drop("ym")
+    return store.read(routing.DISTINCT_SENDS).drop("received_ym")
 
 
 def stream_arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's load in ten-minute windows, with the business that dominates each."""
+    """The feed's load in ten-minute windows, with the business that dominates each.
+
+    One row per window with any arrival, the open one included. Resends count as load too.
+    """
     store = new_store(spark)
     monitors.track_arrivals(replay(spark, data_dir, "txn_feed"), store, new_run(spark))
-    return monitors.ARRIVAL_WINDOWS.read(store).drop("ym")
+    return monitors.ARRIVAL_WINDOWS.read(store)
 
 
 def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +124,29 @@ def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_in_flight_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookups beside the rows received just before them, which their answers may have lacked."""
+    """Lookups beside the rows received just before them, which their answers may have lacked.
+
+    One row per request and feed row of the same pair that was at most ten minutes old, with its
+    age.
+    """
+
+    def by_time(table: str, *order: str) -> DataFrame:
+        # The join holds each batch in its state, so batches are kept smaller than usual.
+        return replay_in_order(spark, data_dir, table, *order, batch_share=1 / 16)
+
     matches = requests.in_flight_matches(
-        replay_in_order(spark, data_dir, "access_requests", "requested_at", "request_id"),
-        replay_in_order(spark, data_dir, "txn_feed", "received_at", "seq"),
+        by_time("access_requests", "requested_at", "request_id"),
+        by_time("txn_feed", "received_at", "seq"),
     )
     return append_to_folder(matches, scratch_folder(spark), new_run(spark))
 
 
 def stream_frequent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most often requested pairs, found with state of fixed size."""
+    """The most often requested pairs, found with state of fixed size.
+
+    Every pair with over 1/500 of the requests is listed, with a count that is short by at most
+    1/1000 of them.
+    """
     store = new_store(spark)
     requests.count_frequent(replay(spark, data_dir, "access_requests"), store, new_run(spark))
     return requests.frequent_pairs(store)

@@ -21,7 +21,10 @@ FIRST_FEED_DAY = AS_OF + timedelta(days=1)
 def export_lookback_baseline(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """Write the files of known customers that start a fresh system, and read their lines back."""
+    """Write the files of known customers that start a fresh system, and read their lines back.
+
+    One ``buid|piid`` line per pair of the lookback. Pairs that a line can't hold are set aside.
+    """
     folder = scratch_folder(spark)
     baseline.export_baseline(read_table(spark, data_dir, "txns"), folder, month)
     return baseline.read_baseline_lines(spark, folder).select("raw_line")
@@ -30,7 +33,11 @@ def export_lookback_baseline(
 def bootstrap_customer_sets(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """Start the three customer sets from prepared files and the transactions."""
+    """Start the three customer sets from prepared files and the transactions.
+
+    One row per set and member: ``lpi`` is the lookback as the files give it, ``all_pi`` the month's
+    customers so far, and ``recur_pi`` those in both.
+    """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
     folder = restore_text_files(read_table(spark, data_dir, "lookback_lines"))
     open_month.bootstrap(store, txns, folder, month, line_end="\n")
@@ -47,7 +54,10 @@ def bootstrap_customer_sets(
 
 
 def daily_set_update(spark: SparkSession, data_dir: str, day: date = AS_OF) -> DataFrame:
-    """Add one day's customers to the sets as they stood the evening before."""
+    """Add one day's customers to the sets as they stood the evening before.
+
+    The result is the month's set, with ``is_added`` for the members that the day brought.
+    """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
     open_month.rebuild_sets(store, txns.where(F.to_date("tdate") < day), Month.of(day))
     open_month.add_day(store, txns, day)
@@ -58,7 +68,11 @@ def daily_set_update(spark: SparkSession, data_dir: str, day: date = AS_OF) -> D
 def daily_update_from_batch(
     spark: SparkSession, data_dir: str, day: date = FIRST_FEED_DAY
 ) -> DataFrame:
-    """Add the feed rows received on one day to the sets, and show how the sets grew."""
+    """Add the feed rows received on one day to the sets, and show how the sets grew.
+
+    One row per business, with both set sizes before and after. The caller vouches for the batch, so
+    its dates and ids aren't looked at.
+    """
     store, feed = new_store(spark), read_table(spark, data_dir, "txn_feed")
     open_month.rebuild_sets(store, read_table(spark, data_dir, "txns"), Month.of(day))
     open_month.add_batch(store, feed.where(F.to_date("received_at") == day), day)
@@ -68,7 +82,11 @@ def daily_update_from_batch(
 def roll_lookback_forward(
     spark: SparkSession, data_dir: str, month: Month = CURRENT_MONTH
 ) -> DataFrame:
-    """Advance the stored lookback set by a month, and show who enters and who drops out."""
+    """Advance the stored lookback set by a month, and show who enters and who drops out.
+
+    Each pair of either set is ``entered``, ``expired`` or ``kept``, with its last purchase month.
+    The step reads one month of transactions where a rebuild would read twelve.
+    """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
     open_month.roll_lookback(store, txns, month - 1)
     old = store.read(LOOKBACK_SET)
@@ -77,7 +95,11 @@ def roll_lookback_forward(
 
 
 def close_month(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Save the finished month's ratios, rebuild the sets for the new one, and show both."""
+    """Save the finished month's ratios, rebuild the sets for the new one, and show both.
+
+    One row per business of the new month or its lookback. ``closed_rcr`` is null for one that was
+    idle in the finished month.
+    """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
     closing.close_month(store, txns, as_of)
     return closing.close_summary(store, txns)
@@ -86,7 +108,11 @@ def close_month(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 def save_closed_ratios(
     spark: SparkSession, data_dir: str, month: Month = PREVIOUS_MONTH
 ) -> DataFrame:
-    """Upsert one finished month into an imported history, leaving all other entries alone."""
+    """Upsert one finished month into an imported history, leaving all other entries alone.
+
+    The result is the whole history, each entry ``inserted``, ``replaced`` or ``kept``. An imported
+    value that can't be read shows as null.
+    """
     store = new_store(spark)
     closing.import_history(store, read_table(spark, data_dir, "saved_ratios"))
     closing.save_month(store, read_table(spark, data_dir, "txns"), month)
@@ -96,7 +122,11 @@ def save_closed_ratios(
 def backfill_month_closes(
     spark: SparkSession, data_dir: str, first: Month = HISTORY_START, last: Month = PREVIOUS_MONTH
 ) -> DataFrame:
-    """Catch up years of monthly closes, and return the stored history."""
+    """Catch up years of monthly closes, and return the stored history.
+
+    One row per closed month and business with a transaction in it, with the three set sizes. The
+    ratio is 0 if no transaction named a customer.
+    """
     store = new_store(spark)
     closing.close_months(store, read_table(spark, data_dir, "txns"), first, last)
     history = store.read(CLOSED_RATIOS)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from regulars.functions.times import as_utc
+
 PAIR = ("buid", "piid")
 TXN_VALUES = ("amt", "tdate", "buid", "piid")
 TXN_COLUMNS = ("id", *TXN_VALUES)
@@ -21,7 +23,13 @@ REQUESTS = "request_id bigint, requested_at timestamp_ntz, kind string, buid str
 
 
 def checked_transactions(rows: DataFrame) -> DataFrame:
-    """The five transaction columns of ``rows``; raises if one is missing or of another type."""
+    """The five transaction columns of ``rows``; raises if one is missing or of another type.
+
+    Names may be in any case, and a zoned purchase time is taken in UTC.
+    """
+    rows = rows.toDF(*(name.lower() for name in rows.columns))
+    if ("tdate", "timestamp") in rows.dtypes:
+        rows = rows.withColumn("tdate", as_utc(rows["tdate"]))
     found = {f"{name} {kind}" for name, kind in rows.dtypes}
     missing = [column for column in TXNS.split(", ") if column not in found]
     if missing:

@@ -18,6 +18,8 @@ from regulars.sources.parquet import (
 )
 from regulars.storage.files import Location
 
+MIN_FILE_BYTES = 1 << 20
+
 
 def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stream a table's files where they lie, for jobs that accept rows in any order."""
@@ -26,19 +28,28 @@ def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def replay_in_order(
-    spark: SparkSession, data_dir: str, table: str, *order: str, min_batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    *order: str,
+    min_batches: int = 1,
+    batch_share: float = 1.0,
 ) -> DataFrame:
-    """Stream a table so that no batch holds a row that sorts before one of an earlier batch."""
+    """Stream a table so that no batch holds a row that sorts before one of an earlier batch.
+
+    An archive that fits one batch is read where it lies; a larger one is sorted into files first.
+    A job that keeps its rows in memory can ask for only a ``batch_share`` of the usual batch.
+    """
     size = Location(spark, table_path(data_dir, table)).size()
-    batches = max(min_batches, math.ceil(size / batch_bytes(spark)))
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = max(1, math.ceil(cores * size / (batches * batch_bytes(spark))))
+    batches = max(min_batches, math.ceil(size / (batch_share * batch_bytes(spark))))
+    if batches == 1:
+        return replay(spark, data_dir, table)
 
+    cores = spark.sparkContext.defaultParallelism
+    files_per_batch = min(cores, 1 + size // (batches * MIN_FILE_BYTES))
     landing = Location(spark, scratch_folder(spark)) / table
-    ranges = read_table(spark, data_dir, table).repartitionByRange(
-        batches * files_per_batch, *order
-    )
-    ranges.write.parquet(str(landing))
+    rows = read_table(spark, data_dir, table)
+    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(str(landing))
 
     # A file stream takes the oldest files first. Where times can't be set, only a single batch
     # is sure to be in order.

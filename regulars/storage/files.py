@@ -46,16 +46,19 @@ class Location:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Add a file to the folder, so that readers see all of it or nothing. Never overwrites."""
+    def publish(self, name: str, text: str) -> bool:
+        """Add a file that readers see whole or not at all. False if the name is already taken."""
         draft, target = self / f".{uuid.uuid4().hex}", self / name
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(draft._path, target._path):
-            raise FileExistsError(f"{target} was written by someone else")
+        if not target.exists() and self._files.rename(draft._path, target._path):
+            return True
+        if not target.exists():
+            raise OSError(f"could not write {target}")
+        return False
 
     def set_modified(self, epoch_ms: int) -> bool:
         """Set the modification time, and say whether the file system kept it."""

@@ -1,4 +1,4 @@
-"""Upserts for monthly Parquet tables.
+"""Upserts for Parquet tables.
 
 Late and corrected rows reach into almost every month, so rewriting months for each batch would
 rewrite the table for each batch. An upsert therefore only lands its rows in a buffer, at a cost
@@ -8,6 +8,7 @@ rewrites the months that the buffer touches.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +22,17 @@ _UPSERT_NO = "upsert_no"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A monthly table with one row per ``key``.
+    """A table with one row per ``key``.
 
-    With a ``version`` column, the row with the greatest version wins whenever it arrives, and a
-    null version loses to all others. Without one, the latest upsert wins.
+    With a ``version`` column, which is a struct, the row with the greatest version wins whenever
+    it arrives, and a null version loses to all others. Without one, the latest upsert wins.
     """
 
     main: Table
     key: tuple[str, ...]
     version: str | None = None
 
-    @property
+    @cached_property
     def buffer(self) -> Table:
         columns = f"{self.main.columns}, is_deleted boolean, {_UPSERT_NO} int"
         return Table(f"{self.main.name}_buffer", columns)
@@ -52,12 +53,13 @@ class KeyedTable:
             store.append(self.buffer, rows.withColumns(marks))
 
     def buffered_upserts(self, store: Store) -> int:
+        """How many upserts wait for a flush."""
         return len(store.folders(self.buffer))
 
     def read(self, store: Store, months: Months | None = None) -> DataFrame:
         """The current rows of the table or of some months, each key once."""
         months = None if months is None else [str(month) for month in months]
-        with store.commit():
+        with store.snapshot():
             if not self.buffered_upserts(store):
                 return store.read(self.main, months)
             return self._merged(store, key_set(store.read(self.buffer), self.key), months)
@@ -68,43 +70,65 @@ class KeyedTable:
         The table is narrowed before it meets the buffer, so a small batch only scans it.
         """
         keys = key_set(wanted, on)
-        with store.commit():
+        with store.snapshot():
             stored = store.read(self.main)
             if not self.buffered_upserts(store):
                 return stored.join(keys, list(on), "left_semi")
             rows = stored.unionByName(store.read(self.buffer), allowMissingColumns=True)
-        return self._winners(rows.join(keys, list(on), "left_semi")).select(*stored.columns)
+        return self._winners(rows.join(keys, list(on), "left_semi"))
 
-    def flush(self, store: Store) -> list[str]:
-        """Move the buffer into the main table, and return the months that were rewritten.
-
-        These are the months that gain a row and those that a corrected row leaves.
-        """
+    def flush(self, store: Store) -> None:
+        """Move the buffer into the main table, rewriting only the months that change."""
         with store.commit():
             if not self.buffered_upserts(store):
-                return []
-            buffered = store.read(self.buffer)
-            keys, touched = key_set(buffered, self.key), buffered.select("ym")
-            if "ym" not in self.key:
-                replaced = store.read(self.main).join(keys, list(self.key), "left_semi")
-                touched = touched.union(replaced.select("ym"))
-            months = sorted(row.ym for row in touched.distinct().collect())
+                return
+            keys = key_set(store.read(self.buffer), self.key)
+            months = self._touched_months(store, keys) if self.main.month_column else None
             store.replace(self.main, self._merged(store, keys, months), months)
             store.clear(self.buffer)
-        return months
+
+    def _touched_months(self, store: Store, buffered_keys: DataFrame) -> list[str]:
+        """The months that gain a row, and those that a corrected row leaves."""
+        month = self.main.month_column
+        touched = store.read(self.buffer).select(month)
+        if month not in self.key:
+            replaced = store.read(self.main).join(buffered_keys, list(self.key), "left_semi")
+            touched = touched.union(replaced.select(month))
+        return sorted(row[month] for row in touched.distinct().collect())
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         latest = latest_per_key(rows, self.key, self.version or _UPSERT_NO)
-        return latest.where("is_deleted IS NOT TRUE")
+        return latest.where("is_deleted IS NOT TRUE").select(*self.main.schema.names)
 
-    def _merged(self, store: Store, buffered_keys: DataFrame, months: list[str] | None) -> DataFrame:
-        key, stored, rivals = list(self.key), store.read(self.main, months), store.read(self.buffer)
-        if self.version:
+    def _merged(
+        self, store: Store, buffered_keys: DataFrame, months: list[str] | None
+    ) -> DataFrame:
+        key, rivals = list(self.key), store.read(self.buffer)
+        if self.version and store.folders(self.main):
             # A flushed row, in whichever month, may be newer than the one that arrived after it.
-            versioned = store.read(self.main).where(F.isnotnull(self.version))
-            contested = versioned.join(buffered_keys, key, "left_semi")
+            recent = store.read(self.main).where(self._may_beat(rivals))
+            contested = recent.join(buffered_keys, key, "left_semi")
             rivals = rivals.unionByName(contested, allowMissingColumns=True)
-        winners = self._winners(rivals).select(*stored.columns)
+        winners = self._winners(rivals)
         if months is not None:
-            winners = winners.where(F.col("ym").isin(months))
-        return winners.unionByName(stored.join(buffered_keys, key, "left_anti"))
+            winners = winners.where(F.col(self.main.month_column).isin(months))
+        untouched = store.read(self.main, months).join(buffered_keys, key, "left_anti")
+        return winners.unionByName(untouched)
+
+    def _may_beat(self, buffered: DataFrame) -> Column:
+        """True at least for every version from the oldest ``buffered`` one on.
+
+        Parquet statistics can answer a test of single fields, though not of a struct. So when rows
+        arrive in order, the search for newer flushed ones reads nothing but file footers.
+        """
+        oldest = buffered.select(F.min(self.version)).first()[0]
+        if oldest is None:
+            return F.lit(False)
+        test = F.lit(True)
+        for field in reversed(self.main.schema[self.version].dataType.fields):
+            stored, value = F.col(self.version)[field.name], oldest[field.name]
+            if value is None:
+                test = stored.isNotNull() | test
+            else:
+                test = stored >= F.lit(str(value)).cast(field.dataType)
+        return test

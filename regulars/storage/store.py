@@ -1,24 +1,24 @@
-"""A folder of Parquet tables with one commit point.
+"""A folder of Parquet tables that jobs change all at once or not at all.
 
 Overwriting Parquet in place isn't safe: a stop half-way loses rows, and Spark can't overwrite
-what it is reading. So every write goes to a new folder, and a small commit file names the folders
-that make up each table. Until that file appears, readers and restarted jobs see the old tables.
+what it is reading. So Spark writes each change to a new folder, and a small commit file names the
+folders that make up each table. Until it appears, readers and restarted jobs see the old tables.
 
     <root>/<table>/write=<id>/ym=2021-09/part-*.parquet
     <root>/_commits/0000000007.json
 
-A store has one writer at a time and any number of readers. Nothing in it is ever deleted here;
-``superseded`` lists what a retention job may remove.
+Jobs that write different tables, such as the ingest stream and the daily job, may run at the same
+time, each with a ``Store`` object of its own. Nothing is ever deleted here; ``superseded`` lists
+what a retention job may remove.
 """
 
 import copy
-import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from regulars.functions.months import Month
+from regulars.storage.commits import Commits, State
 from regulars.storage.files import Location
 
 _WHOLE = ""
+_COMPACTED = "compacted-"
 
 Months = Iterable[Month | str]
 
@@ -37,19 +39,45 @@ Months = Iterable[Month | str]
 class Table:
     """Name, columns and layout of a stored table.
 
-    A ``monthly`` table has one folder per value of its ``ym`` column. Each file is in the order
-    of ``sort_by``, so Parquet statistics let a filter on its first column skip most pages. The
-    files of a ``ranged`` table also hold disjoint ranges, which costs a sampling pass when writing
-    and lets readers skip whole files. A huge month is spread over as many files as it needs.
+    With a ``month_column``, there is one folder per month. Each file is in the order of
+    ``sort_by``, so Parquet statistics let a filter on its first column skip most pages. The files
+    of a ``ranged`` table also hold disjoint ranges, which costs a sampling pass when writing and
+    lets readers skip whole files. A huge month is spread over as many files as it needs.
     """
 
     name: str
     columns: str
-    monthly: bool = False
+    month_column: str | None = None
     sort_by: tuple[str, ...] = ()
     ranged: bool = False
     file_format: str = "parquet"
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns; those that they lack are null."""
+        present = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({field.name if field.name in present else 'NULL'} "
+                f"AS {field.dataType.simpleString()}) AS {field.name}"
+                for field in self.schema
+            )
+        )
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned and sorted as the table's files should be."""
+        month = [self.month_column] if self.month_column else []
+        if not self.sort_by:
+            return rows
+        if self.ranged:
+            rows = rows.repartitionByRange(*month, *self.sort_by)
+        elif month:
+            rows = rows.hint("rebalance", *month)
+        return rows.sortWithinPartitions(*month, *self.sort_by)
+
 
 class Store:
     """Reads and writes the tables below ``root``, and short notes that belong with them."""
@@ -57,32 +85,36 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self._commits = self.root / "_commits"
-        self._changing = False
+        self._commits = Commits(self.root / "_commits")
+        self._draft: State | None = None
         # Written folders never change, so a stream needn't list the same files for every batch.
         self._open = lru_cache(maxsize=32)(self._open_folders)
-        latest = self._commits.last_match("*.json")
-        self.version = int(latest.removesuffix(".json")) if latest else 0
-        self._state = self._load(self.version)
+
+    @property
+    def version(self) -> int:
+        """How many commits the store has had."""
+        return self._commits.latest()[0]
 
     @contextmanager
     def commit(self) -> Iterator[None]:
-        """Publish all writes of the block together, or none if it fails. Blocks may nest."""
-        if self._changing:
+        """Publish all writes of the block together, or none if it fails. Blocks may nest.
+
+        Reads within the block see the store as it was at the start, with the block's own writes.
+        """
+        if self._draft is not None:
             yield
             return
-        before = copy.deepcopy(self._current())
-        self._changing = True
+        base = self._state()
+        self._draft = copy.deepcopy(base)
         try:
             yield
-            if self._state != before:
-                self._commits.publish(_commit_name(self.version + 1), json.dumps(self._state))
-                self.version += 1
-        except BaseException:
-            self._state = before
-            raise
+            self._commits.publish(base, self._draft)
         finally:
-            self._changing = False
+            self._draft = None
+
+    def snapshot(self) -> AbstractContextManager[None]:
+        """A block whose reads all see the same commit."""
+        return self.commit()
 
     def together(self, *steps: Callable[[], object]) -> None:
         """Run steps that write different tables at the same time, as part of one commit."""
@@ -95,13 +127,15 @@ class Store:
         """The table, or some months of it, as of now. Later commits don't change the result."""
         return self._open(table, tuple(self.folders(table, months)))
 
+    def folders(self, table: Table, months: Months | None = None) -> list[str]:
+        """Where the table's current files lie, for readers that aren't this library."""
+        parts = self._parts(table)
+        wanted = parts if months is None else parts.keys() & _month_names(table, months)
+        return [f"{self.root}/{folder}" for part in sorted(wanted) for folder in parts[part]]
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns that ``rows`` lacks are stored as null; others are left out."""
-        with self.commit():
-            written = self._write(table, rows)
-            parts = self._state["tables"].setdefault(table.name, {})
-            for part, folder in written.items():
-                parts.setdefault(part, []).append(folder)
+        self._add(table, rows)
 
     def replace(self, table: Table, rows: DataFrame, months: Months | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of the given months."""
@@ -110,98 +144,75 @@ class Store:
             self.append(table, rows)
 
     def clear(self, table: Table, months: Months | None = None) -> None:
+        """Empty the table, or the given months of it."""
         with self.commit():
-            parts = self._state["tables"].get(table.name, {})
-            for part in list(parts) if months is None else map(str, months):
+            parts = self._parts(table)
+            for part in list(parts) if months is None else _month_names(table, months):
                 parts.pop(part, None)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the months, or the whole table, that appends have left in several folders."""
+        """Merge what was appended since the last compaction, so no row is rewritten twice."""
         with self.commit():
-            parts = self._state["tables"].get(table.name, {})
-            scattered = [part for part, folders in parts.items() if len(folders) > 1]
-            if scattered:
-                self.replace(table, self.read(table, scattered), scattered)
-
-    def folders(self, table: Table, months: Months | None = None) -> list[str]:
-        """Where the table's current files lie, for readers that aren't this library."""
-        parts = self._current()["tables"].get(table.name, {})
-        wanted = parts if months is None else set(map(str, months))
-        return [f"{self.root}/{folder}" for part in sorted(wanted) for folder in parts.get(part, [])]
+            loose = []
+            for folders in self._parts(table).values():
+                appended = [folder for folder in folders if _COMPACTED not in folder]
+                if len(appended) > 1:
+                    loose += [f"{self.root}/{folder}" for folder in appended]
+                    folders[:] = [folder for folder in folders if _COMPACTED in folder]
+            if loose:
+                self._add(table, self._open(table, tuple(loose)).hint("rebalance"), _COMPACTED)
 
     def note(self, name: str, default: Any = None) -> Any:
-        return self._current()["notes"].get(name, default)
+        """A small value that was committed with the tables, such as the last closed month."""
+        return self._state().get(f"note/{name}", default)
 
     def set_note(self, name: str, value: Any) -> None:
+        """Store a value that JSON can hold."""
         with self.commit():
-            self._state["notes"][name] = value
+            self._draft[f"note/{name}"] = value
 
     def superseded(self, keep_commits: int = 10, since: int = 1) -> list[str]:
         """Folders of commits from ``since`` on that none of the last ``keep_commits`` uses."""
-        self._current()
-        first_kept = max(self.version - max(keep_commits, 1) + 1, 1)
-        old = self._folders_of(range(since, first_kept))
-        kept = self._folders_of(range(first_kept, self.version + 1))
-        return sorted(f"{self.root}/{folder}" for folder in old - kept)
+        end = self.version + 1
+        first_kept = max(end - max(keep_commits, 1), 1)
+        old = self._folders_of(range(since, first_kept)) - self._folders_of(range(first_kept, end))
+        return sorted(f"{self.root}/{folder}" for folder in old)
 
     def _folders_of(self, versions: range) -> set[str]:
-        tables = (parts for version in versions for parts in self._load(version)["tables"].values())
+        entries = (entry for number in versions for entry in self._commits.state_at(number).items())
+        tables = (parts for name, parts in entries if name.startswith("table/"))
         return {folder for parts in tables for folders in parts.values() for folder in folders}
 
-    def _current(self) -> dict:
-        """The state with this commit's own writes, or else with everybody's published ones."""
-        known = self.version
-        while not self._changing and (self._commits / _commit_name(self.version + 1)).exists():
-            self.version += 1
-        if self.version != known:
-            self._state = self._load(self.version)
-        return self._state
+    def _state(self) -> State:
+        return self._commits.latest()[1] if self._draft is None else self._draft
 
-    def _load(self, version: int) -> dict:
-        if version == 0:
-            return {"tables": {}, "notes": {}}
-        return json.loads((self._commits / _commit_name(version)).read_text())
+    def _parts(self, table: Table) -> dict[str, list[str]]:
+        """The table's folders by month."""
+        return self._state().get(f"table/{table.name}", {})
 
     def _open_folders(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
-            return _conformed(self.spark.range(0).drop("id").limit(0), table)
-        schema = _schema(table)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.load(list(folders), table.file_format).selectExpr(*schema.names)
-
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder, and return the folder of each month that got rows."""
-        partition = ["ym"] if table.monthly else []
-        rows = _conformed(rows, table)
-        if table.ranged:
-            rows = rows.repartitionByRange(*partition, *table.sort_by)
-        elif table.monthly and table.sort_by:
-            rows = rows.hint("rebalance", "ym")
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*partition, *table.sort_by)
-        folder = f"{table.name}/write=w{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self.root}/{folder}", table.file_format, partitionBy=partition or None)
-        if not table.monthly:
-            return {_WHOLE: folder}
-        names = (self.root / folder).names()
-        return {name.removeprefix("ym="): f"{folder}/{name}" for name in names}
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-@lru_cache(maxsize=None)
-def _schema(table: Table) -> StructType:
-    return StructType.fromDDL(table.columns)
-
-
-def _conformed(rows: DataFrame, table: Table) -> DataFrame:
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in present else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in _schema(table)
-        )
-    )
+            return table.conformed(self.spark.range(0).drop("id").limit(0))
+        reader = self.spark.read.schema(table.schema)
+        rows = reader.load(list(folders), table.file_format, basePath=f"{self.root}/{table.name}")
+        return rows.selectExpr(*table.schema.names)
+
+    def _add(self, table: Table, rows: DataFrame, tag: str = "") -> None:
+        """Write to a new folder, and record the folder of each month that got rows."""
+        folder = f"{table.name}/write={tag}{uuid.uuid4()}"
+        with self.commit():
+            writer = table.arranged(table.conformed(rows)).write
+            writer.save(f"{self.root}/{folder}", table.file_format, partitionBy=table.month_column)
+            written = {_WHOLE: folder}
+            if table.month_column:
+                names = (self.root / folder).names()
+                written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+            parts = self._draft.setdefault(f"table/{table.name}", {})
+            for part, path in written.items():
+                parts.setdefault(part, []).append(path)
+
+
+def _month_names(table: Table, months: Months) -> set[str]:
+    if not table.month_column:
+        raise ValueError(f"{table.name} isn't stored by month")
+    return set(map(str, months))

@@ -13,7 +13,7 @@ TRANSACTIONS = KeyedTable(
     Table(
         "transactions",
         f"{schemas.TXNS}, arrival {ARRIVAL_TYPE}, ym string",
-        monthly=True,
+        month_column="ym",
         sort_by=(*PAIR, "id"),
         ranged=True,
     ),
@@ -38,7 +38,7 @@ CLOSED_RATIOS = Table(
     "closed_ratios",
     "buid string, month_label string, lookback_cnt bigint, all_cnt bigint, recur_cnt bigint, "
     "rcr double, imported_text string, ym string",
-    monthly=True,
+    month_column="ym",
     sort_by=("buid",),
 )
 
@@ -47,7 +47,7 @@ CUSTOMER_MONTHS = KeyedTable(
     Table(
         "customer_months",
         "buid string, piid string, txn_cnt bigint, is_recurrent boolean, ym string",
-        monthly=True,
+        month_column="ym",
         sort_by=PAIR,
     ),
     key=(*PAIR, "ym"),
@@ -55,10 +55,9 @@ CUSTOMER_MONTHS = KeyedTable(
 LIVE_RATIOS = KeyedTable(
     Table(
         "live_ratios",
-        "buid string, all_cnt bigint, recur_cnt bigint, rcr double, has_arrivals boolean, "
-        "ym string",
-        monthly=True,
-        sort_by=("buid",),
+        "buid string, ym string, all_cnt bigint, recur_cnt bigint, rcr double, "
+        "has_arrivals boolean",
+        sort_by=("buid", "ym"),
     ),
     key=("buid", "ym"),
 )

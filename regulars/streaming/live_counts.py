@@ -17,8 +17,7 @@ CUSTOMER_ESTIMATES = KeyedTable(
     Table(
         "customer_estimates",
         "buid string, ym string, row_cnt bigint, customer_est bigint",
-        monthly=True,
-        sort_by=("buid",),
+        sort_by=("buid", "ym"),
     ),
     key=("buid", "ym"),
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present, or_zero
-from regulars.functions.months import ym_or_undated
+from regulars.functions.months import Month, ym_or_undated
 from regulars.functions.times import seconds_between, time_literal, window_start
 from regulars.jobs.transactions import upsert_feed
 from regulars.session import cached
@@ -20,17 +20,18 @@ WINDOW_S = 600
 LATENCY_LIMIT_S = 600
 
 WINDOW_TALLIES = Table(
-    "window_tallies", "window_start timestamp_ntz, buid string, rows bigint, ym string", monthly=True
+    "window_tallies",
+    "window_start timestamp_ntz, buid string, rows bigint, received_ym string",
+    month_column="received_ym",
 )
 ARRIVAL_WINDOWS = KeyedTable(
     Table(
         "arrival_windows",
         "window_start timestamp_ntz, row_cnt bigint, business_cnt bigint, top_buid string, "
-        "top_cnt bigint, ym string",
-        monthly=True,
+        "top_cnt bigint",
         sort_by=("window_start",),
     ),
-    key=("window_start", "ym"),
+    key=("window_start",),
 )
 BATCH_LATENCIES = Table(
     "batch_latencies",
@@ -48,31 +49,39 @@ def track_arrivals(feed: DataFrame, store: Store, run: Run, window_s: int = WIND
     """
 
     def apply(batch: DataFrame) -> None:
-        tallies = (
-            batch.groupBy("window_start", "buid")
-            .agg(F.count("*").alias("rows"))
-            .withColumn("ym", ym_or_undated("window_start"))
-        )
+        tallies = batch.groupBy("window_start", "buid").agg(F.count("*").alias("rows"))
         with cached(tallies):
-            months = [row.ym for row in tallies.select("ym").distinct().collect()]
-            touched = tallies.select("window_start").distinct()
-            earlier = store.read(WINDOW_TALLIES, months).join(touched, "window_start", "left_semi")
+            earlier = _tallies_of_same_windows(store, tallies)
             summaries = _window_summaries(tallies.unionByName(earlier))
+            by_month = tallies.withColumn("received_ym", ym_or_undated("window_start"))
             store.together(
-                lambda: store.append(WINDOW_TALLIES, tallies),
+                lambda: store.append(WINDOW_TALLIES, by_month),
                 lambda: ARRIVAL_WINDOWS.upsert(store, summaries),
             )
 
-    arrivals = feed.select(window_start(F.col("received_at"), window_s).alias("window_start"), "buid")
-    apply_batches(arrivals, store, run, apply, [WINDOW_TALLIES, ARRIVAL_WINDOWS])
+    start = window_start(F.col("received_at"), window_s).alias("window_start")
+    apply_batches(feed.select(start, "buid"), store, run, apply, [WINDOW_TALLIES, ARRIVAL_WINDOWS])
+
+
+def _tallies_of_same_windows(store: Store, tallies: DataFrame) -> DataFrame:
+    """The stored tallies of a batch's windows. The time range lets the scan skip older files."""
+    first, last = tallies.select(F.min("window_start"), F.max("window_start")).first()
+    if first is None:
+        return tallies
+    return (
+        store.read(WINDOW_TALLIES, Month.of(first).through(Month.of(last)))
+        .where(F.col("window_start").between(time_literal(first), time_literal(last)))
+        .join(tallies.select("window_start").distinct(), "window_start", "left_semi")
+        .select(*tallies.columns)
+    )
 
 
 def _window_summaries(tallies: DataFrame) -> DataFrame:
     of_business = F.when(all_present("buid"), F.col("rows"))
     return (
-        tallies.groupBy("window_start", "ym", "buid")
+        tallies.groupBy("window_start", "buid")
         .agg(F.sum("rows").alias("rows"))
-        .groupBy("window_start", "ym")
+        .groupBy("window_start")
         .agg(
             F.sum("rows").alias("row_cnt"),
             F.count("buid").alias("business_cnt"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present
-from regulars.functions.times import as_instant, seconds, seconds_between, window_start
+from regulars.functions.times import as_instant, seconds, window_start
 from regulars.operators.lookups import pair_requests
 from regulars.schemas import PAIR
 from regulars.storage.store import Store, Table
@@ -28,32 +28,24 @@ def in_flight_matches(requests: DataFrame, feed: DataFrame, disorder: str = "1 h
     slot, which spreads a busy pair over the cluster and keeps a request from being compared with
     all of the pair's rows.
     """
-    asked = pair_requests(requests).where(all_present(*PAIR))
-    asked = asked.select(
-        *PAIR,
-        window_start(F.col("requested_at"), IN_FLIGHT_S).alias("slot"),
-        "request_id",
-        "requested_at",
-        as_instant(F.col("requested_at")).alias("asked"),
-    ).withWatermark("asked", disorder)
-
-    own_slot = window_start(F.col("received_at"), IN_FLIGHT_S)
-    arrived = feed.where(all_present(*PAIR)).select(
-        *PAIR,
-        F.explode(F.array(own_slot, own_slot + seconds(IN_FLIGHT_S))).alias("slot"),
-        "seq",
-        "id",
-        "received_at",
-        as_instant(F.col("received_at")).alias("arrived"),
+    own_slot = window_start(F.col("requested_at"), IN_FLIGHT_S)
+    asked = (
+        pair_requests(requests)
+        .where(all_present(*PAIR))
+        .withColumn("slot", F.explode(F.array(own_slot, own_slot - seconds(IN_FLIGHT_S))))
+        .select(*PAIR, "slot", "request_id", as_instant(F.col("requested_at")).alias("asked"))
+        .withWatermark("asked", disorder)
+    )
+    arrived = (
+        feed.where(all_present(*PAIR))
+        .withColumn("slot", window_start(F.col("received_at"), IN_FLIGHT_S))
+        .select(*PAIR, "slot", "seq", "id", as_instant(F.col("received_at")).alias("arrived"))
+        .withWatermark("arrived", disorder)
     )
-    arrived = arrived.withWatermark("arrived", disorder)
-
     same_slot = [asked[column] == arrived[column] for column in (*PAIR, "slot")]
     in_flight = F.expr(f"asked BETWEEN arrived AND arrived + INTERVAL {IN_FLIGHT_S} SECONDS")
-    age_ms = F.floor(seconds_between(F.col("received_at"), F.col("requested_at")) * 1000)
-    return asked.join(arrived, [*same_slot, in_flight]).select(
-        "request_id", "seq", "id", age_ms.cast("bigint").alias("age_ms")
-    )
+    age_ms = F.floor((F.unix_micros("asked") - F.unix_micros("arrived")) / 1000).alias("age_ms")
+    return asked.join(arrived, [*same_slot, in_flight]).select("request_id", "seq", "id", age_ms)
 
 
 def count_frequent(requests: DataFrame, store: Store, run: Run) -> None:
@@ -86,6 +78,6 @@ def count_frequent(requests: DataFrame, store: Store, run: Run) -> None:
 
 def frequent_pairs(store: Store) -> DataFrame:
     """Every pair with over 1/500 of the requests so far, and none with under 1/1000."""
-    with store.commit():
+    with store.snapshot():
         counters, request_cnt = store.read(REQUEST_COUNTERS), store.note(_REQUEST_CNT, 0)
     return counters.where(F.col("request_est") * 1000 >= request_cnt).select(*PAIR, "request_est")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regulars.functions.months import Month, month_index
+from regulars.functions.months import Month
 from regulars.functions.times import time_literal
 from regulars.jobs import closing, open_month, transactions
+from regulars.operators.periods import months_in
 from regulars.storage.store import Store
 from regulars.storage.tables import ROWS_WITHOUT_ID
 from regulars.streaming.ingest import UPSERTED_TABLES
@@ -20,18 +21,19 @@ def ingest_and_close(feed: DataFrame, store: Store, run: Run, first_month: Month
     """
 
     def apply(batch: DataFrame) -> None:
-        received_in = batch.select(month_index("received_at").alias("month")).distinct()
-        waiting = batch
-        for reached in sorted(Month(row.month) for row in received_in.collect()):
-            opened = open_month.month_of(store) or first_month
-            if reached <= opened:
-                continue
+        opened, waiting = open_month.month_of(store) or first_month, batch
+        later_months = [month for month in months_in(batch, "received_at") if month > opened]
+        for reached in later_months:
             is_due = F.col("received_at") < time_literal(reached.first_day)
             transactions.upsert_feed(store, waiting.where(is_due))
-            waiting = waiting.where(~is_due)
             txns = transactions.read_transactions(store, opened.lookback_start.through(reached))
             closing.close_months(store, txns, opened, reached - 2)
-            closing.close_month(store, txns, reached)
+            if reached == later_months[-1]:
+                closing.close_month(store, txns, reached)
+            else:
+                # The batch ends this month too, so nobody would ever see its customer sets.
+                closing.save_month(store, txns, reached - 1)
+            opened, waiting = reached, waiting.where(~is_due)
         transactions.upsert_feed(store, waiting)
 
     apply_batches(feed, store, run, apply, [*UPSERTED_TABLES, ROWS_WITHOUT_ID])

@@ -11,9 +11,9 @@ from regulars.functions.months import Month, month_index, ym, ym_or_undated
 from regulars.functions.times import time_literal
 from regulars.operators.activity import purchases
 from regulars.operators.customer_sets import distinct_pairs
-from regulars.operators.keys import key_set
-from regulars.operators.periods import in_month
-from regulars.operators.skew import find_hot_keys, salted_join
+from regulars.operators.keys import key_set, matching
+from regulars.operators.periods import in_any_month, in_month, months_in
+from regulars.operators.skew import salted_join
 from regulars.operators.versions import feed_winners, without_resends
 from regulars.schemas import PAIR, TXN_COLUMNS
 from regulars.storage.keyed import KeyedTable
@@ -25,20 +25,20 @@ RESEND_WINDOW_S = 600
 KNOWN_PAIRS = Table("known_pairs", "buid string, piid string")
 RECURRENT_MATCHES = Table("recurrent_matches", f"seq bigint, {schemas.TXNS}")
 
-# The ``ym`` of the next three tables is the month of receipt.
-PUNCTUAL_ROWS = Table("punctual_rows", f"{schemas.FEED}, ym string", monthly=True)
-DISTINCT_SENDS = Table("distinct_sends", f"{schemas.FEED}, ym string", monthly=True)
+_BY_RECEIPT = f"{schemas.FEED}, received_ym string"
+
+PUNCTUAL_ROWS = Table("punctual_rows", _BY_RECEIPT, month_column="received_ym")
+LATE_ROWS = Table("late_rows", f"{schemas.FEED}, ym string, months_late int, is_new_member boolean")
+
+DISTINCT_SENDS = Table("distinct_sends", _BY_RECEIPT, month_column="received_ym")
 LAST_SENDS = KeyedTable(
-    Table(
-        "last_sends", f"{schemas.FEED}, ym string", monthly=True, sort_by=("received_at", "seq")
-    ),
+    Table("last_sends", _BY_RECEIPT, month_column="received_ym", sort_by=("received_at", "seq")),
     key=("id",),
 )
-LATE_ROWS = Table("late_rows", f"{schemas.FEED}, ym string, months_late int, is_new_member boolean")
 
 
 def _by_month_received(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ym", ym_or_undated("received_at"))
+    return rows.withColumn("received_ym", ym_or_undated("received_at"))
 
 
 def match_recurrent(
@@ -47,9 +47,10 @@ def match_recurrent(
     """Append the rows dated in ``month`` whose pair is in the month's fixed ``lookback`` set."""
     if not store.folders(KNOWN_PAIRS):
         store.replace(KNOWN_PAIRS, distinct_pairs(lookback))
-    known = store.read(KNOWN_PAIRS)
 
     def apply(batch: DataFrame) -> None:
+        # The set dwarfs a batch, so it is narrowed by a scan rather than shuffled.
+        known = store.read(KNOWN_PAIRS).join(key_set(batch, PAIR), list(PAIR), "left_semi")
         store.append(RECURRENT_MATCHES, salted_join(batch, known, PAIR, "left_semi", "seq"))
 
     candidates = in_month(feed, month).where(all_present(*PAIR)).select("seq", *TXN_COLUMNS)
@@ -65,15 +66,14 @@ def divert_late_rows(feed: DataFrame, txns: DataFrame, store: Store, run: Run) -
     place = [*PAIR, "month"]
     months_late = month_index("received_at") - month_index("tdate")
     is_late = or_false(months_late > 0)
-    stored = purchases(txns, "id")
-    hot_in_stored = find_hot_keys(stored, place)
 
     def append_late(batch: DataFrame) -> None:
         late = batch.where(is_late).withColumns(
             {"month": month_index("tdate"), "months_late": months_late}
         )
+        stored = purchases(in_any_month(txns, months_in(late, "tdate")), "id")
         members = (
-            salted_join(stored, key_set(late, place), place, "left_semi", "id", hot_in_stored)
+            matching(stored, late, place, "id")
             .select(*place, F.lit(True).alias("is_member"))
             .distinct()
         )

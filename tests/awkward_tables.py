@@ -48,8 +48,10 @@ DAMAGED_LINES = [
     "t1|5|2021-09-01T00:00:00|b1|p1",
     "t1|5|0000-01-01 00:00:00|b1|p1",
 ]
-RATIO_TEXTS = ["0", "1", "1.0", ".5", "0.12345", "7.5E-4", "5e-5", "1.01", "-0", "NaN", "", "0,5", " 1"]
-LABELS = ["2020-12", "2021-1", "2021-7", "2021-8", "2021-9", "2021-10", "2021-08", "2021-0", "2021/3"]
+RATIO_TEXTS = ["0", "1", "1.0", ".5", "0.12345", "7.5E-4", "5e-5"]
+DAMAGED_RATIO_TEXTS = ["1.01", "-0", "NaN", "", "0,5", " 1"]
+LABELS = ["2020-12", "2021-1", "2021-7", "2021-8", "2021-9", "2021-10"]
+DAMAGED_LABELS = ["2021-08", "2021-0", "2021/3"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]], files: int = 1) -> str:
@@ -120,9 +122,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ]
         + [("known", "")],
         "saved_ratios": [
-            (buid, label, pick.choice(RATIO_TEXTS))
+            (buid, label, pick.choice(RATIO_TEXTS + DAMAGED_RATIO_TEXTS))
             for buid in ["", "b1", "B1", "A anonymous", "gone"]
-            for label in pick.sample(LABELS, 7)
+            for label in pick.sample(LABELS + DAMAGED_LABELS, 7)
         ],
         "access_requests": [
             (n, receipt(), pick.choice(["pair"] * 5 + ["ratio", "Pair", None]), *values(0, 0)[2:])
