@@ -12,7 +12,7 @@ from regulars.functions.months import Month
 from regulars.functions.parsing import SEPARATOR
 from regulars.jobs import baseline, closing, open_month, reads, transactions
 from regulars.operators import ratios
-from regulars.session import build_session
+from regulars.session import session_builder
 from regulars.sources.messages import stream_kafka
 from regulars.sources.parquet import stream_parquet
 from regulars.storage.store import Store
@@ -261,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    result = args.function(build_session(), args)
+    result = args.function(session_builder().getOrCreate(), args)
     if result is None:
         return
     if args.output:

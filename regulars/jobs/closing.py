@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regulars import schemas
 from regulars.functions.columns import all_present
 from regulars.functions.months import UNDATED, Month, month_from_text, month_label, month_text, ym
-from regulars.functions.parsing import rejected
+from regulars.functions.parsing import parse_ratio, rejected
 from regulars.jobs import open_month
 from regulars.operators.activity import business_rows
 from regulars.operators.customer_sets import members, membership, month_ratios
@@ -44,18 +44,17 @@ def set_aside_invalid(store: Store, saved: DataFrame) -> None:
 
 
 def _save(store: Store, ratios: DataFrame, months: list[Month]) -> None:
-    """Upsert the ratios of some months by business and label, and record the months as closed."""
+    """Store the ratios of some months in place of an earlier count, and mark the months closed.
+
+    An imported entry stays, unless a counted one has its business and label.
+    """
     key = ["buid", "month_label", "ym"]
-    entries = ratios.select("*", ym(), month_label(F.col("month")).alias("month_label"))
+    counted = ratios.select("*", ym(), month_label(F.col("month")).alias("month_label"))
+    value = F.coalesce("rcr", parse_ratio(F.col("imported_text")))
     with store.commit():
-        stored = store.read(CLOSED_RATIOS, months)
-        figures = ("lookback_cnt", "all_cnt", "recur_cnt", "rcr")
-        merged = entries.join(stored, key, "full").select(
-            *key,
-            *(F.coalesce(entries[name], stored[name]).alias(name) for name in figures),
-            "imported_text",
-        )
-        store.replace(CLOSED_RATIOS, merged, months)
+        imported = store.read(CLOSED_RATIOS, months).where(all_present("imported_text"))
+        entries = counted.join(imported.select(*key, "imported_text"), key, "full")
+        store.replace(CLOSED_RATIOS, entries.withColumn("rcr", value), months)
         store.set_note(_CLOSED, sorted(map(str, {*closed_months(store), *months})))
 
 

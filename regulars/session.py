@@ -10,16 +10,23 @@ from regulars.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-def build_session(name: str = "regulars") -> SparkSession:
-    """A session for the command line. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+# Results never depend on these settings.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A stream that runs for months must not keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch runs the same plans, so their compiled code is kept and shared between streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(name: str = "regulars") -> SparkSession.Builder:
+    """A builder with ``SESSION_SETTINGS``. Master and resources come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
