@@ -9,18 +9,10 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from regulars.sources.parquet import INPUT_SCHEMAS, table_path
-
-ARROW_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "binary": pa.binary(),
-}
+from tests.rows import arrow_table
 
 BUSINESSES = ["b1"] * 8 + ["B1", "b1 ", "", "a/b=c", "café", "café", "～", "🌿", None]
 CUSTOMERS = (
@@ -54,17 +46,12 @@ LABELS = ["2020-12", "2021-1", "2021-7", "2021-8", "2021-9", "2021-10"]
 DAMAGED_LABELS = ["2021-08", "2021-0", "2021/3"]
 
 
-def write_tables(folder: Path, tables: dict[str, list[tuple]], files: int = 1) -> str:
-    """Write every input table, empty unless it is given, as ``files`` Parquet files."""
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write every input table, empty unless it is given."""
     for name, columns in INPUT_SCHEMAS.items():
-        fields = (column.split() for column in columns.split(", "))
-        schema = pa.schema([(field, ARROW_TYPES[kind]) for field, kind in fields])
-        records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
         path = Path(table_path(str(folder), name))
         path.mkdir(parents=True)
-        for number in range(files):
-            part = pa.Table.from_pylist(records[number::files], schema)
-            pq.write_table(part, path / f"part-{number}.parquet")
+        pq.write_table(arrow_table(columns, tables.get(name, [])), path / "part-0.parquet")
     return str(folder)
 
 

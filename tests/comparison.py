@@ -1,5 +1,7 @@
-"""Comparing Spark results with those of DuckDB."""
+"""Comparing Spark results with those of DuckDB, and looking at plans."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -56,6 +58,12 @@ def assert_same_rows(found: list, expected: list) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-12)
