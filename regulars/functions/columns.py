@@ -25,6 +25,11 @@ def any_of(flag: Column | str) -> Column:
     return F.max(or_false(flag))
 
 
+def sum_if(condition: Column, column: str) -> Column:
+    """Aggregate: the column's sum over the rows that meet the condition; 0 over none."""
+    return or_zero(F.sum(F.when(condition, F.col(column))))
+
+
 def bit(position: Column) -> Column:
     """A 64-bit word with one bit set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

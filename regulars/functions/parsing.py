@@ -20,11 +20,14 @@ LABEL_PATTERN = r"\A[0-9]{4}-([1-9]|1[0-2])\z"
 RATIO_PATTERN = r"\A([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def split_fields(line: Column | str, separator: str = SEPARATOR) -> Column:
-    """All fields of a line, empty ones at the end included. The separator is plain text."""
+def split_fields(line: Column, separator: str = SEPARATOR) -> Column:
+    """All fields of a line, empty ones at the end included; null unless the line is UTF-8.
+
+    The separator is plain text.
+    """
     if not separator:
         raise ValueError("the separator must not be empty")
-    return F.split(line, re.escape(separator), -1)
+    return F.split(utf8_text(line), re.escape(separator), -1)
 
 
 def utf8_text(data: Column) -> Column:
@@ -52,8 +55,10 @@ def parse_ratio(text: Column) -> Column:
 
 
 def _shape_reason(fields: Column, expected: int) -> Column:
-    return F.when(F.size(fields) != expected, "field_count").when(
-        F.array_contains(fields, ""), "empty_field"
+    return (
+        F.when(fields.isNull(), "unreadable")
+        .when(F.size(fields) != expected, "field_count")
+        .when(F.array_contains(fields, ""), "empty_field")
     )
 
 
@@ -86,7 +91,7 @@ def parse_transactions(lines: DataFrame, line: Column, separator: str = SEPARATO
         buid=field(3),
         piid=field(4),
     )
-    reason = F.when(fields.isNull(), "unreadable").otherwise(
+    reason = (
         _shape_reason(fields, 5)
         .when(F.isnull("amt"), "bad_amt")
         .when(F.isnull("tdate"), "bad_tdate")
@@ -102,7 +107,7 @@ def parse_pairs(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
         "piid": F.get(fields, 1),
         "reason": _shape_reason(fields, 2),
     }
-    split = _computed_once(lines, fields=split_fields("raw_line", separator))
+    split = _computed_once(lines, fields=split_fields(F.col("raw_line"), separator))
     return split.withColumns(columns).drop("fields")
 
 

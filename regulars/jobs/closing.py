@@ -86,10 +86,13 @@ def close_month(store: Store, txns: DataFrame, as_of: date | Month) -> None:
     """The monthly job: save the ratios of the month before ``as_of``, and open the new month.
 
     Both come from one pass over fourteen months and appear in one commit, so no stop can clear
-    the sets of a month whose ratios aren't saved.
+    the sets of a month whose ratios aren't saved. If a later month is already open, it stays so.
     """
     opening = Month.of(as_of)
     closing = opening - 1
+    if (open_month.month_of(store) or opening) > opening:
+        save_month(store, txns, closing)
+        return
     pairs = (
         business_rows(in_months(txns, closing.lookback_start, opening))
         .groupBy(*PAIR)

@@ -12,6 +12,8 @@ from regulars.schemas import TXN_COLUMNS, checked_transactions
 from regulars.storage.store import Months, Store
 from regulars.storage.tables import ARRIVAL_TYPE, ROWS_WITHOUT_ID, TRANSACTIONS
 
+_LOADED = "history_loaded"
+
 
 def with_arrival(
     rows: DataFrame,
@@ -32,10 +34,17 @@ def load_history(store: Store, txns: DataFrame, restate: bool = False) -> None:
     store also keeps restated sets and ratios from now on.
     """
     rows = checked_transactions(txns).withColumn("ym", ym_or_undated("tdate"))
-    if restate or restating.is_started(store):
-        store.together(lambda: TRANSACTIONS.load(store, rows), lambda: restating.start(store, txns))
-    else:
-        TRANSACTIONS.load(store, rows)
+    steps = [lambda: TRANSACTIONS.load(store, rows)]
+    with store.commit():
+        if restate or restating.is_started(store):
+            steps.append(lambda: restating.start(store, rows))
+        store.together(*steps)
+        store.set_note(_LOADED, True)
+
+
+def is_loaded(store: Store) -> bool:
+    """Whether a history, even an empty one, was ever loaded into the store."""
+    return store.note(_LOADED, False)
 
 
 def read_transactions(store: Store, months: Months | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from regulars import schemas
 from regulars.functions.parsing import SEPARATOR, accepted, parse_transactions, rejected
-from regulars.session import cached
 from regulars.storage.store import Store, Table
 
 CLEAN_LINES = Table("clean_lines", f"line_seq bigint, file_name string, {schemas.TXNS}")
@@ -14,8 +13,8 @@ REJECTED_LINES = Table("rejected_lines", f"{schemas.TXN_LINES}, reason string")
 
 def validate_lines(store: Store, lines: DataFrame, separator: str = SEPARATOR) -> None:
     """Replace both outputs, so that every line is in exactly one of them."""
-    with cached(parse_transactions(lines, F.col("raw_line"), separator)) as parsed:
-        store.together(
-            lambda: store.replace(REJECTED_LINES, rejected(parsed)),
-            lambda: store.replace(CLEAN_LINES, accepted(parsed)),
-        )
+    parsed = parse_transactions(lines, F.col("raw_line"), separator)
+    store.together(
+        lambda: store.replace(REJECTED_LINES, rejected(parsed)),
+        lambda: store.replace(CLEAN_LINES, accepted(parsed)),
+    )

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.functions.columns import or_zero
+from regulars.functions.columns import sum_if
 from regulars.functions.months import LOOKBACK_MONTHS, Month
 from regulars.operators.activity import month_steps, purchases, reach
 from regulars.operators.periods import in_months
@@ -39,7 +39,7 @@ def project_known_customers(txns: DataFrame, start: Month, horizon: int = 12) ->
 def _buying_rates(steps: DataFrame, start: Month) -> np.ndarray:
     """Per recency from 1 to 12, the share of cases in the year before ``start`` that bought."""
     recency = F.col("recency")
-    buyers = or_zero(F.sum(F.when(F.col("gap_after") == recency, F.col("count"))))
+    buyers = sum_if(F.col("gap_after") == recency, "count")
     shares = (
         steps.withColumn("recency", F.explode(F.sequence(F.lit(1), reach())))
         .where((F.col("month") + recency).between(start.lookback_start.index, start.index - 1))

@@ -101,6 +101,12 @@ def reach() -> Column:
     return F.least("gap_after", F.lit(LOOKBACK_MONTHS)).alias("reach")
 
 
+def spread_forward(totals: DataFrame) -> DataFrame:
+    """Copy totals over pairs to their own month and the ``reach`` months after, as ``ahead``."""
+    copies = totals.withColumn("ahead", F.explode(F.sequence(F.lit(0), "reach")))
+    return copies.withColumn("month", F.col("month") + F.col("ahead"))
+
+
 def pair_timeline() -> WindowSpec:
     """A pair's rows by ``month``. Only for frames with one row per pair and month."""
     return Window.partitionBy("piid", "buid").orderBy("month")

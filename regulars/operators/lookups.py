@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.columns import all_present, or_zero
+from regulars.functions.columns import all_present, or_zero, sum_if
 from regulars.functions.months import Month
 from regulars.functions.times import EPOCH, time_literal
 from regulars.operators import skew
@@ -164,3 +164,35 @@ def most_requested_pairs(requests: DataFrame, count: int) -> DataFrame:
         "request_cnt",
         (hits / counted.select(F.count("*")).scalar()).alias("hit_share"),
     )
+
+
+def daily_hit_rates(requests: DataFrame, count: int, trailing_days: int) -> DataFrame:
+    """Per day, the pair requests that go to the ``count`` most requested pairs of the days before.
+
+    Spark applies the rank limit before the shuffle too, so no task sorts a whole day's pairs.
+    """
+    daily = (
+        pair_requests(requests)
+        .where(all_present(*PAIR))
+        .groupBy(F.to_date("requested_at").alias("request_day"), *PAIR)
+        .count()
+    )
+    ahead = F.col("ahead")
+    ranking = Window.partitionBy("request_day").orderBy(F.desc("earlier"), *PAIR)
+    hits = (
+        daily.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(trailing_days))))
+        .groupBy(F.date_add("request_day", ahead).alias("request_day"), *PAIR)
+        .agg(sum_if(ahead > 0, "count").alias("earlier"), sum_if(ahead == 0, "count").alias("own"))
+        .where(F.col("earlier") > 0)
+        .withColumn("pos", F.row_number().over(ranking))
+        .where(F.col("pos") <= count)
+        .groupBy("request_day")
+        .agg(F.sum("own").alias("hit_cnt"))
+    )
+    return (
+        daily.groupBy("request_day")
+        .agg(F.sum("count").alias("request_cnt"))
+        .join(hits, "request_day", "left")
+        .fillna(0)
+        .withColumn("hit_share", F.col("hit_cnt") / F.col("request_cnt"))
+    )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.columns import bit, or_zero, ratio, ratio_or_zero
+from regulars.functions.columns import bit, or_zero, ratio, ratio_or_zero, sum_if
 from regulars.functions.months import LOOKBACK_MONTHS, Month, month_label, ym
 from regulars.operators.activity import (
     MAX_PACKED_LOOKBACK,
@@ -19,6 +19,7 @@ from regulars.operators.activity import (
     pair_timeline,
     purchases,
     reach,
+    spread_forward,
     trailing_counts,
 )
 from regulars.operators.periods import in_months
@@ -77,11 +78,11 @@ def month_closes(txns: DataFrame, first: Month, last: Month) -> DataFrame:
     )
     is_own = F.col("ahead") == 0
     return (
-        _spread_forward(cells)
+        spread_forward(cells)
         .where(F.col("month").between(first.index, last.index))
         .groupBy("buid", "month")
         .agg(
-            or_zero(F.sum(F.when(~is_own, F.col("pairs")))).alias("lookback_cnt"),
+            sum_if(~is_own, "pairs").alias("lookback_cnt"),
             F.sum(F.when(is_own, F.col("pairs"))).alias("all_cnt"),
             F.sum(F.when(is_own, F.col("recurrent"))).alias("recur_cnt"),
         )
@@ -90,17 +91,12 @@ def month_closes(txns: DataFrame, first: Month, last: Month) -> DataFrame:
     )
 
 
-def _spread_forward(cells: DataFrame) -> DataFrame:
-    """Copy business-level counts to their own month and to the ``reach`` months after it."""
-    copies = cells.withColumn("ahead", F.explode(F.sequence(F.lit(0), "reach")))
-    return copies.withColumn("month", F.col("month") + F.col("ahead"))
-
-
 def known_customer_series(txns: DataFrame) -> DataFrame:
     """Per business and month, the lookback's customers and those with several transactions in it.
 
     Under this reading a recurrent customer needn't buy in the month itself, so the series runs on
-    for a year after a business's last purchase.
+    for a year after a business's last purchase. A customer stays known for a year after their
+    latest transaction, and recurrent for a year after the one before that.
     """
     month, timeline = F.col("month"), pair_timeline()
     second_latest = F.when(F.col("count") > 1, month).otherwise(F.lag(month).over(timeline))
@@ -118,17 +114,15 @@ def known_customer_series(txns: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("pairs"))
     )
     ahead = F.col("ahead")
-    conditions = {
-        "known_cnt": ahead > 0,
-        "recur_cnt": ahead.between(1, F.col("repeat_reach")),
-        "all_cnt": ahead == 0,
-    }
-    sums = [F.sum(F.when(c, F.col("pairs")).otherwise(0)).alias(n) for n, c in conditions.items()]
     known_share = F.try_divide("recur_cnt", "known_cnt").alias("known_share")
     return (
-        _spread_forward(cells)
+        spread_forward(cells)
         .groupBy("buid", "month")
-        .agg(*sums)
+        .agg(
+            sum_if(ahead > 0, "pairs").alias("known_cnt"),
+            sum_if(ahead.between(1, F.col("repeat_reach")), "pairs").alias("recur_cnt"),
+            sum_if(ahead == 0, "pairs").alias("all_cnt"),
+        )
         .where(F.col("known_cnt") > 0)
         .select("buid", "month", "known_cnt", "recur_cnt", known_share, "all_cnt")
     )
@@ -220,9 +214,9 @@ def spend_share(txns: DataFrame) -> DataFrame:
         totals.groupBy("buid", "month")
         .agg(
             F.sum("txn_cnt").alias("txn_cnt"),
-            or_zero(F.sum(F.when(is_recurrent, F.col("txn_cnt")))).alias("recur_txn_cnt"),
+            sum_if(is_recurrent, "txn_cnt").alias("recur_txn_cnt"),
             or_zero(F.sum("amt_sum")).alias("amt_sum"),
-            or_zero(F.sum(F.when(is_recurrent, F.col("amt_sum")))).alias("recur_amt_sum"),
+            sum_if(is_recurrent, "amt_sum").alias("recur_amt_sum"),
         )
         .withColumn("spend_share", share)
     )

@@ -7,7 +7,7 @@ see a number of rows that is bounded by the calendar.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.columns import or_false, or_zero
+from regulars.functions.columns import or_false, sum_if
 from regulars.functions.months import LOOKBACK_MONTHS, Month, month_text
 from regulars.operators.activity import month_steps, purchases, sorted_per_pair
 from regulars.operators.periods import in_months
@@ -38,16 +38,12 @@ def customer_flows(txns: DataFrame, last: Month) -> DataFrame:
         .where((is_own | (F.col("lapsed_cnt") > 0)) & (F.col("month") <= last.index))
         .groupBy("buid", "month")
         .agg(
-            *(_sum_if(is_own, name).alias(name) for name in arrivals),
-            _sum_if(~is_own, "lapsed_cnt").alias("lapsed_cnt"),
+            *(sum_if(is_own, name).alias(name) for name in arrivals),
+            sum_if(~is_own, "lapsed_cnt").alias("lapsed_cnt"),
         )
     )
 
 
-def _sum_if(condition: Column, column: str) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col(column))))
-
-
 def cohort_retention(txns: DataFrame) -> DataFrame:
     """Per business and month of first purchase, how many customers buy at each later age."""
     age = (F.col("month") - F.col("first_month")).alias("age_months")
@@ -90,7 +86,7 @@ def repeat_intervals(txns: DataFrame) -> DataFrame:
         (F.sum(gap * gaps) / F.sum(gaps)).alias("mean_days"),
         quantile(50).alias("median_days"),
         quantile(90).alias("p90_days"),
-        _sum_if(gap > 365, "count").alias("over_year_cnt"),
+        sum_if(gap > 365, "count").alias("over_year_cnt"),
     )
 
 

@@ -1,12 +1,14 @@
-"""How much data there is, by day and by business, for capacity planning."""
+"""How much data there is, by day, by business and by customer set, for capacity planning."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.columns import all_present, or_zero
-from regulars.functions.months import month_index
+from regulars.functions.columns import all_present, or_false, or_zero, sum_if
+from regulars.functions.months import LOOKBACK_MONTHS, Month, month_index
 from regulars.functions.times import seconds_into_day
 from regulars.operators import skew
+from regulars.operators.activity import month_steps, purchases, reach, spread_forward
+from regulars.operators.periods import in_months
 from regulars.schemas import PAIR
 from regulars.session import materialize
 
@@ -48,6 +50,29 @@ def business_sizes(txns: DataFrame) -> DataFrame:
     )
 
 
+def set_sizes(txns: DataFrame, last: Month) -> DataFrame:
+    """Per month up to ``last``, the members of the three sets, and the bytes of their ids."""
+    is_recurrent = or_false(F.col("gap_before") <= LOOKBACK_MONTHS).alias("is_recurrent")
+    totals = (
+        month_steps(purchases(in_months(txns, None, last)))
+        .groupBy("month", reach(), is_recurrent)
+        .agg(F.count("*").alias("pairs"), F.sum(F.octet_length("piid")).alias("bytes"))
+    )
+    in_month = F.col("ahead") == 0
+    in_both = in_month & F.col("is_recurrent")
+    return (
+        spread_forward(totals)
+        .where(F.col("month") <= last.index)
+        .groupBy("month")
+        .agg(
+            sum_if(~in_month, "pairs").alias("lookback_cnt"),
+            sum_if(in_month, "pairs").alias("all_cnt"),
+            sum_if(in_both, "pairs").alias("recur_cnt"),
+            (F.sum("bytes") + sum_if(in_both, "bytes")).alias("byte_cnt"),
+        )
+    )
+
+
 def month_manifest(stored: DataFrame) -> DataFrame:
     """What each month of the stored table holds, to account for every row of a load."""
     return stored.groupBy("ym").agg(

@@ -83,6 +83,16 @@ def volume_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.daily_volume(read_table(spark, data_dir, "txns"))
 
 
+def customer_set_sizing(
+    spark: SparkSession, data_dir: str, last: Month = CURRENT_MONTH
+) -> DataFrame:
+    """How large the three customer sets were at the end of each month, over all businesses.
+
+    ``byte_cnt`` adds up the customer ids in all three, to size a serving store that holds them.
+    """
+    return with_ym(sizing.set_sizes(read_table(spark, data_dir, "txns"), last))
+
+
 def business_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All businesses by size, showing how much of the data a few of them hold.
 

@@ -41,7 +41,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per position in a log, however often it was delivered. A field that can't be read is
     null, and ``is_valid`` says that none is.
     """
-    return decode(read_table(spark, data_dir, "txn_messages")).select(
+    return decode(read_table(spark, data_dir, "txn_messages").distinct()).select(
         *MESSAGE_POSITION, "key_text", *TXN_COLUMNS, F.isnull("reason").alias("is_valid")
     )
 

@@ -51,6 +51,18 @@ def frequent_pair_results(spark: SparkSession, data_dir: str, count: int = 100)
     return reads.frequent_pairs(store)
 
 
+def frequent_pair_hit_rate(
+    spark: SparkSession, data_dir: str, count: int = 100, trailing_days: int = 7
+) -> DataFrame:
+    """How many of each day's lookups a nightly ``frequent_pair_results`` would have answered.
+
+    The pairs are chosen from earlier days alone, so this is the share to expect in service, where
+    that of ``frequent_pair_results`` has the benefit of hindsight.
+    """
+    requests = read_table(spark, data_dir, "access_requests")
+    return lookups.daily_hit_rates(requests, count, trailing_days)
+
+
 def period_extracts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The transactions of the day, the month, the month before and the trailing year.
 

@@ -37,9 +37,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Each message once, with ``key_text``, the transaction columns and ``reason``.
-
-    A repeated delivery is an exact copy of its row, so ``distinct`` collapses it.
-    """
-    once = messages.distinct().withColumn("key_text", utf8_text(F.col("msg_key")))
-    return parse_transactions(once, utf8_text(F.col("msg_value")))
+    """Add ``key_text``, the transaction columns and ``reason``, which is null if all is valid."""
+    keyed = messages.withColumn("key_text", utf8_text(F.col("msg_key")))
+    return parse_transactions(keyed, F.col("msg_value"))

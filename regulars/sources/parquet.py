@@ -1,6 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from regulars import schemas
 
@@ -32,11 +33,20 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files that land in a folder, oldest first.
+
+    By default Spark skips a file dated a week before the newest, as one that was held up and then
+    moved into the folder would be. Here no file is too old.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
 def stream_parquet(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(folder)
+    """The rows of the Parquet files that land in a folder."""
+    return file_stream(spark, files_per_batch).schema(schema).parquet(folder)

@@ -7,7 +7,7 @@ came and quotes inside ids mean nothing. ``functions.parsing`` applies the fixed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.sources.parquet import batch_bytes
+from regulars.sources.parquet import file_stream
 
 
 def read_lines(
@@ -22,8 +22,7 @@ def read_lines(
 
 def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """The lines of the files that land in a folder, with the columns of ``read_lines``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
-    return _described(reader.text(folder, lineSep=line_end))
+    return _described(file_stream(spark).text(folder, lineSep=line_end))
 
 
 def _described(text: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 If the store keeps restated sets and ratios, every batch brings them up to date as well.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +37,17 @@ def ingest_files(
     def apply(batch: DataFrame) -> None:
         # A block of a file is read in order by one task, so these numbers rise within it.
         numbered = batch.withColumn("line_no", F.monotonically_increasing_id())
-        with cached(parse_transactions(numbered, F.col("raw_line"), separator)) as parsed:
-            rows = transactions.with_arrival(
-                accepted(parsed),
-                source=F.col("file_name"),
-                part=F.col("block_start"),
-                seq=F.col("line_no"),
-            )
-            store.together(
-                lambda: transactions.upsert(store, rows),
-                lambda: store.append(QUARANTINED_LINES, rejected(parsed)),
-            )
+        parsed = parse_transactions(numbered, F.col("raw_line"), separator)
+        rows = transactions.with_arrival(
+            accepted(parsed),
+            source=F.col("file_name"),
+            part=F.col("block_start"),
+            seq=F.col("line_no"),
+        )
+        store.together(
+            lambda: transactions.upsert(store, rows),
+            lambda: store.append(QUARANTINED_LINES, rejected(parsed)),
+        )
 
     lines = stream_lines(store.spark, folder, line_end)
     apply_batches(lines, store, run, apply, [*UPSERTED_TABLES, QUARANTINED_LINES])
@@ -54,13 +56,14 @@ def ingest_files(
 def ingest_messages(messages: DataFrame, store: Store, run: Run) -> None:
     """Upsert a stream of at-least-once messages, and quarantine each invalid one once.
 
-    Of two messages with one id, the later by broker time wins, then by topic, log and offset.
+    Of two messages with one id, the later by broker time wins, then by topic, log and offset. A
+    repeated delivery is an exact copy, so upserting it again does no harm.
     """
 
     def apply(batch: DataFrame) -> None:
         with cached(decode(batch)) as parsed:
-            known = store.read(QUARANTINED_MESSAGES)
-            unseen = rejected(parsed).join(known, list(MESSAGE_POSITION), "left_anti")
+            invalid, known = rejected(parsed).distinct(), store.read(QUARANTINED_MESSAGES)
+            unseen = invalid.join(known, list(MESSAGE_POSITION), "left_anti")
             rows = transactions.with_arrival(
                 accepted(parsed),
                 at=F.col("msg_time"),
@@ -95,8 +98,13 @@ def files_to_ratios(
 ) -> None:
     """The whole system: from history and raw files to transactions, customer sets and ratios.
 
-    Called again with the same store and checkpoint, it goes on where it stopped.
+    The files that are already waiting are ingested before the sets are first built, which is
+    cheaper than restating them. Called again with the same store and checkpoint, it goes on where
+    it stopped.
     """
+    if not transactions.is_loaded(store):
+        transactions.load_history(store, history)
     if not restating.is_started(store):
-        transactions.load_history(store, history, restate=True)
+        ingest_files(folder, store, replace(run, every=None), separator, line_end)
+        restating.start(store, transactions.read_transactions(store))
     ingest_files(folder, store, run, separator, line_end)

@@ -42,7 +42,8 @@ def incoming(tmp_path):
 
 def test_a_month_from_load_to_close(call, parquet, history, incoming, tmp_path):
     call("load", "--history", history)
-    call("import-ratios", "--saved", parquet("saved", schemas.SAVED_RATIOS, ("b1", "2019-1", ".25")))
+    saved = parquet("saved", schemas.SAVED_RATIOS, ("b1", "2019-1", ".25"))
+    call("import-ratios", "--saved", saved)
     call("backfill", "--first", "2021-06", "--last", "2021-08")
     call("export-baseline", "--folder", tmp_path / "known", "--month", "2021-09")
     call("bootstrap", "--folder", tmp_path / "known", "--month", "2021-09")

@@ -83,7 +83,8 @@ def test_lookback_sizes(spark, data_dir):
         JOIN series s ON s.buid = l.buid AND s.m >= l.m - INTERVAL 12 MONTH AND s.m < l.m
         WHERE l.m <= DATE '2021-09-01'
         GROUP BY 1, 2"""
-    rows = paired(estimates.approx_lookback_sizes(spark, data_dir).collect(), exact(data_dir, sizes))
+    estimated = estimates.approx_lookback_sizes(spark, data_dir).collect()
+    rows = paired(estimated, exact(data_dir, sizes))
     assert all(found[0] == expected[0] for found, expected in rows)
     assert_mostly_tolerable([count_error(found[1], expected[1]) for found, expected in rows])
 

@@ -130,6 +130,12 @@ def test_a_stopped_close_keeps_the_sets_and_a_rerun_completes_it(store, txns):
         assert values(store.read(CLOSED_RATIOS), "buid", "rcr") == [("b1", 0.5), ("b3", 0.0)]
 
 
+def test_closing_an_old_month_leaves_the_open_one_alone(store, txns):
+    open_month.rebuild_sets(store, txns, SEPTEMBER)
+    closing.close_month(store, txns, date(2021, 7, 1))
+    assert (month_set(store), closing.closed_months(store)) == (SEPTEMBER_SET, [SEPTEMBER - 3])
+
+
 def test_january_closes_december(store):
     days = ("2020-12-01", "2021-12-31 23:59:59", "2022-01-01")
     closing.close_month(store, txn_frame(*((d, 1, d, "b", "p") for d in days)), date(2022, 1, 3))

@@ -83,7 +83,7 @@ def test_kafka_records_are_decoded_with_their_time_in_utc(configure):
 
 def test_history_may_spell_columns_in_any_case_and_carry_a_zone(configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
-    rows = frame("piId string, buId string, amt int, ID string, note string", ("p", "b", 1, "t", ""))
+    rows = frame("piId string, buId string, amt int, ID string, extra int", ("p", "b", 1, "t", 0))
     checked = schemas.checked_transactions(rows.withColumn("tDate", F.timestamp_seconds(F.lit(60))))
     assert values(checked) == [("t", 1, datetime(1970, 1, 1, 0, 1), "b", "p")]
 

@@ -4,6 +4,7 @@ Unless a job needs its input in order, the batches are in none. The expected res
 one undisturbed pass.
 """
 
+import os
 from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from regulars import Month, Store, schemas
 from regulars.functions.parsing import accepted, parse_pairs
-from regulars.jobs import closing, open_month, restating, transactions
+from regulars.jobs import closing, restating, transactions
 from regulars.plans import sql_definitions, streams
 from regulars.schemas import MESSAGE_POSITION, PAIR, TXN_COLUMNS
 from regulars.sources.parquet import BATCH_BYTES_SETTING, read_table, stream_parquet
@@ -113,6 +114,20 @@ def test_last_line_of_the_last_file_wins_even_if_files_are_split(store, run, tmp
     assert values(transactions.read_transactions(store), "amt", "piid") == [(299, "p")]
 
 
+def test_a_file_that_was_held_up_for_years_is_read_and_checked(store, run, tmp_path):
+    folder = Landing(tmp_path / "lines").folder
+    (folder / "new.txt").write_text("t1|1|2021-09-01 00:00:00|b|p\n")
+    ingest.ingest_files(str(folder), store, run)
+
+    # Made-up damage: the second line is in Latin-1.
+    held_up = "t2|1|2021-09-01 00:00:00|b|p\nt3|1|2021-09-01 00:00:00|café|p\n"
+    (folder / "old.txt").write_text(held_up, encoding="latin-1")
+    os.utime(folder / "old.txt", (1e9, 1e9))
+    ingest.ingest_files(str(folder), store, run)
+    assert values(transactions.read_transactions(store), "id") == ["t1", "t2"]
+    assert values(store.read(ingest.QUARANTINED_LINES), "reason") == ["unreadable"]
+
+
 def test_messages(store, run, tmp_path, txns, awkward_rows, awkward_dir, assert_is):
     landing = Landing(tmp_path / "messages", schemas.MESSAGES)
     transactions.load_history(store, txns)
