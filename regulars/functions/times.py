@@ -38,10 +38,22 @@ def window_start(time: Column, length_s: int) -> Column:
     return _midnight(time) + seconds(F.floor(seconds_into_day(time) / length_s) * length_s)
 
 
+def epoch_micros(time: Column) -> Column:
+    """A zoneless UTC time as a number.
+
+    Spark uses Parquet statistics to skip data for a filter on numbers, but not on zoneless times.
+    """
+    return (seconds_between(time_literal(EPOCH), time) * MICROS_PER_SECOND).cast("bigint")
+
+
+def micros_between(column: str, first: date, last: date) -> Column:
+    """Whether a column of ``epoch_micros`` lies between two times, both included."""
+    return F.col(column).between(*(epoch_micros(time_literal(end)) for end in (first, last)))
+
+
 def as_instant(time: Column) -> Column:
     """A zoneless UTC time as the zoned type that watermarks need."""
-    since_epoch = seconds_between(time_literal(EPOCH), time)
-    return F.timestamp_micros((since_epoch * MICROS_PER_SECOND).cast("bigint"))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def as_utc(instant: Column) -> Column:

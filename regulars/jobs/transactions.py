@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present
 from regulars.functions.months import ym_or_undated
+from regulars.functions.times import epoch_micros
 from regulars.jobs import restating
 from regulars.operators.restatement import purchase_moves, replacements
 from regulars.operators.versions import merge_report
@@ -23,6 +24,7 @@ def with_arrival(
     part: Column | None = None,
 ) -> DataFrame:
     """Transactions in stored form. Of two with one id, the greater (at, source, part, seq) wins."""
+    at = None if at is None else epoch_micros(at)
     arrival = F.struct(*map(F.lit, (at, source, part, seq))).cast(ARRIVAL_TYPE)
     return rows.select(*TXN_COLUMNS, arrival.alias("arrival"), ym_or_undated("tdate").alias("ym"))
 

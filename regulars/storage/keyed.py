@@ -9,6 +9,7 @@ rewrites the months that the buffer touches.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from statistics import mean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from regulars.storage.store import Months, Store, Table
 
 _UPSERT_NO = "upsert_no"
 
+# The upsert number of rows that a flush left in the buffer. They are known to beat the main table.
+_CARRIED_OVER = -1
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -62,7 +66,8 @@ class KeyedTable:
         with store.snapshot():
             if not self.buffered_upserts(store):
                 return store.read(self.main, months)
-            return self._merged(store, key_set(store.read(self.buffer), self.key), months)
+            keys = key_set(store.read(self.buffer), self.key)
+            return self._merged(store, keys, self._changes(store, keys), months)
 
     def lookup(self, store: Store, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that match ``wanted`` on some of the key columns.
@@ -75,60 +80,80 @@ class KeyedTable:
             if not self.buffered_upserts(store):
                 return stored.join(keys, list(on), "left_semi")
             rows = stored.unionByName(store.read(self.buffer), allowMissingColumns=True)
-        return self._winners(rows.join(keys, list(on), "left_semi"))
+        return self._surviving(self._latest(rows.join(keys, list(on), "left_semi")))
+
+    def flush(self, store: Store, only_busy_months: bool = False) -> None:
+        """Move the buffer into the main table, rewriting only the months that change.
 
-    def flush(self, store: Store) -> None:
-        """Move the buffer into the main table, rewriting only the months that change."""
+        A few corrections aren't worth rewriting an old month for. With ``only_busy_months``, the
+        changes to months that have fewer than average stay in the buffer until they add up.
+        """
         with store.commit():
             if not self.buffered_upserts(store):
                 return
             keys = key_set(store.read(self.buffer), self.key)
-            months = self._touched_months(store, keys) if self.main.month_column else None
-            store.replace(self.main, self._merged(store, keys, months), months)
+            changes = self._changes(store, keys)
+            months, waiting_keys = self._months_due(store, keys, only_busy_months)
+            store.replace(self.main, self._merged(store, keys, changes, months), months)
             store.clear(self.buffer)
-
-    def _touched_months(self, store: Store, buffered_keys: DataFrame) -> list[str]:
-        """The months that gain a row, and those that a corrected row leaves."""
+            if waiting_keys is not None:
+                waiting = changes.join(waiting_keys, list(self.key), "left_semi")
+                store.append(self.buffer, waiting.withColumn(_UPSERT_NO, F.lit(_CARRIED_OVER)))
+
+    def _months_due(
+        self, store: Store, buffered_keys: DataFrame, only_busy: bool
+    ) -> tuple[list[str] | None, DataFrame | None]:
+        """The months to rewrite, and the keys that enter or leave any other month."""
         month = self.main.month_column
-        touched = store.read(self.buffer).select(month)
+        if not month:
+            return None, None
+        touched = store.read(self.buffer)
         if month not in self.key:
             replaced = store.read(self.main).join(buffered_keys, list(self.key), "left_semi")
-            touched = touched.union(replaced.select(month))
-        return sorted(row[month] for row in touched.distinct().collect())
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        latest = latest_per_key(rows, self.key, self.version or _UPSERT_NO)
-        return latest.where("is_deleted IS NOT TRUE").select(*self.main.schema.names)
-
-    def _merged(
-        self, store: Store, buffered_keys: DataFrame, months: list[str] | None
-    ) -> DataFrame:
-        key, rivals = list(self.key), store.read(self.buffer)
+            touched = touched.unionByName(replaced, allowMissingColumns=True)
+        counts = dict(touched.groupBy(month).count().collect())
+        enough = mean(counts.values()) if only_busy and counts else 0
+        due = sorted(name for name, count in counts.items() if count >= enough)
+        if len(due) == len(counts):
+            return due, None
+        return due, touched.where(~F.col(month).isin(due)).select(*self.key).distinct()
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.version or _UPSERT_NO)
+
+    def _surviving(self, rows: DataFrame) -> DataFrame:
+        return rows.where("is_deleted IS NOT TRUE").select(*self.main.schema.names)
+
+    def _changes(self, store: Store, buffered_keys: DataFrame) -> DataFrame:
+        """The winning row, or the deletion, of each buffered key."""
+        rivals = store.read(self.buffer)
         if self.version and store.folders(self.main):
             # A flushed row, in whichever month, may be newer than the one that arrived after it.
-            recent = store.read(self.main).where(self._may_beat(rivals))
-            contested = recent.join(buffered_keys, key, "left_semi")
+            arrivals = rivals.where(F.col(_UPSERT_NO) != _CARRIED_OVER)
+            recent = store.read(self.main).where(self._may_beat(arrivals))
+            contested = recent.join(buffered_keys, list(self.key), "left_semi")
             rivals = rivals.unionByName(contested, allowMissingColumns=True)
-        winners = self._winners(rivals)
+        return self._latest(rivals)
+
+    def _merged(
+        self, store: Store, buffered_keys: DataFrame, changes: DataFrame, months: list[str] | None
+    ) -> DataFrame:
         if months is not None:
-            winners = winners.where(F.col(self.main.month_column).isin(months))
-        untouched = store.read(self.main, months).join(buffered_keys, key, "left_anti")
-        return winners.unionByName(untouched)
+            changes = changes.where(F.col(self.main.month_column).isin(months))
+        untouched = store.read(self.main, months).join(buffered_keys, list(self.key), "left_anti")
+        return self._surviving(changes).unionByName(untouched)
 
-    def _may_beat(self, buffered: DataFrame) -> Column:
-        """True at least for every version from the oldest ``buffered`` one on.
+    def _may_beat(self, arrivals: DataFrame) -> Column:
+        """True at least for every version from that of the oldest of ``arrivals`` on.
 
         Parquet statistics can answer a test of single fields, though not of a struct. So when rows
         arrive in order, the search for newer flushed ones reads nothing but file footers.
         """
-        oldest = buffered.select(F.min(self.version)).first()[0]
+        oldest = arrivals.select(F.min(self.version)).first()[0]
         if oldest is None:
             return F.lit(False)
         test = F.lit(True)
-        for field in reversed(self.main.schema[self.version].dataType.fields):
-            stored, value = F.col(self.version)[field.name], oldest[field.name]
-            if value is None:
-                test = stored.isNotNull() | test
-            else:
-                test = stored >= F.lit(str(value)).cast(field.dataType)
+        for field, value in reversed(oldest.asDict().items()):
+            stored = F.col(self.version)[field]
+            test = (stored.isNotNull() | test) if value is None else (stored >= value)
         return test

@@ -5,7 +5,7 @@ from regulars.schemas import PAIR
 from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Table
 
-ARRIVAL_TYPE = "struct<at: timestamp_ntz, source: string, part: bigint, seq: bigint>"
+ARRIVAL_TYPE = "struct<at: bigint, source: string, part: bigint, seq: bigint>"
 
 # A folder per business would mean millions of tiny folders, so businesses are sorted ranges
 # within a month instead. The id comes last to split a pair that is too large for one file.

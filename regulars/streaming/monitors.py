@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present, or_zero
 from regulars.functions.months import Month, ym_or_undated
-from regulars.functions.times import seconds_between, time_literal, window_start
+from regulars.functions.times import (
+    epoch_micros,
+    micros_between,
+    seconds_between,
+    time_literal,
+    window_start,
+)
 from regulars.jobs.transactions import upsert_feed
 from regulars.session import cached
 from regulars.storage.keyed import KeyedTable
@@ -21,7 +27,7 @@ LATENCY_LIMIT_S = 600
 
 WINDOW_TALLIES = Table(
     "window_tallies",
-    "window_start timestamp_ntz, buid string, rows bigint, received_ym string",
+    "window_start timestamp_ntz, buid string, rows bigint, start_micros bigint, received_ym string",
     month_column="received_ym",
 )
 ARRIVAL_WINDOWS = KeyedTable(
@@ -47,15 +53,18 @@ def track_arrivals(feed: DataFrame, store: Store, run: Run, window_s: int = WIND
     Every batch adds its counts per window and business to a tally, and the windows it touched are
     summed up again. No watermark is needed, so batches may come in any order.
     """
+    layout = {
+        "start_micros": epoch_micros(F.col("window_start")),
+        "received_ym": ym_or_undated("window_start"),
+    }
 
     def apply(batch: DataFrame) -> None:
         tallies = batch.groupBy("window_start", "buid").agg(F.count("*").alias("rows"))
         with cached(tallies):
             earlier = _tallies_of_same_windows(store, tallies)
             summaries = _window_summaries(tallies.unionByName(earlier))
-            by_month = tallies.withColumn("received_ym", ym_or_undated("window_start"))
             store.together(
-                lambda: store.append(WINDOW_TALLIES, by_month),
+                lambda: store.append(WINDOW_TALLIES, tallies.withColumns(layout)),
                 lambda: ARRIVAL_WINDOWS.upsert(store, summaries),
             )
 
@@ -70,7 +79,7 @@ def _tallies_of_same_windows(store: Store, tallies: DataFrame) -> DataFrame:
         return tallies
     return (
         store.read(WINDOW_TALLIES, Month.of(first).through(Month.of(last)))
-        .where(F.col("window_start").between(time_literal(first), time_literal(last)))
+        .where(micros_between("start_micros", first, last))
         .join(tallies.select("window_start").distinct(), "window_start", "left_semi")
         .select(*tallies.columns)
     )

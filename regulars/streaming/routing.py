@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regulars import schemas
 from regulars.functions.columns import all_present, or_false
 from regulars.functions.months import Month, month_index, ym, ym_or_undated
-from regulars.functions.times import time_literal
+from regulars.functions.times import epoch_micros, micros_between
 from regulars.operators.activity import purchases
 from regulars.operators.customer_sets import distinct_pairs
 from regulars.operators.keys import key_set, matching
@@ -32,7 +32,12 @@ LATE_ROWS = Table("late_rows", f"{schemas.FEED}, ym string, months_late int, is_
 
 DISTINCT_SENDS = Table("distinct_sends", _BY_RECEIPT, month_column="received_ym")
 LAST_SENDS = KeyedTable(
-    Table("last_sends", _BY_RECEIPT, month_column="received_ym", sort_by=("received_at", "seq")),
+    Table(
+        "last_sends",
+        f"{_BY_RECEIPT}, received_micros bigint",
+        month_column="received_ym",
+        sort_by=("received_micros",),
+    ),
     key=("id",),
 )
 
@@ -97,18 +102,20 @@ def drop_resends(feed: DataFrame, store: Store, run: Run, within_s: int = RESEND
     values after a correction. Instead each id's last row is stored. A batch reads only those
     received close enough to its own rows to matter.
     """
+    received_micros = epoch_micros(F.col("received_at"))
 
     def apply(batch: DataFrame) -> None:
         first, last = batch.select(F.min("received_at"), F.max("received_at")).first()
         if first is None:
             return
         start, end = first - timedelta(seconds=within_s), last + timedelta(seconds=within_s)
-        is_near = F.col("received_at").between(time_literal(start), time_literal(end))
-        predecessors = LAST_SENDS.read(store, Month.of(start).through(Month.of(end))).where(is_near)
+        stored = LAST_SENDS.read(store, Month.of(start).through(Month.of(end)))
+        predecessors = stored.where(micros_between("received_micros", start, end))
         kept = without_resends(batch, predecessors, within_s)
+        latest = feed_winners(batch).withColumn("received_micros", received_micros)
         store.together(
             lambda: store.append(DISTINCT_SENDS, _by_month_received(kept)),
-            lambda: LAST_SENDS.upsert(store, _by_month_received(feed_winners(batch))),
+            lambda: LAST_SENDS.upsert(store, _by_month_received(latest)),
         )
 
     apply_batches(feed, store, run, apply, [DISTINCT_SENDS, LAST_SENDS])

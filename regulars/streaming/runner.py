@@ -15,8 +15,8 @@ class Run:
     """Where a stream records its progress, and how it is paced.
 
     With ``every`` (such as ``"1 minute"``) it runs until it is stopped. Without, it works off what
-    has arrived and returns. Buffers are flushed after every ``flush_every`` batches, counted
-    across restarts, and with ``flush_at_end`` also before returning.
+    has arrived and returns. The busy months are flushed after every ``flush_every`` batches,
+    counted across restarts. With ``flush_at_end``, the buffers are emptied before returning.
     """
 
     checkpoint: str
@@ -53,11 +53,11 @@ def apply_batches(
     its commit was made, the replay is skipped, and if not, it starts from the same tables again.
     """
 
-    def flush() -> None:
+    def flush(only_busy_months: bool) -> None:
         with store.commit():
             for table in tables:
                 if isinstance(table, KeyedTable):
-                    table.flush(store)
+                    table.flush(store, only_busy_months)
                 else:
                     store.compact(table)
 
@@ -72,8 +72,8 @@ def apply_batches(
             apply(batch)
             store.set_note(progress, batch_no)
         if (batch_no + 1) % run.flush_every == 0:
-            flush()
+            flush(only_busy_months=True)
 
     _run_to_end(stream.writeStream.outputMode("update").foreachBatch(apply_once), run)
     if run.flush_at_end:
-        flush()
+        flush(only_busy_months=False)

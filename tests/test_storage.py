@@ -128,8 +128,27 @@ def test_flush_rewrites_only_the_months_that_change_each_into_one_file(store):
     assert len(store.read(MONTHLY, ["2021-09"]).inputFiles()) == 1
 
 
+def test_changes_to_quiet_months_wait_in_the_buffer(store):
+    table = KeyedTable(MONTHLY, key=("name",))
+    table.load(store, rows(("gone", "2021-07"), ("moved", "2021-08")))
+    quiet = store.folders(MONTHLY)
+    arrivals = [(name, "2021-09") for name in ("a", "b", "c", "moved")]
+    table.upsert(store, rows(*arrivals, ("gone", "2021-07")), delete_if=F.col("name") == "gone")
+
+    table.flush(store, only_busy_months=True)
+    assert store.folders(MONTHLY, ["2021-07", "2021-08"]) == quiet
+    assert values(store.read(table.buffer), "name") == ["gone", "moved"]
+    assert values(table.read(store)) == arrivals
+    assert values(table.lookup(store, store.read(MONTHLY), ["name"])) == arrivals
+
+    table.upsert(store, rows(("moved", "2021-10")))
+    table.flush(store)
+    assert values(store.read(MONTHLY)) == [*arrivals[:3], ("moved", "2021-10")]
+
+
+@pytest.mark.parametrize("only_busy", [False, True])
 @pytest.mark.parametrize("ordered_by", [("seq",), ("source", "seq"), ("at", "source", "seq")])
-def test_greatest_version_wins_in_any_order_of_batches_and_flushes(store, ordered_by):
+def test_greatest_version_wins_in_any_order_of_batches_and_flushes(store, ordered_by, only_busy):
     pick = random.Random(3)
     columns = "at timestamp_ntz, source string, seq bigint, id string, tdate timestamp_ntz"
     days = ["2021-07-01", "2021-08-01", "2021-09-01"]
@@ -149,7 +168,7 @@ def test_greatest_version_wins_in_any_order_of_batches_and_flushes(store, ordere
         assert values(TRANSACTIONS.read(store), "amt") == sorted(seq for seq, _ in winners)
         in_august = sorted(seq for seq, day in winners if day == days[1])
         assert values(TRANSACTIONS.read(store, ["2021-08"]), "amt") == in_august
-        TRANSACTIONS.flush(store)
+        TRANSACTIONS.flush(store, only_busy)
 
 
 def test_staged_rows_lie_in_the_shared_folder_for_the_length_of_the_block(spark):
