@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,13 +12,14 @@ from regulars import plans, schemas
 from regulars.functions.months import Month
 from regulars.functions.parsing import SEPARATOR
 from regulars.jobs import baseline, closing, open_month, reads, transactions
-from regulars.operators import ratios
+from regulars.operators import customer_sets, ratios
 from regulars.session import session_builder
 from regulars.sources.messages import stream_kafka
 from regulars.sources.parquet import stream_parquet
 from regulars.storage.store import Store
-from regulars.streaming import ingest, monitors, rollover
+from regulars.streaming import ingest, live_counts, monitors, rollover, routing
 from regulars.streaming.runner import Run
+from regulars.views import register_views
 
 Arguments = argparse.Namespace
 
@@ -31,6 +33,7 @@ OPTIONS = {
     "--checkpoint": dict(required=True, help="folder in which the stream records its progress"),
     "--every": dict(help="keep running, such as '1 minute' (default: catch up and stop)"),
     "--flush-every": dict(type=int, default=Run.flush_every, help="batches between flushes"),
+    "--partitions": dict(type=int, help="the stream's shuffle and state partitions"),
     "--servers": dict(required=True, help="Kafka bootstrap servers"),
     "--topics": dict(required=True, nargs="+", help="Kafka topics"),
     "--restate": dict(action="store_true", help="also keep restated sets and ratios"),
@@ -52,7 +55,7 @@ OPTIONS = {
     "statement": dict(help="a Spark SQL statement"),
     "name": dict(choices=sorted(plans.named_queries()), metavar="name", help="a named query"),
 }
-STREAMING = ("--store", "--checkpoint", "--every", "--flush-every")
+STREAMING = ("--store", "--checkpoint", "--every", "--flush-every", "--partitions")
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
@@ -68,7 +71,11 @@ def command(*options: str) -> Callable[[Callable], Callable]:
 
 
 def _run(args: Arguments) -> Run:
-    return Run(args.checkpoint, args.every, args.flush_every)
+    return Run(args.checkpoint, args.every, args.flush_every, partitions=args.partitions)
+
+
+def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_parquet(spark, args.source, schemas.FEED)
 
 
 def _existing_store(spark: SparkSession, args: Arguments) -> Store:
@@ -123,7 +130,7 @@ def ingest_kafka(spark: SparkSession, args: Arguments) -> None:
 @command(*STREAMING, "--source", "--close-from")
 def ingest_feed(spark: SparkSession, args: Arguments) -> None:
     """Stream typed rows into the stored transactions, recording latency or closing months."""
-    store, feed = Store(spark, args.store), stream_parquet(spark, args.source, schemas.FEED)
+    store, feed = Store(spark, args.store), _feed(spark, args)
     if args.close_from:
         rollover.ingest_and_close(feed, store, _run(args), args.close_from)
     else:
@@ -137,6 +144,39 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
     ingest.files_to_ratios(existing, args.source, store, _run(args), args.separator)
 
 
+@command(*STREAMING, "--source")
+def drop_resends(spark: SparkSession, args: Arguments) -> None:
+    """Pass a stream of typed rows on without its prompt resends."""
+    routing.drop_resends(_feed(spark, args), Store(spark, args.store), _run(args))
+
+
+@command(*STREAMING, "--source", "--history")
+def divert_late(spark: SparkSession, args: Arguments) -> None:
+    """Send typed rows that come after their month's end to a side table."""
+    existing = schemas.checked_transactions(spark.read.parquet(args.history))
+    routing.divert_late_rows(_feed(spark, args), existing, Store(spark, args.store), _run(args))
+
+
+@command(*STREAMING, "--source", "--month")
+def match_recurrent(spark: SparkSession, args: Arguments) -> None:
+    """Collect a month's typed rows whose customer the business already knows."""
+    store, txns = _open(spark, args)
+    known = customer_sets.lookback_customers(txns, args.month)
+    routing.match_recurrent(_feed(spark, args), known, args.month, store, _run(args))
+
+
+@command(*STREAMING, "--source")
+def track_arrivals(spark: SparkSession, args: Arguments) -> None:
+    """Keep the load of a stream of typed rows in ten-minute windows."""
+    monitors.track_arrivals(_feed(spark, args), Store(spark, args.store), _run(args))
+
+
+@command(*STREAMING, "--source")
+def estimate_customers(spark: SparkSession, args: Arguments) -> None:
+    """Keep estimated monthly customer counts from a stream of typed rows."""
+    live_counts.estimate_customers(_feed(spark, args), Store(spark, args.store), _run(args))
+
+
 @command("--store", "--source", "--output")
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert a backlog of typed rows at once, and report what happened to each id."""
@@ -230,7 +270,7 @@ def report(spark: SparkSession, args: Arguments) -> None:
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL over views of the stored tables."""
     store = _existing_store(spark, args)
-    reads.register_views(store)
+    register_views(store)
     return spark.sql(args.statement)
 
 
@@ -261,6 +301,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("regulars").setLevel(logging.INFO)
     result = args.function(session_builder().getOrCreate(), args)
     if result is None:
         return

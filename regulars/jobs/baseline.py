@@ -8,7 +8,7 @@ from regulars.functions.parsing import SEPARATOR, split_fields
 from regulars.operators.customer_sets import distinct_pairs
 from regulars.operators.periods import in_lookback
 from regulars.schemas import PAIR
-from regulars.session import cached
+from regulars.session import staged
 from regulars.sources.text_files import read_lines
 from regulars.storage.store import Store, Table
 
@@ -33,7 +33,7 @@ def export_baseline(
     pairs = distinct_pairs(in_lookback(txns, month))
     lines = pairs.withColumn("raw_line", F.concat_ws(separator, *PAIR))
     export = Store(txns.sparkSession, folder)
-    with export.commit(), cached(lines) as rows:
+    with export.commit(), staged(lines) as rows:
         export.replace(EXPORTED_LINES, rows.where(fits))
         export.replace(UNEXPORTABLE_PAIRS, rows.where(~fits))
     return export.folders(EXPORTED_LINES)

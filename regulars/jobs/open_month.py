@@ -17,7 +17,7 @@ from regulars.operators import customer_sets as sets
 from regulars.operators.keys import key_set
 from regulars.operators.periods import on_day
 from regulars.schemas import PAIR
-from regulars.session import cached
+from regulars.session import staged
 from regulars.storage.store import Store, Table
 from regulars.storage.tables import LOOKBACK_SET, MONTH_SET
 
@@ -48,7 +48,7 @@ def replace_sets(store: Store, members: DataFrame, month: Month) -> None:
 
 def rebuild_sets(store: Store, txns: DataFrame, month: Month) -> None:
     """Derive all three sets of ``month`` from the transactions."""
-    with cached(sets.members(txns, month)) as members:
+    with staged(sets.members(txns, month)) as members:
         replace_sets(store, members, month)
 
 

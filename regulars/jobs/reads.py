@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regulars import schemas
 from regulars.functions.months import Month
-from regulars.jobs import closing, open_month, restating
+from regulars.jobs import closing, open_month
 from regulars.jobs.transactions import read_transactions
 from regulars.operators.history import merge_history, ratio_report
 from regulars.operators.lookups import most_requested_pairs, transactions_for
@@ -15,7 +15,7 @@ from regulars.operators.ratios import count_customers, with_ym
 from regulars.schemas import PAIR
 from regulars.session import materialize
 from regulars.storage.store import Store, Table
-from regulars.storage.tables import CLOSED_RATIOS, LOOKBACK_SET, MONTH_SET
+from regulars.storage.tables import MONTH_SET
 
 FREQUENT_PAIRS = Table(
     "frequent_pairs", "pos int, buid string, piid string, request_cnt bigint, hit_share double"
@@ -86,20 +86,3 @@ def frequent_pairs(store: Store) -> DataFrame:
     sizes = store.read(FREQUENT_PAIR_TXNS).groupBy(*PAIR).agg(F.count("*").alias("txn_cnt"))
     pairs = store.read(FREQUENT_PAIRS).join(sizes, list(PAIR), "left").fillna(0, ["txn_cnt"])
     return pairs.select("pos", *PAIR, "request_cnt", "txn_cnt", "hit_share")
-
-
-def register_views(store: Store) -> list[str]:
-    """Offer the store's current state to ``spark.sql`` as temporary views, and name them."""
-    with store.snapshot():
-        views = {
-            "transactions": read_transactions(store).drop("arrival"),
-            "lookback_set": store.read(LOOKBACK_SET).select("ym", *PAIR),
-            "month_set": store.read(MONTH_SET),
-            "recurrent_set": store.read(MONTH_SET).where("is_recurrent").select("ym", *PAIR),
-            "closed_ratios": store.read(CLOSED_RATIOS),
-            "restated_sets": restating.customer_sets(store),
-            "restated_ratios": restating.ratio_history(store),
-        }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)

@@ -23,3 +23,8 @@ def new_store(spark: SparkSession) -> Store:
 def new_run(spark: SparkSession, flush_at_end: bool = False) -> Run:
     """A stream that starts at the beginning of its source and stops at the end."""
     return Run(scratch_folder(spark), flush_at_end=flush_at_end)
+
+
+def new_stateful_run(spark: SparkSession) -> Run:
+    """Like ``new_run``, with a partition of state for every core, as batches have a split each."""
+    return Run(scratch_folder(spark), partitions=spark.sparkContext.defaultParallelism)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from regulars.functions.months import Month
 from regulars.functions.parsing import accepted, parse_pairs
-from regulars.functions.times import as_utc
 from regulars.jobs import restating, transactions
-from regulars.plans.defaults import CURRENT_MONTH, new_run, new_store
+from regulars.plans.defaults import CURRENT_MONTH, new_run, new_stateful_run, new_store
 from regulars.schemas import PAIR
 from regulars.session import scratch_folder
-from regulars.sources.parquet import read_table
+from regulars.sources.parquet import landing_time, read_table
 from regulars.sources.replay import replay, replay_in_order
 from regulars.storage.tables import CLOSED_RATIOS
 from regulars.streaming import ingest, live_counts, monitors, requests, rollover, routing
@@ -46,8 +45,8 @@ def stream_approx_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``row_cnt`` is exact, and ``customer_est`` has a standard error of under 2%.
     """
-    store = new_store(spark)
-    live_counts.estimate_customers(replay(spark, data_dir, "txn_feed"), store, new_run(spark))
+    store, feed = new_store(spark), replay(spark, data_dir, "txn_feed")
+    live_counts.estimate_customers(feed, store, new_stateful_run(spark))
     return live_counts.CUSTOMER_ESTIMATES.read(store)
 
 
@@ -118,8 +117,7 @@ def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = new_store(spark)
     feed = replay_in_order(spark, data_dir, "txn_feed", "seq", min_batches=3)
-    landed = feed.withColumn("landed_at", as_utc(F.col("_metadata.file_modification_time")))
-    monitors.ingest_with_latency(landed, store, new_run(spark), receipt="landed_at")
+    monitors.ingest_with_latency(feed, store, new_run(spark), receipt=landing_time())
     return store.read(monitors.BATCH_LATENCIES)
 
 
@@ -138,7 +136,7 @@ def stream_in_flight_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         by_time("access_requests", "requested_at", "request_id"),
         by_time("txn_feed", "received_at", "seq"),
     )
-    return append_to_folder(matches, scratch_folder(spark), new_run(spark))
+    return append_to_folder(matches, scratch_folder(spark), new_stateful_run(spark))
 
 
 def stream_frequent_requests(spark: SparkSession, data_dir: str) -> DataFrame:

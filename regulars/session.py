@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regulars.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Results never depend on these settings.
 SESSION_SETTINGS = {
@@ -30,7 +31,7 @@ def session_builder(name: str = "regulars") -> SparkSession.Builder:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,9 +1,11 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from regulars import schemas
+from regulars.functions.times import as_utc
 
 INPUT_SCHEMAS = {
     "txns": schemas.TXNS,
@@ -50,3 +52,8 @@ def stream_parquet(
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
     return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def landing_time() -> Column:
+    """When the file of a row was written, in UTC."""
+    return as_utc(F.col("_metadata.file_modification_time"))

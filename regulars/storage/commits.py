@@ -1,12 +1,15 @@
 """Numbered JSON files, of which the latest says what a store currently holds."""
 
 import json
+import logging
 from typing import Any
 
 from regulars.storage.files import Location
 
 State = dict[str, Any]
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Two jobs changed the same table or note. The later one published nothing and may be rerun."""
@@ -42,6 +45,7 @@ class Commits:
             if clashes:
                 raise ConcurrentWriteError(f"another job changed {clashes} in the meantime")
             if self._folder.publish(_file_name(version + 1), json.dumps(state | changes)):
+                _log.info("commit %d changed %s", version + 1, ", ".join(sorted(changes)))
                 return
 
 

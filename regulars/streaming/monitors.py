@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present, or_zero
@@ -15,7 +15,7 @@ from regulars.functions.times import (
     window_start,
 )
 from regulars.jobs.transactions import upsert_feed
-from regulars.session import cached
+from regulars.session import staged
 from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Store, Table
 from regulars.storage.tables import ROWS_WITHOUT_ID
@@ -59,8 +59,8 @@ def track_arrivals(feed: DataFrame, store: Store, run: Run, window_s: int = WIND
     }
 
     def apply(batch: DataFrame) -> None:
-        tallies = batch.groupBy("window_start", "buid").agg(F.count("*").alias("rows"))
-        with cached(tallies):
+        counts = batch.groupBy("window_start", "buid").agg(F.count("*").alias("rows"))
+        with staged(counts) as tallies:
             earlier = _tallies_of_same_windows(store, tallies)
             summaries = _window_summaries(tallies.unionByName(earlier))
             store.together(
@@ -108,26 +108,26 @@ def ingest_with_latency(
     feed: DataFrame,
     store: Store,
     run: Run,
-    receipt: str = "received_at",
+    receipt: Column | str = "received_at",
     limit_s: float = LATENCY_LIMIT_S,
 ) -> None:
     """Ingest a feed, and record for each batch how long its rows took from receipt to storage.
 
-    ``receipt`` names the column that holds each row's UTC time of receipt. The latency includes
-    the wait for the batch to start, so a stream that falls behind is flagged even if its batches
-    are quick. ``breach_cnt`` counts the rows that took over ``limit_s``.
+    ``receipt`` gives each row's UTC time of receipt. The latency includes the wait for the batch
+    to start, so a stream that falls behind is flagged even if its batches are quick.
+    ``breach_cnt`` counts the rows that took over ``limit_s``.
     """
 
     def apply(batch: DataFrame) -> None:
         started_at = _utc_now()
         upsert_feed(store, batch)
         stored_at = _utc_now()
-        latency = seconds_between(F.col(receipt), time_literal(stored_at))
+        latency = seconds_between(F.col("receipt"), time_literal(stored_at))
         record = batch.agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
             F.count("*").alias("row_cnt"),
-            F.min(receipt).alias("first_receipt"),
+            F.min("receipt").alias("first_receipt"),
             time_literal(stored_at).alias("stored_at"),
             F.lit((stored_at - started_at).total_seconds()).alias("work_s"),
             F.max(latency).alias("max_latency_s"),
@@ -135,4 +135,5 @@ def ingest_with_latency(
         ).withColumn("is_breach", F.col("breach_cnt") > 0)
         store.append(BATCH_LATENCIES, record.where(F.col("row_cnt") > 0))
 
-    apply_batches(feed, store, run, apply, [*UPSERTED_TABLES, ROWS_WITHOUT_ID, BATCH_LATENCIES])
+    timed = feed.select("*", receipt).toDF(*feed.columns, "receipt")
+    apply_batches(timed, store, run, apply, [*UPSERTED_TABLES, ROWS_WITHOUT_ID, BATCH_LATENCIES])

@@ -22,7 +22,7 @@ from regulars.streaming.runner import Run, apply_batches
 
 RESEND_WINDOW_S = 600
 
-KNOWN_PAIRS = Table("known_pairs", "buid string, piid string")
+KNOWN_PAIRS = Table("known_pairs", "buid string, piid string, ym string", month_column="ym")
 RECURRENT_MATCHES = Table("recurrent_matches", f"seq bigint, {schemas.TXNS}")
 
 _BY_RECEIPT = f"{schemas.FEED}, received_ym string"
@@ -49,13 +49,17 @@ def _by_month_received(rows: DataFrame) -> DataFrame:
 def match_recurrent(
     feed: DataFrame, lookback: DataFrame, month: Month, store: Store, run: Run
 ) -> None:
-    """Append the rows dated in ``month`` whose pair is in the month's fixed ``lookback`` set."""
-    if not store.folders(KNOWN_PAIRS):
-        store.replace(KNOWN_PAIRS, distinct_pairs(lookback))
+    """Append the rows dated in ``month`` whose pair is in the month's ``lookback`` set.
+
+    The set is stored when the month's first run starts, so that no restart can change it.
+    """
+    if not store.folders(KNOWN_PAIRS, [month]):
+        store.append(KNOWN_PAIRS, distinct_pairs(lookback).withColumn("ym", F.lit(str(month))))
+    fixed_set = store.read(KNOWN_PAIRS, [month])
 
     def apply(batch: DataFrame) -> None:
         # The set dwarfs a batch, so it is narrowed by a scan rather than shuffled.
-        known = store.read(KNOWN_PAIRS).join(key_set(batch, PAIR), list(PAIR), "left_semi")
+        known = fixed_set.join(key_set(batch, PAIR), list(PAIR), "left_semi")
         store.append(RECURRENT_MATCHES, salted_join(batch, known, PAIR, "left_semi", "seq"))
 
     candidates = in_month(feed, month).where(all_present(*PAIR)).select("seq", *TXN_COLUMNS)

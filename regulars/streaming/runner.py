@@ -1,14 +1,19 @@
 """Running a stream with exactly-once effect."""
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from regulars.session import PARTITIONS_SETTING, shuffle_partitions
 from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Store, Table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -17,17 +22,27 @@ class Run:
     With ``every`` (such as ``"1 minute"``) it runs until it is stopped. Without, it works off what
     has arrived and returns. The busy months are flushed after every ``flush_every`` batches,
     counted across restarts. With ``flush_at_end``, the buffers are emptied before returning.
+
+    Spark can't merge the partitions of a stream's state, and fixes their number at its first
+    start. ``partitions`` chooses it apart from the session's, which is meant for large batch jobs.
     """
 
     checkpoint: str
     every: str | None = None
     flush_every: int = 144
     flush_at_end: bool = False
+    partitions: int | None = None
 
 
-def _run_to_end(writer: DataStreamWriter, run: Run) -> None:
+def _run_to_end(spark: SparkSession, writer: DataStreamWriter, run: Run) -> None:
     pace = {"processingTime": run.every} if run.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", run.checkpoint).trigger(**pace).start()
+    usual_partitions = shuffle_partitions(spark)
+    # A stream copies the session's settings as it starts.
+    spark.conf.set(PARTITIONS_SETTING, run.partitions or usual_partitions)
+    try:
+        query = writer.option("checkpointLocation", run.checkpoint).trigger(**pace).start()
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, usual_partitions)
     try:
         query.awaitTermination()
     finally:
@@ -36,8 +51,9 @@ def _run_to_end(writer: DataStreamWriter, run: Run) -> None:
 
 def append_to_folder(stream: DataFrame, folder: str, run: Run) -> DataFrame:
     """Append a stream to a Parquet folder through Spark's own sink, and return what it holds."""
-    _run_to_end(stream.writeStream.format("parquet").option("path", folder), run)
-    return stream.sparkSession.read.schema(stream.schema).parquet(folder)
+    spark = stream.sparkSession
+    _run_to_end(spark, stream.writeStream.format("parquet").option("path", folder), run)
+    return spark.read.schema(stream.schema).parquet(folder)
 
 
 def apply_batches(
@@ -63,17 +79,19 @@ def apply_batches(
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        progress = f"last_batch/{query_id}"
+        progress, started = f"last_batch/{query_id}", time.monotonic()
         with store.commit():
             if batch_no <= store.note(progress, -1):
+                _log.info("batch %d is already stored", batch_no)
                 # Stateful operators advance their own state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
             apply(batch)
             store.set_note(progress, batch_no)
+        _log.info("batch %d stored in %.1f s", batch_no, time.monotonic() - started)
         if (batch_no + 1) % run.flush_every == 0:
             flush(only_busy_months=True)
 
-    _run_to_end(stream.writeStream.outputMode("update").foreachBatch(apply_once), run)
+    _run_to_end(store.spark, stream.writeStream.outputMode("update").foreachBatch(apply_once), run)
     if run.flush_at_end:
         flush(only_busy_months=False)

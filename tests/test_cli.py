@@ -67,7 +67,7 @@ def test_a_month_from_load_to_close(call, parquet, history, incoming, tmp_path):
 
 def test_the_whole_run_and_sql_over_its_tables(call, history, incoming):
     call("run-all", "--history", history, *incoming)
-    statement = "SELECT rcr FROM restated_ratios WHERE ym = '2021-09'"
+    statement = "SELECT rcr FROM live_ratios WHERE ym = '2021-09'"
     assert call("sql", statement) == [["rcr"], ["0.6"]]
 
 
@@ -78,6 +78,38 @@ def test_messages_landed_as_files(call, parquet, tmp_path):
     assert call("sql", "SELECT id, amt FROM transactions") == [["id", "amt"], ["t1", "5"]]
 
 
+@pytest.fixture
+def feed(parquet):
+    """A regular's purchase, its resend, and a row that comes in the month after its own."""
+    return parquet(
+        "feed",
+        schemas.FEED,
+        (1, "2021-09-21 08:00:00", "t20", 5, "2021-09-21", "b1", "p4"),
+        (2, "2021-09-21 08:01:00", "t20", 5, "2021-09-21", "b1", "p4"),
+        (3, "2021-10-01 00:00:00", "t21", 5, "2021-09-30", "b1", "p9"),
+    )
+
+
+@pytest.mark.parametrize(
+    ("command", "statement", "expected"),
+    [
+        ("ingest-feed", "SELECT row_cnt FROM batch_latencies", ["3"]),
+        ("ingest-feed --close-from 2021-09", "SELECT rcr FROM closed_ratios", ["0.0", "0.6"]),
+        ("drop-resends", "SELECT seq FROM distinct_sends", ["1", "3"]),
+        ("divert-late --history {history}", "SELECT seq FROM late_rows", ["3"]),
+        ("match-recurrent --month 2021-09", "SELECT seq FROM recurrent_matches", ["1", "2"]),
+        ("track-arrivals", "SELECT row_cnt FROM arrival_windows", ["1", "2"]),
+        ("estimate-customers --partitions 2", "SELECT customer_est FROM customer_estimates", ["2"]),
+    ],
+)
+def test_streams_of_typed_rows(spark, call, history, feed, tmp_path, command, statement, expected):
+    call("load", "--history", history)
+    arguments = [word.format(history=history) for word in command.split()]
+    call(*arguments, "--source", feed, "--checkpoint", tmp_path / "progress")
+    assert sorted(value for (value,) in call("sql", statement)[1:]) == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_mistyped_store_is_not_taken_for_an_empty_one(call):
     with pytest.raises(SystemExit, match="nothing is stored"):
         call("ratio", "--business", "b1")
