@@ -54,6 +54,7 @@ class Month:
 
 
 def month_index(time: Column | str) -> Column:
+    """The ``Month.index`` of a time or date."""
     return F.year(time) * 12 + F.month(time) - 1
 
 

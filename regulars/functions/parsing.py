@@ -36,10 +36,12 @@ def utf8_text(data: Column) -> Column:
 
 
 def parse_amount(text: Column) -> Column:
+    """An optional sign and ASCII digits that fit 32 bits."""
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("int"))
 
 
 def parse_time(text: Column) -> Column:
+    """A real time written ``yyyy-MM-dd HH:mm:ss``."""
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
@@ -112,8 +114,10 @@ def parse_pairs(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The valid rows of a parser's result."""
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The invalid rows of a parser's result, each with its ``reason``."""
     return parsed.where(F.col("reason").isNotNull())

@@ -9,7 +9,7 @@ from regulars.operators.customer_sets import distinct_pairs
 from regulars.operators.periods import in_lookback
 from regulars.schemas import PAIR
 from regulars.session import staged
-from regulars.sources.text_files import read_lines
+from regulars.sources.text_files import read_lines, writable_lines
 from regulars.storage.store import Store, Table
 
 EXPORTED_LINES = Table("lines", "raw_line string", file_format="text")
@@ -34,7 +34,7 @@ def export_baseline(
     lines = pairs.withColumn("raw_line", F.concat_ws(separator, *PAIR))
     export = Store(txns.sparkSession, folder)
     with export.commit(), staged(lines) as rows:
-        export.replace(EXPORTED_LINES, rows.where(fits))
+        export.replace(EXPORTED_LINES, writable_lines(rows.where(fits)))
         export.replace(UNEXPORTABLE_PAIRS, rows.where(~fits))
     return export.folders(EXPORTED_LINES)
 

@@ -17,15 +17,24 @@ _FILTER_BLOCKS = "lookback_filter_blocks"
 
 
 def write_sketches(store: Store, txns: DataFrame) -> None:
+    """Replace the stored sketches with those of ``txns``."""
     store.replace(CUSTOMER_SKETCHES, sketches.monthly_sketches(txns))
 
 
+def add_to_sketches(store: Store, batch: DataFrame) -> None:
+    """Merge new purchases into the stored sketches. Adding one twice changes nothing."""
+    with store.commit():
+        both = store.read(CUSTOMER_SKETCHES).unionByName(sketches.monthly_sketches(batch))
+        store.replace(CUSTOMER_SKETCHES, sketches.merged_sketches(both))
+
+
 def estimated_ratios(store: Store) -> DataFrame:
     """Every business's monthly ratio from the stored sketches alone."""
     return sketches.ratios_from_sketches(store.read(CUSTOMER_SKETCHES))
 
 
 def write_lookback_filter(store: Store, txns: DataFrame, month: Month) -> None:
+    """Replace the stored filter with one for the lookback set of ``month``."""
     pairs = purchases(in_lookback(txns, month))
     block_cnt = membership.blocks_needed(pairs)
     with store.commit():

@@ -21,10 +21,12 @@ def active_businesses(txns: DataFrame, month: Month) -> DataFrame:
 
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:
+    """The pairs of ``rows`` that name both a business and a customer."""
     return rows.where(all_present(*PAIR)).select(*PAIR).distinct()
 
 
 def month_customers(txns: DataFrame, month: Month) -> DataFrame:
+    """The pairs with a purchase in the month."""
     return distinct_pairs(in_month(txns, month))
 
 
@@ -91,6 +93,7 @@ def month_ratios(pairs: DataFrame) -> DataFrame:
 
 
 def recurrent_customers(txns: DataFrame, month: Month) -> DataFrame:
+    """The pairs with a purchase both in the month and in its lookback."""
     return month_set(members(txns, month)).where("is_recurrent").select(*PAIR)
 
 

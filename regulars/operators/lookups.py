@@ -50,6 +50,7 @@ def current_ratios(txns: DataFrame, businesses: DataFrame, month: Month) -> Data
 
 
 def pair_requests(requests: DataFrame) -> DataFrame:
+    """The requests for a customer's transactions at a business."""
     return requests.where(F.col("kind") == "pair")
 
 
@@ -65,11 +66,15 @@ def requested_transactions(txns: DataFrame, requests: DataFrame) -> DataFrame:
     return matching(rows, pair_requests(requests), PAIR, "id").select(*TXN_COLUMNS)
 
 
-def _hot_pairs(*frames: DataFrame) -> skew.HotKeys:
-    pairs = frames[0].select(*PAIR)
-    for frame in frames[1:]:
-        pairs = pairs.union(frame.select(*PAIR))
-    return skew.find_hot_keys(pairs.where(all_present(*PAIR)), PAIR)
+def _without_buried(txns: DataFrame, asked: DataFrame, page_size: int) -> DataFrame:
+    """``txns`` less those that a full page of newer ones hid before the first request came.
+
+    Spark applies the rank limit before the shuffle too, so years of a busy pair shrink to a page.
+    """
+    is_old = F.col("tdate") <= asked.select(F.min("requested_at")).scalar()
+    newest_first = Window.partitionBy(*PAIR).orderBy(F.desc("tdate"), "id")
+    ranked = txns.where(is_old).withColumn("pos", F.row_number().over(newest_first))
+    return ranked.where(F.col("pos") <= page_size).drop("pos").union(txns.where(~is_old))
 
 
 def latest_pages(txns: DataFrame, requests: DataFrame, page_size: int) -> DataFrame:
@@ -80,8 +85,11 @@ def latest_pages(txns: DataFrame, requests: DataFrame, page_size: int) -> DataFr
     tells each request which numbers are on its page.
     """
     asked = pair_requests(requests).where(all_present(*PAIR))
-    hot = _hot_pairs(txns, asked)
-    dated = requested_transactions(txns.where(all_present("tdate")), requests)
+    usable = txns.where(all_present("tdate", *PAIR))
+    hot = skew.find_hot_keys(usable.select(*PAIR).union(asked.select(*PAIR)), PAIR)
+    dated = requested_transactions(usable, requests)
+    if hot:
+        dated = materialize(_without_buried(dated, asked, page_size))
 
     # Newest first. A request has no id, and so comes before the transactions of its own instant.
     timeline = dated.withColumn("at", F.col("tdate")).unionByName(
@@ -111,12 +119,12 @@ def totals_as_of(txns: DataFrame, feed: DataFrame, requests: DataFrame) -> DataF
     request reads the running balance.
     """
     asked = pair_requests(requests)
-    hot = _hot_pairs(txns, feed, asked)
     first_receipts = (
         feed.where(all_present("id")).groupBy("id").agg(F.min("received_at").alias("replaced_at"))
     )
     stored = requested_transactions(txns, requests).join(first_receipts, "id", "left")
-    spans = visible_spans(feed).unionByName(stored, allowMissingColumns=True)
+    arrived = matching(visible_spans(feed), asked, PAIR, "seq")
+    spans = arrived.unionByName(stored, allowMissingColumns=True)
 
     sign = F.col("sign")
     entries = F.array(
@@ -124,8 +132,7 @@ def totals_as_of(txns: DataFrame, feed: DataFrame, requests: DataFrame) -> DataF
         F.struct(F.col("replaced_at").alias("at"), F.lit(-1).cast("bigint").alias("sign")),
     )
     ledger = (
-        spans.where(all_present(*PAIR))
-        .select(*PAIR, "amt", F.inline(entries))
+        spans.select(*PAIR, "amt", F.inline(entries))
         .where((sign > 0) | all_present("at"))
         .groupBy(*PAIR, "at")
         .agg(F.sum(sign).alias("rows"), F.sum(sign * or_zero("amt")).alias("amount"))
@@ -145,8 +152,8 @@ def totals_as_of(txns: DataFrame, feed: DataFrame, requests: DataFrame) -> DataF
         "txn_cnt": skew.running_sum(F.col("rows")),
         "amt_sum": skew.running_sum(F.col("amount")),
     }
-    timeline = readings.unionByName(ledger, allowMissingColumns=True)
-    balances = skew.scan_groups(timeline, PAIR, ["at", "request_id"], scans, hot)
+    timeline = materialize(readings.unionByName(ledger, allowMissingColumns=True))
+    balances = skew.scan_groups(timeline, PAIR, ["at", "request_id"], scans)
     answered = balances.where(all_present("request_id")).select("request_id", *scans)
     return answered.union(asked.where(~all_present(*PAIR)).select("request_id", zero, zero))
 

@@ -31,10 +31,16 @@ def customer_counter() -> Column:
     return F.hll_sketch_agg(_customer_hash(), HLL_LG_SIZE)
 
 
-def monthly_sketches(txns: DataFrame, lg_size: int = THETA_LG_SIZE) -> DataFrame:
+def monthly_sketches(txns: DataFrame) -> DataFrame:
     """A mergeable theta sketch of the customers of each business and month."""
     months = purchases(txns).groupBy("buid", "month")
-    return months.agg(F.theta_sketch_agg(_customer_hash(), lg_size).alias("sketch"))
+    return months.agg(F.theta_sketch_agg(_customer_hash(), THETA_LG_SIZE).alias("sketch"))
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per business and month, from the ``monthly_sketches`` of several batches."""
+    merged = F.theta_union_agg("sketch", THETA_LG_SIZE).alias("sketch")
+    return sketches.groupBy("buid", "month").agg(merged)
 
 
 def ratios_from_sketches(sketches: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the ``INPUT_SCHEMAS``. Its schema is declared, so no job has to infer it."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 

@@ -16,6 +16,7 @@ from regulars.sources.parquet import (
     stream_parquet,
     table_path,
 )
+from regulars.sources.text_files import writable_lines
 from regulars.storage.files import Location
 
 MIN_FILE_BYTES = 1 << 20
@@ -67,5 +68,5 @@ def restore_text_files(lines: DataFrame, *order: str) -> str:
     With ``order``, the files' names and the positions within them follow it.
     """
     folder = f"{scratch_folder(lines.sparkSession)}/lines"
-    (lines.orderBy(*order) if order else lines).select("raw_line").write.text(folder)
+    writable_lines(lines.orderBy(*order) if order else lines).write.text(folder)
     return folder

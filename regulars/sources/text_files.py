@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from regulars.sources.parquet import file_stream
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(
     spark: SparkSession, folders: str | list[str], line_end: str | None = None
@@ -25,6 +27,18 @@ def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None)
     return _described(file_stream(spark).text(folder, lineSep=line_end))
 
 
+def writable_lines(lines: DataFrame) -> DataFrame:
+    """``raw_line`` alone, ready to be written as text files that read back unchanged.
+
+    A reader drops a byte order mark at the start of a file, so a first line that itself starts
+    with that character gets another. The low 33 bits of Spark's ids count a partition's rows.
+    """
+    line = F.col("raw_line")
+    is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    mark = F.when(is_first & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    return lines.select(F.concat_ws("", mark, line).alias("raw_line"))
+
+
 def _described(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),

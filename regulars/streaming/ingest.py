@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from regulars import schemas
 from regulars.functions.parsing import SEPARATOR, accepted, parse_transactions, rejected
 from regulars.jobs import restating, transactions
+from regulars.operators.keys import key_set
 from regulars.schemas import MESSAGE_POSITION
 from regulars.session import cached
 from regulars.sources.messages import decode
@@ -60,10 +61,14 @@ def ingest_messages(messages: DataFrame, store: Store, run: Run) -> None:
     repeated delivery is an exact copy, so upserting it again does no harm.
     """
 
+    def quarantine(invalid: DataFrame) -> None:
+        position = list(MESSAGE_POSITION)
+        stored = store.read(QUARANTINED_MESSAGES)
+        seen = stored.join(key_set(invalid, position), position, "left_semi")
+        store.append(QUARANTINED_MESSAGES, invalid.distinct().join(seen, position, "left_anti"))
+
     def apply(batch: DataFrame) -> None:
         with cached(decode(batch)) as parsed:
-            invalid, known = rejected(parsed).distinct(), store.read(QUARANTINED_MESSAGES)
-            unseen = invalid.join(known, list(MESSAGE_POSITION), "left_anti")
             rows = transactions.with_arrival(
                 accepted(parsed),
                 at=F.col("msg_time"),
@@ -73,7 +78,7 @@ def ingest_messages(messages: DataFrame, store: Store, run: Run) -> None:
             )
             store.together(
                 lambda: transactions.upsert(store, rows),
-                lambda: store.append(QUARANTINED_MESSAGES, unseen),
+                lambda: quarantine(rejected(parsed)),
             )
 
     apply_batches(messages, store, run, apply, [*UPSERTED_TABLES, QUARANTINED_MESSAGES])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present
-from regulars.functions.times import as_instant, seconds, window_start
+from regulars.functions.times import event_time, seconds, window_start
 from regulars.operators.lookups import pair_requests
 from regulars.schemas import PAIR
 from regulars.storage.store import Store, Table
@@ -33,13 +33,13 @@ def in_flight_matches(requests: DataFrame, feed: DataFrame, disorder: str = "1 h
         pair_requests(requests)
         .where(all_present(*PAIR))
         .withColumn("slot", F.explode(F.array(own_slot, own_slot - seconds(IN_FLIGHT_S))))
-        .select(*PAIR, "slot", "request_id", as_instant(F.col("requested_at")).alias("asked"))
+        .select(*PAIR, "slot", "request_id", event_time(F.col("requested_at")).alias("asked"))
         .withWatermark("asked", disorder)
     )
     arrived = (
         feed.where(all_present(*PAIR))
         .withColumn("slot", window_start(F.col("received_at"), IN_FLIGHT_S))
-        .select(*PAIR, "slot", "seq", "id", as_instant(F.col("received_at")).alias("arrived"))
+        .select(*PAIR, "slot", "seq", "id", event_time(F.col("received_at")).alias("arrived"))
         .withWatermark("arrived", disorder)
     )
     same_slot = [asked[column] == arrived[column] for column in (*PAIR, "slot")]

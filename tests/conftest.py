@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from regulars import Store
 from regulars.operators.keys import BROADCAST_BYTES_SETTING
 from regulars.operators.skew import HOT_ROWS_SETTING
-from regulars.session import session_builder
+from regulars.session import CHECKPOINT_SETTING, session_builder
 from tests.awkward_tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -35,6 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .master("local[*]")
         .config(map=SHORT_RUN_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )

@@ -12,8 +12,9 @@ from regulars.jobs import summaries
 from regulars.operators import ratios, sketches
 from regulars.operators.customer_sets import members, month_set
 from regulars.plans import estimates, streams
+from regulars.sources.parquet import read_table
 from regulars.storage.files import Location
-from tests.comparison import exact
+from tests.comparison import assert_same_rows, exact
 
 SEPTEMBER = Month.of("2021-09")
 
@@ -76,6 +77,14 @@ def test_sketches_of_a_supermarket_stay_small_and_close(store, supermarket):
     assert max(len(row.sketch) for row in stored) < 8 * 2**sketches.THETA_LG_SIZE + 100
 
 
+def test_sketches_of_overlapping_batches_merge_into_those_of_all(spark, store, awkward_dir):
+    txns = read_table(spark, awkward_dir, "txns")
+    summaries.add_to_sketches(store, txns.where("id < 't7'"))
+    summaries.add_to_sketches(store, txns.where("id > 't4'"))
+    merged = ratios.with_ym(summaries.estimated_ratios(store)).collect()
+    assert_same_rows(merged, exact(awkward_dir, "SELECT buid, ym, all_cnt, rcr FROM series"))
+
+
 def test_lookback_sizes(spark, data_dir):
     sizes = """
         SELECT l.buid, strftime(l.m, '%Y-%m'), count(*), max(size)

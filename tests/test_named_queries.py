@@ -3,6 +3,7 @@
 import pytest
 
 from regulars.plans import named_queries, sql_definitions
+from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
@@ -34,3 +35,25 @@ def test_awkward_tables_with_hot_keys_in_another_time_zone(spark, configure, awk
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_file_stream", "bootstrap_customer_sets", "export_lookback_baseline"]
+)
+def test_ids_that_start_with_a_byte_order_mark(spark, tmp_path, name):
+    tables = {
+        "txns": [("t", 1, "2021-08-01", "\ufeffb", "p")],
+        "txn_lines": [(1, "f", "\ufefft|1|2021-09-01 00:00:00|b|p")],
+        "lookback_lines": [("f", "\ufeffb|p1"), ("f", "\ufeffb|p2")],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
+
+
+def test_no_watermark_drops_the_rows_of_a_clock_that_was_reset(spark, tmp_path):
+    tables = {
+        "txn_feed": [(7, "1969-12-31 23:59:59", "t", 1, None, "b", "p")],
+        "access_requests": [(1, "1970-01-01", "pair", "b", "p")],
+    }
+    matches = QUERIES["stream_in_flight_lookups"](spark, write_tables(tmp_path, tables))
+    assert matches.collect() == [(1, 7, "t", 1000)]

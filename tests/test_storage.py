@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -172,8 +173,16 @@ def test_greatest_version_wins_in_any_order_of_batches_and_flushes(store, ordere
 
 
 def test_staged_rows_lie_in_the_shared_folder_for_the_length_of_the_block(spark):
-    shared = Path(session.shared_folder(spark).removeprefix("file:"))
+    shared = Path(spark.conf.get(session.CHECKPOINT_SETTING))
     with session.staged(rows(AUGUST)) as staged:
         file = Path(staged.inputFiles()[0].removeprefix("file://"))
         assert values(staged) == [AUGUST] and file.is_relative_to(shared)
     assert shared.exists() and not file.exists()
+
+
+def test_a_cluster_that_names_no_shared_folder_gets_no_local_one():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
+        session.shared_folder(cluster)

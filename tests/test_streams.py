@@ -168,6 +168,15 @@ def test_buffered_feed_with_customer_sets(store, run, feed, txns, awkward_rows,
     assert values(store.read(ROWS_WITHOUT_ID), "seq") == without_id
 
 
+def test_flushes_are_counted_across_restarts(store, run, feed):
+    waiting = []
+    for seq in range(3):
+        feed.deliver([(seq, "2021-09-21", f"t{seq}", 1, "2021-09-21", "b", "p")])
+        ingest.ingest_feed(feed.stream(store), store, Run(run.checkpoint, flush_every=2))
+        waiting.append(TRANSACTIONS.buffered_upserts(store))
+    assert (waiting, values(store.read(TRANSACTIONS.main), "id")) == ([1, 0, 1], ["t0", "t1"])
+
+
 def test_live_ratios(store, run, feed, txns, awkward_rows, assert_is):
     def job(store):
         live_counts.track_ratios(txns, feed.stream(store), store, run)
