@@ -110,6 +110,22 @@ def test_streams_of_typed_rows(spark, call, history, feed, tmp_path, command, st
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_backlog_reaches_the_next_lookback_and_the_frequent_pairs(call, parquet, history, feed):
+    call("load", "--history", history)
+    merged = call("merge", "--source", feed)[1:]
+    assert sorted(fields[:4] for fields in merged) == [
+        ["t20", "2", "2", "inserted"],
+        ["t21", "3", "1", "inserted"],
+    ]
+    call("roll-lookback", "--month", "2021-10")
+    assert call("sql", "SELECT ym FROM lookback_set WHERE piid = 'p9'") == [["ym"], ["2021-10"]]
+
+    log = parquet("requests", schemas.REQUESTS, (1, "2021-10-01", "pair", "b1", "p4"))
+    assert call("precompute-pairs", "--requests", log)[1:] == [["1", "b1", "p4", "1", "3", "1.0"]]
+    listed = call("pair", "--business", "b1", "--customer", "p4", "--precomputed")
+    assert [fields[0] for fields in listed[1:]] == ["t20", "t08", "t07"]
+
+
 def test_a_mistyped_store_is_not_taken_for_an_empty_one(call):
     with pytest.raises(SystemExit, match="nothing is stored"):
         call("ratio", "--business", "b1")
