@@ -32,7 +32,9 @@ def round_balanced(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
         raise ValueError(f"a block must hold at least {2 * CONSTRAINTS} units")
     is_whole = F.col("copies") == F.floor("copies")
     settled = [units.where(is_whole)]
-    flying = units.where(~is_whole).withColumn("blocks", F.ceil(F.col("stratum_units") / block_rows))
+    flying = units.where(~is_whole).withColumn(
+        "blocks", F.ceil(F.col("stratum_units") / block_rows)
+    )
     while not flying.isEmpty():
         drawn = flying.withColumn("draw", F.xxhash64(F.lit(seed), F.lit(len(settled)), "key"))
         drawn = drawn.withColumn("block", F.pmod("draw", "blocks"))

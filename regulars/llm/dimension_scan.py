@@ -45,12 +45,14 @@ class BlockTests:
 
     @classmethod
     def draw(cls, dimensions: int, width: int, significance: float, seed: int) -> "BlockTests":
-        """Each test abandons a deserving candidate with a probability of at most ``significance``."""
+        """``significance`` is the most that a test risks abandoning a deserving candidate."""
         chance = np.random.default_rng(seed)
         rotation = np.linalg.qr(chance.standard_normal((dimensions, dimensions)))[0]
         ends = range(width, dimensions, width)
         shares = [
-            np.quantile(chance.beta(end / 2, (dimensions - end) / 2, _QUANTILE_DRAWS), 1 - significance)
+            np.quantile(
+                chance.beta(end / 2, (dimensions - end) / 2, _QUANTILE_DRAWS), 1 - significance
+            )
             for end in ends
         ]
         return cls(np.hsplit(rotation, ends), [*map(float, shares), 1.0])
@@ -97,7 +99,7 @@ class Nearest:
             difference = own.take(left, axis=0) - other.take(right, axis=0)
             partial += np.einsum("ij,ij->i", difference, difference)
             passed = np.flatnonzero(partial <= share * radius)
-            left, right, partial, radius = left[passed], right[passed], partial[passed], radius[passed]
+            left, right, partial, radius = (each[passed] for each in (left, right, partial, radius))
         others = queries.ids[left] != candidates.ids[right]
         return left[others], right[others]
 

@@ -112,7 +112,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole text as ``lang_pred``, its probability as ``score``.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if the model knows no
-    language. A tie goes to the first language by name. Every row is scored alone, without a shuffle.
+    language. A tie goes to the first language by name. Every row is scored alone, without a
+    shuffle.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:

@@ -22,7 +22,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     Lines end at a line feed and compare exactly. Windows overlap, and are judged on the input. They
     pass over blank lines, which go only if they lie inside a removed window. Every row stays, with
     what is left as its ``text``, and with ``n_lines``, ``n_removed`` and ``removed_spans`` (line
-    numbers from 0, end excluded). A null text stays null, and repeated rows all get the same result.
+    numbers from 0, end excluded). A null text stays null, and repeated rows all get the same
+    result.
 
     Only the first place of each window is sent back to its document, which removes its other
     windows. That is a minimum, taken before the shuffle too, so a common window is no hot key.

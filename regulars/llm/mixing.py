@@ -40,9 +40,9 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often the mix takes each distinct row.
 
-    ``weights`` gives sources their weights by name (0 if missing), or is a pattern that repeats over
-    the sources in code point order. They share ``total_share`` times all words. No source gives more
-    than ``max_copies`` times its size, and what it can't give is shared by the others.
+    ``weights`` gives sources their weights by name (0 if missing), or is a pattern that repeats
+    over the sources in code point order. They share ``total_share`` times all words. No source
+    gives more than ``max_copies`` times its size, and what it can't give is shared by the others.
 
     A row of the plan has the row ``key``, ``source``, ``size``, the number of equal ``rows``, the
     source's ``source_size`` and ``target``, and the ``copies`` to take of those rows together.

@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by inner product: inverted lists, scanned adaptively.
 
 Rows have a ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or its vector is
-null, zero, or holds a null or non-finite number. Rows that share an id count once, with the least of
-their vectors. Shorter vectors are filled up with zeros. A query is never its own neighbour.
+null, zero, or holds a null or non-finite number. Rows that share an id count once, with the least
+of their vectors. Shorter vectors are filled up with zeros. A query is never its own neighbour.
 
-Small lists are packed together and large ones cut into shards. A task scans one *tile*: a shard, and
-a block of the queries that probe it. Both are bounded, however many vectors or queries are alike.
+Small lists are packed together and large ones cut into shards. A task scans one *tile*: a shard,
+and a block of the queries that probe it. Both are bounded, however many vectors or queries are
+alike.
 """
 
 import math
@@ -65,7 +66,7 @@ class Index:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of the ``k`` best found for each query.
+    """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's ``k`` best found.
 
     A query gets all other vectors if there are fewer. Ties go to the smaller id.
     """
@@ -90,12 +91,14 @@ def build_index(vectors: DataFrame, settings: SearchSettings = SearchSettings())
 
     listed = materialize(rows.withColumn("list", nearest_list("embedding")))
     sizes = _totals(listed.groupBy("list").count(), len(centres))
-    tests = BlockTests.draw(dimensions, settings.block_columns, settings.significance, settings.seed)
+    tests = BlockTests.draw(
+        dimensions, settings.block_columns, settings.significance, settings.seed
+    )
     return Index(listed, centres, sizes, tests, settings)
 
 
 def search(index: Index, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
-    """Scan each query's ``probes`` nearest lists: by default, as many as the target recall needs."""
+    """Scan each query's ``probes`` nearest lists: by default, enough for the target recall."""
     if k < 1:
         raise ValueError("ask for at least one neighbour")
     queries = _usable(queries)
@@ -181,17 +184,25 @@ def _probing(index: Index, queries: DataFrame, k: int, probes: int, packs: np.nd
                 # A query goes on to further lists until they hold k vectors besides itself.
                 enough = (sizes[order].cumsum(axis=1) <= k).sum(axis=1) + 1
                 probed = np.arange(len(centres)) < np.maximum(probes, enough)[:, None]
-                askers, lists = np.nonzero(np.take_along_axis(probed, order.argsort(axis=1), axis=1))
+                askers, lists = np.nonzero(
+                    np.take_along_axis(probed, order.argsort(axis=1), axis=1)
+                )
                 heads = run_starts(askers, packs[lists])
                 grouped = pa.ListArray.from_arrays(np.append(heads, len(lists)), lists)
-                routed = batch.take(askers[heads]).append_column("pack", pa.array(packs[lists[heads]]))
+                routed = batch.take(askers[heads]).append_column(
+                    "pack", pa.array(packs[lists[heads]])
+                )
                 yield routed.append_column("lists", grouped)
 
     vector_type = queries.schema["embedding"].dataType.simpleString()
-    return queries.mapInArrow(route, f"vec_id long, embedding {vector_type}, pack long, lists array<long>")
+    return queries.mapInArrow(
+        route, f"vec_id long, embedding {vector_type}, pack long, lists array<long>"
+    )
 
 
-def _scan_lists(index: Index, queries: DataFrame, k: int, probes: int, tests: BlockTests) -> DataFrame:
+def _scan_lists(
+    index: Index, queries: DataFrame, k: int, probes: int, tests: BlockTests
+) -> DataFrame:
     dimensions = index.centres.shape[1]
     tile_rows = max(1, index.settings.tile_cells // dimensions)
     packs = _pack_lists(index.sizes, tile_rows)

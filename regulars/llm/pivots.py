@@ -1,14 +1,15 @@
 """Linking 64-bit fingerprints within a Hamming distance, by their distances to fixed pivots.
 
-The *table* of a fingerprint holds its distance to each of 64 pivots. By the triangle inequality, two
-fingerprints are at least as far apart as their tables differ in any coordinate. A pair is discarded
-on that bound, and only the survivors are compared.
+The *table* of a fingerprint holds its distance to each of 64 pivots. By the triangle inequality,
+two fingerprints are at least as far apart as their tables differ in any coordinate. A pair is
+discarded on that bound, and only the survivors are compared.
 
 The table also decides which fingerprints meet in a task. The first pivot is the *base*, and each of
-32 *grid* pivots is the base with two bits of its own flipped. Relative to the base, a grid coordinate
-depends on those two bits alone, so ``r`` differing bits change at most ``r`` coordinates. Of any
-``r + 1`` separate families of coordinates, a near pair therefore agrees on a whole one. A *cell* holds
-the fingerprints that agree on a family, and a crowded cell is split again by the other coordinates.
+32 *grid* pivots is the base with two bits of its own flipped. Relative to the base, a grid
+coordinate depends on those two bits alone, so ``r`` differing bits change at most ``r``
+coordinates. Of any ``r + 1`` separate families of coordinates, a near pair therefore agrees on a
+whole one. A *cell* holds the fingerprints that agree on a family, and a crowded cell is split again
+by the other coordinates.
 """
 
 from collections.abc import Iterator
@@ -111,7 +112,7 @@ def _grid_coordinates(fingerprint: Column) -> Column:
 
 
 def _finer_masks(mask: int, max_distance: int) -> list[int]:
-    """``mask`` with each of ``max_distance + 1`` families of its free coordinates, if there are so many."""
+    """``mask`` with each of ``max_distance + 1`` families of free coordinates; none if too few."""
     free = [0b11 << 2 * at for at in range(GRID_PIVOTS) if not mask >> 2 * at & 1]
     families = max_distance + 1
     return [mask | sum(free[i::families]) for i in range(families)] if len(free) >= families else []
@@ -145,7 +146,7 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFr
 
 
 def _tiles(crowd: DataFrame, cell_rows: int) -> DataFrame:
-    """Cut each cell that no coordinate can split into parts, with a ``tile`` for every two parts."""
+    """Cut the cells that no coordinate can split into parts, with a ``tile`` for every two."""
     parts = F.ceil(2 * F.col("count") / cell_rows)
     own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other_part")
     paired = crowd.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))

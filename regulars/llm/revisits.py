@@ -40,13 +40,16 @@ def canonical_url(url: Column) -> Column:
     """One spelling for URLs that name the same resource.
 
     Scheme and host are put in lower case, an empty path becomes ``/``, and parameters are sorted.
-    User, default port, tracking parameters and fragment go. Anything that isn't a URL stays as it is.
+    User, default port, tracking parameters and fragment go. Anything that isn't a URL stays as it
+    is.
     """
 
     def rebuilt(url: Column) -> Column:
         scheme, host, path, query = (F.regexp_extract(url, _URL, part) for part in range(1, 5))
         origin = F.regexp_replace(F.lower(F.concat_ws("://", scheme, host)), _DEFAULT_PORT, "$1$2")
-        kept = F.filter(F.split(query, "&"), lambda own: (own != "") & ~own.rlike(TRACKING_PARAMETER))
+        kept = F.filter(
+            F.split(query, "&"), lambda own: (own != "") & ~own.rlike(TRACKING_PARAMETER)
+        )
         parameters = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
         located = F.concat(origin, F.when(path == "", "/").otherwise(path))
         return F.when(scheme != "", F.concat_ws("?", located, parameters)).otherwise(url)
@@ -68,14 +71,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``no_validator``: they have none of the three in common.
     - ``no_earlier_response``, or ``malformed`` if the revisit lacks a URL or a time.
 
-    Responses of the same time are ordered by record id and then by content. A repeated revisit gives
-    a row each time, and a repeated response counts once. Other columns and records are ignored.
+    Responses of the same time are ordered by record id and then by content. A repeated revisit
+    gives a row each time, and a repeated response counts once. Other columns and records are
+    ignored.
 
     The as-of join runs on headers alone, and cuts a URL with very many captures into spans of time.
     Payloads are shuffled once, and one that very many revisits need is copied to several tasks.
     """
-    is_revisit = (F.col("record_type") == "revisit") & F.col("profile").endswith(NOT_MODIFIED_PROFILE)
-    is_full = (F.col("record_type") == "response") & (F.col("status") == 200) & F.col("complete")
+    kind = F.col("record_type")
+    is_revisit = (kind == "revisit") & F.col("profile").endswith(NOT_MODIFIED_PROFILE)
+    is_full = (kind == "response") & (F.col("status") == 200) & F.col("complete")
     identity = F.struct(
         "record_id", "captured_at", F.xxhash64("url", "headers", "payload").alias("digest")
     )
@@ -125,7 +130,9 @@ def _validators() -> Column:
 
 
 def _permitted(headers: Column) -> Column:
-    return F.coalesce(F.filter(headers, lambda own: own["name"].isin(*PERMITTED_HEADERS)), F.array())
+    return F.coalesce(
+        F.filter(headers, lambda own: own["name"].isin(*PERMITTED_HEADERS)), F.array()
+    )
 
 
 def _merged(stored: Column, updates: Column) -> Column:
@@ -136,7 +143,9 @@ def _merged(stored: Column, updates: Column) -> Column:
 def _latest_so_far(value: Column) -> Scan:
     """The last value that isn't null, up to and including the row."""
     return Scan(
-        within=lambda window: F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        within=lambda window: F.last(value, True).over(
+            window.rowsBetween(Window.unboundedPreceding, 0)
+        ),
         summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
         across=lambda lasts, window: F.last(lasts, True).over(
             window.rowsBetween(Window.unboundedPreceding, -1)
@@ -150,7 +159,9 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
     is_response = F.isnotnull("identity")
     placed = or_false(F.col("canonical_url") != "") & F.isnotnull("captured_at")
     latest = {"response": _latest_so_far(F.when(is_response, F.struct("identity", "validators")))}
-    joined = scan_groups(captures.where(placed), ["canonical_url"], ["captured_at", "identity"], latest)
+    joined = scan_groups(
+        captures.where(placed), ["canonical_url"], ["captured_at", "identity"], latest
+    )
     everything = joined.unionByName(captures.where(~placed), allowMissingColumns=True)
     return everything.where(~is_response).withColumn("placed", placed)
 

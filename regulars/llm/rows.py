@@ -74,7 +74,8 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
 
 def take_rows(docs: DataFrame, choices: DataFrame) -> DataFrame:
     """Each distinct row of ``docs``, ``copies`` times if ``choices`` has its row key as ``key``."""
-    distinct = docs.select(row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    distinct = keyed.dropDuplicates(["key"])
     chosen = choices.where(F.col("copies") > 0).select("key", "copies")
     return repeat_rows(distinct.join(chosen.hint("merge"), "key"), "copies", "copy").select("row.*")
 

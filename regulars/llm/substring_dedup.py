@@ -125,8 +125,8 @@ def remove_repeated_passages(
 
     Windows are judged on the input. Every row stays, with what is left as its ``text``, in which
     each word keeps the white space after it, and with ``n_words``, ``n_removed`` and
-    ``removed_spans`` (word numbers from 0, end excluded). Null texts and texts shorter than a window
-    stay as they are. Repeated rows all get the same result.
+    ``removed_spans`` (word numbers from 0, end excluded). Null texts and texts shorter than a
+    window stay as they are. Repeated rows all get the same result.
 
     There is a bucket for every ``bucket_bytes`` of text. ``sample_share`` of the documents serve to
     find hot minimisers and to train the packing dictionary. Neither changes the result.
@@ -144,12 +144,15 @@ def remove_repeated_passages(
         .groupBy("bucket")
         .applyInArrow(count, f"key {KEY_TYPE}, start int, end int")
         .groupBy("key")
-        .agg(merge_spans(F.sort_array(F.collect_set(span(F.col("start"), F.col("end"))))).alias("found"))
+        .agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
+        .withColumn("found", merge_spans(F.sort_array("spans")))
     )
     return with_findings(docs, spans, _cut)
 
 
-def _plan_routing(keyed: DataFrame, window: int, bucket_bytes: int, sample_share: float) -> _Routing:
+def _plan_routing(
+    keyed: DataFrame, window: int, bucket_bytes: int, sample_share: float
+) -> _Routing:
     text_bytes = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     routing = _Routing(window, text_bytes // bucket_bytes + 1, bucket_bytes)
     sampled = keyed.sample(sample_share, seed=0).mapInArrow(

@@ -50,7 +50,8 @@ def cut_runs(
     words = Words(texts)
     coded = words.values.dictionary_encode()
     spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)[coded.indices.to_numpy()]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
+    hashes = hashes[coded.indices.to_numpy()]
 
     windows_per_text = np.maximum(words.counts - window + 1, 0)
     starts = np.repeat(words.firsts, windows_per_text) + positions_within(windows_per_text)
@@ -74,7 +75,9 @@ def cut_runs(
 
 def collapse(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
     """Of equal runs: the index of the earliest, and the places of the later ones."""
-    firsts, later = _first_and_later(runs.strings.dictionary_encode().indices.to_numpy(), runs.places)
+    firsts, later = _first_and_later(
+        runs.strings.dictionary_encode().indices.to_numpy(), runs.places
+    )
     return firsts, runs.places[later]
 
 

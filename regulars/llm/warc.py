@@ -1,4 +1,4 @@
-"""WARC records (ISO 28500): reading them from files, taking them apart, and putting them together."""
+"""WARC records (ISO 28500): reading them from files, parsing them and formatting them."""
 
 import re
 from collections import deque
@@ -86,9 +86,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Replace the binary column ``record`` by the fields of the record and of its HTTP response.
 
     They are ``record_id``, ``record_type``, ``url``, ``captured_at``, ``profile``,
-    ``payload_digest``, ``status``, ``headers`` (in order, with lower-case names), ``payload`` (as it
-    was sent), and ``complete``, which is false if the block is short or marked as truncated. Whatever
-    can't be read is null, so a null or broken record still gives a row.
+    ``payload_digest``, ``status``, ``headers`` (in order, with lower-case names), ``payload`` (as
+    it was sent), and ``complete``, which is false if the block is short or marked as truncated.
+    Whatever can't be read is null, so a null or broken record still gives a row.
     """
     raw = F.col("record")
 
@@ -112,7 +112,9 @@ def parse_records(records: DataFrame) -> DataFrame:
                 "status": status,
                 "headers": F.when(status.isNotNull(), _headers(http_head)),
                 "payload": F.when(
-                    status.isNotNull(), F.substring(raw, block_start + http_bytes + 1, payload_bytes)
+                    status.isNotNull(), F.substring(
+                        raw, block_start + http_bytes + 1, payload_bytes
+                    )
                 ),
                 "complete": or_false(is_whole & header_value(own, "warc-truncated").isNull()),
             }
@@ -133,18 +135,22 @@ def _headers(head: Column) -> Column:
 
     def split(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)
-        return header(F.lower(F.trim(name)), F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t")))
+        return header(
+            F.lower(F.trim(name)), F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t"))
+        )
 
     unfolded = F.split(F.regexp_replace(head, r"\r\n[ \t]+", " "), _LINE_END)
     return F.transform(F.filter(unfolded, lambda line, at: (at > 0) & line.contains(":")), split)
 
 
 def format_record(fields: Column, status: Column, headers: Column, payload: Column) -> Column:
-    """The bytes of a record with an HTTP response. Fields and headers without a value are left out."""
+    """The bytes of a record with an HTTP response. Null fields and headers are left out."""
 
     def head(first_line: Column, named: Column) -> Column:
         spelled = F.transform(named, lambda own: F.concat(own["name"], F.lit(": "), own["value"]))
-        return F.concat(F.concat_ws(_LINE_END, first_line, spelled), F.lit(_HEAD_END)).cast("binary")
+        return F.concat(
+            F.concat_ws(_LINE_END, first_line, spelled), F.lit(_HEAD_END)
+        ).cast("binary")
 
     def record(block: Column) -> Column:
         own = F.array_append(fields, header("Content-Length", F.length(block).cast("string")))

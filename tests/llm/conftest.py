@@ -22,4 +22,6 @@ def sample_docs(spark: SparkSession, medium_dir: str) -> list:
 
 @pytest.fixture(scope="session")
 def sample_quality(spark: SparkSession, medium_dir: str) -> dict[int, int]:
-    return dict(read_corpus_table(spark, medium_dir, "labels").select("doc_id", "quality").collect())
+    return dict(
+        read_corpus_table(spark, medium_dir, "labels").select("doc_id", "quality").collect()
+    )

@@ -27,10 +27,14 @@ def test_bounded_sample_gives_a_repeatable_model_that_reads_whole_texts(spark):
     rows = [(i, prose(i, 80) if i % 2 else junk(i, 80)) for i in range(300)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], LABELS)
     model = fit_compression_classifier(documents(spark, rows), labels, sample_rows=100)
-    assert model == fit_compression_classifier(documents(spark, rows[::-1]), labels, sample_rows=100)
+    assert model == fit_compression_classifier(
+        documents(spark, rows[::-1]), labels, sample_rows=100
+    )
 
     unseen = [(1, prose(900, 500) + junk(901, 9000)), (2, junk(902, 500) + prose(903, 9000))]
-    scores = dict(score_quality(documents(spark, unseen), model).select("doc_id", "score").collect())
+    scores = dict(
+        score_quality(documents(spark, unseen), model).select("doc_id", "score").collect()
+    )
     assert scores[1] < 0.1 and scores[2] > 0.9
 
 

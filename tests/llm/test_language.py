@@ -33,7 +33,9 @@ def test_posterior_equals_naive_bayes_without_hashing(spark):
     joint = {}
     for lang, prior in (("x", 2 / 3), ("y", 1 / 3)):
         counts = Counter(g for _, text, own in training if own == lang for g in grams_of(text))
-        shares = [(counts[g] + 1) / (counts.total() + len(known)) for g in grams_of("cab z") if g in known]
+        shares = [
+            (counts[g] + 1) / (counts.total() + len(known)) for g in grams_of("cab z") if g in known
+        ]
         joint[lang] = prior * math.prod(shares)
     assert result.lang_pred == max(joint, key=joint.get)
     assert result.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)

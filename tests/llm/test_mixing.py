@@ -36,7 +36,9 @@ def assert_balanced(mixed: list, docs: list[tuple]) -> None:
     )
     for source, target in reshared_targets(sizes).items():
         rows = by_source[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in rows)
+        assert all(
+            r.source_size == sizes[source] and r.target == pytest.approx(target) for r in rows
+        )
         assert all(0 <= row.copies <= 2 for row in rows)
         taken = sum(row.copies * row.size for row in rows)
         assert abs(taken - target) <= max(row.size for row in rows) / 2 + 1e-6

@@ -26,8 +26,12 @@ def recall(rows: list, vectors: dict[int, list[float]], k: int) -> float:
         del scores[query]
         assert [row.rank for row in own] == list(range(1, k + 1))
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx([scores[row.vec_id] for row in own], rel=1e-12)
-        hits += len({row.vec_id for row in own} & set(sorted(scores, key=lambda i: (-scores[i], i))[:k]))
+        assert [row.score for row in own] == pytest.approx(
+            [scores[row.vec_id] for row in own], rel=1e-12
+        )
+        hits += len(
+            {row.vec_id for row in own} & set(sorted(scores, key=lambda i: (-scores[i], i))[:k])
+        )
     return hits / (k * len(found))
 
 
@@ -38,7 +42,8 @@ def test_sample_embeddings(spark, medium_dir):
 
 def test_uneven_lengths_and_a_third_of_copies_in_small_tiles(spark):
     chance = np.random.default_rng(0)
-    matrix = chance.normal(size=(12, 40))[chance.integers(12, size=2400)] + chance.normal(size=(2400, 40))
+    matrix = chance.normal(size=(12, 40))[chance.integers(12, size=2400)]
+    matrix += chance.normal(size=(2400, 40))
     matrix *= chance.lognormal(0, 0.5, (2400, 1))
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
@@ -52,7 +57,8 @@ def test_most_candidates_are_abandoned_before_the_last_block():
     matrix = np.random.default_rng(1).normal(size=(4000, 64))
     tests = BlockTests.draw(64, 16, 0.005, seed=0)
     without_last = BlockTests(tests.rotations, [*tests.shares[:-1], math.inf])
-    queries, candidates = tests.prepare(np.arange(30), matrix[:30]), tests.prepare(np.arange(4000), matrix)
+    queries = tests.prepare(np.arange(30), matrix[:30])
+    candidates = tests.prepare(np.arange(4000), matrix)
     nearest = Nearest(queries, candidates, 10, without_last)
     nearest.scan(np.arange(30), np.arange(2000))
     left, right = nearest.survivors(np.arange(30), np.arange(2000, 4000))

@@ -18,7 +18,9 @@ def test_every_stage_takes_effect(spark, medium_dir, sample_docs, sample_quality
         return sum(doc_id in texts for doc_id in own) / len(own)
 
     assert kept_share(0) < 0.2 and kept_share(1) > 0.75
-    assert all(set(text.split("\n")) <= {*originals[i].split("\n"), ""} for i, text in texts.items())
+    assert all(
+        set(text.split("\n")) <= {*originals[i].split("\n"), ""} for i, text in texts.items()
+    )
     assert any(text != originals[doc_id] for doc_id, text in texts.items())
     assert len(set(texts.values())) == len(texts)
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}

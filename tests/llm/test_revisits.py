@@ -63,11 +63,13 @@ def test_every_outcome(spark):
         revisit("other bytes", "http://b/", 2, fields=[other_digest]),
         revisit("no time", "http://a/", 99, tag),
         revisit("no url", "", 9, tag),
-        record("other profile", "revisit", "http://a/", 9, b"", ["WARC-Profile: identical-payload-digest"]),
+        record("other profile", "revisit", "http://a/", 9, b"", ["WARC-Profile: same-digest"]),
         record("request", "request", "http://a/", 9, b"GET / HTTP/1.1\r\n\r\n"),
         *(None, b"", b"\xff\x00junk", b"WARC/1.1\r\nContent-Length: 99999999999999\r\n\r\n"),
     ]
-    assert sorted((r.record_id, r.outcome, r.response_id, r.payload) for r in resolve(spark, records)) == [
+    assert sorted(
+        (r.record_id, r.outcome, r.response_id, r.payload) for r in resolve(spark, records)
+    ) == [
         ("bare", "no_validator", "a2", None),
         ("bare", "no_validator", "a2", None),
         ("dated", "resolved", "a2", b"page"),
@@ -83,10 +85,14 @@ def test_every_outcome(spark):
 
 def test_only_permitted_headers_are_merged_and_the_payload_is_exact(spark):
     body = bytes(range(256)) * 4000 + b"\r\n\r\nWARC/1.1\r\n\r\n"
-    stored = ["Content-Type: a/b;", "\tq=1", "Vary: x", "Vary: y", 'ETag: "1"', "Link: 1", "Link: 2"]
+    stored = [
+        "Content-Type: a/b;", "\tq=1", "Vary: x", "Vary: y", 'ETag: "1"', "Link: 1", "Link: 2"
+    ]
     fresh = ["Content-Type: c/d", "Content-Length: 0", "Set-Cookie: s", "VARY: z", 'ETag: "1"']
     (row,) = resolve(
-        spark, [response("r", "http://é/", 1, *stored, body=body), revisit("v", "http://É/", 2, *fresh)]
+        spark, [
+            response("r", "http://é/", 1, *stored, body=body), revisit("v", "http://É/", 2, *fresh)
+        ]
     )
     assert row.payload == body
     assert row.headers == [
@@ -99,15 +105,23 @@ def test_hot_url_with_ties_equals_brute_force(spark, as_if_huge):
 
     def captures(prefix: str, count: int) -> list[tuple]:
         urls = [f"http://{chance.choice(['hot', 'hot', i % 20])}/" for i in range(count)]
-        return [(f"{prefix}{i}", url, chance.randrange(60), f"ETag: {i % 2}") for i, url in enumerate(urls)]
+        return [
+            (f"{prefix}{i}", url, chance.randrange(60), f"ETag: {i % 2}")
+            for i, url in enumerate(urls)
+        ]
 
     responses, revisits, expected = captures("r", 40), captures("v", 300), Counter()
     for name, url, second, tag in revisits:
-        earlier = [(at, own, etag) for own, place, at, etag in responses if place == url and at < second]
+        earlier = [
+            (at, own, etag) for own, place, at, etag in responses if place == url and at < second
+        ]
         _, latest, etag = max(earlier, default=(None, None, None))
         expected[name, latest, latest.encode() if etag == tag else None] += 1
-    records = [response(*own, body=own[0].encode()) for own in responses] + [revisit(*v) for v in revisits]
-    assert Counter((r.record_id, r.response_id, r.payload) for r in resolve(spark, records)) == expected
+    records = [response(*own, body=own[0].encode()) for own in responses]
+    records += [revisit(*own) for own in revisits]
+    assert Counter(
+        (r.record_id, r.response_id, r.payload) for r in resolve(spark, records)
+    ) == expected
 
 
 def test_no_records(spark):
@@ -142,5 +156,5 @@ def test_formatted_record_parses_back(spark):
     fields = F.array(header("WARC-Type", F.lit("response")), header("WARC-Truncated", F.lit(None)))
     raw = format_record(fields, F.lit(200), F.array(header("A", F.lit("é: b"))), F.lit(b"\xff"))
     row = parse_records(spark.range(1).select(raw.alias("record"))).first()
-    assert (row.record_type, row.status, row.payload, row.complete) == ("response", 200, b"\xff", True)
-    assert row.headers == [("a", "é: b")]
+    assert (row.record_type, row.status, row.payload) == ("response", 200, b"\xff")
+    assert row.complete and row.headers == [("a", "é: b")]

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -19,7 +20,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def all_near_pairs(prints: list[int], distance: int) -> list[tuple[int, int]]:
-    return [(a, b) for a in prints for b in prints if a < b and ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(sorted(prints), 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
 def components(nodes: list[int], edges: list[tuple[int, int]]) -> dict[int, frozenset]:
@@ -36,13 +38,15 @@ def brute_force(docs: list[tuple]) -> Counter:
     groups = components(prints, all_near_pairs(prints, 2))
 
     def least_id(own: int) -> int | None:
-        return min((i for i, other in printed if other in groups[own] and i is not None), default=None)
+        return min(
+            (i for i, other in printed if other in groups[own] and i is not None), default=None
+        )
 
     return Counter((doc_id, own, least_id(own)) for doc_id, own in printed)
 
 
 def clustered_fingerprints() -> list[int]:
-    """Scattered clusters, a dense one, and fingerprints that differ only by swaps within bit pairs."""
+    """Scattered clusters, a dense one, and one that differs only by swaps within bit pairs."""
     chance = random.Random(0)
     prints = set()
     for spread, members in [(64, 6)] * 40 + [(14, 150)]:
@@ -50,7 +54,9 @@ def clustered_fingerprints() -> list[int]:
         for _ in range(members):
             prints.add(centre ^ sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 4))))
     halfway = int(PIVOTS[0]) ^ int("01" * 32, 2)
-    prints |= {halfway ^ sum(3 << 2 * i for i in chance.sample(range(9), n % 4)) for n in range(150)}
+    prints |= {
+        halfway ^ sum(3 << 2 * i for i in chance.sample(range(9), n % 4)) for n in range(150)
+    }
     return [own - (own >> 63 << 64) for own in prints]
 
 
@@ -88,7 +94,8 @@ def test_odd_rows(odd_docs):
 
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter({least for *_, least in expected})
+    leaders = {least for *_, least in expected}
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(leaders)
 
 
 def test_no_documents(no_docs):

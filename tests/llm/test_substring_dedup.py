@@ -17,7 +17,9 @@ def brute_force(docs: list[tuple], window: int = 20) -> Counter:
     for doc_id, text, *_ in sorted(docs, key=lambda doc: (doc[0] is None, doc[0])):
         words, removed = words_of(text), set()
         for at in range(len(words) - window + 1):
-            if first_seen.setdefault(" ".join(words[at : at + window]), (doc_id, at)) != (doc_id, at):
+            if first_seen.setdefault(
+                " ".join(words[at : at + window]), (doc_id, at)
+            ) != (doc_id, at):
                 removed.update(range(at, at + window))
         kept = " ".join(word for at, word in enumerate(words) if at not in removed)
         results[doc_id, len(words), len(removed), kept] += 1
@@ -39,8 +41,14 @@ def test_sample_corpus(spark, medium_dir, sample_docs):
 
 def test_twenty_shared_words_go_and_nineteen_stay(spark):
     shared = [f"w{i}" for i in range(20)]
-    rows = [(5, " ".join(shared)), (7, "first\n" + "\t".join(shared) + " last"), (9, " ".join(shared[1:]))]
-    cleaned = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows)).collect()}
+    rows = [
+        (5, " ".join(shared)),
+        (7, "first\n" + "\t".join(shared) + " last"),
+        (9, " ".join(shared[1:])),
+    ]
+    cleaned = {
+        row.doc_id: row for row in remove_repeated_passages(documents(spark, rows)).collect()
+    }
     assert (cleaned[7].text, cleaned[7].removed_spans) == ("first\nlast", [(1, 21)])
     assert (cleaned[5].text, cleaned[9].text) == (rows[0][1], rows[2][1])
 
@@ -49,7 +57,9 @@ def test_twenty_shared_words_go_and_nineteen_stay(spark):
 def test_few_words_many_copies_and_tiny_buckets(spark, configure, window, sample_share):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     chance = random.Random(window)
-    rows = [(i, " ".join(chance.choices("ab", [5, 1], k=chance.randint(0, 70)))) for i in range(150)]
+    rows = [
+        (i, " ".join(chance.choices("ab", [5, 1], k=chance.randint(0, 70)))) for i in range(150)
+    ]
     rows += [(i, f"{prose(i, i % 4)} {prose(0, 50)}") for i in range(150, 230)]
     rows += chance.sample(rows, 30)
     chance.shuffle(rows)
