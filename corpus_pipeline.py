@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is stored in the shared folder."""
     folder = scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
@@ -70,7 +70,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    parser = argparse.ArgumentParser(description="Turn documents into the token ids of a training mix.")
+    parser = argparse.ArgumentParser(
+        description="Turn documents into the token ids of a training mix."
+    )
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the result")
     arguments = parser.parse_args()
