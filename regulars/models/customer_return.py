@@ -21,7 +21,6 @@ from regulars.session import cached
 from regulars.storage.store import Store
 
 HISTORY_MONTHS = 2 * LOOKBACK_MONTHS
-TRAINING_MONTHS = 6
 
 _YEAR = (1 << LOOKBACK_MONTHS) - 1
 _NOTE = "return_model"
@@ -69,12 +68,17 @@ def _features() -> dict[str, Column]:
     }
 
 
-def fit(txns: DataFrame, before: Month) -> ReturnModel:
-    """Learn from the outcomes of the last months before ``before``. No later row is read."""
+def fit(txns: DataFrame, before: Month, training_months: int = 6) -> ReturnModel:
+    """Learn from the outcomes of the last months before ``before``. No later row is read.
+
+    ``training_months`` bounds the labelled rows: every known pair gives one for each such month.
+    """
+    if not 1 <= training_months < 64 - HISTORY_MONTHS:
+        raise ValueError(f"training_months must be from 1 to {63 - HISTORY_MONTHS}")
     features = _features()
-    earlier = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_MONTHS - 1)))
+    earlier = F.explode(F.sequence(F.lit(0), F.lit(training_months - 1)))
     histories = (
-        _histories(txns, before - 1, HISTORY_MONTHS + TRAINING_MONTHS - 1)
+        _histories(txns, before - 1, HISTORY_MONTHS + training_months - 1)
         .select("word", earlier.alias("earlier"))
         .select(shifted_right(F.col("word"), F.col("earlier")).alias("word"))
     )
