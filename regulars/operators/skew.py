@@ -6,7 +6,9 @@ if there are none, the plan is the plain join or window. The sample only chooses
 are the same whichever keys it finds.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,8 +21,9 @@ HOT_ROWS_SETTING = "spark.regulars.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 SAMPLED_ROWS_OF_HOT_KEY = 100
 
-# A key outside the largest 1000 holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# At least this many keys may be hot, and at least one for each shuffle partition. A key outside
+# them then holds fewer rows than an average task.
+MIN_HOT_KEY_ROOM = 1000
 
 _SLICE = "_slice"
 _SALT = "_salt"
@@ -28,19 +31,30 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the values of ``keys`` that have too many rows for one task. False if none."""
+    """The values of ``keys`` that have too many rows for one task. False if there are none.
+
+    ``sizes`` maps the hash of each to its estimated size, in multiples of what makes a key hot.
+    """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    sizes: Mapping[int, float]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
     def matches(self) -> Column:
-        return _key_hash(self.keys).isin(*self.hashes)
+        return _key_hash(self.keys).isin(*self.sizes)
+
+    def fan_out(self, most: int) -> Column:
+        """Into how many parts the row's key is split: a power of four that follows its size."""
+        by_parts = defaultdict(list)
+        for key_hash, size in self.sizes.items():
+            by_parts[min(most, 4 ** math.ceil(math.log(4 * size, 4)))].append(key_hash)
+        choices = (F.when(_key_hash(self.keys).isin(own), n) for n, own in by_parts.items())
+        return F.coalesce(*choices, F.lit(1))
 
 
-NO_HOT_KEYS = HotKeys((), ())
+NO_HOT_KEYS = HotKeys((), {})
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -58,9 +72,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .where(F.col("count") >= needed)
         .orderBy(F.desc("count"), "key_hash")
-        .limit(MAX_HOT_KEYS)
+        .limit(max(MIN_HOT_KEY_ROOM, shuffle_partitions(rows.sparkSession)))
     )
-    return HotKeys(tuple(keys), tuple(row.key_hash for row in largest.collect()))
+    return HotKeys(tuple(keys), {key_hash: n / needed for key_hash, n in largest.collect()})
 
 
 def salted_join(
@@ -73,16 +87,15 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, with a ``lookup`` that has few rows per key.
 
-    The rows of a hot key are dealt over all partitions by the column ``spread_by``, and its
-    lookup rows are copied to each of them.
+    The rows of a hot key are dealt into parts by the column ``spread_by``, and its lookup rows are
+    copied to each of them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     hot = find_hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    fan_out = F.when(hot.matches(), salts).otherwise(1)
+    fan_out = hot.fan_out(most=4 * shuffle_partitions(rows.sparkSession))
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), fan_out))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return salted.join(copied, [*on, _SALT], how).drop(_SALT)
