@@ -8,7 +8,9 @@ from regulars.operators.activity import purchases
 from regulars.operators.periods import in_lookback
 from regulars.storage.store import Store, Table
 
-CUSTOMER_SKETCHES = Table("customer_sketches", "buid string, month int, sketch binary")
+CUSTOMER_SKETCHES = Table(
+    "customer_sketches", "buid string, month int, cell int, least bigint, filter bigint"
+)
 LOOKBACK_FILTER = Table(
     "lookback_filter", ", ".join(f"{name} bigint" for name in ("block", *membership.WORDS))
 )

@@ -1,19 +1,21 @@
 """Estimates from summaries whose size doesn't grow with a business, and from samples."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.columns import all_present, or_false, or_zero
+from regulars.functions.columns import all_present, bit, or_false, or_zero
 from regulars.functions.months import LOOKBACK_MONTHS, Month
 from regulars.operators.activity import active_months, purchases
 from regulars.operators.periods import in_months
 from regulars.operators.skew import salted_join
 from regulars.schemas import PAIR
 
-# A theta sketch keeps up to 2^14 hashes (128 KB) and is exact below that. The union of a year is
-# allowed 16 times as many, so that it needn't thin out the months it is made of.
-THETA_LG_SIZE = 14
-THETA_UNION_LG_SIZE = THETA_LG_SIZE + 4
+# A month's summary has at most 2^18 cells of 20 bytes, and a customer sets three bits in one.
+CELL_BITS = 18
+FILTER_BITS = 3
+_RANK_BITS = 46
 
 # 2^12 registers (4 KB) give a standard error of 1.6%.
 HLL_LG_SIZE = 12
@@ -31,33 +33,68 @@ def customer_counter() -> Column:
     return F.hll_sketch_agg(_customer_hash(), HLL_LG_SIZE)
 
 
+def _filter_mask(rank: Column) -> Column:
+    bits = (bit(F.shiftright(rank, 6 * number).bitwiseAND(63)) for number in range(FILTER_BITS))
+    return reduce(lambda mask, another: mask.bitwiseOR(another), bits)
+
+
 def monthly_sketches(txns: DataFrame) -> DataFrame:
-    """A mergeable theta sketch of the customers of each business and month."""
-    months = purchases(txns).groupBy("buid", "month")
-    return months.agg(F.theta_sketch_agg(_customer_hash(), THETA_LG_SIZE).alias("sketch"))
+    """A mergeable summary of each business's customers of a month, as a row per occupied ``cell``.
+
+    A customer's hash picks a cell, and the rest of it is a rank. A cell keeps its ``least`` rank,
+    which makes a uniform sample of the customers, and the Bloom ``filter`` word of them all.
+    """
+    rank = _customer_hash().bitwiseAND((1 << _RANK_BITS) - 1)
+    cell = F.shiftrightunsigned(_customer_hash(), 64 - CELL_BITS).cast("int")
+    columns = {"cell": cell, "least": rank, "filter": _filter_mask(rank)}
+    return merged_sketches(purchases(txns).withColumns(columns))
 
 
 def merged_sketches(sketches: DataFrame) -> DataFrame:
-    """One sketch per business and month, from the ``monthly_sketches`` of several batches."""
-    merged = F.theta_union_agg("sketch", THETA_LG_SIZE).alias("sketch")
-    return sketches.groupBy("buid", "month").agg(merged)
+    """One summary per business and month, from the ``monthly_sketches`` of several batches."""
+    return sketches.groupBy("buid", "month", "cell").agg(
+        F.min("least").alias("least"), F.bit_or("filter").alias("filter")
+    )
 
 
 def ratios_from_sketches(sketches: DataFrame) -> DataFrame:
-    """Estimated customer count and ratio for every row of ``monthly_sketches``.
+    """Estimated customer count and ratio for every summary of ``monthly_sketches``.
 
-    Recurrent and new customers are estimated from the same sample of hashes, so the ratio is a
-    true proportion and stays between 0 and 1.
+    The month's sample is looked up in the filter of its lookback, less the hits that chance gives.
+    That serves a small month after large ones. Where the filter is nearly full, the sampled
+    customers that no known one outranks say more, since for them the answer is certain. The
+    estimate with more evidence is used, and with none at all it is one half rather than 0.
     """
-    year = Window.partitionBy("buid").orderBy("month").rangeBetween(-LOOKBACK_MONTHS, -1)
-    known = F.theta_union_agg("sketch", THETA_UNION_LG_SIZE).over(year)
-    recurrent = F.theta_sketch_estimate(F.theta_intersection("sketch", "known"))
-    new = F.theta_sketch_estimate(F.theta_difference("sketch", "known"))
-    return sketches.withColumn("known", known).select(
-        "buid",
-        "month",
-        F.theta_sketch_estimate("sketch").alias("all_est"),
-        or_zero(F.try_divide(recurrent, recurrent + new)).alias("rcr_est"),
+    year = Window.partitionBy("buid", "cell").orderBy("month").rangeBetween(-LOOKBACK_MONTHS, -1)
+    known = {
+        "known_least": F.min("least").over(year),
+        "known_filter": or_zero(F.bit_or("filter").over(year)),
+    }
+    least, mask = F.col("least"), _filter_mask(F.col("least"))
+    totals = (
+        sketches.withColumns(known)
+        .groupBy("buid", "month")
+        .agg(
+            F.count("*").alias("sampled"),
+            F.sum(1 - least / (1 << _RANK_BITS)).alias("hidden"),
+            F.count_if(F.col("known_filter").bitwiseAND(mask) == mask).alias("hits"),
+            F.sum(F.pow(F.bit_count("known_filter") / 64, FILTER_BITS)).alias("chance_hits"),
+            F.count_if(~or_false(F.col("known_least") < least)).alias("certain"),
+            F.count_if(F.col("known_least") == least).alias("certain_hits"),
+        )
+    )
+    sampled, chance_hits, certain = F.col("sampled"), F.col("chance_hits"), F.col("certain")
+    # The sample has every customer of a share of all hashes. The ranks above a least are hidden.
+    count = F.round(sampled / (1 - F.col("hidden") / (1 << CELL_BITS))).cast("bigint")
+    telling = sampled - chance_hits
+    recurrent = F.round(sampled * F.try_divide(F.col("hits") - chance_hits, telling))
+    ratio = (
+        F.when(telling * telling / (sampled + chance_hits) > certain, recurrent / sampled)
+        .when(certain > 0, F.col("certain_hits") / certain)
+        .otherwise(0.5)
+    )
+    return totals.select(
+        "buid", "month", count.alias("all_est"), F.greatest(ratio, F.lit(0.0)).alias("rcr_est")
     )
 
 

@@ -16,7 +16,8 @@ from regulars.sources.parquet import read_table
 def approx_ratio_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business's monthly ratio, estimated from stored monthly sketches.
 
-    Sketches hold no ids and don't grow with a business. They are exact for all but the largest.
+    A sketch holds no ids and at most 5 MB, however large the business. Small ones are all but
+    exact.
     """
     store = new_store(spark)
     summaries.write_sketches(store, read_table(spark, data_dir, "txns"))

@@ -44,7 +44,7 @@ def assert_mostly_tolerable(errors: list[float]) -> None:
 
 @pytest.fixture(scope="module")
 def supermarket(spark):
-    """Three months of 90,000 customers each, far more than a sketch holds. A third are new."""
+    """Three months of 90,000 customers each, of whom a third are new."""
     number, months_back = F.col("id") % 90_000, (F.col("id") / 90_000).cast("int")
     return spark.range(270_000).select(
         F.col("id").cast("string"),
@@ -69,12 +69,28 @@ def test_ratios_from_sketches(spark, data_dir):
     assert_ratios_are_close(found, exact(data_dir, "SELECT buid, ym, all_cnt, rcr FROM series"))
 
 
-def test_sketches_of_a_supermarket_stay_small_and_close(store, supermarket):
+@pytest.mark.parametrize("cell_bits", [13, sketches.CELL_BITS])
+def test_sketches_of_a_supermarket_stay_small_and_close(store, supermarket, monkeypatch, cell_bits):
+    monkeypatch.setattr(sketches, "CELL_BITS", cell_bits)
     summaries.write_sketches(store, supermarket)
     expected = ratios.ratio_series(supermarket).drop("recur_cnt").collect()
     assert_ratios_are_close(summaries.estimated_ratios(store).collect(), expected)
-    stored = store.read(summaries.CUSTOMER_SKETCHES).collect()
-    assert max(len(row.sketch) for row in stored) < 8 * 2**sketches.THETA_LG_SIZE + 100
+    cells = store.read(summaries.CUSTOMER_SKETCHES).groupBy("buid", "month").count().collect()
+    assert max(row["count"] for row in cells) <= 2**cell_bits
+
+
+def test_a_month_of_a_hundred_customers_after_one_of_a_million(spark, store):
+    def month(day: str, first: int, end: int):
+        return spark.range(first, end).select(
+            F.lit(day).cast("timestamp_ntz").alias("tdate"),
+            F.lit("big").alias("buid"),
+            F.col("id").cast("string").alias("piid"),
+        )
+
+    txns = month("2021-08-01", 0, 1_000_000).union(month("2021-09-01", 999_950, 1_000_050))
+    summaries.write_sketches(store, txns)
+    expected = [("big", SEPTEMBER.index - 1, 1_000_000, 0), ("big", SEPTEMBER.index, 100, 0.5)]
+    assert_ratios_are_close(summaries.estimated_ratios(store).collect(), expected)
 
 
 def test_sketches_of_overlapping_batches_merge_into_those_of_all(spark, store, awkward_dir):
