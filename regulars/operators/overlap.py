@@ -1,10 +1,10 @@
 """Businesses that share customers. ``sets`` always means distinct (``buid``, ``piid``) rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.operators.components import component_roots
-from regulars.operators.skew import salted_join
+from regulars.operators.skew import running_sum, salted_join, scan_groups
 from regulars.session import materialize, shuffle_partitions
 
 TILE_BUSINESSES = 128
@@ -16,87 +16,110 @@ def _with_degrees(sets: DataFrame) -> DataFrame:
     return salted_join(sets, degrees, ["piid"], "inner", "buid")
 
 
-def _shared_counts(visits: DataFrame) -> DataFrame:
-    """Per two businesses, the customers they have in common among ``_with_degrees`` rows.
+def _shared_visits(sets: DataFrame) -> DataFrame:
+    """The rows whose customer has several businesses, with the ``size`` of the business's set."""
+    sizes = sets.groupBy("buid").agg(F.count("*").alias("size"))
+    shared = materialize(_with_degrees(sets).where(F.col("degree") > 1))
+    return salted_join(shared, sizes, ["buid"], "inner", "piid")
+
+
+def _shared_counts(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Per two businesses ``a`` and ``b`` (size and id, ``a`` less), the visits they have in common.
 
     A customer's businesses are hashed into tiles of about ``TILE_BUSINESSES``, and each tile meets
     the customer's other businesses in a task of its own. A card that is seen everywhere is thus
     worked on by the whole cluster, and the matches are counted before they are shuffled.
     """
     tiles = F.ceil(F.col("degree") / TILE_BUSINESSES).cast("int")
-    shared = visits.where(F.col("degree") > 1)
-    left = shared.select(
-        "piid", F.pmod(F.hash("buid"), tiles).alias("tile"), F.col("buid").alias("buid_a")
-    )
-    right = shared.select(
-        "piid",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("buid").alias("buid_b"),
-    )
+    business = F.struct("size", "buid")
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    left = smaller.select("piid", every_tile.alias("tile"), business.alias("a"))
+    right = larger.select("piid", F.pmod(F.hash("buid"), tiles).alias("tile"), business.alias("b"))
     # A fixed partition count keeps Spark from merging tiles that are small but yield many rows.
-    spread = left.repartition(shuffle_partitions(visits.sparkSession), "piid", "tile")
+    spread = right.repartition(shuffle_partitions(larger.sparkSession), "piid", "tile")
     return (
-        spread.join(right, ["piid", "tile"])
-        .where(F.col("buid_a") < F.col("buid_b"))
-        .groupBy("buid_a", "buid_b")
+        spread.join(left, ["piid", "tile"])
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
         .agg(F.count("*").alias("shared_cnt"))
     )
 
 
-def _with_both_ends(links: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Add the rows of ``businesses`` for both ends of each link, as the structs ``a`` and ``b``."""
-    for end in ("a", "b"):
-        facts = businesses.select(F.col("buid").alias(f"buid_{end}"), F.struct("*").alias(end))
-        links = links.join(facts, f"buid_{end}")
-    return links
+def _by_name(counts: DataFrame) -> DataFrame:
+    return counts.select(
+        F.least("a.buid", "b.buid").alias("buid_a"),
+        F.greatest("a.buid", "b.buid").alias("buid_b"),
+        "shared_cnt",
+        (F.col("a.size") + F.col("b.size") - F.col("shared_cnt")).alias("union_cnt"),
+    )
 
 
 def shared_customers(sets: DataFrame) -> DataFrame:
     """Every two businesses with a customer in common, and the Jaccard similarity of their sets.
 
-    The result itself has a row for every two businesses of the most widely seen customer.
-    ``strong_links`` gives the pairs that matter without that cost.
+    The result has a row for every two businesses of the most widely seen customer, so this suits a
+    chosen few businesses. For a whole network, use ``strong_links``.
     """
-    sets = materialize(sets.select("buid", "piid"))
-    sizes = sets.groupBy("buid").agg(F.count("*").alias("size"))
-    union_cnt = F.col("a.size") + F.col("b.size") - F.col("shared_cnt")
-    return _with_both_ends(_shared_counts(_with_degrees(sets)), sizes).select(
-        "buid_a",
-        "buid_b",
-        "shared_cnt",
-        union_cnt.alias("union_cnt"),
-        (F.col("shared_cnt") / union_cnt).alias("similarity"),
+    visits = materialize(_shared_visits(materialize(sets.select("buid", "piid"))))
+    pairs = _by_name(_shared_counts(visits, visits))
+    return pairs.withColumn("similarity", F.col("shared_cnt") / F.col("union_cnt"))
+
+
+def _spare(size: Column, one_in: int, is_smaller: bool) -> Column:
+    """One less than the fewest customers that a business shares with any that it is linked to."""
+    fewest = F.ceil(2 * size / (one_in + 1) if is_smaller else size / one_in)
+    return F.greatest(fewest, F.lit(2)) - 1
+
+
+def _is_strong(shared_cnt: Column, one_in: int) -> Column:
+    return (shared_cnt >= 2) & (shared_cnt * (one_in + 1) >= F.col("a.size") + F.col("b.size"))
+
+
+def ranked_visits(sets: DataFrame) -> DataFrame:
+    """Shared visits, with ``rank`` 1 for each business's most widely seen customer."""
+    visits = materialize(_shared_visits(sets).withColumn("narrowness", -F.col("degree")))
+    ranks = {"rank": running_sum(F.lit(1))}
+    return materialize(scan_groups(visits, ["buid"], ["narrowness", "piid"], ranks))
+
+
+def link_candidates(visits: DataFrame, one_in: int) -> DataFrame:
+    """The prefix filter: the businesses that share a customer whom neither can spare.
+
+    Of the customers that two linked businesses share, the least widely seen has too many wider ones
+    to be among the spare ones of either. So cards that are seen everywhere pair nobody here.
+    """
+    smaller, larger = (
+        visits.where(F.col("rank") > _spare(F.col("size"), one_in, is_smaller))
+        for is_smaller in (True, False)
     )
+    return _shared_counts(smaller, larger)
 
 
 def strong_links(sets: DataFrame, one_in: int) -> DataFrame:
     """The businesses that share two customers or more, and at least one in ``one_in`` of both sets.
 
-    Of two shared customers, the less widely seen is the most widely seen of neither business. So
-    each business sets its most widely seen customer aside while candidates are found, which
-    loses no link but keeps a stand-in card from pairing all businesses. The counts are then
-    completed exactly: of the two customers set aside, only the lesser can be in both sets.
+    The ``link_candidates`` that their spare customers could still make strong have those looked up,
+    which completes their counts exactly.
     """
-    visits = materialize(_with_degrees(sets))
-    businesses = visits.groupBy("buid").agg(
-        F.count("*").alias("size"), F.max(F.struct("degree", "piid")).alias("widest")
-    )
-    shared = visits.where(F.col("degree") > 1)
-    others = shared.join(businesses.select("buid", "widest.piid"), ["buid", "piid"], "left_anti")
-
-    a_is_lesser = F.col("a.widest") < F.col("b.widest")
-    probe = {
-        "piid": F.least("a.widest", "b.widest")["piid"],
-        "buid": F.when(a_is_lesser, F.col("buid_b")).otherwise(F.col("buid_a")),
-    }
-    candidates = _with_both_ends(_shared_counts(others), businesses).withColumns(probe)
-    shared_cnt = F.col("shared_cnt") + F.col("degree").isNotNull().cast("int")
-    union_cnt = F.col("a.size") + F.col("b.size") - shared_cnt
-    return (
-        candidates.join(shared, ["buid", "piid"], "left")
-        .select("buid_a", "buid_b", shared_cnt.alias("shared_cnt"), union_cnt.alias("union_cnt"))
-        .where((F.col("shared_cnt") >= 2) & (F.col("shared_cnt") * one_in >= F.col("union_cnt")))
+    visits = ranked_visits(sets)
+    spare = {end: _spare(F.col(f"{end}.size"), one_in, end == "a") for end in ("a", "b")}
+    at_best = F.least(F.col("shared_cnt") + F.greatest(*spare.values()), F.col("a.size"))
+    candidates = materialize(link_candidates(visits, one_in).where(_is_strong(at_best, one_in)))
+
+    def probes(end: str, other: str) -> DataFrame:
+        own = visits.select(F.struct("size", "buid").alias(end), "piid", "rank")
+        spared = salted_join(
+            candidates, own.where(F.col("rank") <= spare[end]), [end], "inner", other
+        )
+        return spared.select("a", "b", f"{other}.buid", "piid", F.hash("a", "b").alias("pair"))
+
+    asked = materialize(probes("a", "b").union(probes("b", "a")))
+    found = salted_join(asked, visits.select("buid", "piid"), ["buid", "piid"], "left_semi", "pair")
+    further = found.select("a", "b", "piid").distinct().select("a", "b", F.lit(1))
+    counts = candidates.union(further).groupBy("a", "b").agg(
+        F.sum("shared_cnt").alias("shared_cnt")
     )
+    return _by_name(counts.where(_is_strong(F.col("shared_cnt"), one_in)))
 
 
 def business_groups(sets: DataFrame, one_in: int) -> DataFrame:

@@ -146,6 +146,8 @@ def shared_customer_pairs(
     """The businesses whose lookback sets overlap, and by how much.
 
     One row per two businesses with a customer in common, with the Jaccard similarity of their sets.
+    One widely seen card pairs all its businesses, so this is for small tables; ``business_groups``
+    serves a whole network.
     """
     known = sets.lookback_customers(read_table(spark, data_dir, "txns"), month)
     return overlap.shared_customers(known)
