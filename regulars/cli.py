@@ -5,13 +5,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regulars import plans, schemas
 from regulars.functions.months import Month
 from regulars.functions.parsing import SEPARATOR
-from regulars.jobs import baseline, closing, open_month, reads, transactions
+from regulars.jobs import baseline, closing, open_month, reads, retention, transactions
 from regulars.operators import customer_sets, ratios
 from regulars.session import session_builder
 from regulars.sources.messages import stream_kafka
@@ -19,12 +20,29 @@ from regulars.sources.parquet import stream_parquet
 from regulars.storage.store import Store
 from regulars.streaming import ingest, live_counts, monitors, rollover, routing
 from regulars.streaming.runner import Run
-from regulars.views import register_views
+from regulars.views import run_sql
 
 Arguments = argparse.Namespace
 
+PARAMETER_TYPES = {"text": str, "int": int, "decimal": Decimal, "date": date.fromisoformat}
+
+
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def parameter(text: str) -> tuple[str, object]:
+    typed_name, value = setting(text)
+    name, _, kind = typed_name.partition(":")
+    if kind not in ("", *PARAMETER_TYPES):
+        raise ValueError(kind)
+    return name, PARAMETER_TYPES[kind or "text"](value)
+
+
 OPTIONS = {
     "--store": dict(required=True, help="folder of the stored tables"),
+    "--job": dict(help="the job that owns what this command writes (default: %(default)s)"),
     "--history": dict(required=True, help="Parquet table of existing transactions"),
     "--saved": dict(required=True, help="Parquet table of an earlier system's ratios"),
     "--source": dict(required=True, help="folder that the input files land in"),
@@ -36,6 +54,8 @@ OPTIONS = {
     "--partitions": dict(type=int, help="the stream's shuffle and state partitions"),
     "--servers": dict(required=True, help="Kafka bootstrap servers"),
     "--topics": dict(required=True, nargs="+", help="Kafka topics"),
+    "--option": dict(type=setting, action="append", help="NAME=VALUE for Spark's Kafka source"),
+    "--param": dict(type=parameter, action="append", help="NAME[:int|decimal|date]=VALUE"),
     "--restate": dict(action="store_true", help="also keep restated sets and ratios"),
     "--close-from": dict(type=Month.of, help="close this month and later ones as they end"),
     "--month": dict(required=True, type=Month.of, help="yyyy-MM"),
@@ -57,19 +77,30 @@ OPTIONS = {
 }
 STREAMING = ("--store", "--checkpoint", "--every", "--flush-every", "--partitions")
 
-COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
+# Commands of different jobs may run at the same time. Those of one job must take turns.
+INGEST, MONTHS = "ingest", "months"
+
+COMMANDS: dict[str, tuple[Callable, Sequence[str], str]] = {}
+
 
+def command(*options: str, job: str | None = None) -> Callable[[Callable], Callable]:
+    """Register a function as a subcommand. A DataFrame that it returns is printed or written.
 
-def command(*options: str) -> Callable[[Callable], Callable]:
-    """Register a function as a subcommand. A DataFrame that it returns is printed or written."""
+    A command that writes to the store names the ``job`` that it belongs to by default.
+    """
 
     def register(function: Callable) -> Callable:
-        COMMANDS[function.__name__.replace("_", "-")] = function, options
+        all_options = (*options, "--job") if job else options
+        COMMANDS[function.__name__.replace("_", "-")] = function, all_options, job or "reader"
         return function
 
     return register
 
 
+def _store(spark: SparkSession, args: Arguments) -> Store:
+    return Store(spark, args.store, args.job)
+
+
 def _run(args: Arguments) -> Run:
     return Run(args.checkpoint, args.every, args.flush_every, partitions=args.partitions)
 
@@ -80,7 +111,7 @@ def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _existing_store(spark: SparkSession, args: Arguments) -> Store:
     """A mistyped path must not pass for an empty store."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     if store.version == 0:
         raise SystemExit(f"nothing is stored in {args.store}")
     return store
@@ -91,73 +122,73 @@ def _open(spark: SparkSession, args: Arguments) -> tuple[Store, DataFrame]:
     return store, transactions.read_transactions(store)
 
 
-@command("--store", "--history", "--restate")
+@command("--store", "--history", "--restate", job=INGEST)
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load the existing transactions, replacing those stored."""
-    store, existing = Store(spark, args.store), spark.read.parquet(args.history)
+    store, existing = _store(spark, args), spark.read.parquet(args.history)
     transactions.load_history(store, existing, args.restate)
 
 
-@command("--store", "--saved")
+@command("--store", "--saved", job=MONTHS)
 def import_ratios(spark: SparkSession, args: Arguments) -> None:
     """Start the history of closed months from an earlier system's ratios."""
-    store, saved = Store(spark, args.store), spark.read.parquet(args.saved)
+    store, saved = _store(spark, args), spark.read.parquet(args.saved)
     with store.commit():
         closing.import_history(store, saved)
         closing.set_aside_invalid(store, saved)
 
 
-@command(*STREAMING, "--source", "--separator")
+@command(*STREAMING, "--source", "--separator", job=INGEST)
 def ingest_files(spark: SparkSession, args: Arguments) -> None:
     """Stream delimited text files into the stored transactions."""
-    ingest.ingest_files(args.source, Store(spark, args.store), _run(args), args.separator)
+    ingest.ingest_files(args.source, _store(spark, args), _run(args), args.separator)
 
 
-@command(*STREAMING, "--source")
+@command(*STREAMING, "--source", job=INGEST)
 def ingest_messages(spark: SparkSession, args: Arguments) -> None:
     """Stream broker messages, landed as Parquet files, into the stored transactions."""
     messages = stream_parquet(spark, args.source, schemas.MESSAGES)
-    ingest.ingest_messages(messages, Store(spark, args.store), _run(args))
+    ingest.ingest_messages(messages, _store(spark, args), _run(args))
 
 
-@command(*STREAMING, "--servers", "--topics")
+@command(*STREAMING, "--servers", "--topics", "--option", job=INGEST)
 def ingest_kafka(spark: SparkSession, args: Arguments) -> None:
     """Stream Kafka topics into the stored transactions."""
-    messages = stream_kafka(spark, args.servers, args.topics)
-    ingest.ingest_messages(messages, Store(spark, args.store), _run(args))
+    messages = stream_kafka(spark, args.servers, args.topics, **dict(args.option or ()))
+    ingest.ingest_messages(messages, _store(spark, args), _run(args))
 
 
-@command(*STREAMING, "--source", "--close-from")
+@command(*STREAMING, "--source", "--close-from", job=INGEST)
 def ingest_feed(spark: SparkSession, args: Arguments) -> None:
     """Stream typed rows into the stored transactions, recording latency or closing months."""
-    store, feed = Store(spark, args.store), _feed(spark, args)
+    store, feed = _store(spark, args), _feed(spark, args)
     if args.close_from:
         rollover.ingest_and_close(feed, store, _run(args), args.close_from)
     else:
         monitors.ingest_with_latency(feed, store, _run(args))
 
 
-@command(*STREAMING, "--history", "--source", "--separator")
+@command(*STREAMING, "--history", "--source", "--separator", job=INGEST)
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """Go from history and raw files to stored transactions, customer sets and ratios."""
-    store, existing = Store(spark, args.store), spark.read.parquet(args.history)
+    store, existing = _store(spark, args), spark.read.parquet(args.history)
     ingest.files_to_ratios(existing, args.source, store, _run(args), args.separator)
 
 
-@command(*STREAMING, "--source")
+@command(*STREAMING, "--source", job="resends")
 def drop_resends(spark: SparkSession, args: Arguments) -> None:
     """Pass a stream of typed rows on without its prompt resends."""
-    routing.drop_resends(_feed(spark, args), Store(spark, args.store), _run(args))
+    routing.drop_resends(_feed(spark, args), _store(spark, args), _run(args))
 
 
-@command(*STREAMING, "--source", "--history")
+@command(*STREAMING, "--source", "--history", job="late-rows")
 def divert_late(spark: SparkSession, args: Arguments) -> None:
     """Send typed rows that come after their month's end to a side table."""
     existing = schemas.checked_transactions(spark.read.parquet(args.history))
-    routing.divert_late_rows(_feed(spark, args), existing, Store(spark, args.store), _run(args))
+    routing.divert_late_rows(_feed(spark, args), existing, _store(spark, args), _run(args))
 
 
-@command(*STREAMING, "--source", "--month")
+@command(*STREAMING, "--source", "--month", job="matches")
 def match_recurrent(spark: SparkSession, args: Arguments) -> None:
     """Collect a month's typed rows whose customer the business already knows."""
     store, txns = _open(spark, args)
@@ -165,26 +196,26 @@ def match_recurrent(spark: SparkSession, args: Arguments) -> None:
     routing.match_recurrent(_feed(spark, args), known, args.month, store, _run(args))
 
 
-@command(*STREAMING, "--source")
+@command(*STREAMING, "--source", job="arrivals")
 def track_arrivals(spark: SparkSession, args: Arguments) -> None:
     """Keep the load of a stream of typed rows in ten-minute windows."""
-    monitors.track_arrivals(_feed(spark, args), Store(spark, args.store), _run(args))
+    monitors.track_arrivals(_feed(spark, args), _store(spark, args), _run(args))
 
 
-@command(*STREAMING, "--source")
+@command(*STREAMING, "--source", job="estimates")
 def estimate_customers(spark: SparkSession, args: Arguments) -> None:
     """Keep estimated monthly customer counts from a stream of typed rows."""
-    live_counts.estimate_customers(_feed(spark, args), Store(spark, args.store), _run(args))
+    live_counts.estimate_customers(_feed(spark, args), _store(spark, args), _run(args))
 
 
-@command("--store", "--source", "--output")
+@command("--store", "--source", "--output", job=INGEST)
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert a backlog of typed rows at once, and report what happened to each id."""
     backlog = spark.read.schema(schemas.FEED).parquet(args.source)
-    return transactions.merge_feed(Store(spark, args.store), backlog)
+    return transactions.merge_feed(_store(spark, args), backlog)
 
 
-@command("--store")
+@command("--store", job=INGEST)
 def flush(spark: SparkSession, args: Arguments) -> None:
     """Move buffered upserts into the main tables."""
     store = _existing_store(spark, args)
@@ -192,7 +223,7 @@ def flush(spark: SparkSession, args: Arguments) -> None:
         table.flush(store)
 
 
-@command("--store", "--folder", "--month", "--separator")
+@command("--store", "--folder", "--month", "--separator", job=MONTHS)
 def bootstrap(spark: SparkSession, args: Arguments) -> None:
     """Open a month with the lookback set from prepared files."""
     open_month.bootstrap(*_open(spark, args), args.folder, args.month, args.separator)
@@ -200,36 +231,36 @@ def bootstrap(spark: SparkSession, args: Arguments) -> None:
 
 @command("--store", "--folder", "--month", "--separator")
 def export_baseline(spark: SparkSession, args: Arguments) -> None:
-    """Write the files of known customers for a month, and print where they lie."""
+    """Write the files of known customers for a month, in place of an earlier export."""
     _, txns = _open(spark, args)
-    print(*baseline.export_baseline(txns, args.folder, args.month, args.separator), sep="\n")
+    baseline.export_baseline(txns, args.folder, args.month, args.separator)
 
 
-@command("--store", "--as-of")
+@command("--store", "--as-of", job=MONTHS)
 def daily(spark: SparkSession, args: Arguments) -> None:
     """Add one day's customers to the sets of the open month."""
     open_month.add_day(*_open(spark, args), args.as_of)
 
 
-@command("--store", "--as-of")
+@command("--store", "--as-of", job=MONTHS)
 def close_month(spark: SparkSession, args: Arguments) -> None:
     """Save the ratios of the month before the date, and rebuild the sets for its own month."""
     closing.close_month(*_open(spark, args), args.as_of)
 
 
-@command("--store", "--first", "--last")
+@command("--store", "--first", "--last", job=MONTHS)
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Close all months of a range that aren't closed yet."""
     closing.close_months(*_open(spark, args), args.first, args.last)
 
 
-@command("--store", "--month")
+@command("--store", "--month", job=MONTHS)
 def roll_lookback(spark: SparkSession, args: Arguments) -> None:
     """Advance the stored lookback set to a month."""
     open_month.roll_lookback(*_open(spark, args), args.month)
 
 
-@command("--store", "--requests", "--pairs", "--output")
+@command("--store", "--requests", "--pairs", "--output", job="frequent-pairs")
 def precompute_pairs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the answers to the most frequent pair lookups, and list the pairs."""
     store, txns = _open(spark, args)
@@ -252,6 +283,12 @@ def ratio(spark: SparkSession, args: Arguments) -> DataFrame:
     return reads.ratio_history(store, args.business)
 
 
+@command("--store", "--business")
+def counts(spark: SparkSession, args: Arguments) -> None:
+    """Print a business's customers, recurrent customers and ratio in the current month."""
+    print(*reads.live_figures(_existing_store(spark, args), args.business), sep="\t")
+
+
 @command("--store", "--business", "--min-prior", "--output")
 def series(spark: SparkSession, args: Arguments) -> DataFrame:
     """Recount a business's monthly ratios from the stored transactions."""
@@ -262,22 +299,20 @@ def series(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("--store", "--as-of", "--businesses")
 def report(spark: SparkSession, args: Arguments) -> None:
     """Print the history and current ratio of the first few businesses active in a month."""
-    store, txns = _open(spark, args)
-    reads.print_report(txns, closing.as_saved_ratios(store), args.as_of, args.businesses)
+    store = _existing_store(spark, args)
+    reads.print_report(reads.stored_report(store, Month.of(args.as_of), args.businesses))
 
 
-@command("--store", "statement", "--output")
+@command("--store", "statement", "--param", "--output")
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run SQL over views of the stored tables."""
-    store = _existing_store(spark, args)
-    register_views(store)
-    return spark.sql(args.statement)
+    """Run SQL over views of the stored tables, with values for its :named parameters."""
+    return run_sql(_existing_store(spark, args), args.statement, dict(args.param or ()))
 
 
 @command("--store", "--keep-commits")
 def superseded(spark: SparkSession, args: Arguments) -> None:
     """List the folders that no recent commit uses, for a retention job to remove."""
-    for folder in _existing_store(spark, args).superseded(args.keep_commits):
+    for folder in retention.superseded(_existing_store(spark, args), args.keep_commits):
         print(folder)
 
 
@@ -290,10 +325,10 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("regulars", description="Recurrent-customer analytics.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, (function, options) in COMMANDS.items():
+    for name, (function, options, job) in COMMANDS.items():
         summary = inspect.getdoc(function)
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
-        subcommand.set_defaults(function=function)
+        subcommand.set_defaults(function=function, job=job)
         for option in options:
             subcommand.add_argument(option, **OPTIONS[option])
     return parser

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 EPOCH = date(1970, 1, 1)
 
-_2000_YEARS_S = (date(3970, 1, 1) - EPOCH).days * 86_400
-
 
 def time_literal(value: date) -> Column:
     """A zoneless time; a plain date stands for its midnight."""
@@ -48,19 +46,6 @@ def epoch_micros(time: Column) -> Column:
     return (seconds_between(time_literal(EPOCH), time) * MICROS_PER_SECOND).cast("bigint")
 
 
-def micros_between(column: str, first: date, last: date) -> Column:
-    """Whether a column of ``epoch_micros`` lies between two times, both included."""
-    return F.col(column).between(*(epoch_micros(time_literal(end)) for end in (first, last)))
-
-
-def event_time(time: Column) -> Column:
-    """A zoneless UTC time as the zoned type that watermarks need, moved 2000 years ahead.
-
-    A watermark starts at 1970, and would otherwise drop the rows of a clock that was reset.
-    """
-    return F.timestamp_micros(epoch_micros(time) + _2000_YEARS_S * MICROS_PER_SECOND)
-
-
 def as_utc(instant: Column) -> Column:
     """The zoneless UTC time of an instant."""
     return time_literal(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -1,6 +1,9 @@
 """Files of known customers, ``buid|piid`` per line, with which a fresh system is started."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.months import Month
@@ -9,36 +12,44 @@ from regulars.operators.customer_sets import distinct_pairs
 from regulars.operators.periods import in_lookback
 from regulars.schemas import PAIR
 from regulars.session import staged
-from regulars.sources.text_files import read_lines, writable_lines
-from regulars.storage.store import Store, Table
+from regulars.sources.text_files import writable_lines
+from regulars.storage.files import Location
+
+# An empty file, hidden from Spark, by which a later export knows the folder for an export.
+_MARK = "_BASELINE"
+
 
-EXPORTED_LINES = Table("lines", "raw_line string", file_format="text")
-UNEXPORTABLE_PAIRS = Table("set_aside", "buid string, piid string")
+def set_aside_folder(folder: str) -> str:
+    """Where the pairs that an export to ``folder`` couldn't hold lie, as Parquet."""
+    return f"{folder.rstrip('/')}.set-aside"
 
 
-def export_baseline(
-    txns: DataFrame, folder: str, month: Month, separator: str = SEPARATOR
-) -> list[str]:
-    """Export the lookback set of ``month``, and return where in ``folder`` the text files lie.
+def export_baseline(txns: DataFrame, folder: str, month: Month, separator: str = SEPARATOR) -> None:
+    """Make ``folder`` a plain folder of text files with the lookback set of ``month``.
 
-    The export takes the place of an earlier one all at once. Pairs that wouldn't read back as
-    themselves are set aside in a table next to it.
+    The files are written beside it and then take its place, so no reader sees two exports mixed.
+    The earlier export is kept as ``<folder>.before-<time>``, and a folder with other content is
+    refused. Pairs that wouldn't read back as themselves go to the ``set_aside_folder``.
     """
-    line = F.col("raw_line")
+    spark, line = txns.sparkSession, F.col("raw_line")
+    targets = [Location(spark, path) for path in (folder, set_aside_folder(folder))]
+    for target in targets:
+        if target.names() and not (target / _MARK).exists():
+            raise FileExistsError(f"{target} holds something other than an earlier export")
+
     fits = (
         (split_fields(line, separator) == F.array(*PAIR))
         & ~F.array_contains(F.array(*PAIR), "")
         & ~line.rlike("[\r\n]")
     )
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    drafts = [Location(spark, f"{target}.draft-{stamp}") for target in targets]
     pairs = distinct_pairs(in_lookback(txns, month))
-    lines = pairs.withColumn("raw_line", F.concat_ws(separator, *PAIR))
-    export = Store(txns.sparkSession, folder)
-    with export.commit(), staged(lines) as rows:
-        export.replace(EXPORTED_LINES, writable_lines(rows.where(fits)))
-        export.replace(UNEXPORTABLE_PAIRS, rows.where(~fits))
-    return export.folders(EXPORTED_LINES)
-
-
-def read_baseline_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """The lines of the latest export in ``folder``, or of the plain text files that it holds."""
-    return read_lines(spark, Store(spark, folder).folders(EXPORTED_LINES) or folder, line_end)
+    with staged(pairs.withColumn("raw_line", F.concat_ws(separator, *PAIR))) as rows:
+        writable_lines(rows.where(fits)).write.text(str(drafts[0]))
+        rows.where(~fits).select(*PAIR).write.parquet(str(drafts[1]))
+    for draft, target in zip(drafts, targets):
+        (draft / _MARK).publish("")
+        if target.exists():
+            target.move_to(Location(spark, f"{target}.before-{stamp}"))
+        draft.move_to(target)

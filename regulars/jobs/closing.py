@@ -18,7 +18,7 @@ from regulars.operators.ratios import month_closes
 from regulars.schemas import PAIR
 from regulars.session import staged
 from regulars.storage.store import Store, Table
-from regulars.storage.tables import CLOSED_RATIOS, LOOKBACK_SET, MONTH_SET
+from regulars.storage.tables import CLOSED_RATIOS, LOOKBACK_SET
 
 INVALID_SAVED_RATIOS = Table("invalid_saved_ratios", f"{schemas.SAVED_RATIOS}, reason string")
 
@@ -43,13 +43,14 @@ def set_aside_invalid(store: Store, saved: DataFrame) -> None:
     store.replace(INVALID_SAVED_RATIOS, rejected(parse_saved(saved)))
 
 
-def _save(store: Store, ratios: DataFrame, months: list[Month]) -> None:
+def save_ratios(store: Store, ratios: DataFrame, months: list[Month]) -> None:
     """Store the ratios of some months in place of an earlier count, and mark the months closed.
 
     An imported entry stays, unless a counted one has its business and label.
     """
     key = ["buid", "month_label", "ym"]
-    counted = ratios.select("*", ym(), month_label(F.col("month")).alias("month_label"))
+    due = ratios.where(F.col("month").isin([month.index for month in months]))
+    counted = due.select("*", ym(), month_label(F.col("month")).alias("month_label"))
     value = F.coalesce("rcr", parse_ratio(F.col("imported_text")))
     with store.commit():
         imported = store.read(CLOSED_RATIOS, months).where(all_present("imported_text"))
@@ -69,8 +70,7 @@ def close_months(
     pending = sorted(set(first.through(last)) - set(closed_months(store)))
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
-        ratios = month_closes(txns, step[0], step[-1])
-        _save(store, ratios.where(F.col("month").isin([month.index for month in step])), step)
+        save_ratios(store, month_closes(txns, step[0], step[-1]), step)
 
 
 def save_month(store: Store, txns: DataFrame, month: Month) -> None:
@@ -79,7 +79,7 @@ def save_month(store: Store, txns: DataFrame, month: Month) -> None:
 
 
 def _save_members(store: Store, pairs: DataFrame, month: Month) -> None:
-    _save(store, month_ratios(pairs).withColumn("month", F.lit(month.index)), [month])
+    save_ratios(store, month_ratios(pairs).withColumn("month", F.lit(month.index)), [month])
 
 
 def close_month(store: Store, txns: DataFrame, as_of: date | Month) -> None:
@@ -99,28 +99,30 @@ def close_month(store: Store, txns: DataFrame, as_of: date | Month) -> None:
         .agg(membership(closing).alias("closing"), membership(opening).alias("opening"))
     )
     with staged(pairs) as both:
+        opened = both.select(*PAIR, "opening.*").where(
+            F.col("in_month") | all_present("last_month")
+        )
         store.together(
             lambda: _save_members(store, both.select(*PAIR, "closing.*"), closing),
-            lambda: open_month.replace_sets(store, both.select(*PAIR, "opening.*"), opening),
+            lambda: open_month.replace_sets(store, opened, opening),
         )
 
 
-def close_summary(store: Store, txns: DataFrame) -> DataFrame:
+def close_summary(store: Store) -> DataFrame:
     """The last close as stored, for each business with a row in the open month or its lookback."""
     month = open_month.month_of(store)
-    businesses = business_rows(in_months(txns, month.lookback_start, month)).select("buid")
+    businesses = store.read(open_month.MONTH_COUNTS)
     facts = [
         store.read(CLOSED_RATIOS, [month - 1]).where(all_present("all_cnt")).select("buid", "rcr"),
         store.read(LOOKBACK_SET).select("buid", F.lit(True).alias("is_known")),
-        store.read(MONTH_SET).select("buid", "is_recurrent"),
     ]
     for fact in facts:
         businesses = businesses.unionByName(fact, allowMissingColumns=True)
     return businesses.groupBy("buid").agg(
         F.max("rcr").alias("closed_rcr"),
         F.count("is_known").alias("lookback_cnt"),
-        F.count("is_recurrent").alias("all_cnt"),
-        F.count_if("is_recurrent").alias("recur_cnt"),
+        F.sum("all_cnt").alias("all_cnt"),
+        F.sum("recur_cnt").alias("recur_cnt"),
     )
 
 

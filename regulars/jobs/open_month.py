@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars import schemas
+from regulars.functions.columns import ratio_or_zero
 from regulars.functions.months import Month
 from regulars.functions.parsing import SEPARATOR, accepted, parse_pairs, rejected
-from regulars.jobs.baseline import read_baseline_lines
 from regulars.operators import customer_sets as sets
 from regulars.operators.keys import key_set
 from regulars.operators.periods import on_day
+from regulars.operators.ratios import count_customers
 from regulars.schemas import PAIR
 from regulars.session import staged
+from regulars.sources.text_files import read_lines
 from regulars.storage.store import Store, Table
 from regulars.storage.tables import LOOKBACK_SET, MONTH_SET
 
@@ -25,6 +27,11 @@ REJECTED_BASELINE_LINES = Table(
     "rejected_baseline_lines", f"{schemas.LOOKBACK_LINES}, reason string"
 )
 
+# The sizes of the month set: a row per business from the opening, and one per daily addition.
+MONTH_COUNTS = Table(
+    "month_counts", "buid string, all_cnt bigint, recur_cnt bigint", sort_by=("buid",)
+)
+
 
 def month_of(store: Store, table: Table = MONTH_SET) -> Month | None:
     """The month for which a set was last written, if any."""
@@ -43,6 +50,7 @@ def replace_sets(store: Store, members: DataFrame, month: Month) -> None:
     store.together(
         lambda: _replace_set(store, LOOKBACK_SET, sets.lookback_set(members), month),
         lambda: _replace_set(store, MONTH_SET, sets.month_set(members), month),
+        lambda: store.replace(MONTH_COUNTS, sets.set_sizes(members)),
     )
 
 
@@ -61,12 +69,13 @@ def bootstrap(
     line_end: str | None = None,
 ) -> None:
     """Start ``month`` with the lookback from prepared files and its customers from ``txns``."""
-    lines = parse_pairs(read_baseline_lines(store.spark, folder, line_end), separator)
+    lines = parse_pairs(read_lines(store.spark, folder, line_end), separator)
 
     def write_sets() -> None:
         _replace_set(store, LOOKBACK_SET, sets.distinct_pairs(accepted(lines)), month)
         customers = sets.flag_recurrent(sets.month_customers(txns, month), store.read(LOOKBACK_SET))
         _replace_set(store, MONTH_SET, customers, month)
+        store.replace(MONTH_COUNTS, count_customers(store.read(MONTH_SET), "buid"))
 
     store.together(write_sets, lambda: store.replace(REJECTED_BASELINE_LINES, rejected(lines)))
 
@@ -87,9 +96,18 @@ def add_batch(store: Store, batch: DataFrame, day: date) -> None:
         seen = store.read(MONTH_SET).join(arriving, list(PAIR), "left_semi")
         known = store.read(LOOKBACK_SET).join(arriving, list(PAIR), "left_semi")
         unseen = sets.distinct_pairs(batch).join(seen, list(PAIR), "left_anti")
-        added = sets.flag_recurrent(unseen, known)
         stamps = {"ym": F.lit(str(Month.of(day))), "added_on": F.lit(day)}
-        store.append(MONTH_SET, added.withColumns(stamps))
+        added = sets.flag_recurrent(unseen, known).withColumns(stamps)
+        store.together(
+            lambda: store.append(MONTH_SET, added),
+            lambda: store.append(MONTH_COUNTS, count_customers(added, "buid")),
+        )
+
+
+def stored_counts(store: Store) -> DataFrame:
+    """Each business's counts and ratio in the open month, without reading its customers."""
+    totals = (F.sum(name).alias(name) for name in ("all_cnt", "recur_cnt"))
+    return store.read(MONTH_COUNTS).groupBy("buid").agg(*totals).select("*", ratio_or_zero())
 
 
 def growth_on(store: Store, day: date) -> DataFrame:

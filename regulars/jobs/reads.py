@@ -1,21 +1,18 @@
-"""The interactive reads, answered from the stored transactions, sets and history."""
-
-from datetime import date
+"""The interactive reads, answered from what the jobs have stored, without counting customers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars import schemas
-from regulars.functions.months import Month
-from regulars.jobs import closing, open_month
-from regulars.jobs.transactions import read_transactions
-from regulars.operators.history import merge_history, ratio_report
+from regulars.functions.months import Month, month_from_text
+from regulars.jobs import closing, open_month, restating
+from regulars.operators.history import merge_history, report_texts
 from regulars.operators.lookups import most_requested_pairs, transactions_for
-from regulars.operators.ratios import count_customers, with_ym
+from regulars.operators.ratios import with_ym
 from regulars.schemas import PAIR
 from regulars.session import materialize
 from regulars.storage.store import Store, Table
-from regulars.storage.tables import MONTH_SET
+from regulars.storage.tables import CLOSED_RATIOS, LIVE_RATIOS, TRANSACTIONS
 
 FREQUENT_PAIRS = Table(
     "frequent_pairs", "pos int, buid string, piid string, request_cnt bigint, hit_share double"
@@ -25,31 +22,62 @@ FREQUENT_PAIR_TXNS = Table("frequent_pair_txns", schemas.TXNS)
 MAX_FREQUENT_PAIRS = 100_000
 
 
-def live_ratios(store: Store) -> DataFrame:
-    """Counts and ratio of the open month for each business that has customers in it."""
-    month = open_month.month_of(store)
-    ratios = count_customers(store.read(MONTH_SET), "buid")
-    return ratios.withColumn("month", F.lit(month.index if month else None).cast("int"))
+def _current_month(store: Store) -> Month | None:
+    return restating.current_month(store) or open_month.month_of(store)
+
+
+def _live_points(store: Store, buid: str) -> DataFrame:
+    """One business's figures by ``month``, as the ingest or else the daily job keeps them."""
+    month = _current_month(store)
+    if restating.is_started(store):
+        points = LIVE_RATIOS.read_where(store, buid=buid).withColumn("month", month_from_text("ym"))
+        return points.where(F.col("ym") <= str(month)) if month else points
+    points = open_month.stored_counts(store).where((F.col("buid") == buid) & (F.col("all_cnt") > 0))
+    return points.withColumn("month", F.lit(month.index if month else None).cast("int"))
+
 
+def live_figures(store: Store, buid: str, month: Month | None = None) -> tuple[int, int, float]:
+    """One business's customers, recurrent customers and ratio in a month, or zeros.
 
-def live_figures(store: Store, buid: str) -> tuple[int, int, float]:
-    """One business's customers, recurrent customers and ratio in the open month, or zeros."""
-    row = live_ratios(store).where(F.col("buid") == buid).first()
+    By default that is the store's open month, or where it has none, the business's latest.
+    """
+    with store.snapshot():
+        points, month = _live_points(store, buid), month or _current_month(store)
+    if month:
+        points = points.where(F.col("month") == month.index)
+    row = points.orderBy(F.desc("month")).first()
     return (row.all_cnt, row.recur_cnt, row.rcr) if row else (0, 0, 0.0)
 
 
 def ratio_history(store: Store, buid: str, freeze: bool = False) -> DataFrame:
-    """One business's closed ratios and its live one, in date order."""
-    is_asked = F.col("buid") == buid
+    """One business's ratios in date order: closed months as saved, and the others live."""
     with store.snapshot():
-        saved, live = closing.readable_history(store), live_ratios(store)
-    merged = merge_history(saved.where(is_asked), live.where(is_asked), freeze)
+        saved, live = closing.readable_history(store), _live_points(store, buid)
+        is_closed = F.col("month").isin([month.index for month in closing.closed_months(store)])
+    merged = merge_history(saved.where(F.col("buid") == buid), live.where(~is_closed), freeze)
     return with_ym(merged).orderBy("pos")
 
 
-def print_report(txns: DataFrame, saved: DataFrame, as_of: date, businesses: int) -> DataFrame:
-    """Print a history line and a current-month line for a few businesses, and return the texts."""
-    report = materialize(ratio_report(txns, saved, Month.of(as_of), businesses))
+def stored_report(store: Store, month: Month, businesses: int) -> DataFrame:
+    """The report's texts for the first few businesses that have stored customers in the month."""
+    with store.snapshot():
+        saved = closing.as_saved_ratios(store)
+        if month in closing.closed_months(store):
+            counts = store.read(CLOSED_RATIOS, [month])
+        elif restating.is_started(store):
+            counts = LIVE_RATIOS.read(store, [month])
+        elif month == open_month.month_of(store):
+            counts = open_month.stored_counts(store)
+        else:
+            raise ValueError(f"{month} is neither open nor closed")
+    first = counts.where(F.col("all_cnt") > 0).orderBy("buid").limit(businesses)
+    is_shown = F.col("buid").isin([row.buid for row in first.collect()])
+    return report_texts(first, saved.where(is_shown), month)
+
+
+def print_report(texts: DataFrame) -> DataFrame:
+    """Print a history line and a current-month line for each business, and return the texts."""
+    report = materialize(texts)
     for row in report.toLocalIterator():
         print(f"{row.buid} history: {row.history_text}")
         print(f"{row.buid} now: {row.current_text}")
@@ -65,8 +93,9 @@ def pair_transactions(store: Store, buid: str, piid: str, precomputed: bool = Fa
     is_asked = (F.col("buid") == buid) & (F.col("piid") == piid)
     with store.snapshot():
         is_ready = precomputed and not store.read(FREQUENT_PAIRS).where(is_asked).isEmpty()
-        txns = store.read(FREQUENT_PAIR_TXNS) if is_ready else read_transactions(store)
-    return transactions_for(txns, buid, piid)
+        if is_ready:
+            return transactions_for(store.read(FREQUENT_PAIR_TXNS), buid, piid)
+        return transactions_for(TRANSACTIONS.read_where(store, buid=buid, piid=piid), buid, piid)
 
 
 def precompute_frequent_pairs(

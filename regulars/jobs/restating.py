@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regulars.functions.months import LOOKBACK_MONTHS, Month
 from regulars.operators.activity import monthly_totals, purchases
 from regulars.operators.ratios import count_customers, with_ym
 from regulars.operators.restatement import changed_customer_months, changed_ratios
@@ -12,12 +13,23 @@ from regulars.storage.store import Months, Store
 from regulars.storage.tables import CUSTOMER_MONTHS, LIVE_RATIOS
 
 _STARTED = "restating"
+_CURRENT_MONTH = "restated_through"
 
 
 def is_started(store: Store) -> bool:
     return store.note(_STARTED, False)
 
 
+def current_month(store: Store) -> Month | None:
+    """The month that the stream has reached, if it keeps track of that."""
+    text = store.note(_CURRENT_MONTH)
+    return Month.of(text) if text else None
+
+
+def set_current_month(store: Store, month: Month) -> None:
+    store.set_note(_CURRENT_MONTH, str(month))
+
+
 def start(store: Store, txns: DataFrame) -> None:
     """Build the sets and ratios of every month from the transactions that the store holds."""
     with store.commit():
@@ -28,14 +40,22 @@ def start(store: Store, txns: DataFrame) -> None:
 
 
 def apply_moves(store: Store, moves: DataFrame) -> None:
-    """Restate what ``purchase_moves`` bear on. Only the moved pairs are recomputed or written."""
+    """Restate what ``purchase_moves`` bear on. Only the moved pairs are recomputed or written.
+
+    Only months within a lookback of a moved one are read, since no other can matter or change.
+    """
 
     def upsert_ratios(changed: DataFrame) -> None:
-        points = changed_ratios(LIVE_RATIOS.lookup(store, changed, LIVE_RATIOS.key), changed)
-        LIVE_RATIOS.upsert(store, points, delete_if=F.col("all_cnt") == 0)
+        stored = LIVE_RATIOS.lookup(store, changed, LIVE_RATIOS.key, changing)
+        LIVE_RATIOS.upsert(store, changed_ratios(stored, changed), delete_if=F.col("all_cnt") == 0)
 
     with store.commit(), staged(moves) as moved:
-        stored = CUSTOMER_MONTHS.lookup(store, moved, PAIR)
+        months = [Month(index) for (index,) in moved.select("month").distinct().collect()]
+        if not months:
+            return
+        changing = {month + ahead for month in months for ahead in range(LOOKBACK_MONTHS + 1)}
+        near = changing | {month.lookback_start for month in changing}
+        stored = CUSTOMER_MONTHS.lookup(store, moved, PAIR, near)
         with staged(changed_customer_months(stored, moved)) as changed:
             store.together(
                 lambda: CUSTOMER_MONTHS.upsert(store, changed, delete_if=F.col("txn_cnt") == 0),

@@ -1,4 +1,10 @@
-"""The stored transactions: loading the history, and upserting new and corrected rows by id."""
+"""The stored transactions: loading the history, and upserting new and corrected rows by id.
+
+Sources have no clock or counter in common, so the store numbers their *deliveries* as they come. Of
+two rows with one id, that of the later delivery wins, and within a delivery the source's own order.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +19,39 @@ from regulars.schemas import TXN_COLUMNS, checked_transactions
 from regulars.storage.store import Months, Store
 from regulars.storage.tables import ARRIVAL_TYPE, ROWS_WITHOUT_ID, TRANSACTIONS
 
+FEED, FILES, MESSAGES = "feed", "files", "messages"
+
 _LOADED = "history_loaded"
+_DELIVERY = "last_delivery"
+_BEFORE_ANY_SEQ = -(1 << 63)
+
+
+class Delivery(NamedTuple):
+    number: int
+    origin: str | None
+
+
+def open_delivery(store: Store, origin: str, always_new: bool = False) -> Delivery:
+    """The delivery that rows of ``origin`` belong to now. It lasts until another origin comes."""
+    with store.commit():
+        delivery = Delivery(*store.note(_DELIVERY, (0, None)))
+        if always_new or delivery.origin != origin:
+            delivery = Delivery(delivery.number + 1, origin)
+            store.set_note(_DELIVERY, list(delivery))
+    return delivery
 
 
 def with_arrival(
     rows: DataFrame,
+    delivery: Delivery,
     seq: Column,
     at: Column | None = None,
     source: Column | None = None,
     part: Column | None = None,
 ) -> DataFrame:
-    """Transactions in stored form. Of two with one id, the greater (at, source, part, seq) wins."""
+    """Transactions in stored form. Within a delivery, the greater (at, source, part, seq) wins."""
     at = None if at is None else epoch_micros(at)
-    arrival = F.struct(*map(F.lit, (at, source, part, seq))).cast(ARRIVAL_TYPE)
+    arrival = F.struct(*map(F.lit, (*delivery, at, source, part, seq))).cast(ARRIVAL_TYPE)
     return rows.select(*TXN_COLUMNS, arrival.alias("arrival"), ym_or_undated("tdate").alias("ym"))
 
 
@@ -72,19 +98,34 @@ def upsert(store: Store, rows: DataFrame) -> None:
 
 def upsert_feed(store: Store, feed: DataFrame) -> None:
     """Apply new feed rows: per id the greatest ``seq`` wins, and rows without id are set aside."""
-    store.together(
-        lambda: upsert(store, with_arrival(feed.where(all_present("id")), F.col("seq"))),
-        lambda: store.append(ROWS_WITHOUT_ID, feed.where(F.isnull("id"))),
-    )
+    with store.commit():
+        rows = with_arrival(feed.where(all_present("id")), open_delivery(store, FEED), F.col("seq"))
+        store.together(
+            lambda: upsert(store, rows),
+            lambda: store.append(ROWS_WITHOUT_ID, feed.where(F.isnull("id"))),
+        )
 
 
-def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
-    """Merge a backlog into the main table, and report what that did to each of its ids.
+def rivals_of_feed(store: Store, feed: DataFrame) -> DataFrame:
+    """The current rows of the feed's ids, each with the ``seq`` that a feed row has to beat."""
+    is_same_delivery = F.col("arrival.delivery") == open_delivery(store, FEED).number
+    seq = F.when(is_same_delivery, F.col("arrival.seq")).otherwise(_BEFORE_ANY_SEQ)
+    return TRANSACTIONS.lookup(store, feed, ["id"]).select(*TXN_COLUMNS, seq.alias("seq"))
 
-    The backlog may overlap earlier ones, or be merged twice.
-    """
+
+def merge_backlog(store: Store, feed: DataFrame) -> None:
+    """Merge feed rows into the main table. They may overlap earlier ones, or be merged twice."""
     with store.commit():
-        report = merge_report(read_transactions(store), feed)
-        upsert_feed(store, feed.join(store.read(ROWS_WITHOUT_ID), "seq", "left_anti"))
+        unseen = feed.where(F.isnull("id")).subtract(
+            store.read(ROWS_WITHOUT_ID).select(feed.columns)
+        )
+        upsert_feed(store, feed.where(all_present("id")).union(unseen))
         TRANSACTIONS.flush(store)
-    return report
+
+
+def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
+    """``merge_backlog``, and a report of what that did to each of its ids in the table."""
+    with store.commit():
+        before = TRANSACTIONS.lookup(store, feed, ["id"])
+        merge_backlog(store, feed)
+        return merge_report(before, TRANSACTIONS.lookup(store, feed, ["id"]), feed)

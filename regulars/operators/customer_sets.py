@@ -76,22 +76,22 @@ def lookback_set(pairs: DataFrame) -> DataFrame:
     return pairs.where(all_present("piid", "last_month")).select(*PAIR, "last_month")
 
 
-def month_ratios(pairs: DataFrame) -> DataFrame:
-    """Set sizes and ratio of each business that has a row in the month, from ``members``."""
+def set_sizes(pairs: DataFrame) -> DataFrame:
+    """The three set sizes of each business among ``members``, and whether it is active."""
     is_known = all_present("piid", "last_month")
-    return (
-        pairs.groupBy("buid")
-        .agg(
-            any_of("in_month").alias("is_active"),
-            F.count_if(is_known).alias("lookback_cnt"),
-            F.count_if(F.col("in_month") & all_present("piid")).alias("all_cnt"),
-            F.count_if(F.col("in_month") & is_known).alias("recur_cnt"),
-        )
-        .where("is_active")
-        .select("buid", "lookback_cnt", "all_cnt", "recur_cnt", ratio_or_zero())
+    return pairs.groupBy("buid").agg(
+        any_of("in_month").alias("is_active"),
+        F.count_if(is_known).alias("lookback_cnt"),
+        F.count_if(F.col("in_month") & all_present("piid")).alias("all_cnt"),
+        F.count_if(F.col("in_month") & is_known).alias("recur_cnt"),
     )
 
 
+def month_ratios(pairs: DataFrame) -> DataFrame:
+    """Set sizes and ratio of each business that has a row in the month, from ``members``."""
+    return set_sizes(pairs).where("is_active").drop("is_active").select("*", ratio_or_zero())
+
+
 def recurrent_customers(txns: DataFrame, month: Month) -> DataFrame:
     """The pairs with a purchase both in the month and in its lookback."""
     return month_set(members(txns, month)).where("is_recurrent").select(*PAIR)

@@ -61,12 +61,18 @@ def ratio_report(txns: DataFrame, saved: DataFrame, month: Month, count: int) ->
     """Current ratio and history, as text, of the first ``count`` businesses active in the month."""
     first = active_businesses(txns, month).orderBy("buid").limit(count)
     is_shown = F.col("buid").isin([row.buid for row in first.collect()])
-    current = month_ratios(members(txns.where(is_shown), month)).select(
+    counts = month_ratios(members(txns.where(is_shown), month))
+    return report_texts(counts, saved.where(is_shown), month)
+
+
+def report_texts(counts: DataFrame, saved: DataFrame, month: Month) -> DataFrame:
+    """Current ratio and history, as text, of the businesses in the month's ``counts``."""
+    current = counts.select(
         "buid",
         F.lit(month.index).alias("month"),
         F.when(F.col("all_cnt") > 0, _share_text()).alias("text"),
     )
-    past = accepted(parse_saved(saved.where(is_shown))).withColumn("text", _saved_text())
+    past = accepted(parse_saved(saved)).withColumn("text", _saved_text())
     entry = F.concat(month_text(F.col("month")), F.lit("="), "text")
     histories = (
         merge_history(past, current.where(F.col("text").isNotNull()), value="text")

@@ -7,7 +7,7 @@ join. So keys are measured here first, and broadcast if they fit
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.operators.skew import salted_join
@@ -15,12 +15,68 @@ from regulars.operators.skew import salted_join
 BROADCAST_BYTES_SETTING = "spark.regulars.broadcastKeyBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 48
+_HASH_BYTES = 8
 
 
-def _fits_broadcast(keys: DataFrame) -> bool:
-    limit = int(keys.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def max_broadcast_hashes(spark: SparkSession) -> int:
+    return _broadcast_limit(spark) // (_HASH_BYTES + ROW_OVERHEAD_BYTES)
+
+
+def _count_and_fit(keys: DataFrame) -> tuple[int, bool]:
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
-    return (keys.select(F.sum(row_bytes)).first()[0] or 0) <= limit
+    count, size = keys.select(F.count("*"), F.sum(row_bytes)).first()
+    return count, (size or 0) <= _broadcast_limit(keys.sparkSession)
+
+
+def _fits_broadcast(keys: DataFrame) -> bool:
+    return _count_and_fit(keys)[1]
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys)
+
+
+class KeyFilter:
+    """Divides a table that has few rows per key by whether their keys occur in ``rows``.
+
+    If the keys are too large to broadcast but their hashes aren't, those narrow the table first.
+    Only the rows with a matching hash are then shuffled and compared exactly.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.names = list(keys)
+        wanted = rows.select(*keys)
+        count, keys_fit = _count_and_fit(wanted)
+        hashes_fit = count <= max_broadcast_hashes(rows.sparkSession)
+        hashes = wanted.select(key_hash(keys).alias("key_hash"))
+        self.hashes = F.broadcast(hashes) if hashes_fit else hashes.distinct()
+        self._keys = F.broadcast(wanted) if keys_fit else wanted.distinct()
+        self._by_hash_first = hashes_fit and not keys_fit
+
+    def among(self, table: DataFrame) -> DataFrame:
+        suspects = self._by_hash(table, "left_semi") if self._by_hash_first else table
+        return suspects.join(self._keys, self.names, "left_semi").select(*table.columns)
+
+    def without(self, table: DataFrame) -> DataFrame:
+        if not self._by_hash_first:
+            return table.join(self._keys, self.names, "left_anti")
+        cleared = self._by_hash(table, "left_semi").join(self._keys, self.names, "left_anti")
+        return self._by_hash(table, "left_anti").unionByName(cleared)
+
+    def _by_hash(self, table: DataFrame, how: str) -> DataFrame:
+        return table.join(self.hashes, key_hash(self.names) == F.col("key_hash"), how)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted`` if that needs no shuffle, or else all."""
+    wanted = wanted.select(*keys)
+    if not _fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

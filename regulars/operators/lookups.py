@@ -8,7 +8,7 @@ from regulars.functions.months import Month
 from regulars.functions.times import EPOCH, time_literal
 from regulars.operators import skew
 from regulars.operators.customer_sets import members, month_ratios
-from regulars.operators.keys import matching
+from regulars.operators.keys import matching, narrowed
 from regulars.operators.periods import in_months
 from regulars.operators.versions import visible_spans
 from regulars.schemas import PAIR, TXN_COLUMNS
@@ -45,8 +45,8 @@ def _month_figure(txns: DataFrame, buid: str, month: Month, column: str) -> int
 
 def current_ratios(txns: DataFrame, businesses: DataFrame, month: Month) -> DataFrame:
     """Counts and ratio of each of the distinct ``businesses``; zeros for idle or unknown ones."""
-    ratios = month_ratios(members(txns, month)).drop("lookback_cnt")
-    return businesses.join(ratios, "buid", "left").fillna(0)
+    ratios = month_ratios(members(narrowed(txns, businesses, ["buid"]), month))
+    return businesses.join(ratios.drop("lookback_cnt"), "buid", "left").fillna(0)
 
 
 def pair_requests(requests: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Calendar filters. All periods include their start and exclude their end."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +30,6 @@ def in_months(txns: DataFrame, first: Month | None, last: Month | None) -> DataF
     return txns
 
 
-def in_any_month(txns: DataFrame, months: Sequence[Month]) -> DataFrame:
-    """Rows dated in one of ``months``. Of the stored table, only their folders are read."""
-    if "ym" in txns.columns:
-        return txns.where(F.col("ym").isin([str(month) for month in months]))
-    return txns.where(month_index("tdate").isin([month.index for month in months]))
-
-
 def months_in(rows: DataFrame, time: str) -> list[Month]:
     """The distinct months of a time column, oldest first. The calendar bounds their number."""
     indexes = rows.where(F.isnotnull(time)).select(month_index(time)).distinct()

@@ -22,6 +22,7 @@ from regulars.operators.activity import (
     spread_forward,
     trailing_counts,
 )
+from regulars.operators.keys import narrowed
 from regulars.operators.periods import in_months
 from regulars.schemas import PAIR
 
@@ -235,6 +236,7 @@ def history_maps(series: DataFrame) -> DataFrame:
 def chart_points(txns: DataFrame, businesses: DataFrame, first: Month, last: Month) -> DataFrame:
     """A point for every month and each of the distinct ``businesses``; null ``rcr`` marks a gap."""
     months = F.explode(F.sequence(F.lit(first.index), F.lit(last.index)))
-    series = ratio_series(in_months(txns, first.lookback_start, last))
+    asked = narrowed(txns, businesses, ["buid"])
+    series = ratio_series(in_months(asked, first.lookback_start, last))
     points = businesses.select("buid", months.alias("month"))
     return points.join(series, ["buid", "month"], "left").fillna(0, ["all_cnt", "recur_cnt"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present, or_false
@@ -28,6 +28,21 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str, *totals: C
     return rows.groupBy(*key).agg(winner, *totals).select("*", "winner.*").drop("winner")
 
 
+def from_version_on(version: str, oldest: Row | None) -> Column:
+    """Whether the struct column ``version`` is at least ``oldest``; false if there is none.
+
+    Parquet statistics can answer tests of single fields, though not of a struct. So when rows
+    arrive in order, the search for newer stored ones reads nothing but file footers.
+    """
+    if oldest is None:
+        return F.lit(False)
+    test = F.lit(True)
+    for field, value in reversed(oldest.asDict().items()):
+        own = F.col(version)[field]
+        test = own.isNotNull() | test if value is None else (own > value) | (own == value) & test
+    return test
+
+
 def feed_winners(feed: DataFrame, *totals: Column) -> DataFrame:
     """The last row of each id in the feed. Rows without id can't be applied and are left out."""
     return latest_per_key(feed.where(all_present("id")), ["id"], "seq", *totals)
@@ -59,14 +74,22 @@ def touched_businesses(txns: DataFrame, feed: DataFrame) -> DataFrame:
     return named.union(_rows_of_feed_ids(txns, feed).select("buid")).distinct()
 
 
-def merge_report(txns: DataFrame, feed: DataFrame) -> DataFrame:
-    """What upserting the feed does to each id: ``inserted``, ``updated`` or ``unchanged``."""
+def merge_report(before: DataFrame, after: DataFrame, feed: DataFrame) -> DataFrame:
+    """What a merge did to each id of the feed: ``inserted``, ``updated`` or ``unchanged``.
+
+    ``before`` and ``after`` are the table's rows of those ids, so the report can't disagree with
+    it.
+    """
+    arrivals = feed.groupBy("id").agg(F.max("seq").alias("seq"), F.count("*").alias("arrival_cnt"))
+    changes = arrivals.join(after.select("id", txn_values().alias("new")), "id").join(
+        before.select("id", txn_values().alias("old")), "id", "left"
+    )
     kind = (
         F.when(F.isnull("old"), "inserted")
         .when(F.col("old") == F.col("new"), "unchanged")
         .otherwise("updated")
     )
-    return feed_changes(txns, feed).select(
+    return changes.select(
         "id",
         "seq",
         "arrival_cnt",

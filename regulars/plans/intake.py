@@ -1,5 +1,7 @@
 """Named queries that bring transactions into a store, and return what it holds afterwards."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from regulars.sources.messages import decode
 from regulars.sources.parquet import read_table, table_path
 from regulars.sources.replay import replay, restore_text_files
 from regulars.streaming import ingest
+from regulars.views import run_sql
+
+DATED_BETWEEN = "select * from trans where tdate >= :from_date and tdate < :to_date"
 
 
 def load_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +98,50 @@ def buffered_ingest_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.read_transactions(store).select(*TXN_COLUMNS, "arrival.seq")
 
 
+def ingest_mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table fed in turn by messages, files and a backlog, in which the later correction wins.
+
+    The result is the table, with the input table that each row came from as its ``origin``.
+    """
+    store = new_store(spark)
+    transactions.load_history(store, read_table(spark, data_dir, "txns"))
+    ingest.ingest_messages(replay(spark, data_dir, "txn_messages"), store, new_run(spark))
+    folder = restore_text_files(read_table(spark, data_dir, "txn_lines"), "line_seq")
+    ingest.ingest_files(folder, store, new_run(spark), line_end="\n")
+    transactions.merge_backlog(store, read_table(spark, data_dir, "txn_feed"))
+
+    origin = F.col("arrival.origin")
+    table = (
+        F.when(origin == transactions.MESSAGES, "txn_messages")
+        .when(origin == transactions.FILES, "txn_lines")
+        .when(origin == transactions.FEED, "txn_feed")
+        .otherwise("txns")
+    )
+    return transactions.read_transactions(store).select(*TXN_COLUMNS, table.alias("origin"))
+
+
+def sql_over_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    from_date: date = date(2021, 1, 1),
+    to_date: date = date(2022, 1, 1),
+) -> DataFrame:
+    """An analyst's statement over the live table, with its dates as named parameters.
+
+    It lists the transactions dated in a range. The feed is still in the buffer, and counts all the
+    same.
+    """
+    store = new_store(spark)
+    transactions.load_history(store, read_table(spark, data_dir, "txns"))
+    transactions.upsert_feed(store, read_table(spark, data_dir, "txn_feed"))
+    return run_sql(store, DATED_BETWEEN, {"from_date": from_date, "to_date": to_date})
+
+
 def files_to_ratio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on the history and raw files, and return the ratios that it stores.
 
-    They equal a ``ratio_series`` of the corrected table, although only the customers that the files
-    touch are counted again.
+    They equal a ``ratio_series`` of the corrected table. The waiting files are ingested first and
+    all customers are then counted once. Files that land after that restate only what they touch.
     """
     store, history = new_store(spark), read_table(spark, data_dir, "txns")
     folder = restore_text_files(read_table(spark, data_dir, "txn_lines"), "line_seq")

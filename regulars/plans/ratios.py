@@ -100,7 +100,8 @@ def current_ratio_lookup(
 ) -> DataFrame:
     """This month's counts and ratio for every business asked for; zeros if it is idle or unknown.
 
-    This answers the log's ratio requests in one pass; ``operators.lookups`` also answers one alone.
+    This answers the log's ratio requests in one pass; ``jobs.reads`` answers one from stored
+    counts.
     """
     asked = lookups.requested_businesses(read_table(spark, data_dir, "access_requests"))
     return lookups.current_ratios(read_table(spark, data_dir, "txns"), asked, month)
@@ -149,4 +150,4 @@ def ratio_report(
     Both are printed as well as returned, with four decimals.
     """
     txns, saved = read_table(spark, data_dir, "txns"), read_table(spark, data_dir, "saved_ratios")
-    return reads.print_report(txns, saved, as_of, businesses)
+    return reads.print_report(history.ratio_report(txns, saved, Month.of(as_of), businesses))

@@ -8,12 +8,10 @@ from regulars.functions.parsing import accepted, parse_pairs
 from regulars.jobs import restating, transactions
 from regulars.plans.defaults import CURRENT_MONTH, new_run, new_stateful_run, new_store
 from regulars.schemas import PAIR
-from regulars.session import scratch_folder
-from regulars.sources.parquet import landing_time, read_table
-from regulars.sources.replay import replay, replay_in_order
+from regulars.sources.parquet import read_table
+from regulars.sources.replay import archive_bytes, replay, replay_in_order, stream_in_order
 from regulars.storage.tables import CLOSED_RATIOS
-from regulars.streaming import ingest, live_counts, monitors, requests, rollover, routing
-from regulars.streaming.runner import append_to_folder
+from regulars.streaming import ingest, live_counts, monitors, requests, rollover, routing, service
 
 
 def stream_customer_sets(
@@ -112,13 +110,13 @@ def stream_arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest batch's time from receipt to storage, with breaches of the ten-minute limit.
 
-    An archived row was first received long ago, so in a replay the clock starts when its file
-    lands in the source folder.
+    One row per batch in the log of the ingest that stored the feed, with the range of its receipts,
+    how long they waited, and how long the work took until the commit could be read.
     """
-    store = new_store(spark)
-    feed = replay_in_order(spark, data_dir, "txn_feed", "seq", min_batches=3)
-    monitors.ingest_with_latency(feed, store, new_run(spark), receipt=landing_time())
-    return store.read(monitors.BATCH_LATENCIES)
+    store, feed = new_store(spark), read_table(spark, data_dir, "txn_feed")
+    writes = replay(spark, data_dir, "feed_writes")
+    monitors.track_logged_latency(writes, feed, store, new_run(spark))
+    return monitors.LOGGED_LATENCIES.read(store)
 
 
 def stream_in_flight_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,16 +125,23 @@ def stream_in_flight_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per request and feed row of the same pair that was at most ten minutes old, with its
     age.
     """
+    store, asked = new_store(spark), replay(spark, data_dir, "access_requests")
+    requests.match_in_flight(asked, replay(spark, data_dir, "txn_feed"), store, new_run(spark))
+    return store.read(requests.IN_FLIGHT_MATCHES)
+
 
-    def by_time(table: str, *order: str) -> DataFrame:
-        # The join holds each batch in its state, so batches are kept smaller than usual.
-        return replay_in_order(spark, data_dir, table, *order, batch_share=1 / 16)
+def serve_ratio_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live service's answer to every ratio request, while the feed keeps the figures moving.
 
-    matches = requests.in_flight_matches(
-        by_time("access_requests", "requested_at", "request_id"),
-        by_time("txn_feed", "received_at", "seq"),
-    )
-    return append_to_folder(matches, scratch_folder(spark), new_stateful_run(spark))
+    It has the business's counts and ratio at that moment, and a ``history`` that maps month labels
+    to ratios: those of earlier months as they were closed, and the running one if it has customers.
+    """
+    store, tables = new_store(spark), ("txn_feed", "access_requests")
+    transactions.load_history(store, read_table(spark, data_dir, "txns"), restate=True)
+    events = service.service_events(*(read_table(spark, data_dir, table) for table in tables))
+    ordered = stream_in_order(events, service.EVENT_ORDER, archive_bytes(spark, data_dir, *tables))
+    service.serve_ratios(ordered, store, new_run(spark))
+    return store.read(service.RATIO_ANSWERS)
 
 
 def stream_frequent_requests(spark: SparkSession, data_dir: str) -> DataFrame:

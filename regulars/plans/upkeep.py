@@ -12,7 +12,8 @@ from regulars.plans.defaults import AS_OF, CURRENT_MONTH, HISTORY_START, PREVIOU
 from regulars.schemas import PAIR
 from regulars.session import scratch_folder
 from regulars.sources.parquet import read_table
-from regulars.sources.replay import restore_text_files
+from regulars.sources.replay import write_text_files
+from regulars.sources.text_files import read_lines
 from regulars.storage.tables import CLOSED_RATIOS, LOOKBACK_SET, MONTH_SET
 
 FIRST_FEED_DAY = AS_OF + timedelta(days=1)
@@ -25,9 +26,9 @@ def export_lookback_baseline(
 
     One ``buid|piid`` line per pair of the lookback. Pairs that a line can't hold are set aside.
     """
-    folder = scratch_folder(spark)
+    folder = f"{scratch_folder(spark)}/known"
     baseline.export_baseline(read_table(spark, data_dir, "txns"), folder, month)
-    return baseline.read_baseline_lines(spark, folder).select("raw_line")
+    return read_lines(spark, folder).select("raw_line")
 
 
 def bootstrap_customer_sets(
@@ -39,7 +40,7 @@ def bootstrap_customer_sets(
     customers so far, and ``recur_pi`` those in both.
     """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
-    folder = restore_text_files(read_table(spark, data_dir, "lookback_lines"))
+    folder = write_text_files(read_table(spark, data_dir, "lookback_lines"))
     open_month.bootstrap(store, txns, folder, month, line_end="\n")
 
     def named(set_name: str, pairs: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def close_month(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     """
     store, txns = new_store(spark), read_table(spark, data_dir, "txns")
     closing.close_month(store, txns, as_of)
-    return closing.close_summary(store, txns)
+    return closing.close_summary(store)
 
 
 def save_closed_ratios(

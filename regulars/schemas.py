@@ -17,6 +17,7 @@ MESSAGES = (
     "topic string, msg_partition bigint, msg_offset bigint, msg_time timestamp_ntz, "
     "msg_key binary, msg_value binary"
 )
+FEED_WRITES = "seq bigint, batch_id bigint, started_at timestamp_ntz, stored_at timestamp_ntz"
 LOOKBACK_LINES = "file_name string, raw_line string"
 SAVED_RATIOS = "buid string, month_label string, ratio_text string"
 REQUESTS = "request_id bigint, requested_at timestamp_ntz, kind string, buid string, piid string"

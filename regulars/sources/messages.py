@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from regulars.functions.parsing import parse_transactions, utf8_text
 from regulars.functions.times import as_utc
 
+# Without a limit, the first batch would be all that the topics hold.
+KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000000"}
+
 
 def stream_kafka(
     spark: SparkSession, servers: str, topics: Sequence[str], **options: str
 ) -> DataFrame:
-    """Messages of Kafka topics. Needs the ``spark-sql-kafka`` package on the class path."""
-    settings = {"startingOffsets": "earliest", **options}
+    """Messages of Kafka topics. Needs the ``spark-sql-kafka`` package on the class path.
+
+    ``options`` go to Spark's Kafka source, and take the place of the ``KAFKA_DEFAULTS``.
+    """
     records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
-        .options(**settings)
+        .options(**KAFKA_DEFAULTS | options)
         .load()
     )
     return from_kafka_records(records)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from regulars import schemas
 from regulars.functions.times import as_utc
@@ -15,10 +16,12 @@ INPUT_SCHEMAS = {
     "lookback_lines": schemas.LOOKBACK_LINES,
     "saved_ratios": schemas.SAVED_RATIOS,
     "access_requests": schemas.REQUESTS,
+    "feed_writes": schemas.FEED_WRITES,
 }
 
 BATCH_BYTES_SETTING = "spark.regulars.batchBytes"
 BATCH_BYTES_PER_CORE = 128 << 20
+FILE_AGE_SETTING = "spark.regulars.maxFileAge"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -40,16 +43,17 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     """A reader for the files that land in a folder, oldest first.
 
     By default Spark skips a file dated a week before the newest, as one that was held up and then
-    moved into the folder would be. Here no file is too old.
+    moved into the folder would be. Here no file is too old, at the price of remembering every name.
+    Where that matters, ``spark.regulars.maxFileAge`` sets an age, such as ``90d``, after all.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", spark.conf.get(FILE_AGE_SETTING, "36500d"))
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def stream_parquet(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
     return file_stream(spark, files_per_batch).schema(schema).parquet(folder)

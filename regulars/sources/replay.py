@@ -4,11 +4,16 @@ Every row is delivered unchanged. The number of micro-batches grows with the arc
 """
 
 import math
+import re
 import time
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from regulars.session import scratch_folder
+from regulars.session import materialize, scratch_folder, shuffle_partitions
 from regulars.sources.parquet import (
     INPUT_SCHEMAS,
     batch_bytes,
@@ -16,10 +21,11 @@ from regulars.sources.parquet import (
     stream_parquet,
     table_path,
 )
-from regulars.sources.text_files import writable_lines
+from regulars.sources.text_files import marked_if_first, writable_lines
 from regulars.storage.files import Location
 
 MIN_FILE_BYTES = 1 << 20
+_LONGEST_FILE_NAME = 200
 
 
 def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,45 +34,89 @@ def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{{{table}.parquet}}", INPUT_SCHEMAS[table])
 
 
-def replay_in_order(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    *order: str,
-    min_batches: int = 1,
-    batch_share: float = 1.0,
-) -> DataFrame:
-    """Stream a table so that no batch holds a row that sorts before one of an earlier batch.
+def archive_bytes(spark: SparkSession, data_dir: str, *tables: str) -> int:
+    return sum(Location(spark, table_path(data_dir, table)).size() for table in tables)
 
-    An archive that fits one batch is read where it lies; a larger one is sorted into files first.
-    A job that keeps its rows in memory can ask for only a ``batch_share`` of the usual batch.
-    """
-    size = Location(spark, table_path(data_dir, table)).size()
-    batches = max(min_batches, math.ceil(size / (batch_share * batch_bytes(spark))))
-    if batches == 1:
-        return replay(spark, data_dir, table)
 
+def replay_in_order(spark: SparkSession, data_dir: str, table: str, *order: str) -> DataFrame:
+    rows = read_table(spark, data_dir, table)
+    return stream_in_order(rows, order, archive_bytes(spark, data_dir, table))
+
+
+def stream_in_order(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Stream rows of about ``size`` bytes so that none sorts before a row of an earlier batch.
+
+    Whatever their size, they are sorted into ranges, and each range lands as a file in its turn.
+    """
+    spark = rows.sparkSession
+    batches = max(1, math.ceil(size / batch_bytes(spark)))
     cores = spark.sparkContext.defaultParallelism
     files_per_batch = min(cores, 1 + size // (batches * MIN_FILE_BYTES))
-    landing = Location(spark, scratch_folder(spark)) / table
-    rows = read_table(spark, data_dir, table)
+    landing = Location(spark, scratch_folder(spark)) / "ranges"
     rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(str(landing))
+    _land_in_turn([landing / name for name in in_part_order(landing.names())])
+    return stream_parquet(spark, str(landing), rows.schema, files_per_batch)
 
-    # A file stream takes the oldest files first. Where times can't be set, only a single batch
-    # is sure to be in order.
-    names = landing.names()
-    first_ms = int(time.time() * 1000) - len(names)
-    dated = all((landing / name).set_modified(first_ms + n) for n, name in enumerate(names))
-    return stream_parquet(
-        spark, str(landing), INPUT_SCHEMAS[table], files_per_batch if dated else len(names)
-    )
+
+def in_part_order(names: Iterable[str]) -> list[str]:
+    """Spark's part files by number. Past 99,999, that isn't the order of their names."""
+    return sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name))
 
 
-def restore_text_files(lines: DataFrame, *order: str) -> str:
-    """Write archived lines back to text files, and return their folder.
+def restore_text_files(lines: DataFrame, order: str) -> str:
+    """Write archived lines back to their files, landed in ``order``, and return a path to stream.
 
-    With ``order``, the files' names and the positions within them follow it.
+    A file keeps its ``file_name``, percent-encoded if need be. One that is very large, or whose
+    lines alternate with another's, comes in several pieces, each in a different folder.
     """
+    spark = lines.sparkSession
+    ranges = lines.repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    in_range = Window.partitionBy("range").orderBy(order)
+    starts_piece = ~F.lag("file_name").over(in_range).eqNullSafe(F.col("file_name"))
+    pieces = materialize(
+        ranges.withColumn("is_first", starts_piece).withColumn(
+            "piece", F.max(F.when(F.col("is_first"), F.col(order))).over(in_range)
+        )
+    )
+    folder = Location(spark, scratch_folder(spark))
+    (
+        pieces.repartition(shuffle_partitions(spark), "piece")
+        .sortWithinPartitions("piece", order)
+        .select(marked_if_first(F.col("is_first")), "piece")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy("piece")
+        .text(f"{folder}/written", compression="none")
+    )
+    landed, pieces_of = [], Counter()
+    names = pieces.where("is_first").select("piece", "file_name").orderBy("piece")
+    for piece, file_name in names.toLocalIterator():
+        name, written = _visible_name(file_name), folder / f"written/piece={piece}"
+        pieces_of[name] += 1
+        landed.append(folder / f"landed/{pieces_of[name]}/{name}")
+        (written / written.names()[0]).move_to(landed[-1])
+    _land_in_turn(landed)
+    return f"{folder}/landed/*"
+
+
+def write_text_files(lines: DataFrame) -> str:
+    """Write archived lines whose order doesn't matter to text files, and return their folder."""
     folder = f"{scratch_folder(lines.sparkSession)}/lines"
-    writable_lines(lines.orderBy(*order) if order else lines).write.text(folder)
+    writable_lines(lines).write.text(folder)
     return folder
+
+
+def _visible_name(file_name: str) -> str:
+    """A name that every file system takes, and that Spark neither hides nor decompresses."""
+    name = quote(file_name, safe="")[:_LONGEST_FILE_NAME] or "%"
+    reserved = r"^[._]|\.(?=(gz|bz2|deflate|lz4|snappy|zstd?|_COPYING_)$)"
+    return re.sub(reserved, lambda found: f"%{ord(found[0]):X}", name, flags=re.IGNORECASE)
+
+
+def _land_in_turn(files: Sequence[Location]) -> None:
+    """A file stream takes the oldest files first, so date them a second apart."""
+    first_s = int(time.time()) - len(files)
+    for number, file in enumerate(files):
+        if not file.set_modified(1000 * (first_s + number)):
+            raise OSError(
+                f"an ordered replay needs a folder in which file times can be set: {file}"
+            )

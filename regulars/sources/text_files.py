@@ -4,22 +4,21 @@ They are read as whole lines rather than as CSV, so that a rejected line can be
 came and quotes inside ids mean nothing. ``functions.parsing`` applies the fixed schemas.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.sources.parquet import file_stream
+from regulars.sources.parquet import file_stream, landing_time
 
 BYTE_ORDER_MARK = "\ufeff"
+_NUMBER_WIDTH = 15
 
 
-def read_lines(
-    spark: SparkSession, folders: str | list[str], line_end: str | None = None
-) -> DataFrame:
-    """``file_name``, ``block_start`` and ``raw_line`` of every line.
+def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """``file_name``, ``landed_at``, ``block_start`` and ``raw_line`` of every line.
 
     Unless ``line_end`` is given, LF, CR and CRLF all end a line.
     """
-    return _described(spark.read.text(folders, lineSep=line_end))
+    return _described(spark.read.text(folder, lineSep=line_end))
 
 
 def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -27,21 +26,32 @@ def stream_lines(spark: SparkSession, folder: str, line_end: str | None = None)
     return _described(file_stream(spark).text(folder, lineSep=line_end))
 
 
+def in_counting_order(file_name: Column) -> Column:
+    """Text that sorts names by the value of their numbers, so ``gw-9`` before ``gw-10``."""
+    padded = F.regexp_replace(file_name, "[0-9]+", f"{'0' * _NUMBER_WIDTH}$0")
+    return F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")
+
+
 def writable_lines(lines: DataFrame) -> DataFrame:
-    """``raw_line`` alone, ready to be written as text files that read back unchanged.
+    """``raw_line`` alone, ready to be written as text files that read back unchanged."""
+    # The low 33 bits of Spark's ids count a partition's rows.
+    is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    return lines.select(marked_if_first(is_first))
 
-    A reader drops a byte order mark at the start of a file, so a first line that itself starts
-    with that character gets another. The low 33 bits of Spark's ids count a partition's rows.
-    """
+
+def marked_if_first(is_first: Column) -> Column:
+    """``raw_line``, with a second byte order mark where a reader would drop the first."""
     line = F.col("raw_line")
-    is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
     mark = F.when(is_first & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    return lines.select(F.concat_ws("", mark, line).alias("raw_line"))
+    return F.concat_ws("", mark, line).alias("raw_line")
 
 
 def _described(text: DataFrame) -> DataFrame:
+    # Spark gives the name as part of a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
+        landing_time().alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("raw_line"),
     )

@@ -1,53 +1,39 @@
-"""Numbered JSON files, of which the latest says what a store currently holds."""
+"""A job's pointer to its tables: numbered JSON files, of which the latest counts."""
 
 import json
-import logging
 from typing import Any
 
 from regulars.storage.files import Location
 
 State = dict[str, Any]
 
-_log = logging.getLogger(__name__)
-
 
 class ConcurrentWriteError(RuntimeError):
-    """Two jobs changed the same table or note. The later one published nothing and may be rerun."""
+    """A table has a second writer. That one published nothing."""
 
 
-class Commits:
-    """The states that were published in ``folder``. State 0 is empty."""
+class Pointer:
+    """The states that one job has published in ``folder``. State 0 is empty."""
 
     def __init__(self, folder: Location):
-        self._folder = folder
-        last_name = folder.last_match("*.json")
-        self._version = int(last_name.removesuffix(".json")) if last_name else 0
-        self._state = self.state_at(self._version)
+        self._folder, self._latest = folder, (0, {})
 
     def state_at(self, version: int) -> State:
-        return json.loads((self._folder / _file_name(version)).read_text()) if version else {}
+        return json.loads(self._file(version).read_text())
 
     def latest(self) -> tuple[int, State]:
-        """The newest version and its state, whoever published it."""
-        known = self._version
-        while (self._folder / _file_name(self._version + 1)).exists():
-            self._version += 1
-        if self._version != known:
-            self._state = self.state_at(self._version)
-        return self._version, self._state
-
-    def publish(self, base: State, draft: State) -> None:
-        """Apply what ``draft`` changes in ``base`` on top of all that was published since."""
-        changes = {name: value for name, value in draft.items() if value != base.get(name)}
-        while changes:
-            version, state = self.latest()
-            clashes = [name for name in changes if state.get(name) != base.get(name)]
-            if clashes:
-                raise ConcurrentWriteError(f"another job changed {clashes} in the meantime")
-            if self._folder.publish(_file_name(version + 1), json.dumps(state | changes)):
-                _log.info("commit %d changed %s", version + 1, ", ".join(sorted(changes)))
-                return
-
-
-def _file_name(version: int) -> str:
-    return f"{version:010d}.json"
+        """Numbers have no gaps, so the last is found in a few probes, without a listing."""
+        version, step = self._latest[0], 1
+        while step:
+            found = self._file(version + step).exists()
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        if version != self._latest[0]:
+            self._latest = version, self.state_at(version)
+        return self._latest
+
+    def advance(self, version: int, state: State) -> None:
+        if not self._file(version).publish(json.dumps(state)):
+            raise ConcurrentWriteError(f"another run of this job has committed to {self._folder}")
+
+    def _file(self, version: int) -> Location:
+        return self._folder / f"{version:010d}.json"

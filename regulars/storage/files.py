@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,39 +28,42 @@ class Location:
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
-        """The folder's entries in name order, without those that Spark treats as hidden."""
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        """The folder's entries, if it exists, without those that Spark treats as hidden."""
+        entries = self._files.listStatus(self._path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name in the folder that matches a glob pattern."""
-        matches = self._files.globStatus((self / pattern)._path)
-        return matches[-1].getPath().getName() if matches else None
-
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def publish(self, name: str, text: str) -> bool:
-        """Add a file that readers see whole or not at all. False if the name is already taken."""
-        draft, target = self / f".{uuid.uuid4().hex}", self / name
-        stream = self._files.create(draft._path, False)
-        try:
+    def publish(self, text: str) -> bool:
+        """Make this file appear whole. False if it exists, so of two writers only one succeeds."""
+        folder, _, name = self._text.rpartition("/")
+        draft = Location(self._spark, f"{folder}/.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft._path, False)) as stream:
             stream.write(text.encode())
+        place = self._files.resolvePath(draft._path).toUri()
+        try:
+            if place.getScheme() == "file":
+                # A local rename would replace the target, but a link refuses to.
+                Path(place.getPath()).with_name(name).hardlink_to(place.getPath())
+            else:
+                draft.move_to(self)
+        except FileExistsError:
+            return False
         finally:
-            stream.close()
-        if not target.exists() and self._files.rename(draft._path, target._path):
-            return True
-        if not target.exists():
-            raise OSError(f"could not write {target}")
-        return False
+            self._files.delete(draft._path, False)
+        return True
+
+    def move_to(self, target: Location) -> None:
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise (FileExistsError if target.exists() else OSError)(f"could not make {target}")
 
     def set_modified(self, epoch_ms: int) -> bool:
         """Set the modification time, and say whether the file system kept it."""
@@ -67,7 +72,7 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new, uniquely named folder inside ``parent``: the only thing that this library deletes.
+    """A new, uniquely named folder inside ``parent``: the only kind that this library deletes.
 
     It is removed at the end of a ``with`` block, or else when the application ends.
     """

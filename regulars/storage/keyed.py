@@ -1,21 +1,22 @@
 """Upserts for Parquet tables.
 
 Late and corrected rows reach into almost every month, so rewriting months for each batch would
-rewrite the table for each batch. An upsert therefore only lands its rows in a buffer, at a cost
-that depends on the batch alone. Reads see buffer and main table as one, and a flush now and then
-rewrites the months that the buffer touches.
+rewrite the table for each batch. An upsert therefore only lands its rows in a buffer. Reads see
+buffer and main table as one, and a flush now and then rewrites the months that the buffer touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 from statistics import mean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.operators.keys import key_set
-from regulars.operators.versions import latest_per_key
+from regulars.operators.keys import KeyFilter, key_hash
+from regulars.operators.versions import from_version_on, latest_per_key
+from regulars.session import materialize
 from regulars.storage.store import Months, Store, Table
 
 _UPSERT_NO = "upsert_no"
@@ -41,46 +42,59 @@ class KeyedTable:
         columns = f"{self.main.columns}, is_deleted boolean, {_UPSERT_NO} int"
         return Table(f"{self.main.name}_buffer", columns)
 
+    @cached_property
+    def locator(self) -> Table | None:
+        """Where a key doesn't tell its month: the months in which each key's hash was stored."""
+        if (month := self.main.month_column) in (None, *self.key):
+            return None
+        return Table(f"{self.main.name}_locator", f"key_hash bigint, {month} string")
+
     def load(self, store: Store, rows: DataFrame) -> None:
         """Start afresh from rows whose keys are distinct."""
-        with store.commit():
-            store.replace(self.main, rows)
-            store.clear(self.buffer)
+        store.together(
+            lambda: store.replace(self.main, rows),
+            lambda: self.locator and store.replace(self.locator, self._hashed(rows)),
+            lambda: store.clear(self.buffer),
+        )
 
-    def upsert(self, store: Store, rows: DataFrame, delete_if: Column | None = None) -> None:
+    def upsert(self, store: Store, rows: DataFrame, delete_if: Column | bool = False) -> None:
         """Insert or replace whole rows; those that meet ``delete_if`` remove their key instead."""
         with store.commit():
-            marks = {
-                "is_deleted": F.lit(False) if delete_if is None else delete_if,
-                _UPSERT_NO: F.lit(self.buffered_upserts(store)),
-            }
-            store.append(self.buffer, rows.withColumns(marks))
+            number = F.lit(self.buffered_upserts(store))
+            marked = rows.withColumns({"is_deleted": F.lit(delete_if), _UPSERT_NO: number})
+            store.append(self.buffer, marked)
 
     def buffered_upserts(self, store: Store) -> int:
-        """How many upserts wait for a flush."""
         return len(store.folders(self.buffer))
 
     def read(self, store: Store, months: Months | None = None) -> DataFrame:
         """The current rows of the table or of some months, each key once."""
-        months = None if months is None else [str(month) for month in months]
         with store.snapshot():
             if not self.buffered_upserts(store):
                 return store.read(self.main, months)
-            keys = key_set(store.read(self.buffer), self.key)
-            return self._merged(store, keys, self._changes(store, keys), months)
+            keys = KeyFilter(store.read(self.buffer), self.key)
+            changes = self._latest(self._with_rivals(store, store.read(self.buffer), keys))
+            return self._merged(store, keys, changes, months)
 
-    def lookup(self, store: Store, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that match ``wanted`` on some of the key columns.
-
-        The table is narrowed before it meets the buffer, so a small batch only scans it.
-        """
-        keys = key_set(wanted, on)
+    def read_where(self, store: Store, **values: object) -> DataFrame:
+        """The current rows with these values. Only the versions of their keys are ever shuffled."""
+        wanted = reduce(and_, (F.col(name) == value for name, value in values.items()))
         with store.snapshot():
-            stored = store.read(self.main)
-            if not self.buffered_upserts(store):
-                return stored.join(keys, list(on), "left_semi")
-            rows = stored.unionByName(store.read(self.buffer), allowMissingColumns=True)
-        return self._surviving(self._latest(rows.join(keys, list(on), "left_semi")))
+            if set(values) <= set(self.key) or not self.buffered_upserts(store):
+                return self._current(store, None, lambda rows: rows.where(wanted))
+            met = materialize(self._all_versions(store, None).where(wanted))
+            keys = KeyFilter(met, self.key)
+            rivals = self._with_rivals(store, met, keys).union(keys.among(store.read(self.buffer)))
+        return self._surviving(self._latest(rivals)).where(wanted)
+
+    def lookup(
+        self, store: Store, wanted: DataFrame, on: Sequence[str], months: Months | None = None
+    ) -> DataFrame:
+        """The current rows that match ``wanted`` on key columns, read only where they can lie."""
+        keys = KeyFilter(wanted, on)
+        with store.snapshot():
+            located = self._locate(store, keys) if months is None else months
+            return self._in_months(self._current(store, located, keys.among), months)
 
     def flush(self, store: Store, only_busy_months: bool = False) -> None:
         """Move the buffer into the main table, rewriting only the months that change.
@@ -91,32 +105,51 @@ class KeyedTable:
         with store.commit():
             if not self.buffered_upserts(store):
                 return
-            keys = key_set(store.read(self.buffer), self.key)
-            changes = self._changes(store, keys)
-            months, waiting_keys = self._months_due(store, keys, only_busy_months)
-            store.replace(self.main, self._merged(store, keys, changes, months), months)
-            store.clear(self.buffer)
+            buffered = store.read(self.buffer)
+            keys = KeyFilter(buffered, self.key)
+            located = self._locate(store, keys)
+            changes = self._latest(self._with_rivals(store, buffered, keys, located))
+            due, waiting_keys = self._months_due(store, keys, located, only_busy_months)
+            merged = self._merged(store, keys, changes, due)
+            entering = self._hashed(self._in_months(buffered, due))
+            store.together(
+                lambda: store.replace(self.main, merged, due),
+                lambda: self.locator and store.append(self.locator, entering),
+                lambda: store.clear(self.buffer),
+            )
             if waiting_keys is not None:
                 waiting = changes.join(waiting_keys, list(self.key), "left_semi")
                 store.append(self.buffer, waiting.withColumn(_UPSERT_NO, F.lit(_CARRIED_OVER)))
 
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_hash", key_hash(self.key))
+
+    def _locate(self, store: Store, keys: KeyFilter) -> list[str] | None:
+        """The months that may hold the keys, or None for all."""
+        if not (self.locator and keys.names == list(self.key) and store.folders(self.main)):
+            return None
+        found = store.read(self.locator).join(keys.hashes, "key_hash", "left_semi")
+        return [month for (month,) in found.drop("key_hash").distinct().collect()]
+
     def _months_due(
-        self, store: Store, buffered_keys: DataFrame, only_busy: bool
+        self, store: Store, keys: KeyFilter, located: Months | None, only_busy: bool
     ) -> tuple[list[str] | None, DataFrame | None]:
         """The months to rewrite, and the keys that enter or leave any other month."""
-        month = self.main.month_column
-        if not month:
+        if not (month := self.main.month_column):
             return None, None
         touched = store.read(self.buffer)
-        if month not in self.key:
-            replaced = store.read(self.main).join(buffered_keys, list(self.key), "left_semi")
+        if located:
+            replaced = keys.among(store.read(self.main, located))
             touched = touched.unionByName(replaced, allowMissingColumns=True)
         counts = dict(touched.groupBy(month).count().collect())
         enough = mean(counts.values()) if only_busy and counts else 0
         due = sorted(name for name, count in counts.items() if count >= enough)
-        if len(due) == len(counts):
-            return due, None
-        return due, touched.where(~F.col(month).isin(due)).select(*self.key).distinct()
+        waiting = touched.where(~F.col(month).isin(due)).select(*self.key).distinct()
+        return due, waiting if len(due) < len(counts) else None
+
+    def _in_months(self, rows: DataFrame, months: Months | None) -> DataFrame:
+        month = self.main.month_column
+        return rows if months is None else rows.where(F.col(month).isin([*map(str, months)]))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.version or _UPSERT_NO)
@@ -124,36 +157,27 @@ class KeyedTable:
     def _surviving(self, rows: DataFrame) -> DataFrame:
         return rows.where("is_deleted IS NOT TRUE").select(*self.main.schema.names)
 
-    def _changes(self, store: Store, buffered_keys: DataFrame) -> DataFrame:
-        """The winning row, or the deletion, of each buffered key."""
-        rivals = store.read(self.buffer)
-        if self.version and store.folders(self.main):
-            # A flushed row, in whichever month, may be newer than the one that arrived after it.
-            arrivals = rivals.where(F.col(_UPSERT_NO) != _CARRIED_OVER)
-            recent = store.read(self.main).where(self._may_beat(arrivals))
-            contested = recent.join(buffered_keys, list(self.key), "left_semi")
-            rivals = rivals.unionByName(contested, allowMissingColumns=True)
-        return self._latest(rivals)
+    def _all_versions(self, store: Store, months: Months | None) -> DataFrame:
+        stored = store.read(self.main, months)
+        return stored.unionByName(store.read(self.buffer), allowMissingColumns=True)
 
-    def _merged(
-        self, store: Store, buffered_keys: DataFrame, changes: DataFrame, months: list[str] | None
-    ) -> DataFrame:
-        if months is not None:
-            changes = changes.where(F.col(self.main.month_column).isin(months))
-        untouched = store.read(self.main, months).join(buffered_keys, list(self.key), "left_anti")
-        return self._surviving(changes).unionByName(untouched)
+    def _current(self, store: Store, months: Months | None, by_key: Callable) -> DataFrame:
+        if not self.buffered_upserts(store):
+            return by_key(store.read(self.main, months))
+        return self._surviving(self._latest(by_key(self._all_versions(store, months))))
 
-    def _may_beat(self, arrivals: DataFrame) -> Column:
-        """True at least for every version from that of the oldest of ``arrivals`` on.
+    def _with_rivals(
+        self, store: Store, rows: DataFrame, keys: KeyFilter, located: Months | None = None
+    ) -> DataFrame:
+        """Buffered ``rows``, and the flushed ones that may be newer though they came first."""
+        if not (self.version and store.folders(self.main, located)):
+            return rows
+        oldest = rows.where(F.col(_UPSERT_NO) != _CARRIED_OVER).agg(F.min(self.version)).first()[0]
+        recent = store.read(self.main, located).where(from_version_on(self.version, oldest))
+        return rows.unionByName(keys.among(recent), allowMissingColumns=True)
 
-        Parquet statistics can answer a test of single fields, though not of a struct. So when rows
-        arrive in order, the search for newer flushed ones reads nothing but file footers.
-        """
-        oldest = arrivals.select(F.min(self.version)).first()[0]
-        if oldest is None:
-            return F.lit(False)
-        test = F.lit(True)
-        for field, value in reversed(oldest.asDict().items()):
-            stored = F.col(self.version)[field]
-            test = (stored.isNotNull() | test) if value is None else (stored >= value)
-        return test
+    def _merged(
+        self, store: Store, keys: KeyFilter, changes: DataFrame, months: Months | None
+    ) -> DataFrame:
+        untouched = keys.without(store.read(self.main, months))
+        return self._surviving(self._in_months(changes, months)).unionByName(untouched)

@@ -4,21 +4,20 @@ Overwriting Parquet in place isn't safe: a stop half-way loses rows, and Spark c
 what it is reading. So Spark writes each change to a new folder, and a small commit file names the
 folders that make up each table. Until it appears, readers and restarted jobs see the old tables.
 
-    <root>/<table>/write=<id>/ym=2021-09/part-*.parquet
-    <root>/_commits/0000000007.json
+    <root>/<table>/write=<commit>-<id>/ym=2021-09/part-*.parquet
+    <root>/_commits/<job>/0000000007.json
 
-Jobs that write different tables, such as the ingest stream and the daily job, may run at the same
-time, each with a ``Store`` object of its own. Nothing is ever deleted here; ``superseded`` lists
-what a retention job may remove.
+A table belongs to the job that first writes it, and every job reads the tables of all. Nothing is
+ever deleted here; ``jobs.retention`` lists what may be.
 """
 
 import copy
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,13 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from regulars.functions.months import Month
-from regulars.storage.commits import Commits, State
+from regulars.storage.commits import ConcurrentWriteError, Pointer, State
 from regulars.storage.files import Location
 
-_WHOLE = ""
 _COMPACTED = "compacted-"
 
-Months = Iterable[Month | str]
+Months = Collection[Month | str]
 
 
 @dataclass(frozen=True)
@@ -50,7 +48,6 @@ class Table:
     month_column: str | None = None
     sort_by: tuple[str, ...] = ()
     ranged: bool = False
-    file_format: str = "parquet"
 
     @cached_property
     def schema(self) -> StructType:
@@ -58,14 +55,9 @@ class Table:
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; those that they lack are null."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in present else 'NULL'} "
-                f"AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in self.schema
-            )
-        )
+        sources = dict.fromkeys(self.schema.names, "NULL") | {name: name for name in rows.columns}
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        return rows.selectExpr([f"CAST({sources[n]} AS {types[n]}) AS {n}" for n in types])
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` partitioned and sorted as the table's files should be."""
@@ -80,20 +72,20 @@ class Table:
 
 
 class Store:
-    """Reads and writes the tables below ``root``, and short notes that belong with them."""
+    """The tables below ``root``, and short notes that belong with them, for one ``job``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = Location(spark, root)
-        self._commits = Commits(self.root / "_commits")
+    def __init__(self, spark: SparkSession, root: str, job: str = "ingest"):
+        self.spark, self.root, self.job = spark, Location(spark, root), job
+        self._pointer = cache(lambda name: Pointer(self.root / "_commits" / name))
         self._draft: State | None = None
+        self._number = 0
         # Written folders never change, so a stream needn't list the same files for every batch.
         self._open = lru_cache(maxsize=32)(self._open_folders)
 
     @property
     def version(self) -> int:
         """How many commits the store has had."""
-        return self._commits.latest()[0]
+        return sum(pointer.latest()[0] for pointer in self.pointers())
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -104,11 +96,18 @@ class Store:
         if self._draft is not None:
             yield
             return
+        version, own = self._pointer(self.job).latest()
         base = self._state()
-        self._draft = copy.deepcopy(base)
+        self._draft, self._number = copy.deepcopy(base), version + 1
         try:
             yield
-            self._commits.publish(base, self._draft)
+            changes = {name: new for name, new in self._draft.items() if new != base.get(name)}
+            for name in changes.keys() - own.keys():
+                claim = self.root / "_owners" / name.replace("/", ".")
+                if not claim.publish(self.job) and claim.read_text() != self.job:
+                    raise ConcurrentWriteError(f"{name} belongs to the job {claim.read_text()}")
+            if changes:
+                self._pointer(self.job).advance(self._number, own | changes)
         finally:
             self._draft = None
 
@@ -133,9 +132,15 @@ class Store:
         wanted = parts if months is None else parts.keys() & _month_names(table, months)
         return [f"{self.root}/{folder}" for part in sorted(wanted) for folder in parts[part]]
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Columns that ``rows`` lacks are stored as null; others are left out."""
-        self._add(table, rows)
+    def append(self, table: Table, rows: DataFrame, tag: str = "") -> None:
+        """Add rows in a new folder. Columns that ``rows`` lacks are null; others are left out."""
+        with self.commit():
+            folder = f"{table.name}/write={self._number}-{tag}{uuid.uuid4()}"
+            writer = table.arranged(table.conformed(rows)).write
+            writer.parquet(f"{self.root}/{folder}", partitionBy=table.month_column)
+            parts = self._draft.setdefault(f"table/{table.name}", {})
+            for name in (self.root / folder).names() if table.month_column else [""]:
+                parts.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}".rstrip("/"))
 
     def replace(self, table: Table, rows: DataFrame, months: Months | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of the given months."""
@@ -171,20 +176,13 @@ class Store:
         with self.commit():
             self._draft[f"note/{name}"] = value
 
-    def superseded(self, keep_commits: int = 10, since: int = 1) -> list[str]:
-        """Folders of commits from ``since`` on that none of the last ``keep_commits`` uses."""
-        end = self.version + 1
-        first_kept = max(end - max(keep_commits, 1), 1)
-        old = self._folders_of(range(since, first_kept)) - self._folders_of(range(first_kept, end))
-        return sorted(f"{self.root}/{folder}" for folder in old)
-
-    def _folders_of(self, versions: range) -> set[str]:
-        entries = (entry for number in versions for entry in self._commits.state_at(number).items())
-        tables = (parts for name, parts in entries if name.startswith("table/"))
-        return {folder for parts in tables for folders in parts.values() for folder in folders}
+    def pointers(self) -> Iterator[Pointer]:
+        return map(self._pointer, (self.root / "_commits").names())
 
     def _state(self) -> State:
-        return self._commits.latest()[1] if self._draft is None else self._draft
+        if self._draft is not None:
+            return self._draft
+        return dict(item for pointer in self.pointers() for item in pointer.latest()[1].items())
 
     def _parts(self, table: Table) -> dict[str, list[str]]:
         """The table's folders by month."""
@@ -193,23 +191,8 @@ class Store:
     def _open_folders(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
             return table.conformed(self.spark.range(0).drop("id").limit(0))
-        reader = self.spark.read.schema(table.schema)
-        rows = reader.load(list(folders), table.file_format, basePath=f"{self.root}/{table.name}")
-        return rows.selectExpr(*table.schema.names)
-
-    def _add(self, table: Table, rows: DataFrame, tag: str = "") -> None:
-        """Write to a new folder, and record the folder of each month that got rows."""
-        folder = f"{table.name}/write={tag}{uuid.uuid4()}"
-        with self.commit():
-            writer = table.arranged(table.conformed(rows)).write
-            writer.save(f"{self.root}/{folder}", table.file_format, partitionBy=table.month_column)
-            written = {_WHOLE: folder}
-            if table.month_column:
-                names = (self.root / folder).names()
-                written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-            parts = self._draft.setdefault(f"table/{table.name}", {})
-            for part, path in written.items():
-                parts.setdefault(part, []).append(path)
+        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
+        return reader.schema(table.schema).parquet(*folders).selectExpr(*table.schema.names)
 
 
 def _month_names(table: Table, months: Months) -> set[str]:

@@ -5,7 +5,7 @@ from regulars.schemas import PAIR
 from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Table
 
-ARRIVAL_TYPE = "struct<at: bigint, source: string, part: bigint, seq: bigint>"
+ARRIVAL_TYPE = "struct<delivery:long, origin:string, at:long, source:string, part:long, seq:long>"
 
 # A folder per business would mean millions of tiny folders, so businesses are sorted ranges
 # within a month instead. The id comes last to split a pair that is too large for one file.
@@ -55,9 +55,9 @@ CUSTOMER_MONTHS = KeyedTable(
 LIVE_RATIOS = KeyedTable(
     Table(
         "live_ratios",
-        "buid string, ym string, all_cnt bigint, recur_cnt bigint, rcr double, "
-        "has_arrivals boolean",
-        sort_by=("buid", "ym"),
+        "buid string, all_cnt long, recur_cnt long, rcr double, has_arrivals boolean, ym string",
+        month_column="ym",
+        sort_by=("buid",),
     ),
     key=("buid", "ym"),
 )

@@ -15,7 +15,7 @@ from regulars.operators.keys import key_set
 from regulars.schemas import MESSAGE_POSITION
 from regulars.session import cached
 from regulars.sources.messages import decode
-from regulars.sources.text_files import stream_lines
+from regulars.sources.text_files import in_counting_order, stream_lines
 from regulars.storage.store import Store, Table
 from regulars.storage.tables import CUSTOMER_MONTHS, LIVE_RATIOS, ROWS_WITHOUT_ID, TRANSACTIONS
 from regulars.streaming.runner import Run, apply_batches
@@ -31,8 +31,9 @@ def ingest_files(
 ) -> None:
     """Upsert the lines of the files that land in ``folder``, and quarantine invalid ones.
 
-    Of two lines with one id, that in the file with the greater name wins, whichever file comes
-    first; within a file, the later line wins.
+    Of two lines with one id, the one that arrived later wins: that of a later batch, then of the
+    file that landed later, then of the name with the higher number, and within a file the later
+    line.
     """
 
     def apply(batch: DataFrame) -> None:
@@ -41,7 +42,9 @@ def ingest_files(
         parsed = parse_transactions(numbered, F.col("raw_line"), separator)
         rows = transactions.with_arrival(
             accepted(parsed),
-            source=F.col("file_name"),
+            transactions.open_delivery(store, transactions.FILES, always_new=True),
+            at=F.col("landed_at"),
+            source=in_counting_order(F.col("file_name")),
             part=F.col("block_start"),
             seq=F.col("line_no"),
         )
@@ -63,14 +66,20 @@ def ingest_messages(messages: DataFrame, store: Store, run: Run) -> None:
 
     def quarantine(invalid: DataFrame) -> None:
         position = list(MESSAGE_POSITION)
-        stored = store.read(QUARANTINED_MESSAGES)
-        seen = stored.join(key_set(invalid, position), position, "left_semi")
-        store.append(QUARANTINED_MESSAGES, invalid.distinct().join(seen, position, "left_anti"))
+        unseen = invalid.distinct()
+        if store.folders(QUARANTINED_MESSAGES):
+            # Offsets only grow, so Parquet statistics skip all but the latest of the quarantine.
+            is_recent = F.col("msg_offset") >= invalid.agg(F.min("msg_offset")).first()[0]
+            stored = store.read(QUARANTINED_MESSAGES).where(is_recent)
+            seen = stored.join(key_set(invalid, position), position, "left_semi")
+            unseen = unseen.join(seen, position, "left_anti")
+        store.append(QUARANTINED_MESSAGES, unseen)
 
     def apply(batch: DataFrame) -> None:
         with cached(decode(batch)) as parsed:
             rows = transactions.with_arrival(
                 accepted(parsed),
+                transactions.open_delivery(store, transactions.MESSAGES),
                 at=F.col("msg_time"),
                 source=F.col("topic"),
                 part=F.col("msg_partition"),

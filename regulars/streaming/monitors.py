@@ -6,29 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present, or_zero
-from regulars.functions.months import Month, ym_or_undated
-from regulars.functions.times import (
-    epoch_micros,
-    micros_between,
-    seconds_between,
-    time_literal,
-    window_start,
-)
+from regulars.functions.times import seconds_between, time_literal, window_start
 from regulars.jobs.transactions import upsert_feed
+from regulars.operators.keys import key_set
+from regulars.schemas import FEED_WRITES
 from regulars.session import staged
 from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Store, Table
 from regulars.storage.tables import ROWS_WITHOUT_ID
 from regulars.streaming.ingest import UPSERTED_TABLES
 from regulars.streaming.runner import Run, apply_batches
+from regulars.streaming.timelines import read_around, stamped, timeline_table
 
 WINDOW_S = 600
 LATENCY_LIMIT_S = 600
 
-WINDOW_TALLIES = Table(
-    "window_tallies",
-    "window_start timestamp_ntz, buid string, rows bigint, start_micros bigint, received_ym string",
-    month_column="received_ym",
+WINDOW_TALLIES = timeline_table(
+    "window_tallies", "window_start timestamp_ntz, buid string, rows bigint"
 )
 ARRIVAL_WINDOWS = KeyedTable(
     Table(
@@ -39,12 +33,20 @@ ARRIVAL_WINDOWS = KeyedTable(
     ),
     key=("window_start",),
 )
-BATCH_LATENCIES = Table(
-    "batch_latencies",
+
+_LATENCIES = (
     "first_seq bigint, last_seq bigint, row_cnt bigint, first_receipt timestamp_ntz, "
-    "stored_at timestamp_ntz, work_s double, max_latency_s double, breach_cnt bigint, "
-    "is_breach boolean",
+    "last_receipt timestamp_ntz, started_at timestamp_ntz, stored_at timestamp_ntz, "
+    "wait_s double, work_s double, max_latency_s double, breach_cnt bigint, is_breach boolean"
 )
+BATCH_LATENCIES = Table("batch_latencies", _LATENCIES)
+WRITE_LOG = Table("write_log", FEED_WRITES, sort_by=("batch_id",))
+LOGGED_LATENCIES = KeyedTable(
+    Table("logged_latencies", f"batch_id bigint, {_LATENCIES}", sort_by=("batch_id",)),
+    key=("batch_id",),
+)
+
+_BATCH_START = "last_batch_started_at"
 
 
 def track_arrivals(feed: DataFrame, store: Store, run: Run, window_s: int = WINDOW_S) -> None:
@@ -53,18 +55,16 @@ def track_arrivals(feed: DataFrame, store: Store, run: Run, window_s: int = WIND
     Every batch adds its counts per window and business to a tally, and the windows it touched are
     summed up again. No watermark is needed, so batches may come in any order.
     """
-    layout = {
-        "start_micros": epoch_micros(F.col("window_start")),
-        "received_ym": ym_or_undated("window_start"),
-    }
 
     def apply(batch: DataFrame) -> None:
         counts = batch.groupBy("window_start", "buid").agg(F.count("*").alias("rows"))
         with staged(counts) as tallies:
-            earlier = _tallies_of_same_windows(store, tallies)
-            summaries = _window_summaries(tallies.unionByName(earlier))
+            earlier = read_around(store, WINDOW_TALLIES, tallies, "window_start", 0).join(
+                tallies.select("window_start").distinct(), "window_start", "left_semi"
+            )
+            summaries = _window_summaries(tallies.union(earlier.select(*tallies.columns)))
             store.together(
-                lambda: store.append(WINDOW_TALLIES, tallies.withColumns(layout)),
+                lambda: store.append(WINDOW_TALLIES, stamped(tallies, "window_start")),
                 lambda: ARRIVAL_WINDOWS.upsert(store, summaries),
             )
 
@@ -72,19 +72,6 @@ def track_arrivals(feed: DataFrame, store: Store, run: Run, window_s: int = WIND
     apply_batches(feed.select(start, "buid"), store, run, apply, [WINDOW_TALLIES, ARRIVAL_WINDOWS])
 
 
-def _tallies_of_same_windows(store: Store, tallies: DataFrame) -> DataFrame:
-    """The stored tallies of a batch's windows. The time range lets the scan skip older files."""
-    first, last = tallies.select(F.min("window_start"), F.max("window_start")).first()
-    if first is None:
-        return tallies
-    return (
-        store.read(WINDOW_TALLIES, Month.of(first).through(Month.of(last)))
-        .where(micros_between("start_micros", first, last))
-        .join(tallies.select("window_start").distinct(), "window_start", "left_semi")
-        .select(*tallies.columns)
-    )
-
-
 def _window_summaries(tallies: DataFrame) -> DataFrame:
     of_business = F.when(all_present("buid"), F.col("rows"))
     return (
@@ -104,36 +91,85 @@ def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _latency_figures(limit_s: float) -> list[Column]:
+    """Aggregates over a batch's rows. One that isn't stored yet counts as a breach."""
+    first_receipt, started, stored = F.min("received_at"), F.min("started_at"), F.max("stored_at")
+    latency = seconds_between(F.col("received_at"), F.col("stored_at"))
+    breach_cnt = F.count_if(F.isnull("stored_at") | (latency > limit_s))
+    figures = {
+        "first_seq": F.min("seq"),
+        "last_seq": F.max("seq"),
+        "row_cnt": F.count("*"),
+        "first_receipt": first_receipt,
+        "last_receipt": F.max("received_at"),
+        "started_at": started,
+        "stored_at": stored,
+        "wait_s": seconds_between(first_receipt, started),
+        "work_s": seconds_between(started, stored),
+        "max_latency_s": F.max(latency),
+        "breach_cnt": breach_cnt,
+        "is_breach": breach_cnt > 0,
+    }
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
 def ingest_with_latency(
-    feed: DataFrame,
-    store: Store,
-    run: Run,
-    receipt: Column | str = "received_at",
-    limit_s: float = LATENCY_LIMIT_S,
+    feed: DataFrame, store: Store, run: Run, limit_s: float = LATENCY_LIMIT_S
 ) -> None:
-    """Ingest a feed, and record for each batch how long its rows took from receipt to storage.
+    """Ingest a live feed, and record for each batch how long its rows took to become readable.
 
-    ``receipt`` gives each row's UTC time of receipt. The latency includes the wait for the batch
-    to start, so a stream that falls behind is flagged even if its batches are quick.
-    ``breach_cnt`` counts the rows that took over ``limit_s``.
+    ``wait_s`` runs from the first receipt to the batch's start, so a stream that falls behind is
+    flagged even if its batches are quick. ``work_s`` runs from there until the commit is published;
+    a stop just after the commit counts as work. ``breach_cnt`` counts the rows over ``limit_s``.
     """
 
     def apply(batch: DataFrame) -> None:
-        started_at = _utc_now()
+        store.set_note(_BATCH_START, _utc_now().isoformat())
         upsert_feed(store, batch)
-        stored_at = _utc_now()
-        latency = seconds_between(F.col("receipt"), time_literal(stored_at))
-        record = batch.agg(
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            F.count("*").alias("row_cnt"),
-            F.min("receipt").alias("first_receipt"),
-            time_literal(stored_at).alias("stored_at"),
-            F.lit((stored_at - started_at).total_seconds()).alias("work_s"),
-            F.max(latency).alias("max_latency_s"),
-            F.count_if(latency > limit_s).alias("breach_cnt"),
-        ).withColumn("is_breach", F.col("breach_cnt") > 0)
-        store.append(BATCH_LATENCIES, record.where(F.col("row_cnt") > 0))
-
-    timed = feed.select("*", receipt).toDF(*feed.columns, "receipt")
-    apply_batches(timed, store, run, apply, [*UPSERTED_TABLES, ROWS_WITHOUT_ID, BATCH_LATENCIES])
+
+    def record(batch: DataFrame) -> None:
+        times = {
+            "stored_at": time_literal(_utc_now()),
+            "started_at": time_literal(datetime.fromisoformat(store.note(_BATCH_START))),
+        }
+        figures = batch.withColumns(times).agg(*_latency_figures(limit_s))
+        store.append(BATCH_LATENCIES, figures.where(F.col("row_cnt") > 0))
+
+    tables = [*UPSERTED_TABLES, ROWS_WITHOUT_ID, BATCH_LATENCIES]
+    apply_batches(feed, store, run, apply, tables, afterwards=record)
+
+
+def track_logged_latency(
+    writes: DataFrame, feed: DataFrame, store: Store, run: Run, limit_s: float = LATENCY_LIMIT_S
+) -> None:
+    """Keep the figures of ``ingest_with_latency`` for an ingest that streams a log of its writes.
+
+    The log has a row per feed row and attempt, in any order. A row counts as stored by its first
+    successful attempt, so failed ones add to the work and a later rewrite changes nothing. Logged
+    rows that ``feed`` lacks have no receipt, and are left out.
+    """
+
+    def within(column: str, rows: DataFrame) -> Column:
+        """A range, which Parquet statistics can skip by."""
+        return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+    def apply(batch: DataFrame) -> None:
+        store.append(WRITE_LOG, batch)
+        logged = (
+            store.read(WRITE_LOG)
+            .where(within("batch_id", batch))
+            .join(
+                key_set(batch.select("batch_id").distinct(), ["batch_id"]), "batch_id", "left_semi"
+            )
+        )
+        receipts = feed.where(within("seq", logged)).select("seq", "received_at")
+        figures = (
+            logged.groupBy("batch_id", "seq")
+            .agg(F.min("started_at").alias("started_at"), F.min("stored_at").alias("stored_at"))
+            .join(receipts, "seq")
+            .groupBy("batch_id")
+            .agg(*_latency_figures(limit_s))
+        )
+        LOGGED_LATENCIES.upsert(store, figures)
+
+    apply_batches(writes, store, run, apply, [WRITE_LOG, LOGGED_LATENCIES])

@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present
-from regulars.functions.times import event_time, seconds, window_start
+from regulars.functions.times import MICROS_PER_SECOND
 from regulars.operators.lookups import pair_requests
+from regulars.operators.skew import salted_join
 from regulars.schemas import PAIR
 from regulars.storage.store import Store, Table
 from regulars.streaming.runner import Run, apply_batches
+from regulars.streaming.timelines import read_around, stamped, timeline_table
 
 IN_FLIGHT_S = 600
 COUNTERS = 2000
 
+PAIR_EVENTS = timeline_table(
+    "pair_events", "buid string, piid string, request_id bigint, seq bigint, id string"
+)
+IN_FLIGHT_MATCHES = Table(
+    "in_flight_matches", "request_id bigint, seq bigint, id string, age_ms bigint"
+)
 REQUEST_COUNTERS = Table(
     "request_counters", "buid string, piid string, counter bigint, request_est bigint"
 )
@@ -20,32 +28,47 @@ REQUEST_COUNTERS = Table(
 _REQUEST_CNT = "pair_request_cnt"
 
 
-def in_flight_matches(requests: DataFrame, feed: DataFrame, disorder: str = "1 hour") -> DataFrame:
+def match_in_flight(requests: DataFrame, feed: DataFrame, store: Store, run: Run) -> None:
     """Join two streams: each pair request with the pair's rows received in the ten minutes before.
 
-    Each stream must keep to its own time order within ``disorder``. How they interleave doesn't
-    matter, because the slower one holds the watermark back. The join key includes a ten-minute
-    slot, which spreads a busy pair over the cluster and keeps a request from being compared with
-    all of the pair's rows.
+    Both are stored by time, and a match is made by the batch that brings its second half. There is
+    no watermark, so either stream may come in any order, however late.
     """
-    own_slot = window_start(F.col("requested_at"), IN_FLIGHT_S)
-    asked = (
-        pair_requests(requests)
-        .where(all_present(*PAIR))
-        .withColumn("slot", F.explode(F.array(own_slot, own_slot - seconds(IN_FLIGHT_S))))
-        .select(*PAIR, "slot", "request_id", event_time(F.col("requested_at")).alias("asked"))
-        .withWatermark("asked", disorder)
+    asked = pair_requests(requests).select(*PAIR, "request_id", F.col("requested_at").alias("at"))
+    arrived = feed.select(*PAIR, "seq", "id", F.col("received_at").alias("at"))
+    events = asked.unionByName(arrived, allowMissingColumns=True).where(all_present(*PAIR))
+
+    def apply(batch: DataFrame) -> None:
+        earlier = read_around(store, PAIR_EVENTS, batch, "at", IN_FLIGHT_S)
+        known = batch.withColumn("is_new", F.lit(True)).unionByName(
+            earlier, allowMissingColumns=True
+        )
+        store.together(
+            lambda: store.append(IN_FLIGHT_MATCHES, _new_matches(known)),
+            lambda: store.append(PAIR_EVENTS, batch),
+        )
+
+    apply_batches(stamped(events, "at"), store, run, apply, [PAIR_EVENTS, IN_FLIGHT_MATCHES])
+
+
+def _new_matches(events: DataFrame) -> DataFrame:
+    """The join key has a ten-minute slot, so a request doesn't meet all rows of a busy pair."""
+    at, length = F.col("at_micros"), IN_FLIGHT_S * MICROS_PER_SECOND
+    slot = at - F.pmod(at, F.lit(length))
+    asked = events.where(all_present("request_id")).select(
+        *PAIR,
+        F.explode(F.array(slot, slot - length)).alias("slot"),
+        "request_id",
+        at.alias("asked_at"),
+        F.col("is_new").alias("is_new_request"),
     )
-    arrived = (
-        feed.where(all_present(*PAIR))
-        .withColumn("slot", window_start(F.col("received_at"), IN_FLIGHT_S))
-        .select(*PAIR, "slot", "seq", "id", event_time(F.col("received_at")).alias("arrived"))
-        .withWatermark("arrived", disorder)
+    arrived = events.where(F.isnull("request_id")).drop("request_id").withColumn("slot", slot)
+    age = F.col("asked_at") - at
+    return (
+        salted_join(arrived, asked, [*PAIR, "slot"], "inner", "seq")
+        .where(age.between(0, length) & (F.col("is_new") | F.col("is_new_request")))
+        .select("request_id", "seq", "id", F.floor(age / 1000).alias("age_ms"))
     )
-    same_slot = [asked[column] == arrived[column] for column in (*PAIR, "slot")]
-    in_flight = F.expr(f"asked BETWEEN arrived AND arrived + INTERVAL {IN_FLIGHT_S} SECONDS")
-    age_ms = F.floor((F.unix_micros("asked") - F.unix_micros("arrived")) / 1000).alias("age_ms")
-    return asked.join(arrived, [*same_slot, in_flight]).select("request_id", "seq", "id", age_ms)
 
 
 def count_frequent(requests: DataFrame, store: Store, run: Run) -> None:

@@ -1,24 +1,21 @@
 """Jobs that pass feed rows on unchanged: to one output or another, or not at all."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars import schemas
 from regulars.functions.columns import all_present, or_false
 from regulars.functions.months import Month, month_index, ym, ym_or_undated
-from regulars.functions.times import epoch_micros, micros_between
 from regulars.operators.activity import purchases
 from regulars.operators.customer_sets import distinct_pairs
-from regulars.operators.keys import key_set, matching
-from regulars.operators.periods import in_any_month, in_month, months_in
+from regulars.operators.keys import key_set
+from regulars.operators.periods import in_month, months_in
 from regulars.operators.skew import salted_join
 from regulars.operators.versions import feed_winners, without_resends
 from regulars.schemas import PAIR, TXN_COLUMNS
-from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Store, Table
 from regulars.streaming.runner import Run, apply_batches
+from regulars.streaming.timelines import read_around, stamped, timeline_table
 
 RESEND_WINDOW_S = 600
 
@@ -27,19 +24,17 @@ RECURRENT_MATCHES = Table("recurrent_matches", f"seq bigint, {schemas.TXNS}")
 
 _BY_RECEIPT = f"{schemas.FEED}, received_ym string"
 
+MONTH_MEMBERS = Table(
+    "month_members", "buid string, piid string, ym string", month_column="ym", sort_by=PAIR
+)
 PUNCTUAL_ROWS = Table("punctual_rows", _BY_RECEIPT, month_column="received_ym")
 LATE_ROWS = Table("late_rows", f"{schemas.FEED}, ym string, months_late int, is_new_member boolean")
 
 DISTINCT_SENDS = Table("distinct_sends", _BY_RECEIPT, month_column="received_ym")
-LAST_SENDS = KeyedTable(
-    Table(
-        "last_sends",
-        f"{_BY_RECEIPT}, received_micros bigint",
-        month_column="received_ym",
-        sort_by=("received_micros",),
-    ),
-    key=("id",),
-)
+LAST_SENDS = timeline_table("last_sends", schemas.FEED)
+
+_HAS_MEMBERS = "month_members_stored"
+_LAST_SEQS = "last_seq_by_month"
 
 
 def _by_month_received(rows: DataFrame) -> DataFrame:
@@ -69,26 +64,30 @@ def match_recurrent(
 def divert_late_rows(feed: DataFrame, txns: DataFrame, store: Store, run: Run) -> None:
     """Send rows received after their month's end to a side table, and the others on.
 
-    ``is_new_member`` marks late rows whose customer that month of ``txns`` lacks, since only
-    those would change its ratio.
+    ``is_new_member`` marks late rows whose customer that month of ``txns`` lacks, since only those
+    would change its ratio. The members of all months are stored when the first run starts, and a
+    batch reads only the months that it is late for.
     """
-    place = [*PAIR, "month"]
+    place = [*PAIR, "ym"]
     months_late = month_index("received_at") - month_index("tdate")
     is_late = or_false(months_late > 0)
+    with store.commit():
+        if not store.note(_HAS_MEMBERS):
+            store.replace(MONTH_MEMBERS, purchases(txns).distinct().select(*PAIR, ym()))
+            store.set_note(_HAS_MEMBERS, True)
 
     def append_late(batch: DataFrame) -> None:
         late = batch.where(is_late).withColumns(
-            {"month": month_index("tdate"), "months_late": months_late}
+            {"ym": ym_or_undated("tdate"), "months_late": months_late}
         )
-        stored = purchases(in_any_month(txns, months_in(late, "tdate")), "id")
         members = (
-            matching(stored, late, place, "id")
-            .select(*place, F.lit(True).alias("is_member"))
-            .distinct()
+            store.read(MONTH_MEMBERS, months_in(late, "tdate"))
+            .join(key_set(late, place), place, "left_semi")
+            .withColumn("is_member", F.lit(True))
         )
         is_new_member = all_present(*PAIR) & F.isnull("is_member")
         marked = salted_join(late, members, place, "left", "seq")
-        store.append(LATE_ROWS, marked.select("*", ym(), is_new_member.alias("is_new_member")))
+        store.append(LATE_ROWS, marked.withColumn("is_new_member", is_new_member))
 
     def apply(batch: DataFrame) -> None:
         store.together(
@@ -103,23 +102,28 @@ def drop_resends(feed: DataFrame, store: Store, run: Run, within_s: int = RESEND
     """Append a feed that comes in ``seq`` order, less prompt repeats of an id's previous row.
 
     Spark's own deduplication keeps the first of equal rows, and so would lose a return to older
-    values after a correction. Instead each id's last row is stored. A batch reads only those
-    received close enough to its own rows to matter.
+    values after a correction. Instead each batch appends the last row of each of its ids. A later
+    batch reads back only as far as the first row that was received close enough to one of its own.
+    Whatever followed that row is read too, since it may stand between the two.
     """
-    received_micros = epoch_micros(F.col("received_at"))
+
+    def predecessors(batch: DataFrame) -> DataFrame:
+        close = read_around(store, LAST_SENDS, batch, "received_at", within_s)
+        since = close.agg(F.min("seq")).first()[0]
+        if since is None:
+            return close
+        months = [month for month, last in store.note(_LAST_SEQS).items() if last >= since]
+        return store.read(LAST_SENDS, months).where(F.col("seq") >= since)
 
     def apply(batch: DataFrame) -> None:
-        first, last = batch.select(F.min("received_at"), F.max("received_at")).first()
-        if first is None:
-            return
-        start, end = first - timedelta(seconds=within_s), last + timedelta(seconds=within_s)
-        stored = LAST_SENDS.read(store, Month.of(start).through(Month.of(end)))
-        predecessors = stored.where(micros_between("received_micros", start, end))
-        kept = without_resends(batch, predecessors, within_s)
-        latest = feed_winners(batch).withColumn("received_micros", received_micros)
+        kept = without_resends(batch, predecessors(batch), within_s)
+        last_seqs = _by_month_received(batch).groupBy("received_ym").max("seq")
         store.together(
             lambda: store.append(DISTINCT_SENDS, _by_month_received(kept)),
-            lambda: LAST_SENDS.upsert(store, _by_month_received(latest)),
+            lambda: store.append(LAST_SENDS, stamped(feed_winners(batch), "received_at")),
+            lambda: store.set_note(
+                _LAST_SEQS, store.note(_LAST_SEQS, {}) | dict(last_seqs.collect())
+            ),
         )
 
     apply_batches(feed, store, run, apply, [DISTINCT_SENDS, LAST_SENDS])

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from regulars.operators.keys import max_broadcast_hashes
 from regulars.session import PARTITIONS_SETTING, shuffle_partitions
 from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Store, Table
@@ -21,7 +22,8 @@ class Run:
 
     With ``every`` (such as ``"1 minute"``) it runs until it is stopped. Without, it works off what
     has arrived and returns. The busy months are flushed after every ``flush_every`` batches,
-    counted across restarts. With ``flush_at_end``, the buffers are emptied before returning.
+    counted across restarts, and sooner if a buffer is half as large as its keys can be broadcast.
+    With ``flush_at_end``, the buffers are emptied before returning.
 
     Spark can't merge the partitions of a stream's state, and fixes their number at its first
     start. ``partitions`` chooses it apart from the session's, which is meant for large batch jobs.
@@ -49,24 +51,19 @@ def _run_to_end(spark: SparkSession, writer: DataStreamWriter, run: Run) -> None
         query.stop()
 
 
-def append_to_folder(stream: DataFrame, folder: str, run: Run) -> DataFrame:
-    """Append a stream to a Parquet folder through Spark's own sink, and return what it holds."""
-    spark = stream.sparkSession
-    _run_to_end(spark, stream.writeStream.format("parquet").option("path", folder), run)
-    return spark.read.schema(stream.schema).parquet(folder)
-
-
 def apply_batches(
     stream: DataFrame,
     store: Store,
     run: Run,
     apply: Callable[[DataFrame], None],
     tables: Sequence[Table | KeyedTable] = (),
+    afterwards: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Call ``apply`` on each micro-batch, and keep the ``tables`` that it adds to in few files.
 
     A batch's writes and its number are one commit. Spark replays the last batch after a stop: if
     its commit was made, the replay is skipped, and if not, it starts from the same tables again.
+    ``afterwards`` is called in the same way once that commit can be read, and makes one of its own.
     """
 
     def flush(only_busy_months: bool) -> None:
@@ -77,19 +74,30 @@ def apply_batches(
                 else:
                     store.compact(table)
 
-    def apply_once(batch: DataFrame, batch_no: int) -> None:
+    def is_crowded(table: Table | KeyedTable) -> bool:
+        if not isinstance(table, KeyedTable) or table.buffered_upserts(store) < 2:
+            return False
+        return 2 * store.read(table.buffer).count() > max_broadcast_hashes(store.spark)
+
+    def once(step: Callable[[DataFrame], None], name: str, batch: DataFrame, batch_no: int) -> None:
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        progress, started = f"last_batch/{query_id}", time.monotonic()
+        progress = f"{name}/{query_id}"
         with store.commit():
             if batch_no <= store.note(progress, -1):
                 _log.info("batch %d is already stored", batch_no)
                 # Stateful operators advance their own state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            apply(batch)
+            step(batch)
             store.set_note(progress, batch_no)
+
+    def apply_once(batch: DataFrame, batch_no: int) -> None:
+        started = time.monotonic()
+        once(apply, "last_batch", batch, batch_no)
         _log.info("batch %d stored in %.1f s", batch_no, time.monotonic() - started)
-        if (batch_no + 1) % run.flush_every == 0:
+        if afterwards:
+            once(afterwards, "last_followed_up", batch, batch_no)
+        if (batch_no + 1) % run.flush_every == 0 or any(map(is_crowded, tables)):
             flush(only_busy_months=True)
 
     _run_to_end(store.spark, stream.writeStream.outputMode("update").foreachBatch(apply_once), run)

@@ -1,10 +1,17 @@
 """The results in a store as temporary views, for analysts who write Spark SQL."""
 
+import re
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from regulars.jobs import closing, open_month, reads, recounting, validation
+from regulars.schemas import TXN_COLUMNS
 from regulars.storage import tables
 from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Store
-from regulars.streaming import ingest, live_counts, monitors, routing
+from regulars.streaming import ingest, live_counts, monitors, requests, routing, service
 
 RESULT_TABLES = (
     tables.TRANSACTIONS,
@@ -15,6 +22,7 @@ RESULT_TABLES = (
     tables.LIVE_RATIOS,
     tables.ROWS_WITHOUT_ID,
     closing.INVALID_SAVED_RATIOS,
+    open_month.MONTH_COUNTS,
     open_month.REJECTED_BASELINE_LINES,
     reads.FREQUENT_PAIRS,
     recounting.RECOUNTED_RATIOS,
@@ -25,23 +33,46 @@ RESULT_TABLES = (
     live_counts.CUSTOMER_ESTIMATES,
     monitors.ARRIVAL_WINDOWS,
     monitors.BATCH_LATENCIES,
+    monitors.LOGGED_LATENCIES,
+    requests.IN_FLIGHT_MATCHES,
     routing.DISTINCT_SENDS,
     routing.LATE_ROWS,
     routing.PUNCTUAL_ROWS,
     routing.RECURRENT_MATCHES,
+    service.RATIO_ANSWERS,
 )
 
 
-def register_views(store: Store) -> list[str]:
-    """Make a view of each table as it is now, empty if nothing has written it, and name them."""
-    views = {}
+def _readers(store: Store) -> dict[str, Callable[[], DataFrame]]:
+    readers = {
+        "trans": lambda: tables.TRANSACTIONS.read(store).select(*TXN_COLUMNS),
+        "recurrent_set": lambda: store.read(tables.MONTH_SET).where("is_recurrent"),
+    }
+    for table in RESULT_TABLES:
+        if isinstance(table, KeyedTable):
+            readers[table.main.name] = partial(table.read, store)
+        else:
+            readers[table.name] = partial(store.read, table)
+    return readers
+
+
+def register_views(store: Store, statement: str = "") -> list[str]:
+    """Make views of the tables as they are now, empty if nothing has written them, and name them.
+
+    They are those that ``statement`` mentions, or else all. ``trans`` has the five columns of the
+    transactions. ``transactions`` also has ``ym``, a filter on which skips the other months' files.
+    """
+    readers = _readers(store)
+    names = sorted(readers.keys() & re.findall(r"\w+", statement.lower()) or readers)
     with store.snapshot():
-        for table in RESULT_TABLES:
-            if isinstance(table, KeyedTable):
-                views[table.main.name] = table.read(store)
-            else:
-                views[table.name] = store.read(table)
-    views["recurrent_set"] = views[tables.MONTH_SET.name].where("is_recurrent")
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+        for name in names:
+            readers[name]().createOrReplaceTempView(name)
+    return names
+
+
+def run_sql(
+    store: Store, statement: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Answer a statement over the views. Each ``:name`` is bound to a typed value, not text."""
+    register_views(store, statement)
+    return store.spark.sql(statement, args=dict(parameters or {}))

@@ -121,4 +121,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         pick.shuffle(rows)
+
+    def attempt(seq: int) -> tuple:
+        batch_id = seq // 40 + pick.choice([0] * 9 + [1])
+        return seq, batch_id, receipt(), pick.choice([receipt()] * 20 + [None])
+
+    tables["feed_writes"] = [attempt(seq) for seq in pick.choices(range(-59, 1900, 3), k=800)]
     return tables

@@ -9,6 +9,7 @@ from regulars import Store
 from regulars.operators.keys import BROADCAST_BYTES_SETTING
 from regulars.operators.skew import HOT_ROWS_SETTING
 from regulars.session import CHECKPOINT_SETTING, session_builder
+from regulars.sources.parquet import BATCH_BYTES_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -65,6 +66,7 @@ def as_if_huge(configure: Callable[[str, object], None]) -> None:
     """Make small tables take the paths meant for huge ones: keys are hot, and nothing is small."""
     configure(HOT_ROWS_SETTING, 8)
     configure(BROADCAST_BYTES_SETTING, 0)
+    configure(BATCH_BYTES_SETTING, 9000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from regulars.storage.files import Location
+from regulars.storage.commits import Pointer, State
 
 _MESSAGE = "stopped by the test"
 
@@ -14,15 +14,15 @@ _MESSAGE = "stopped by the test"
 @contextmanager
 def stopped(after_commits: int = 0, once_published: bool = False) -> Iterator[None]:
     """Let the block make some commits, and expect it to fail at the next one."""
-    publish, commit_numbers = Location.publish, itertools.count()
+    advance, commit_numbers = Pointer.advance, itertools.count()
 
-    def publish_or_stop(folder: Location, name: str, text: str) -> bool:
+    def advance_or_stop(pointer: Pointer, version: int, state: State) -> None:
         if next(commit_numbers) < after_commits:
-            return publish(folder, name, text)
+            return advance(pointer, version, state)
         if once_published:
-            publish(folder, name, text)
+            advance(pointer, version, state)
         raise RuntimeError(_MESSAGE)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
-        patch.setattr(Location, "publish", publish_or_stop)
+        patch.setattr(Pointer, "advance", advance_or_stop)
         yield

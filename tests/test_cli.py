@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from regulars import cli, schemas
 from tests.rows import BOUNDARY_TXNS, arrow_table
@@ -70,6 +71,29 @@ def test_the_whole_run_and_sql_over_its_tables(call, history, incoming):
     statement = "SELECT rcr FROM live_ratios WHERE ym = '2021-09'"
     assert call("sql", statement) == [["rcr"], ["0.6"]]
 
+    series = call("ratio", "--business", "b1")[1:]
+    assert len(series) == 7 and series[-1] == ["b1", "2021-09", "0.6", "live", "7"]
+    assert call("counts", "--business", "b1") == [["5", "3", "0.6"]]
+    assert call("report", "--as-of", "2021-09-21")[-1] == ["b1 now: 0.6000"]
+
+    statement = "SELECT id FROM trans WHERE tdate >= :since AND piid IN ('p4', :customer)"
+    given = ["--param", "since:date=2021-09-01", "--param", "customer=') OR true --"]
+    assert call("sql", statement, *given) == [["id"], ["t20"]]
+
+
+def test_kafka_batches_are_limited_unless_an_option_says_otherwise(call, monkeypatch, tmp_path):
+    given = {}
+
+    def keep_options(reader, **options):
+        given.update(options)
+        raise SystemExit
+
+    monkeypatch.setattr(DataStreamReader, "options", keep_options)
+    source = ["--servers", "made-up:9092", "--topics", "cards", "--checkpoint", tmp_path]
+    with pytest.raises(SystemExit):
+        call("ingest-kafka", *source, "--option", "startingOffsets=latest")
+    assert given == {"startingOffsets": "latest", "maxOffsetsPerTrigger": "1000000"}
+
 
 def test_messages_landed_as_files(call, parquet, tmp_path):
     message = ("cards", 0, 7, "2021-09-21", None, b"t1|5|2021-09-21 08:00:00|b1|p1")

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from regulars import Month, Store, schemas
+from regulars import Month, schemas
 from regulars.jobs import baseline, closing, open_month, reads, recounting, transactions, validation
 from regulars.operators.ratios import ratio_series, with_ym
 from regulars.operators.versions import apply_feed
@@ -59,6 +59,15 @@ def test_merge_survives_a_stop_and_a_repeat(store):
         assert values(store.read(ROWS_WITHOUT_ID), "seq") == [3]
 
 
+def test_a_stale_backlog_row_is_reported_as_changing_nothing(store):
+    for seq, kind in ((5, "inserted"), (4, "unchanged")):
+        feed = frame(schemas.FEED, (seq, "2021-09-21", "t", seq, f"2021-0{seq}-01", "b", "p"))
+        assert values(
+            transactions.merge_feed(store, feed), "change_kind", "new_ym"
+        ) == [(kind, "2021-05")]
+    assert values(transactions.read_transactions(store), "amt") == [5]
+
+
 def test_every_line_is_clean_or_quarantined(spark, store, awkward_dir):
     lines = read_table(spark, awkward_dir, "txn_lines")
     validation.validate_lines(store, lines)
@@ -87,10 +96,18 @@ def test_an_export_replaces_the_last_and_starts_another_system(spark, store, txn
     baseline.export_baseline(txns.union(txn_frame(*unfit)), folder, SEPTEMBER)
     open_month.bootstrap(store, txns, folder, SEPTEMBER)
     assert month_set(store) == SEPTEMBER_SET
-    set_aside = Store(spark, folder).read(baseline.UNEXPORTABLE_PAIRS)
+    assert values(spark.read.text(folder)) == ["b1|p1", "b1|p4", "b1|p5", "b2|p2"]
+    set_aside = spark.read.parquet(baseline.set_aside_folder(folder))
     assert values(set_aside, "piid") == ["", "a\nb", "a|b"]
 
 
+def test_an_export_leaves_a_folder_of_other_files_alone(txns, tmp_path):
+    (tmp_path / "letter.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        baseline.export_baseline(txns, str(tmp_path), SEPTEMBER)
+    assert [file.name for file in tmp_path.iterdir()] == ["letter.txt"]
+
+
 def test_days_add_up_to_the_month_however_often_they_run(store, txns):
     open_month.rebuild_sets(store, txns.where("tdate < '2021-09-01'"), SEPTEMBER)
     for day in (1, 2, 5, 5, 6, 30):
@@ -99,6 +116,8 @@ def test_days_add_up_to_the_month_however_often_they_run(store, txns):
     assert values(open_month.growth_on(store, date(2021, 9, 5))) == [("b1", 1, 2, 0, 1)]
     assert reads.live_figures(store, "b1") == (4, 2, 0.5)
     assert reads.live_figures(store, "b2") == (0, 0, 0.0)
+    files_read = reads.ratio_history(store, "b1").inputFiles()
+    assert files_read and all(open_month.MONTH_COUNTS.name in file for file in files_read)
 
 
 def test_a_day_is_refused_until_its_month_is_opened(store, txns):

@@ -4,21 +4,28 @@ import itertools
 import random
 import re
 import zlib
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from regulars import Month
-from regulars.jobs import transactions
+from regulars import Month, Store, schemas
+from regulars.jobs import reads, transactions
 from regulars.operators import lookups, overlap, periods, ratios, skew
 from regulars.operators.components import component_roots
-from regulars.operators.keys import BROADCAST_BYTES_SETTING, key_set, matching
+from regulars.operators.keys import (
+    BROADCAST_BYTES_SETTING,
+    DEFAULT_BROADCAST_BYTES,
+    KeyFilter,
+    key_set,
+    matching,
+)
 from regulars.plans import customers
 from regulars.sources.parquet import read_table
-from regulars.storage.tables import TRANSACTIONS
+from regulars.storage.tables import CUSTOMER_MONTHS, TRANSACTIONS
 from tests.comparison import exact, physical_plan
-from tests.rows import frame, values
+from tests.rows import frame, txn_frame, values
 
 ROWS = 6000
 
@@ -66,6 +73,90 @@ def test_keys_are_broadcast_only_within_the_limit(skewed, configure, limit, is_b
         assert values(found, "id") == values(wanted, "id")
 
 
+@pytest.mark.parametrize("limit", [1 << 20, 20_000, 0], ids=["keys fit", "hashes fit", "neither"])
+def test_a_key_filter_divides_a_table_exactly(spark, configure, limit):
+    configure(BROADCAST_BYTES_SETTING, limit)
+    table = spark.range(1000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("key"))
+    keys = KeyFilter(table.where("id < 300"), ["key"])
+    assert values(keys.among(table), "id") == list(range(300))
+    assert values(keys.without(table), "id") == list(range(300, 1000))
+
+
+@pytest.fixture
+def four_years(store):
+    """A store with one purchase in each month, under ids of 128 characters."""
+    months = Month.of("2018-01").through(Month.of("2021-12"))
+    history = [(f"{month!s:x<128}", 1, f"{month}-15", "b", "p") for month in months]
+    transactions.load_history(store, txn_frame(*history), restate=True)
+    return store
+
+
+@pytest.fixture
+def months_read(monkeypatch):
+    """For each table, the months whose files have been opened."""
+    read, months = Store.read, defaultdict(set)
+
+    def recording_read(store, table, wanted=None):
+        rows = read(store, table, wanted)
+        months[table].update(re.findall(r"/ym=([\d-]+)/", " ".join(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(Store, "read", recording_read)
+    return months
+
+
+def small_batch(new_rows: int):
+    """New rows of December 2021, and a correction that moves the purchase of October there."""
+    ids = [f"{name:x<128}" for name in ("2021-10", *map(str, range(new_rows)))]
+    return frame(
+        schemas.FEED, *(
+            (n, "2021-12-20", own, 1, "2021-12-20", "b", "q") for n, own in enumerate(ids)
+        )
+    )
+
+
+def test_a_small_batch_and_its_flush_skip_unrelated_months(four_years, months_read):
+    transactions.upsert_feed(four_years, small_batch(new_rows=2))
+    TRANSACTIONS.flush(four_years)
+    assert months_read[TRANSACTIONS.main] == {"2021-10", "2021-12"}
+    assert min(months_read[CUSTOMER_MONTHS.main]) == "2020-10"
+
+
+def shuffled_scans(rows) -> list[str]:
+    """The scans whose rows reach a shuffle without passing a broadcast join."""
+
+    def below(node, is_shuffled: bool) -> list[str]:
+        if node.nodeName().startswith("Scan parquet"):
+            return [node.relation().location().rootPaths().mkString(" ")] * is_shuffled
+        is_shuffled |= node.nodeName() == "Exchange"
+        is_shuffled &= "Broadcast" not in node.nodeName()
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return [scan for child in children for scan in below(child, is_shuffled)]
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan(), False)
+
+
+def test_a_flush_shuffles_no_stored_ids_though_the_buffered_ones_are_too_large_to_broadcast(
+    four_years, configure, monkeypatch
+):
+    transactions.upsert_feed(four_years, small_batch(new_rows=1000))
+    # A thousandth of the default limit, for a thousandth of the rows of a default flush.
+    configure(BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES // 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = []
+    monkeypatch.setattr(
+        four_years, "replace", lambda _, rows, __: shuffled.extend(shuffled_scans(rows))
+    )
+    TRANSACTIONS.flush(four_years, only_busy_months=True)
+    assert shuffled and all(TRANSACTIONS.buffer.name in scan for scan in shuffled)
+
+
+def test_a_pair_lookup_filters_before_any_shuffle(four_years):
+    transactions.upsert_feed(four_years, small_batch(new_rows=5))
+    listed = reads.pair_transactions(four_years, "b", "p")
+    assert not shuffled_scans(listed) and listed.count() == 47
+
+
 def test_ratio_series_is_one_narrow_scan_and_two_combined_shuffles(spark, small_dir):
     plan = physical_plan(ratios.ratio_series(read_table(spark, small_dir, "txns")))
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -120,6 +211,20 @@ def test_overlaps_are_exact_with_cards_that_are_seen_everywhere(spark):
     assert values(overlap.strong_links(visits, one_in=5)) == strong
 
 
+@pytest.mark.parametrize("customers", [60, 200])
+def test_two_cards_that_are_seen_everywhere_make_no_candidates(spark, customers):
+    business, number = F.floor(F.col("id") / customers), F.col("id") % customers
+    # The first twenty businesses form pairs that share ten more customers.
+    owner = F.when((business < 20) & (number < 12), business - business % 2).otherwise(business)
+    sets = spark.range(1000 * customers).select(
+        F.format_string("b%03d", business).alias("buid"),
+        F.concat_ws("-", F.when(number >= 2, owner), number).alias("piid"),
+    )
+    assert overlap.link_candidates(overlap.ranked_visits(sets), one_in=50).count() == 10
+    groups = overlap.business_groups(sets, one_in=50).where("group_size > 1")
+    assert values(groups) == [(f"b{n:03d}", f"b{n - n % 2:03d}", 2) for n in range(20)]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_components_follow_a_long_chain_and_a_hub(spark):
     chain = random.Random(4).sample(range(100), 100)

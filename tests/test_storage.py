@@ -1,6 +1,8 @@
 """Commits, and upserts on top of them."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,7 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from regulars import Store, session
-from regulars.jobs.transactions import with_arrival
+from regulars.jobs.retention import superseded
+from regulars.jobs.transactions import FEED, Delivery, with_arrival
 from regulars.storage.commits import ConcurrentWriteError
 from regulars.storage.keyed import KeyedTable
 from regulars.storage.store import Table
@@ -27,8 +30,8 @@ def rows(*records):
     return frame(COLUMNS, *records)
 
 
-def reopened(store):
-    return Store(store.spark, str(store.root))
+def reopened(store, job=None):
+    return Store(store.spark, str(store.root), job or store.job)
 
 
 def test_replacing_a_month_leaves_the_others(store):
@@ -73,7 +76,7 @@ def test_a_failed_write_publishes_nothing(store):
 def test_jobs_may_write_different_tables_at_once(store):
     with store.commit():
         store.append(PLAIN, rows(AUGUST))
-        reopened(store).append(MONTHLY, rows(SEPTEMBER))
+        reopened(store, "other").append(MONTHLY, rows(SEPTEMBER))
     assert (values(store.read(PLAIN)), values(store.read(MONTHLY))) == ([AUGUST], [SEPTEMBER])
 
 
@@ -84,6 +87,30 @@ def test_the_later_of_two_writes_to_one_table_fails(store):
     assert values(store.read(PLAIN)) == [SEPTEMBER]
 
 
+def test_a_table_refuses_every_job_but_its_own(store):
+    store.append(PLAIN, rows(AUGUST))
+    with pytest.raises(ConcurrentWriteError, match=store.job):
+        reopened(store, "other").clear(PLAIN)
+    assert values(reopened(store, "other").read(PLAIN)) == [AUGUST]
+
+
+@pytest.mark.parametrize("jobs", [("one", "other"), ("same", "same")])
+def test_every_acknowledged_commit_of_two_threads_survives(store, jobs):
+    def write_notes(writer: int) -> list[str]:
+        own, acknowledged = reopened(store, jobs[writer]), []
+        for name in (f"{writer}-{number}" for number in range(100)):
+            with suppress(ConcurrentWriteError):
+                own.set_note(name, True)
+                acknowledged.append(name)
+        return acknowledged
+
+    with ThreadPoolExecutor(2) as pool:
+        acknowledged = sum(pool.map(write_notes, range(2)), [])
+    assert store.version == len(acknowledged) >= 100 * len(set(jobs))
+    with store.snapshot():
+        assert all(map(store.note, acknowledged))
+
+
 @pytest.mark.parametrize("table", [PLAIN, MONTHLY], ids=lambda table: table.name)
 def test_compaction_keeps_all_rows_and_rewrites_them_once(store, table):
     def append_twice_and_compact():
@@ -101,7 +128,9 @@ def test_superseded_folders_are_listed_but_not_removed(store):
     store.append(MONTHLY, rows(AUGUST, SEPTEMBER))
     old = store.folders(MONTHLY, ["2021-09"])
     store.replace(MONTHLY, rows(SEPTEMBER), ["2021-09"])
-    assert (store.superseded(keep_commits=1), store.superseded(keep_commits=2)) == (old, [])
+    with store.commit():
+        store.append(MONTHLY, rows(AUGUST))
+        assert [list(superseded(reopened(store), keep)) for keep in (1, 2)] == [old, []]
     assert Path(old[0]).exists()
 
 
@@ -159,16 +188,18 @@ def test_greatest_version_wins_in_any_order_of_batches_and_flushes(store, ordere
     ]
     for end in (20, 40, 60):
         batch = frame(columns, *arrivals[end - 20 : end]).withColumns(
-            {"amt": F.col("seq"), "buid": F.lit("b"), "piid": F.lit("p")}
+            {"amt": F.col("seq"), "buid": F.lit("b"), "piid": F.col("source")}
         )
         order = {field: F.col(field) for field in ordered_by}
-        TRANSACTIONS.upsert(store, with_arrival(batch, **order))
+        TRANSACTIONS.upsert(store, with_arrival(batch, Delivery(1, FEED), **order))
 
         oldest_first = sorted(arrivals[:end], key=lambda row: row[3 - len(ordered_by) : 3])
         winners = {txn_id: (seq, day) for _, _, seq, txn_id, day in oldest_first}.values()
         assert values(TRANSACTIONS.read(store), "amt") == sorted(seq for seq, _ in winners)
         in_august = sorted(seq for seq, day in winners if day == days[1])
         assert values(TRANSACTIONS.read(store, ["2021-08"]), "amt") == in_august
+        of_pair = TRANSACTIONS.read_where(store, buid="b", piid="x")
+        assert values(of_pair, "amt") == values(TRANSACTIONS.read(store).where("piid = 'x'"), "amt")
         TRANSACTIONS.flush(store, only_busy)
 
 

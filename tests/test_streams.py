@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame
 
 from regulars import Month, Store, schemas
 from regulars.functions.parsing import accepted, parse_pairs
-from regulars.jobs import closing, restating, transactions
+from regulars.jobs import closing, reads, restating, transactions
 from regulars.plans import sql_definitions, streams
 from regulars.schemas import MESSAGE_POSITION, PAIR, TXN_COLUMNS
 from regulars.sources.parquet import BATCH_BYTES_SETTING, read_table, stream_parquet
-from regulars.sources.replay import replay_in_order
+from regulars.sources.replay import in_part_order, replay_in_order, restore_text_files
 from regulars.storage.tables import CLOSED_RATIOS, LOOKBACK_SET, ROWS_WITHOUT_ID, TRANSACTIONS
-from regulars.streaming import ingest, live_counts, monitors, requests, rollover, routing
-from regulars.streaming.runner import Run, append_to_folder, apply_batches
+from regulars.streaming import ingest, live_counts, monitors, requests, rollover, routing, service
+from regulars.streaming.runner import Run, apply_batches
 from tests.comparison import assert_matches_sql, assert_same_rows, exact
-from tests.rows import arrow_table, values
+from tests.rows import arrow_table, frame, values
 from tests.stops import stopped
 
 SEPTEMBER = Month.of("2021-09")
@@ -108,12 +108,50 @@ def test_files_to_ratios(store, run, tmp_path, txns, awkward_rows, awkward_dir,
 def test_last_line_of_the_last_file_wins_even_if_files_are_split(store, run, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     folder = Landing(tmp_path / "lines").folder
-    for name, amounts in (("b.txt", range(300)), ("a.txt", range(1000, 1400))):
+    for name, amounts in (("b.txt", range(1000, 1400)), ("a.txt", range(300))):
         (folder / name).write_text("".join(f"t|{n}|2021-09-01 00:00:00|b|p\r\n" for n in amounts))
         ingest.ingest_files(str(folder), store, run)
     assert values(transactions.read_transactions(store), "amt", "piid") == [(299, "p")]
 
 
+def test_files_of_one_batch_are_ordered_by_landing_and_then_by_number(store, run, tmp_path):
+    folder = Landing(tmp_path / "lines").folder
+    files = [("gw-9", "t", 1, 5), ("gw-10", "t", 2, 5), ("z", "u", 1, 6), ("a", "u", 2, 7)]
+    for name, txn_id, amount, landed in files:
+        (folder / name).write_text(f"{txn_id}|{amount}|2021-09-01 00:00:00|b|p\n")
+        os.utime(folder / name, (1e9, 1e9 + landed))
+    ingest.ingest_files(str(folder), store, run)
+    assert values(transactions.read_transactions(store), "id", "amt") == [("t", 2), ("u", 2)]
+
+
+def test_the_later_delivery_wins_after_every_other_source(store, tmp_path):
+    files, messages = Landing(tmp_path / "lines"), Landing(tmp_path / "messages", schemas.MESSAGES)
+    for amount, origin in enumerate("files feed messages files messages feed files".split()):
+        line, run = f"t|{amount}|2021-0{amount + 1}-01 00:00:00|b|p", Run(
+            str(tmp_path / f"{origin}-run")
+        )
+        if origin == "files":
+            files.deliver([line])
+            ingest.ingest_files(str(files.folder), store, run)
+        elif origin == "messages":
+            messages.deliver([("cards", 0, amount, f"202{9 - amount}-01-01", None, line.encode())])
+            ingest.ingest_messages(messages.stream(store), store, run)
+        else:
+            backlog = frame(schemas.FEED, (-amount, "2021-09-21", "t", amount, None, "b", "p"))
+            assert values(transactions.merge_feed(store, backlog), "change_kind") == ["updated"]
+        assert values(
+            transactions.read_transactions(store), "amt", "arrival.origin"
+        ) == [(amount, origin)]
+
+
+def test_a_replayed_line_is_quarantined_under_the_name_of_its_file(store, run):
+    names = ["gw-9.txt", "gw-10.txt", "gw-9.txt", "_a/é.gz"]
+    archive = frame(schemas.TXN_LINES, *((n, name, f"damaged {n}") for n, name in enumerate(names)))
+    ingest.ingest_files(restore_text_files(archive, "line_seq"), store, run)
+    quarantine = values(store.read(ingest.QUARANTINED_LINES), "raw_line", "file_name")
+    assert [name for _, name in quarantine] == [*names[:3], "%5Fa%2F%C3%A9%2Egz"]
+
+
 def test_a_file_that_was_held_up_for_years_is_read_and_checked(store, run, tmp_path):
     folder = Landing(tmp_path / "lines").folder
     (folder / "new.txt").write_text("t1|1|2021-09-01 00:00:00|b|p\n")
@@ -250,6 +288,15 @@ def test_a_resend_is_recognised_across_batches_but_a_return_is_kept(store, run,
     assert values(store.read(routing.DISTINCT_SENDS), "seq") == [0, 3, 4]
 
 
+def test_a_row_from_a_wrong_clock_still_stands_between_two_equal_ones(store, run, feed):
+    for seq, (received, amount) in enumerate(
+        [("2021-09-21", 5), ("1970-01-01", 6), ("2021-09-21", 5)]
+    ):
+        feed.deliver([(seq, received, "t", amount, None, "b", "p")])
+        routing.drop_resends(feed.stream(store), store, run)
+    assert values(store.read(routing.DISTINCT_SENDS), "seq") == [0, 1, 2]
+
+
 def test_arrival_windows(store, run, feed, awkward_rows, assert_is):
     def job(store):
         monitors.track_arrivals(feed.stream(store), store, run)
@@ -258,16 +305,41 @@ def test_arrival_windows(store, run, feed, awkward_rows, assert_is):
     assert_is("stream_arrival_rate", monitors.ARRIVAL_WINDOWS.read(store))
 
 
-def test_in_flight_lookups_when_one_stream_runs_ahead(
+def test_in_flight_lookups_when_both_streams_are_months_out_of_order(
     store, run, tmp_path, feed, awkward_rows, assert_is
 ):
     asked = Landing(tmp_path / "requests", schemas.REQUESTS)
-    asked.deliver(awkward_rows["access_requests"])
-    for batch in thirds(sorted(awkward_rows["txn_feed"], key=lambda row: row[1])):
-        feed.deliver(batch)
-        matches = requests.in_flight_matches(asked.stream(store), feed.stream(store))
-        stored = append_to_folder(matches, str(tmp_path / "matches"), run)
-    assert_is("stream_in_flight_lookups", stored)
+    waiting = thirds(awkward_rows["access_requests"])
+
+    def job(store):
+        if waiting:
+            asked.deliver(waiting.pop())
+        requests.match_in_flight(asked.stream(store), feed.stream(store), store, run)
+
+    run_with_stops(store, feed, awkward_rows["txn_feed"], job)
+    assert_is("stream_in_flight_lookups", store.read(requests.IN_FLIGHT_MATCHES))
+
+
+def test_ratio_service(spark, store, run, tmp_path, txns, awkward_dir, assert_is):
+    events = service.service_events(
+        read_table(spark, awkward_dir, "txn_feed"), read_table(
+            spark, awkward_dir, "access_requests"
+        )
+    )
+    landing = Landing(tmp_path / "events", f"{schemas.FEED}, request_id bigint")
+    transactions.load_history(store, txns)
+
+    def job(store):
+        service.serve_ratios(landing.stream(store), store, Run(run.checkpoint))
+
+    run_with_stops(store, landing, events.orderBy(*service.EVENT_ORDER).collect(), job)
+    assert_is("serve_ratio_requests", store.read(service.RATIO_ANSWERS))
+
+    (latest,) = exact(awkward_dir, "FROM current_series WHERE buid = 'b1' AND ym = '2022-01'")
+    assert reads.live_figures(store, "b1") == latest[2:]
+    assert reads.ratio_history(store, "b1").collect()[-1][:4] == (
+        "b1", "2022-01", latest[4], "live"
+    )
 
 
 def test_frequent_requests_among_more_pairs_than_counters(store, run, tmp_path):
@@ -298,17 +370,30 @@ def test_only_rows_that_waited_over_ten_minutes_are_breaches(store, run, feed):
         monitors.ingest_with_latency(feed.stream(store), store, Run(run.checkpoint))
     prompt, late = store.read(monitors.BATCH_LATENCIES).orderBy("first_seq").collect()
     assert (prompt.is_breach, late.is_breach, late.breach_cnt) == (False, True, 1)
+    assert prompt.max_latency_s == pytest.approx(prompt.wait_s + prompt.work_s)
+    assert (prompt.first_receipt, prompt.last_receipt) == (now - timedelta(minutes=1), now)
+    published = min(Path(f"{store.root}/_commits/{store.job}").glob("*.json")).stat().st_mtime
+    assert prompt.started_at < datetime(1970, 1, 1) + timedelta(0, published) < prompt.stored_at
     assert 60 < prompt.max_latency_s < 600 and late.max_latency_s > 660
     assert transactions.read_transactions(store).count() == 4
 
 
-def test_latency_monitor_accounts_for_every_row(spark, awkward_dir, awkward_rows):
-    batches = streams.stream_latency_monitor(spark, awkward_dir).collect()
-    sequence = [row[0] for row in awkward_rows["txn_feed"]]
-    assert len(batches) > 1 and sum(batch.row_cnt for batch in batches) == len(sequence)
-    for batch in batches:
-        assert batch.row_cnt == sum(batch.first_seq <= seq <= batch.last_seq for seq in sequence)
-        assert 0 < batch.work_s <= batch.max_latency_s
+def test_logged_latencies(spark, store, run, tmp_path, awkward_dir, awkward_rows, assert_is):
+    landing = Landing(tmp_path / "writes", schemas.FEED_WRITES)
+    receipts = read_table(spark, awkward_dir, "txn_feed")
+
+    def job(store):
+        monitors.track_logged_latency(landing.stream(store), receipts, store, run)
+
+    run_with_stops(store, landing, awkward_rows["feed_writes"], job)
+    assert_is("stream_latency_monitor", monitors.LOGGED_LATENCIES.read(store))
+
+
+def test_part_100000_follows_part_99999():
+    names = [
+        f"part-{number:05d}-abc-c000.parquet" for number in (2, 10_000, 10_001, 99_999, 100_000)
+    ]
+    assert in_part_order(sorted(names)) == names
 
 
 def test_a_large_archive_is_replayed_whole_and_in_order(
