@@ -47,7 +47,6 @@ def round_balanced(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
 
 def _move(block: pa.Table) -> pa.Table:
     """Fly one block, and land it if it is all that is left of its stratum."""
-    # Large units go first, so that the landing mostly has small ones to round.
     block = block.sort_by([("size", "descending"), ("draw", "ascending")])
     sizes = block["size"].to_numpy()
     fractions, wholes = np.modf(block["copies"].to_numpy())
@@ -60,29 +59,35 @@ def _move(block: pa.Table) -> pa.Table:
 
 
 def flight(probabilities: np.ndarray, sizes: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """Move all but two probabilities to 0 or 1, three units at a time."""
-    moved, size = probabilities.tolist(), sizes.tolist()
-    open_units: list[int] = []
-    for unit, coin in enumerate(chance.random(len(moved)).tolist()):
-        if _SETTLED < moved[unit] < 1 - _SETTLED:
-            open_units.append(unit)
-        if len(open_units) <= CONSTRAINTS:
-            continue
-        a, b, c = (size[i] for i in open_units)
-        # The cross product of (1, 1, 1) and the sizes changes neither total.
-        null_vector = (1, -1, 0) if a == b == c else (b - c, c - a, a - b)
-        direction = [(i, u) for i, u in zip(open_units, null_vector) if u]
-        forward = min(((u > 0) - moved[i]) / u for i, u in direction)
-        backward = min((moved[i] - (u < 0)) / u for i, u in direction)
-        step = forward if coin * (forward + backward) < backward else -backward
-        for i, u in direction:
-            moved[i] += step * u
-        open_units = [i for i in open_units if _SETTLED < moved[i] < 1 - _SETTLED]
+    """Move all but two probabilities to 0 or 1. Each move settles at least one unit.
+
+    The first open unit moves most, and all others make up for it. So with the largest units first,
+    even an outsize one is settled in flight, and the landing has only small ones to round.
+    """
+    moved = probabilities.astype(float)
+    while len(units := np.flatnonzero((moved > _SETTLED) & (moved < 1 - _SETTLED))) > CONSTRAINTS:
+        direction, own = _null_direction(sizes[units]), moved[units]
+        forward = 1 / np.max(direction / ((direction > 0) - own))
+        backward = 1 / np.max(direction / (own - (direction < 0)))
+        step = forward if chance.random() * (forward + backward) < backward else -backward
+        moved[units] += step * direction
     result = np.round(moved)
-    result[open_units] = [moved[i] for i in open_units]
+    result[units] = moved[units]
     return result
 
 
+def _null_direction(sizes: np.ndarray) -> np.ndarray:
+    """The first unit's axis, projected onto the moves that change neither total.
+
+    Nothing is left of it if all other units have one size. The last unit's axis serves then.
+    """
+    lead = 0 if np.ptp(sizes[1:]) else -1
+    spread = sizes - sizes.mean()
+    direction = -1 / len(sizes) - spread * spread[lead] / (spread @ spread or 1)
+    direction[lead] += 1
+    return direction
+
+
 def landing(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Round what a flight left, in the way nearest to the total size and then to the count."""
     left = np.flatnonzero(probabilities % 1)

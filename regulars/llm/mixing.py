@@ -36,7 +36,7 @@ def plan_mix(
     total_share: float = 1.0,
     max_copies: int = 2,
     seed: int = 0,
-    block_rows: int = 4096,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """Decide how often the mix takes each distinct row.
 

@@ -13,7 +13,7 @@ COLUMN_TYPES = {
         "source": "string",
         "n_chars": "long",
     },
-    "labels": {"doc_id": "long", "quality": "int", "toxic": "int"},
+    "labels": {"doc_id": "long", "quality": "int"},
     "embeddings": {"vec_id": "long", "embedding": "array<double>"},
     "pages": {"page_id": "long", "url": "string", "html": "string"},
 }

@@ -61,6 +61,13 @@ def test_flight_keeps_every_expectation():
     assert np.mean(flights, axis=0) == pytest.approx(probabilities, abs=0.03)
 
 
+def test_an_outsize_unit_is_settled_in_flight():
+    sizes = np.array([2000, *range(400, 0, -4)])
+    for seed in range(20):
+        flown = flight(np.full(len(sizes), 0.4), sizes, np.random.default_rng(seed))
+        assert abs((landing(flown, sizes) - 0.4) @ sizes) <= 200
+
+
 def test_landing_takes_the_rounding_nearest_in_size():
     assert landing(np.array([1, 0.45, 0, 0.4]), np.array([5, 100, 5, 60])).tolist() == [1, 0, 0, 1]
 
