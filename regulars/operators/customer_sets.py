@@ -13,6 +13,7 @@ from regulars.operators.activity import business_rows, pair_timeline, purchases
 from regulars.operators.periods import in_lookback, in_month, in_months
 from regulars.operators.skew import salted_join
 from regulars.schemas import PAIR
+from regulars.session import materialize
 
 
 def active_businesses(txns: DataFrame, month: Month) -> DataFrame:
@@ -155,6 +156,7 @@ def set_shards(customers: DataFrame, shard_size: int) -> DataFrame:
 
     A customer is in shard ``crc32(piid) % shard_cnt``, which any client can compute.
     """
+    customers = materialize(customers)
     sizes = customers.groupBy("buid").agg(F.count("*").alias("size"))
     shard_cnt = F.ceil(F.col("size") / shard_size).cast("int").alias("shard_cnt")
     sized = salted_join(customers, sizes.select("buid", shard_cnt), ["buid"], "inner", "piid")

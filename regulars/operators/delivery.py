@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present
 from regulars.functions.months import month_index
-from regulars.functions.parsing import accepted, parse_transactions
+from regulars.functions.parsing import SEPARATOR, accepted, parse_transactions
 from regulars.functions.times import seconds_between
 from regulars.operators import skew
 from regulars.operators.versions import txn_values
@@ -16,8 +16,10 @@ def file_report(lines: DataFrame) -> DataFrame:
     """Per file, its lines as rejected, first of their id, sent again, or corrections."""
     valid = accepted(parse_transactions(lines, F.col("raw_line"))).drop("raw_line")
     scans = {"before": skew.previous(txn_values())}
+    # Hot ids are sought in the lines' first fields, so that the lines are parsed only once.
+    ids = lines.select(F.substring_index("raw_line", SEPARATOR, 1).alias("id"))
     kinds = (
-        skew.scan_groups(valid, ["id"], ["line_seq"], scans)
+        skew.scan_groups(valid, ["id"], ["line_seq"], scans, skew.find_hot_keys(ids, ["id"]))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("valid_cnt"),
