@@ -9,6 +9,7 @@ from regulars.session import materialize
 
 KEY_TYPE = "struct<unnamed:boolean,id:bigint,digest:bigint>"
 _REPEATS_AT_ONCE = 1 << 16
+_DRAWS = 1 << 62
 
 
 def document_key(*more: Column) -> Column:
@@ -81,5 +82,11 @@ def take_rows(docs: DataFrame, choices: DataFrame) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, column: str, size: int) -> DataFrame:
-    """At most ``size`` rows, picked by a hash of ``column``, so the same ones on every run."""
-    return rows.orderBy(F.xxhash64(F.lit("sample"), column)).limit(size)
+    """At most ``size`` rows, picked by a hash of the unique ``column``, so the same on every run.
+
+    Rows whose hash is too large to stand a chance go first. Otherwise every task would send its own
+    ``size`` best to one place.
+    """
+    draw = F.pmod(F.xxhash64(F.lit("sample"), column), F.lit(_DRAWS))
+    share = min(1, (2 * size + 50) / max(rows.count(), 1))
+    return rows.where(draw < int(share * _DRAWS)).orderBy(draw).limit(size)
