@@ -165,7 +165,7 @@ class Store:
                     loose += [f"{self.root}/{folder}" for folder in appended]
                     folders[:] = [folder for folder in folders if _COMPACTED in folder]
             if loose:
-                self._add(table, self._open(table, tuple(loose)).hint("rebalance"), _COMPACTED)
+                self.append(table, self._open(table, tuple(loose)).hint("rebalance"), _COMPACTED)
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that was committed with the tables, such as the last closed month."""
