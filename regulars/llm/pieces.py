@@ -4,31 +4,26 @@ The ``sentencepiece`` package only supplies the model's pieces and normalises th
 operators work row by row, without a shuffle, so ties and repeated rows need no rule.
 """
 
-import math
 import os
-import re
 from array import array
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.llm.batches import bounded_ranges
-from regulars.llm.expressions import let
+from regulars.llm.batches import bounded_ranges, text_slices
 from regulars.llm.rows import with_fields
-from regulars.llm.vocabulary import NO_PIECE, SPACE_SIGN, Vocabulary
+from regulars.llm.vocabulary import SPACE_SIGN, Vocabulary
+from regulars.llm.viterbi import Viterbi
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SPACED_WORD = re.compile(" *[^ ]+| +")
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 64
-_REMEMBERED_STEPS = 1 << 17
-_DECODED_AT_ONCE = 1 << 18
+_ENCODED_BYTES = 1 << 20
+_DECODED_IDS = 1 << 18
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
@@ -39,71 +34,6 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
         return Vocabulary(model.read())
 
 
-def stream_ids(
-    chars: Iterable[str], vocabulary: Vocabulary, step_score: Callable[[int, int], float]
-) -> Iterator[int]:
-    """The ids of the best path through normalised text, each as soon as it is certain.
-
-    ``window`` is the text that a piece may still begin with, and ``totals`` has the best scores of
-    the boundaries in it, so both are bounded by the longest piece. ``trail`` has the backpointer of
-    every boundary since the last commit. Once it outgrows the window, the paths that end in the
-    window are followed back, and all that lies before the boundary where they meet is committed.
-    Of equally good paths, the one with the longer last piece wins.
-    """
-    endings = vocabulary.endings
-    window, totals = "", deque([0.0], vocabulary.longest)
-    trail = [(NO_PIECE, 0, "")]
-    look_at = vocabulary.longest
-    for char in chars:
-        window += char
-        while window not in endings:
-            window = window[1:]
-        best, step = -math.inf, None
-        for piece, length in endings[window]:
-            total = totals[-length] + step_score(trail[-length][0], piece)
-            if total > best:
-                best, step = total, (piece, length, char)
-                if vocabulary.is_bpe:
-                    break
-        if char not in vocabulary.ids and totals[-1] + vocabulary.unknown_score > best:
-            best, step = totals[-1] + vocabulary.unknown_score, (NO_PIECE, 1, char)
-        totals.append(best)
-        trail.append(step)
-        if len(trail) > look_at:
-            meeting = _meeting_point(trail, len(window))
-            yield from _path_ids(trail, meeting, vocabulary)
-            del trail[:meeting]
-            # Paths that stay apart for long are looked at ever less often, to keep the time linear.
-            look_at = max(vocabulary.longest, 2 * len(trail))
-    yield from _path_ids(trail, len(trail) - 1, vocabulary)
-
-
-def _meeting_point(trail: list[tuple[int, int, str]], window_length: int) -> int:
-    """The last boundary that the best paths to all boundaries of the window pass through."""
-    boundary = len(trail) - 1
-    survivors = set(range(boundary - window_length, boundary + 1))
-    while len(survivors) > 1:
-        if boundary in survivors:
-            survivors.remove(boundary)
-            survivors.add(boundary - trail[boundary][1])
-        boundary -= 1
-    return survivors.pop()
-
-
-def _path_ids(trail: list[tuple[int, int, str]], boundary: int, vocabulary: Vocabulary) -> list[int]:
-    backwards = []
-    while boundary:
-        piece, length, char = trail[boundary]
-        boundary -= length
-        if piece != NO_PIECE:
-            backwards.append(piece)
-        elif vocabulary.byte_ids:
-            backwards += [vocabulary.byte_ids[byte] for byte in reversed(char.encode())]
-        elif trail[boundary][:2] != (NO_PIECE, 1):
-            backwards.append(vocabulary.unknown_id)
-    return backwards[::-1]
-
-
 class _Encoder(dict):
     """Encodes texts, and is a bounded memory of the ids of their words, as packed integers.
 
@@ -111,41 +41,66 @@ class _Encoder(dict):
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
         self.normalize = vocabulary.processor().normalize
-        self.step_score = lru_cache(_REMEMBERED_STEPS)(vocabulary.step_score)
+        self.words = vocabulary.word_pattern.findall
+        self.search = Viterbi(vocabulary)
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", stream_ids(word, self.vocabulary, self.step_score)).tobytes()
+        ids = array("i", self.search.stream_ids(word)).tobytes()
         if len(word) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, is_null: pa.Array) -> pa.ListArray:
         ids, offsets = array("i"), [0]
-        for value in texts.fill_null("").cast(pa.large_binary()):
-            text = self.normalize(value.as_py().decode(errors="replace")).replace(SPACE_SIGN, " ")
-            stretches = _SPACED_WORD.findall(text) if self.vocabulary.words_are_separate else [text]
-            ids.frombytes(b"".join(map(self.__getitem__, stretches)))
+        for raw in texts.cast(pa.binary()).to_pylist():
+            text = self.normalize(raw.decode(errors="replace")).replace(SPACE_SIGN, " ")
+            ids.frombytes(b"".join(map(self.__getitem__, self.words(text))))
             offsets.append(len(ids))
         values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
-        return pa.ListArray.from_arrays(offsets, values, mask=texts.is_null())
+        return pa.ListArray.from_arrays(offsets, values, mask=is_null)
+
+
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary):
+        self.surfaces = pa.array(vocabulary.surfaces(), pa.binary())
+        self.unknown_id, self.has_prefix = vocabulary.unknown_id, vocabulary.adds_prefix
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        ids = lists.flatten().fill_null(self.unknown_id).to_numpy().copy()
+        ids[(ids < 0) | (ids >= len(self.surfaces))] = self.unknown_id
+        offsets = [0, *pc.list_value_length(lists).fill_null(0).to_numpy().cumsum().tolist()]
+        pieces = pa.ListArray.from_arrays(offsets, self.surfaces.take(ids), mask=lists.is_null())
+        texts = pc.binary_join(pieces, b"")
+        if not self.has_prefix:
+            return texts
+        return pc.if_else(
+            pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts
+        )
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, the encoding of each whole text without begin or end marks, and ``n_tokens``.
+    """Add each whole text's ``token_ids``, without begin or end marks, and ``n_tokens``.
 
-    A null text has null ids and 0 tokens, and an empty one has no ids. A character outside the
-    vocabulary becomes its bytes if the model has byte pieces, and a run of them one unknown id if not.
+    The ids are decoded again on the spot, and ``round_trip`` says whether that gives exactly the
+    text. A null text has null ids and 0 tokens, and an empty one has no ids. A character outside
+    the vocabulary becomes its bytes if the model has byte pieces, and a run of them one unknown id
+    if not.
     """
+    decoder = _Decoder(vocabulary)
 
-    @F.arrow_udf("token_ids array<int>, n_tokens long")
+    @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in map(_Encoder(vocabulary).encode, batches):
-            counts = pc.list_value_length(ids).fill_null(0).cast(pa.int64())
-            yield pa.StructArray.from_arrays([ids, counts], ["token_ids", "n_tokens"])
+        encoder = _Encoder(vocabulary)
+        for batch in batches:
+            for offset, texts in text_slices(batch, _ENCODED_BYTES):
+                ids = encoder.encode(texts, batch.slice(offset, len(texts)).is_null())
+                counts = pc.list_value_length(ids).fill_null(0).cast(pa.int64())
+                same = pc.equal(decoder.decode(ids), texts.cast(pa.binary())).fill_null(True)
+                names = ["token_ids", "n_tokens", "round_trip"]
+                yield pa.StructArray.from_arrays([ids, counts, same], names)
 
     return with_fields(docs, encode("text"))
 
@@ -156,24 +111,13 @@ def decode_pieces(token_ids: Column, vocabulary: Vocabulary) -> Column:
     That turns the sign U+2581 into a space in every model. Null gives null. An id that is null or
     out of range counts as the unknown id, and bytes that aren't UTF-8 give U+FFFD.
     """
-    surfaces, unknown_id = vocabulary.surfaces(), vocabulary.unknown_id
+    decoder = _Decoder(vocabulary)
 
     @F.arrow_udf("binary")
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(surfaces, pa.binary())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-            parts = [pa.array([], pa.binary())]
-            for start, stop in bounded_ranges(lengths, _DECODED_AT_ONCE):
-                ids = batch[start:stop].flatten().fill_null(unknown_id).to_numpy().copy()
-                ids[(ids < 0) | (ids >= len(table))] = unknown_id
-                offsets = [0, *lengths[start:stop].cumsum().tolist()]
-                missing = batch[start:stop].is_null()
-                pieces = pa.ListArray.from_arrays(offsets, table.take(ids), mask=missing)
-                parts.append(pc.binary_join(pieces, b""))
-            yield pa.concat_arrays(parts)
-
-    text = F.make_valid_utf8(spell(token_ids).cast("string"))
-    if not vocabulary.adds_prefix:
-        return text
-    return let(text, lambda own: F.substr(own, F.startswith(own, F.lit(" ")).cast("int") + 1))
+            for start, stop in bounded_ranges(lengths, _DECODED_IDS):
+                yield decoder.decode(batch[start:stop])
+
+    return F.make_valid_utf8(decode(token_ids).cast("string"))

@@ -14,7 +14,7 @@ from regulars.llm.language import fit_language_model, identify_language
 from regulars.llm.line_dedup import remove_repeated_lines
 from regulars.llm.mixing import copies_per_row, plan_mix
 from regulars.llm.neighbours import nearest_neighbours
-from regulars.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
+from regulars.llm.pieces import encode_pieces, load_vocabulary
 from regulars.llm.quality_rules import apply_quality_rules, fit_likelihood_ratio
 from regulars.llm.simhash import near_duplicate_groups
 from regulars.llm.substring_dedup import remove_repeated_passages
@@ -34,7 +34,7 @@ def _fold(folds: int) -> Column:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document: its ``size`` in words, its source's ``target``, and the words ``taken``."""
+    """Each document's ``size`` in words, its source's ``target``, and the words ``taken``."""
     docs = read_corpus_table(spark, data_dir, "documents")
     mixed = copies_per_row(plan_mix(docs, SOURCE_WEIGHTS, MIX_SHARE))
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -95,14 +95,15 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
     """Each document's token ids, and as ``round_trip`` whether they decode to exactly its text."""
     vocabulary = load_vocabulary(spark, model_path)
     encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    round_trip = decode_pieces(F.col("token_ids"), vocabulary).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest of all vectors, for each whose id is a multiple of twenty."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    return nearest_neighbours(
+        vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS
+    )
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The pieces of a SentencePiece model, and what it scores to put one piece after another."""
 
 import math
+import re
+import string
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -60,14 +63,10 @@ class Vocabulary:
         self.longest = max(map(len, self.ids))
         self.scores = [processor.get_score(i) for i in range(len(kinds))]
         self.unknown_score = min(self.scores[i] for i in self.ids.values()) - _UNKNOWN_PENALTY
-        self.words_are_separate = not any(" " in piece.lstrip(" ") for piece in self.ids)
-
-        # For each beginning of a piece: the pieces that it ends with, longest first.
-        beginnings = {piece[:end] for piece in self.ids for end in range(len(piece) + 1)}
-        self.endings = {
-            text: tuple((self.ids[text[-n:]], n) for n in range(len(text), 0, -1) if text[-n:] in self.ids)
-            for text in beginnings
-        }
+        self.word_pattern = _word_pattern(self.pieces)
+
+        self.unfinished = {piece[:end] for piece in self.ids for end in range(len(piece))}
+        self.endings = {text: self._endings(text) for text in self.unfinished | self.ids.keys()}
         self.halves = [self._last_merge(piece) for piece in self.pieces] if self.is_bpe else []
 
     def processor(self) -> SentencePieceProcessor:
@@ -88,6 +87,11 @@ class Vocabulary:
             surfaces[byte_id] = bytes([value])
         return surfaces
 
+    def _endings(self, text: str) -> tuple[tuple[int, int], ...]:
+        """Id and length of the pieces that the text ends with, longest first."""
+        tails = (text[start:] for start in range(len(text)))
+        return tuple((self.ids[tail], len(tail)) for tail in tails if tail in self.ids)
+
     def _last_merge(self, piece: str) -> tuple[int, ...] | None:
         """The two pieces that merge into this one: none for a character, None if none ever do."""
         symbols, halves, last_score = list(piece), (), math.inf
@@ -126,6 +130,34 @@ class Vocabulary:
                 return True
 
 
+def _word_pattern(pieces: list[str]) -> re.Pattern:
+    """Cuts text into stretches that no piece reaches across: spaces, then marks, then the rest.
+
+    Each of the first two classes takes in whatever precedes its members in some piece, so that no
+    piece goes from a later class back to it. A character that would bring in letters is left out.
+    """
+    preceding = defaultdict(set)
+    for piece in pieces:
+        for left, right in pairwise(piece):
+            preceding[right].add(left)
+
+    def closed_class(seeds: str) -> set[str]:
+        members = set()
+        for closure in map(set, seeds):
+            while more := set().union(*(preceding[char] for char in closure)) - closure:
+                closure |= more
+            if closure.isdisjoint(string.ascii_letters):
+                members |= closure
+        return members
+
+    def listed(chars: set[str]) -> str:
+        """The space sign never occurs here, and keeps the class from being empty."""
+        return re.escape(SPACE_SIGN + "".join(sorted(chars)))
+
+    spaces, marks = closed_class(" "), closed_class(string.whitespace + string.punctuation)
+    return re.compile(f"[{listed(spaces)}]*[{listed(marks - spaces)}]*[^{listed(marks)}]*")
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and value of each field of a protocol buffer message."""
     at = 0

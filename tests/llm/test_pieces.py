@@ -6,16 +6,11 @@ from itertools import cycle, islice
 import pytest
 from pyspark.sql import functions as F
 
-from regulars.llm.pieces import (
-    DEFAULT_MODEL,
-    decode_pieces,
-    encode_pieces,
-    load_vocabulary,
-    stream_ids,
-)
+from regulars.llm.pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, load_vocabulary
 from regulars.llm.queries import document_tokens
 from regulars.llm.vocabulary import Vocabulary
-from tests.llm.corpus import odd_rows
+from regulars.llm.viterbi import Viterbi
+from tests.llm.corpus import documents, odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,29 +29,32 @@ def unigram_model(scores: dict[str, float]) -> Vocabulary:
     return Vocabulary(b"".join(field(1, piece) for piece in pieces))
 
 
-def streamed(text: str, vocabulary: Vocabulary, processor) -> list[int]:
+def streamed(text: str, search: Viterbi, processor) -> list[int]:
     normal = processor.normalize(text).replace("▁", " ")
-    return list(stream_ids(normal, vocabulary, vocabulary.step_score))
+    return list(search.stream_ids(normal))
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_unigram_paths_are_as_good_as_those_of_sentencepiece(seed):
     chance = random.Random(seed)
     spellings = {"".join(chance.choices("ab▁", k=chance.randint(1, 5))) for _ in range(60)}
-    vocabulary = unigram_model({p: -chance.uniform(1, 12) for p in sorted(spellings | {*"ab▁", "ac"})})
-    processor = vocabulary.processor()
+    vocabulary = unigram_model(
+        {p: -chance.uniform(1, 12) for p in sorted(spellings | {*"ab▁", "ac"})}
+    )
+    search, processor = Viterbi(vocabulary), vocabulary.processor()
     for length in range(0, 300, 3):
         text = "".join(chance.choices("ab c?", [9, 9, 3, 1, 1], k=length))
         # The same pieces in another order tie, and rounding then decides.
-        assert sorted(streamed(text, vocabulary, processor)) == sorted(processor.encode(text))
+        assert sorted(streamed(text, search, processor)) == sorted(processor.encode(text))
 
 
-def test_bpe_paths_equal_those_of_sentencepiece(bpe):
-    chance, processor = random.Random(0), bpe.processor()
+def test_bpe_paths_equal_those_of_sentencepiece_though_frontiers_are_forgotten(bpe, monkeypatch):
+    monkeypatch.setattr("regulars.llm.viterbi._REMEMBERED_FRONTIERS", 5000)
+    chance, search, processor = random.Random(0), Viterbi(bpe), bpe.processor()
     parts = [*bpe.ids, *[" ", "  ", " " * 21, "\n", "😀", "\U0010fffd", "aaa", "===", "00"] * 800]
     for _ in range(1500):
         text = "".join(chance.choices(parts, k=chance.randint(1, 25)))
-        assert streamed(text, bpe, processor) == processor.encode(text)
+        assert streamed(text, search, processor) == processor.encode(text)
 
 
 def test_ids_are_committed_while_the_text_is_still_coming(bpe):
@@ -67,7 +65,7 @@ def test_ids_are_committed_while_the_text_is_still_coming(bpe):
         for read, char in enumerate(cycle("internationalization"), 1):
             yield char
 
-    ids = list(islice(stream_ids(endless(), bpe, bpe.step_score), 2000))
+    ids = list(islice(Viterbi(bpe).stream_ids(endless()), 2000))
     assert read - sum(len(bpe.pieces[i]) for i in ids) <= 4 * bpe.longest
 
 
@@ -86,13 +84,20 @@ def test_odd_rows_round_trip(odd_docs, no_docs, bpe):
     assert len(rows) == len(odd_rows())
     processor = bpe.processor()
     for row in rows:
-        assert row.decoded == row.text
+        assert row.decoded == row.text and row.round_trip
         assert row.token_ids == (None if row.text is None else processor.encode(row.text))
     assert encode_pieces(no_docs, bpe).select(decoded).collect() == []
 
 
+def test_the_space_sign_is_the_one_character_that_doesnt_come_back(spark, bpe):
+    row = encode_pieces(documents(spark, [(1, "a▁b")]), bpe).first()
+    assert row.token_ids == bpe.processor().encode("a b") and not row.round_trip
+
+
 def test_decoding_ids_that_no_text_gives(spark, bpe):
     word, lone_byte = bpe.ids[" the"], bpe.byte_ids[0xFF]
-    given = [([1, word, 2],), ([word, lone_byte],), ([word, None],), ([word, -1],), ([word, 10**6],)]
+    given = [
+        ([1, word, 2],), ([word, lone_byte],), ([word, None],), ([word, -1],), ([word, 10**6],)
+    ]
     texts = spark.createDataFrame(given, "ids array<int>").select(decode_pieces(F.col("ids"), bpe))
     assert [row[0] for row in texts.collect()] == ["the", "the�", *["the ⁇ "] * 3]
