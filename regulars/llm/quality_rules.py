@@ -19,8 +19,8 @@ from regulars.llm.expressions import (
     lines,
     matches,
     merge_spans,
+    shifted,
     span,
-    window_starts,
     words,
 )
 from regulars.llm.rows import with_fields
@@ -44,23 +44,30 @@ class LikelihoodRatio:
 
 
 def fit_likelihood_ratio(
-    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, prior_per_bucket: float = 4.0
+    raw: DataFrame, trusted: DataFrame, bits: int = 14, prior_per_bucket: float = 4.0
 ) -> LikelihoodRatio:
-    """Count the n-grams of every ``text`` of both tables.
+    """Count the n-grams of every ``text`` of both tables, in ``2 ** bits`` buckets.
 
     The trusted counts are smoothed with ``prior_per_bucket * buckets`` n-grams that follow the raw
     corpus. So little trusted text gives mild ratios, and none gives a ratio of 0 everywhere.
     """
+    buckets = 1 << bits
 
     def occurrences(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        hashed = docs.select(F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
-        return hashed.withColumn("is_trusted", F.lit(is_trusted))
+        # As rows rather than array elements, tokens are hashed and counted in generated code.
+        tokens = F.col("tokens")
+        both = F.array(*_ngram_buckets(F.col("token"), F.col("following"), buckets))
+        return (
+            docs.select(matches(F.col("text"), TOKEN).alias("tokens"))
+            .select(F.inline(F.arrays_zip(tokens, shifted(tokens, 1))).alias("token", "following"))
+            .select(F.explode(both).alias("bucket"), F.lit(is_trusted).alias("trusted"))
+        )
 
     counts = (
         occurrences(raw, False)
         .union(occurrences(trusted, True))
         .groupBy("bucket")
-        .agg(F.count_if(~F.col("is_trusted")).alias("raw"), F.count_if("is_trusted").alias("trusted"))
+        .agg(F.count_if(~F.col("trusted")).alias("raw"), F.count_if("trusted").alias("trusted"))
     )
     all_buckets = Window.partitionBy()
     raw_share = (F.col("raw") + 1) / (F.sum("raw").over(all_buckets) + buckets)
@@ -82,10 +89,10 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the columns of ``text_statistics``, ``log_ratio``, ``base_failed`` and ``kept``.
 
-    ``log_ratio`` is in nats per n-gram, and 0 for a text without any. A text fails the base rules if
-    it has too few words, as null and empty ones do, or too many repeated ones. Otherwise it is kept
-    if its ratio is ``min_log_ratio`` or more. That lies below 0, because the ratios of a corpus as
-    clean as the trusted text scatter around 0. Every row is judged alone.
+    ``log_ratio`` is in nats per n-gram, and 0 for a text without any. A text fails the base rules
+    if it has too few words, as null and empty ones do, or too many repeated ones. Otherwise it is
+    kept if its ratio is ``min_log_ratio`` or more. That lies below 0, because the ratios of a
+    corpus as clean as the trusted text scatter around 0. Every row is judged alone.
     """
     counted = with_fields(docs, text_statistics(F.col("text")))
     scored = with_fields(counted, F.struct(_log_ratio(F.col("text"), model).alias("log_ratio")))
@@ -99,8 +106,8 @@ def text_statistics(text: Column) -> Column:
     """A struct of counts, all 0 for a null text.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, the lines
-    with a word that equal an earlier line; and ``n_repeat_words``, the words in windows of five that
-    the text has more than once.
+    with a word that equal an earlier line; and ``n_repeat_words``, the words in windows of five
+    that the text has more than once.
     """
 
     def counts(own: Column) -> Column:
@@ -117,48 +124,58 @@ def text_statistics(text: Column) -> Column:
     return let(words(text), counts)
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token, and of each token with the next one or the end of the text."""
+def _ngram_buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The bucket of a token, and of the token with the next one, which is null at the end."""
+    return [own.bitwiseAND(buckets - 1) for own in (F.hash(token), F.xxhash64(token, following))]
 
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.hash(F.lit(len(parts)), *parts), F.lit(buckets))
 
-    def hashed(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: bucket(token))
-        bigrams = F.transform(tokens, lambda token, at: bucket(token, F.get(tokens, at + 1)))
-        return F.concat(unigrams, bigrams)
+def _log_ratio(text: Column, model: LikelihoodRatio) -> Column:
+    table = integer_table(model.log_ratios)
 
-    return let(matches(text, TOKEN), hashed)
+    def both_ratios(token: Column, following: Column) -> Column:
+        unigram, bigram = _ngram_buckets(token, following, len(model.log_ratios))
+        return table[unigram] + table[bigram]
 
+    def mean(tokens: Column) -> Column:
+        terms = F.zip_with(tokens, shifted(tokens, 1), both_ratios)
+        total = F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, term: so_far + term)
+        return total / F.greatest(F.size(tokens), F.lit(1)) / (2 * _UNITS_PER_NAT)
 
-def _log_ratio(text: Column, model: LikelihoodRatio) -> Column:
-    table = integer_table(model.log_ratios)
+    return let(matches(text, TOKEN), mean)
 
-    def mean(ngrams: Column) -> Column:
-        total = F.aggregate(ngrams, F.lit(0).cast("long"), lambda so_far, at: so_far + table[at])
-        return total / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS_PER_NAT
 
-    return let(_ngram_buckets(text, len(model.log_ratios)), mean)
+def _window_hashes(own: Column) -> Column:
+    """A hash for each word, of the window that starts there or of what is left of the text."""
 
+    def widened(hashes: Column, by: int) -> Column:
+        return let(hashes, lambda h: F.zip_with(h, shifted(h, by), lambda a, b: F.xxhash64(a, b)))
+
+    hashes, covered = own, 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        hashes, covered = widened(hashes, step), covered + step
+    return hashes
 
-def _repeated_word_count(own: Column) -> Column:
-    """Sort windows by hash, and then only those that share a hash by their words."""
 
-    def window(start: Column) -> Column:
-        return F.slice(own, start + 1, REPEAT_WINDOW)
+def _repeated_word_count(own: Column) -> Column:
+    """Most texts repeat no hash. In the others, windows that share one are compared exactly."""
 
-    def hashed(start: Column) -> Column:
-        return F.xxhash64(window(start)).bitwiseAND(~_POSITION_MASK) + start
+    def hash_part(entry: Column) -> Column:
+        return entry.bitwiseAND(~_POSITION_MASK)
 
     def spelled(entry: Column) -> Column:
         start = entry.bitwiseAND(_POSITION_MASK).cast("int")
-        return F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", F.slice(own, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    def count(hashes: Column) -> Column:
+        suspects = _not_alone(F.transform(hashes, lambda h, at: hash_part(h) + at), hash_part)
+        repeats = _not_alone(F.transform(suspects, spelled), lambda entry: entry["words"])
+        spans = F.transform(F.sort_array(repeats["start"]), lambda at: span(at, at + REPEAT_WINDOW))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(covered_count(merge_spans(spans)))
 
-    entries = F.transform(window_starts(own, REPEAT_WINDOW), hashed)
-    suspects = _not_alone(entries, lambda entry: entry.bitwiseAND(~_POSITION_MASK))
-    repeats = _not_alone(F.transform(suspects, spelled), lambda entry: entry["words"])
-    spans = F.transform(F.sort_array(repeats["start"]), lambda at: span(at, at + REPEAT_WINDOW))
-    return covered_count(merge_spans(spans))
+    return let(_window_hashes(own), count)
 
 
 def _not_alone(entries: Column, leading: Callable[[Column], Column]) -> Column:

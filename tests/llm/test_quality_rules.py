@@ -28,7 +28,9 @@ def assert_counts(rows: list, docs: list[tuple]) -> None:
     assert all(row.kept is False for row in rows if row.base_failed)
 
 
-def test_sample_corpus_keeps_good_documents_without_python(spark, medium_dir, sample_docs, sample_quality):
+def test_sample_corpus_keeps_good_documents_without_python(
+    spark, medium_dir, sample_docs, sample_quality
+):
     verdicts = quality_verdicts(spark, medium_dir)
     rows = verdicts.collect()
     assert_counts(rows, sample_docs)
@@ -51,9 +53,9 @@ def test_repeats_in_texts_of_few_words(spark, no_docs):
 
 def test_ratio_worked_by_hand(spark):
     raw = documents(spark, [(1, "good"), (2, "bad"), (3, "bad")])
-    model = fit_likelihood_ratio(raw, raw.where("doc_id = 1"), buckets=1000, prior_per_bucket=0.002)
+    model = fit_likelihood_ratio(raw, raw.where("doc_id = 1"), bits=10, prior_per_bucket=2 / 1024)
     ratios = dict(apply_quality_rules(raw, model).select("doc_id", "log_ratio").collect())
-    good_share = 2 / 1006
+    good_share = 2 / (6 + 1024)
     assert ratios[1] == pytest.approx(math.log((1 + 2 * good_share) / 4 / good_share), abs=1e-4)
     assert ratios[2] == pytest.approx(math.log(2 / 4), abs=1e-4)
 
