@@ -46,7 +46,7 @@ class _Encoder(dict):
         self.search = Viterbi(vocabulary)
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.search.stream_ids(word)).tobytes()
+        ids = b"".join(self.search.stream_ids(word))
         if len(word) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()

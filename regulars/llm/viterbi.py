@@ -2,35 +2,27 @@
 
 import math
 import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
-from operator import getitem
+from itertools import islice
 
 from regulars.llm.vocabulary import NO_PIECE, Vocabulary
 
-_REMEMBERED_FRONTIERS = 1 << 17
+_REMEMBERED_FRONTIERS = 200_000
 _REMEMBERED_STEPS = 1 << 16
 
+# A *frontier* is all that the search needs to go on from a boundary, as a tuple of:
+# - the frontiers that follow, by character. The same ones come up all over a corpus.
+# - the window: the text that a piece may still begin with, so less than the longest piece.
+# - for each boundary in the window, its best path's score (relative to this one's) and last piece.
+# - the backpointer: the length of the last piece, and its packed ids.
+_Frontier = tuple[dict, str, tuple[tuple[float, int], ...], int, bytes]
+_FOLLOWING, _WINDOW, _LENGTH = 0, 1, 3
 
-class _Frontier(dict):
-    """All that the search needs to go on from a boundary. It maps a character to the next one.
 
-    ``window`` is the text that a piece may still begin with, so it is no longer than the longest
-    piece. For each boundary in it, ``scores`` has the best path's score relative to this
-    boundary's, and ``lasts`` that path's last piece. ``length`` and ``ids`` are the backpointer.
-    The same frontier comes up all over a corpus, so each step from it is worked out only once.
-    """
-
-    __slots__ = ("search", "window", "scores", "lasts", "length", "ids")
-
-    def __init__(self, search: "Viterbi", *state: object):
-        self.search = search
-        self.window, self.scores, self.lasts, self.length, self.ids = state
-
-    def __missing__(self, char: str) -> "_Frontier":
-        self[char] = following = self.search.advance(self, char)
-        return following
+def _packed(*ids: int) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class Viterbi:
@@ -39,85 +31,94 @@ class Viterbi:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._step_score = lru_cache(_REMEMBERED_STEPS)(vocabulary.step_score)
-        self._start = _Frontier(self, "", (0.0,), (NO_PIECE,), 0, ())
+        self._path_end = lru_cache(None)(lambda piece: (((0.0, piece),), _packed(piece)))
+        self._start: _Frontier = ({}, "", ((0.0, NO_PIECE),), 0, b"")
         self._frontiers: dict[tuple, _Frontier] = {}
-        self._shared = lru_cache(_REMEMBERED_STEPS)(lambda scores: scores)
 
-    def stream_ids(self, chars: Iterable[str]) -> Iterator[int]:
-        """The ids of the best path through normalised text, while the text is still coming.
+    def stream_ids(self, chars: Iterable[str]) -> Iterator[bytes]:
+        """The best path through normalised text, in runs of packed ids, while the text still comes.
 
         ``trail`` has the boundaries since the last commit. After each window's worth of text, the
         paths that end in the window are followed back, and all that lies before the boundary where
         they meet is committed. Paths that stay apart are looked at ever less often, in linear time.
         """
-        chars, trail = iter(chars), [self._start]
+        chars, frontier, room = iter(chars), self._start, self._vocabulary.longest
+        trail = [frontier]
         while True:
-            full = len(trail) + max(self._vocabulary.longest, len(trail))
-            trail[-1:] = accumulate(islice(chars, full - len(trail)), getitem, initial=trail[-1])
+            full = len(trail) + room
+            for char in islice(chars, room):
+                frontier = frontier[_FOLLOWING].get(char) or self._advance(frontier, char)
+                trail.append(frontier)
             if len(trail) < full:
-                yield from _path_ids(trail, len(trail) - 1)
+                yield _path_ids(trail, len(trail) - 1)
                 return
             meeting = _meeting_point(trail)
-            yield from _path_ids(trail, meeting)
+            yield _path_ids(trail, meeting)
             del trail[:meeting]
+            room = max(self._vocabulary.longest, len(trail))
 
-    def advance(self, frontier: _Frontier, char: str) -> _Frontier:
+    def _advance(self, frontier: _Frontier, char: str) -> _Frontier:
         """The Viterbi step: the best of the paths whose last piece ends with ``char``."""
-        vocabulary, scores, lasts = self._vocabulary, frontier.scores, frontier.lasts
-        window = frontier.window + char
-        while window not in vocabulary.endings:
+        vocabulary = self._vocabulary
+        following, window, bests, _, _ = frontier
+        window += char
+        while (candidates := vocabulary.endings.get(window)) is None:
             window = window[1:]
 
         best = -math.inf
-        for candidate, size in vocabulary.endings[window]:
-            total = scores[-size] + self._step_score(lasts[-size], candidate)
-            if total > best:
-                best, piece, length, ids = total, candidate, size, (candidate,)
+        for candidate, size in candidates:
+            score, last = bests[-size]
+            if (total := score + self._step_score(last, candidate)) > best:
+                best, piece, length = total, candidate, size
                 if vocabulary.is_bpe:
                     break
-        if char not in vocabulary.ids and scores[-1] + vocabulary.unknown_score > best:
-            best, piece, length = scores[-1] + vocabulary.unknown_score, NO_PIECE, 1
-            ids = self._unknown_ids(char, frontier)
+        if char not in vocabulary.ids and vocabulary.unknown_score > best:
+            best, piece, length = vocabulary.unknown_score, NO_PIECE, 1
+        own, ids = self._path_end(piece)
+        if piece == NO_PIECE:
+            ids = self._unknown_ids(char, frontier[_LENGTH] and bests[-1][1] == NO_PIECE)
 
         # A window that is a whole piece and begins no longer one can't be continued.
         while window not in vocabulary.unfinished:
             window = window[1:]
-        first = len(scores) - len(window)
-        relative = self._shared((*[score - best for score in scores[first:]], 0.0))
-        return self._frontier((sys.intern(window), relative, (*lasts[first:], piece), length, ids))
+        bests = bests[len(bests) - len(window) :]
+        if best:
+            bests = tuple((score - best, last) for score, last in bests)
 
-    def _unknown_ids(self, char: str, before: _Frontier) -> tuple[int, ...]:
+        if len(self._frontiers) >= _REMEMBERED_FRONTIERS:
+            self._forget()
+        state = (sys.intern(window), bests + own, length, ids)
+        following[char] = self._frontiers.setdefault(state, ({}, *state))
+        return following[char]
+
+    def _unknown_ids(self, char: str, follows_unknown: bool) -> bytes:
         if self._vocabulary.byte_ids:
-            return tuple(self._vocabulary.byte_ids[byte] for byte in char.encode())
-        continues_run = before.length and before.lasts[-1] == NO_PIECE
-        return () if continues_run else (self._vocabulary.unknown_id,)
+            return _packed(*(self._vocabulary.byte_ids[byte] for byte in char.encode()))
+        return b"" if follows_unknown else _packed(self._vocabulary.unknown_id)
 
-    def _frontier(self, state: tuple) -> _Frontier:
-        if (known := self._frontiers.get(state)) is not None:
-            return known
-        if len(self._frontiers) >= _REMEMBERED_FRONTIERS:
-            for frontier in (self._start, *self._frontiers.values()):
-                frontier.clear()
-            self._frontiers.clear()
-        return self._frontiers.setdefault(state, _Frontier(self, *state))
+    def _forget(self) -> None:
+        """Free the remembered frontiers, which refer to each other in circles."""
+        for frontier in (self._start, *self._frontiers.values()):
+            frontier[_FOLLOWING].clear()
+        self._frontiers.clear()
 
 
 def _meeting_point(trail: list[_Frontier]) -> int:
     """The last boundary that the best paths to all boundaries of the window pass through."""
     boundary = len(trail) - 1
-    survivors = set(range(boundary - len(trail[-1].window), boundary + 1))
+    survivors = set(range(boundary - len(trail[-1][_WINDOW]), boundary + 1))
     while len(survivors) > 1:
         if boundary in survivors:
             survivors.remove(boundary)
-            survivors.add(boundary - trail[boundary].length)
+            survivors.add(boundary - trail[boundary][_LENGTH])
         boundary -= 1
     return survivors.pop()
 
 
-def _path_ids(trail: list[_Frontier], boundary: int) -> list[int]:
+def _path_ids(trail: list[_Frontier], boundary: int) -> bytes:
     backwards = []
     while boundary:
-        frontier = trail[boundary]
-        backwards += frontier.ids[::-1]
-        boundary -= frontier.length
-    return backwards[::-1]
+        _, _, _, length, ids = trail[boundary]
+        backwards.append(ids)
+        boundary -= length
+    return b"".join(backwards[::-1])

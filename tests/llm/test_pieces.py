@@ -1,6 +1,7 @@
 import os
 import random
 import struct
+from array import array
 from itertools import cycle, islice
 
 import pytest
@@ -31,7 +32,7 @@ def unigram_model(scores: dict[str, float]) -> Vocabulary:
 
 def streamed(text: str, search: Viterbi, processor) -> list[int]:
     normal = processor.normalize(text).replace("▁", " ")
-    return list(search.stream_ids(normal))
+    return array("i", b"".join(search.stream_ids(normal))).tolist()
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -65,7 +66,7 @@ def test_ids_are_committed_while_the_text_is_still_coming(bpe):
         for read, char in enumerate(cycle("internationalization"), 1):
             yield char
 
-    ids = list(islice(Viterbi(bpe).stream_ids(endless()), 2000))
+    ids = array("i", b"".join(islice(Viterbi(bpe).stream_ids(endless()), 2000)))
     assert read - sum(len(bpe.pieces[i]) for i in ids) <= 4 * bpe.longest
 
 
