@@ -4,7 +4,7 @@ Documents are cut into super-k-mers, which travel compressed to the bucket of th
 sorting finds the repeated windows, by their words and not by a hash of them, and their places go
 back to the documents. The number of buckets grows with the text, and two things keep them even:
 
-- Of equal super-k-mers in a batch only the earliest travels, and a bucket merges equal ones as they
+- Of equal super-k-mers in a lot only the earliest travels, and a bucket merges equal ones as they
   arrive. So neither a huge group of copies nor a passage in every document piles up.
 - A minimiser that a sample finds in very many different super-k-mers is split by window.
 """
@@ -39,7 +39,8 @@ MINIMISER_WORDS = 4
 # The hot minimisers go to every task. One outside this many holds under a millionth of the text.
 MAX_HOT_MINIMISERS = 1 << 20
 
-_BATCH_BYTES = 2 << 20
+_CUT_BYTES = 2 << 20
+_PACKED_BYTES = 10 << 20
 _DICTIONARY_BYTES = 110 << 10
 _DICTIONARY_SAMPLES = 20_000
 _LONGEST_SAMPLE_BYTES = 1024
@@ -58,18 +59,30 @@ class _Routing:
     def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarray]]:
         gram = min(MINIMISER_WORDS, self.window)
         for batch in batches:
-            for offset, texts in text_slices(batch["text"], _BATCH_BYTES):
+            for offset, texts in text_slices(batch["text"], _CUT_BYTES):
                 keys = batch["key"].slice(offset, len(texts))
                 yield cut_runs(keys, texts, self.window, gram, self.hot)
 
+    def _lots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarray]]:
+        """``_runs`` in larger lots, which hold more copies and make fuller packets."""
+        parts, routes = [], []
+        for runs, own_routes in self._runs(batches):
+            parts.append(runs)
+            routes.append(own_routes)
+            if sum(part.strings.nbytes for part in parts) >= _PACKED_BYTES:
+                lot, parts, routes = (Runs.joined(*parts), np.concatenate(routes)), [], []
+                yield lot
+        if parts:
+            yield Runs.joined(*parts), np.concatenate(routes)
+
     def spell_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, minimisers in self._runs(batches):
             yield pa.record_batch({"minimiser": minimisers.view(np.int64), "string": runs.strings})
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each batch and bucket. Runs already known to be later need no strings."""
+        """A row for each lot and bucket. Runs already known to be later need no strings."""
         compress = compressor(self.dictionary).compress
-        for runs, routes in self._runs(batches):
+        for runs, routes in self._lots(batches):
             firsts, later = collapse(runs)
             strings = runs.strings.to_numpy(zero_copy_only=False)
             packets = [
@@ -98,10 +111,7 @@ class _Routing:
 
                 arrived = _unpacked_places(places.filter(pc.invert(known)), decompress)
                 texts = pa.array([decompress(s) for s in strings.to_pylist() if s], pa.binary())
-                held = Runs(
-                    np.concatenate([held.places, arrived]),
-                    pa.concat_arrays([held.strings, pc.split_pattern(texts, "\n").flatten()]),
-                )
+                held = Runs.joined(held, Runs(arrived, pc.split_pattern(texts, "\n").flatten()))
                 firsts, later = collapse(held)
                 held = held.take(firsts)
                 yield self._spans(later)

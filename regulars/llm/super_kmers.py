@@ -30,6 +30,11 @@ class Runs:
     places: np.ndarray
     strings: pa.Array
 
+    @classmethod
+    def joined(cls, *parts: "Runs") -> "Runs":
+        places = np.concatenate([part.places for part in parts])
+        return cls(places, pa.concat_arrays([part.strings for part in parts]))
+
     def take(self, chosen: np.ndarray) -> "Runs":
         return Runs(self.places[chosen], self.strings.take(chosen))
 
