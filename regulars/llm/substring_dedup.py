@@ -32,13 +32,14 @@ from regulars.llm.expressions import (
 )
 from regulars.llm.rows import KEY_TYPE, document_key, hash_sample, with_findings
 from regulars.llm.super_kmers import KEY_FIELDS, PLACE, Runs, collapse, cut_runs, later_windows
-from regulars.session import staged
+from regulars.session import shuffle_partitions, staged
 
 MINIMISER_WORDS = 4
 
 # The hot minimisers go to every task. One outside this many holds under a millionth of the text.
 MAX_HOT_MINIMISERS = 1 << 20
 
+_BUCKETS_PER_TASK = 64
 _CUT_BYTES = 2 << 20
 _PACKED_BYTES = 10 << 20
 _DICTIONARY_BYTES = 110 << 10
@@ -93,7 +94,7 @@ class _Routing:
                 packets.append((hash(later[0].item()) % self.buckets, later, None))
             yield pa.record_batch(
                 {
-                    "bucket": pa.array([p[0] for p in packets], pa.int64()),
+                    "bucket": pa.array([p[0] for p in packets], pa.int32()),
                     "places": pa.array([compress(p[1].tobytes()) for p in packets], pa.binary()),
                     "strings": pa.array([p[2] for p in packets], pa.binary()),
                 }
@@ -149,8 +150,11 @@ def remove_repeated_passages(
     def count(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return routing.count(packets)
 
+    # Buckets are dealt to the tasks in turn. Hashing so few would give some tasks twice the work.
+    tasks = max(shuffle_partitions(docs.sparkSession), routing.buckets // _BUCKETS_PER_TASK)
     spans = (
-        keyed.mapInArrow(routing.pack, "bucket long, places binary, strings binary")
+        keyed.mapInArrow(routing.pack, "bucket int, places binary, strings binary")
+        .repartitionById(min(tasks, routing.buckets), "bucket")
         .groupBy("bucket")
         .applyInArrow(count, f"key {KEY_TYPE}, start int, end int")
         .groupBy("key")
