@@ -10,6 +10,7 @@ from regulars.session import materialize
 KEY_TYPE = "struct<unnamed:boolean,id:bigint,digest:bigint>"
 _REPEATS_AT_ONCE = 1 << 16
 _DRAWS = 1 << 62
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def document_key(*more: Column) -> Column:
@@ -47,16 +48,34 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and Spark then frees the shuffle files that led to the stored rows.
+
+    Nothing reads them again, not even after a lost executor. They would otherwise take up the
+    executors' disks during later shuffles, until some garbage collection happens to notice them.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A DataFrame takes the setting over when it is made.
+        releasing = rows.select("*")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(releasing)
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, result: Callable[[Column], Column]
 ) -> DataFrame:
     """Add the fields of ``result(found)``, given a row of ``key`` and array ``found`` per document.
 
     A document without findings gets an empty array. The findings are stored first, which leaves
-    a plain join that Spark can split where a row is repeated very often.
+    a plain join that Spark can split where a row is repeated very often, and lets the search's
+    shuffle files go before the texts are shuffled.
     """
     key, found = _unused_name(docs, "_key"), _unused_name(docs, "_found")
-    stored = materialize(findings.select("key", "found")).toDF(key, found)
+    stored = materialize_and_release(findings.select("key", "found")).toDF(key, found)
     joined = docs.withColumn(key, document_key()).join(stored.hint("merge"), key, "left")
     return with_fields(joined, result(F.coalesce(found, F.array()))).drop(key, found)
 
