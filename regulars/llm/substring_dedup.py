@@ -48,7 +48,7 @@ _LONGEST_SAMPLE_BYTES = 1024
 
 
 @dataclass(frozen=True)
-class _Routing:
+class Routing:
     """How super-k-mers are cut, dealt and packed. Only ``window`` bears on the result."""
 
     window: int
@@ -80,7 +80,16 @@ class _Routing:
         for runs, minimisers in self._runs(batches):
             yield pa.record_batch({"minimiser": minimisers.view(np.int64), "string": runs.strings})
 
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packets(self, keyed: DataFrame) -> DataFrame:
+        """The packed super-k-mers of rows of ``key`` and ``text``, each packet with its ``bucket``.
+
+        Where a run goes depends on the other runs of its lot. So the rows are put in order first,
+        and a task that is rerun after a lost executor sends each bucket what it sent before.
+        """
+        ordered = keyed.sortWithinPartitions("key")
+        return ordered.mapInArrow(self._pack, "bucket int, places binary, strings binary")
+
+    def _pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each lot and bucket. Runs already known to be later need no strings."""
         compress = compressor(self.dictionary).compress
         for runs, routes in self._lots(batches):
@@ -153,7 +162,7 @@ def remove_repeated_passages(
     # Buckets are dealt to the tasks in turn. Hashing so few would give some tasks twice the work.
     tasks = max(shuffle_partitions(docs.sparkSession), routing.buckets // _BUCKETS_PER_TASK)
     spans = (
-        keyed.mapInArrow(routing.pack, "bucket int, places binary, strings binary")
+        routing.packets(keyed)
         .repartitionById(min(tasks, routing.buckets), "bucket")
         .groupBy("bucket")
         .applyInArrow(count, f"key {KEY_TYPE}, start int, end int")
@@ -164,11 +173,9 @@ def remove_repeated_passages(
     return with_findings(docs, spans, _cut)
 
 
-def _plan_routing(
-    keyed: DataFrame, window: int, bucket_bytes: int, sample_share: float
-) -> _Routing:
+def _plan_routing(keyed: DataFrame, window: int, bucket_bytes: int, sample_share: float) -> Routing:
     text_bytes = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    routing = _Routing(window, text_bytes // bucket_bytes + 1, bucket_bytes)
+    routing = Routing(window, text_bytes // bucket_bytes + 1, bucket_bytes)
     sampled = keyed.sample(sample_share, seed=0).mapInArrow(
         routing.spell_out, "minimiser long, string binary"
     )

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from regulars.llm.queries import deduplicated_passages
-from regulars.llm.substring_dedup import remove_repeated_passages
+from regulars.llm.rows import document_key
+from regulars.llm.substring_dedup import Routing, remove_repeated_passages
 from regulars.llm.super_kmers import cut_runs
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -81,6 +82,17 @@ def test_runs_hold_every_window_once_and_a_hot_minimiser_is_spread():
     assert len(set(spread) - set(routes)) == runs.places["windows"][longest]
 
 
+def test_a_rerun_task_sends_the_same_packets_whatever_order_its_rows_come_in(spark):
+    rows = [(i, prose(i % 3, 60)) for i in range(12)]
+    routing = Routing(window=20, buckets=101, bucket_bytes=2000)
+
+    def sent(arrived: list[tuple]) -> list:
+        keyed = documents(spark, arrived).coalesce(1).select(document_key().alias("key"), "text")
+        return routing.packets(keyed).collect()
+
+    assert sent(rows) == sent(rows[::-1])
+
+
 def test_odd_rows(odd_docs):
     cleaned = remove_repeated_passages(odd_docs)
     assert outcome(cleaned) == brute_force(odd_rows())
