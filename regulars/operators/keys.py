@@ -2,20 +2,29 @@
 
 Spark learns that a derived frame is small only after it has begun to shuffle the other side of a
 join. So keys are measured here first, and broadcast if they fit
-``spark.regulars.broadcastKeyBytes``. Beyond that the join shuffles as usual.
+``spark.regulars.broadcastKeyBytes``. A ``KeyFilter`` goes on with ever smaller stand-ins for the
+keys. Beyond those the join shuffles as usual.
 """
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regulars.operators import membership
 from regulars.operators.skew import salted_join
+from regulars.session import materialize
 
 BROADCAST_BYTES_SETTING = "spark.regulars.broadcastKeyBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 48
 _HASH_BYTES = 8
+_BLOCK_BYTES = 8 * (1 + len(membership.WORDS))
+
+# A Bloom filter this full lets about half of all other keys through, and is no longer worth it.
+_MOST_KEYS_PER_BLOCK = 80
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -43,19 +52,22 @@ def key_hash(keys: Sequence[str]) -> Column:
 class KeyFilter:
     """Divides a table that has few rows per key by whether their keys occur in ``rows``.
 
-    If the keys are too large to broadcast but their hashes aren't, those narrow the table first.
-    Only the rows with a matching hash are then shuffled and compared exactly.
+    If the keys are too large to broadcast, their hashes narrow the table first, and if those are
+    too many, a Bloom filter of them does. Only the rows that pass are then shuffled and compared
+    exactly. A filter that has reached the broadcast limit gradually lets more rows pass.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.names = list(keys)
         wanted = rows.select(*keys)
         count, keys_fit = _count_and_fit(wanted)
-        hashes_fit = count <= max_broadcast_hashes(rows.sparkSession)
-        hashes = wanted.select(key_hash(keys).alias("key_hash"))
-        self.hashes = F.broadcast(hashes) if hashes_fit else hashes.distinct()
+        most_blocks = _broadcast_limit(rows.sparkSession) // (_BLOCK_BYTES + ROW_OVERHEAD_BYTES)
         self._keys = F.broadcast(wanted) if keys_fit else wanted.distinct()
-        self._by_hash_first = hashes_fit and not keys_fit
+        self._hashes = wanted.select(key_hash(keys).alias("key_hash"))
+        self._block_cnt = min(math.ceil(count / membership.PAIRS_PER_BLOCK), most_blocks)
+        self._hashes_fit = count <= max_broadcast_hashes(rows.sparkSession)
+        self._blocks_fit = count <= _MOST_KEYS_PER_BLOCK * most_blocks
+        self._by_hash_first = not keys_fit and (self._hashes_fit or self._blocks_fit)
 
     def among(self, table: DataFrame) -> DataFrame:
         suspects = self._by_hash(table, "left_semi") if self._by_hash_first else table
@@ -67,8 +79,27 @@ class KeyFilter:
         cleared = self._by_hash(table, "left_semi").join(self._keys, self.names, "left_anti")
         return self._by_hash(table, "left_anti").unionByName(cleared)
 
+    def among_hashes(self, table: DataFrame) -> DataFrame:
+        """The rows whose column ``key_hash`` is the hash of one of the keys."""
+        if self._hashes_fit:
+            return table.join(F.broadcast(self._hashes), "key_hash", "left_semi")
+        if self._blocks_fit:
+            table = self._by_blocks(table, F.col("key_hash"), "left_semi")
+        return table.join(self._hashes.distinct(), "key_hash", "left_semi")
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        blocks = membership.filter_blocks(self._hashes, F.col("key_hash"), self._block_cnt)
+        return F.broadcast(materialize(blocks))
+
+    def _by_blocks(self, table: DataFrame, hashed: Column, how: str) -> DataFrame:
+        return table.join(self._blocks, membership.block_accepts(hashed, self._block_cnt), how)
+
     def _by_hash(self, table: DataFrame, how: str) -> DataFrame:
-        return table.join(self.hashes, key_hash(self.names) == F.col("key_hash"), how)
+        hashed = key_hash(self.names)
+        if not self._hashes_fit:
+            return self._by_blocks(table, hashed, how)
+        return table.join(F.broadcast(self._hashes), hashed == F.col("key_hash"), how)
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,16 +19,32 @@ MIN_BLOCKS = 1024
 WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
-def _block(block_cnt: int) -> Column:
-    return F.pmod(F.xxhash64(*PAIR), F.lit(block_cnt).cast("bigint")).alias("block")
+def _block(hashed: Column, block_cnt: int) -> Column:
+    return F.pmod(hashed, F.lit(block_cnt).cast("bigint"))
 
 
-def _mask(word_no: int) -> Column:
-    second_hash = F.xxhash64(F.xxhash64(*PAIR))
+def _mask(hashed: Column, word_no: int) -> Column:
+    second_hash = F.xxhash64(hashed)
     low, high = (F.shiftright(second_hash, 12 * word_no + by).bitwiseAND(63) for by in (0, 6))
     return bit(low).bitwiseOR(bit(high))
 
 
+def _is_covered(hashed: Column) -> Column:
+    lacking = (_mask(hashed, no).bitwiseAND(F.bitwise_not(word)) for no, word in enumerate(WORDS))
+    return reduce(operator.and_, (bits == 0 for bits in lacking))
+
+
+def filter_blocks(rows: DataFrame, hashed: Column, block_cnt: int) -> DataFrame:
+    """The non-empty blocks of a filter over any 64-bit hash of ``rows``. Hashes may repeat."""
+    words = [F.bit_or(_mask(hashed, word_no)).alias(word) for word_no, word in enumerate(WORDS)]
+    return rows.groupBy(_block(hashed, block_cnt).alias("block")).agg(*words)
+
+
+def block_accepts(hashed: Column, block_cnt: int) -> Column:
+    """A condition to join ``filter_blocks`` on. It holds for every hash that went into them."""
+    return (_block(hashed, block_cnt) == F.col("block")) & _is_covered(hashed)
+
+
 def blocks_needed(pairs: DataFrame) -> int:
     """The filter's size for some pairs, from an estimate that needs no shuffle of their ids."""
     pair_cnt = pairs.select(F.approx_count_distinct(F.xxhash64(*PAIR), 0.03)).first()[0]
@@ -37,13 +53,12 @@ def blocks_needed(pairs: DataFrame) -> int:
 
 def build_filter(pairs: DataFrame, block_cnt: int) -> DataFrame:
     """The non-empty blocks of the filter. Pairs may repeat."""
-    words = [F.bit_or(_mask(word_no)).alias(word) for word_no, word in enumerate(WORDS)]
-    return pairs.groupBy(_block(block_cnt)).agg(*words)
+    return filter_blocks(pairs, F.xxhash64(*PAIR), block_cnt)
 
 
 def probe_filter(pairs: DataFrame, blocks: DataFrame, block_cnt: int) -> DataFrame:
     """Distinct pairs with ``maybe_recurrent``, which is true for every pair in the filter."""
-    covered = [F.col(word).bitwiseAND(_mask(no)) == _mask(no) for no, word in enumerate(WORDS)]
-    answer = or_false(reduce(operator.and_, covered)).alias("maybe_recurrent")
-    probes = pairs.select(*PAIR, _block(block_cnt))
+    hashed = F.xxhash64(*PAIR)
+    answer = or_false(_is_covered(hashed)).alias("maybe_recurrent")
+    probes = pairs.select(*PAIR, _block(hashed, block_cnt).alias("block"))
     return probes.join(blocks, "block", "left").select(*PAIR, answer)

@@ -128,7 +128,7 @@ class KeyedTable:
         """The months that may hold the keys, or None for all."""
         if not (self.locator and keys.names == list(self.key) and store.folders(self.main)):
             return None
-        found = store.read(self.locator).join(keys.hashes, "key_hash", "left_semi")
+        found = keys.among_hashes(store.read(self.locator))
         return [month for (month,) in found.drop("key_hash").distinct().collect()]
 
     def _months_due(

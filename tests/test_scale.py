@@ -151,6 +151,39 @@ def test_a_flush_shuffles_no_stored_ids_though_the_buffered_ones_are_too_large_t
     assert shuffled and all(TRANSACTIONS.buffer.name in scan for scan in shuffled)
 
 
+@pytest.fixture
+def only_filters_fit(configure):
+    """Leave room to broadcast a Bloom filter of a thousand keys, but not a hundred hashes."""
+    configure(BROADCAST_BYTES_SETTING, 4000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.mark.parametrize("count", [300, 3000], ids=["sparse filter", "crowded filter"])
+@pytest.mark.usefixtures("only_filters_fit")
+def test_a_bloom_filter_narrows_a_table_without_changing_the_matches(spark, tmp_path, count):
+    number = F.col("id")
+    key = F.when(number > 0, number.cast("string")).alias("key")
+    spark.range(ROWS).select("id", key).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    keys = KeyFilter(spark.range(count).union(spark.range(10)).select(key), ["key"])
+    assert values(keys.among(table), "id") == list(range(1, count))
+    assert values(keys.without(table), "id") == [0, *range(count, ROWS)]
+    assert not shuffled_scans(keys.among(table)) + shuffled_scans(keys.without(table))
+
+    located = keys.among_hashes(table.withColumn("key_hash", F.xxhash64("key")))
+    assert not shuffled_scans(located) and values(located, "id") == list(range(count))
+
+
+@pytest.mark.usefixtures("only_filters_fit")
+def test_the_report_of_a_large_backlog_shuffles_no_unrelated_stored_rows(four_years):
+    report = transactions.merge_feed(four_years, small_batch(new_rows=1000))
+    assert not shuffled_scans(report)
+    assert values(report.groupBy("change_kind", "old_ym", "new_ym").count()) == [
+        ("inserted", None, "2021-12", 1000),
+        ("updated", "2021-10", "2021-12", 1),
+    ]
+
+
 def test_a_pair_lookup_filters_before_any_shuffle(four_years):
     transactions.upsert_feed(four_years, small_batch(new_rows=5))
     listed = reads.pair_transactions(four_years, "b", "p")
