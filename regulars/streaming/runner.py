@@ -23,7 +23,9 @@ class Run:
     With ``every`` (such as ``"1 minute"``) it runs until it is stopped. Without, it works off what
     has arrived and returns. The busy months are flushed after every ``flush_every`` batches,
     counted across restarts, and sooner if a buffer is half as large as its keys can be broadcast.
-    With ``flush_at_end``, the buffers are emptied before returning.
+    A run that returns leaves that early flush to the next batch, since a full flush may come first
+    and would rewrite the same months again. With ``flush_at_end``, the buffers are emptied before
+    returning.
 
     Spark can't merge the partitions of a stream's state, and fixes their number at its first
     start. ``partitions`` chooses it apart from the session's, which is meant for large batch jobs.
@@ -92,12 +94,14 @@ def apply_batches(
             store.set_note(progress, batch_no)
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
+        if not run.every and any(map(is_crowded, tables)):
+            flush(only_busy_months=True)
         started = time.monotonic()
         once(apply, "last_batch", batch, batch_no)
         _log.info("batch %d stored in %.1f s", batch_no, time.monotonic() - started)
         if afterwards:
             once(afterwards, "last_followed_up", batch, batch_no)
-        if (batch_no + 1) % run.flush_every == 0 or any(map(is_crowded, tables)):
+        if (batch_no + 1) % run.flush_every == 0 or (run.every and any(map(is_crowded, tables))):
             flush(only_busy_months=True)
 
     _run_to_end(store.spark, stream.writeStream.outputMode("update").foreachBatch(apply_once), run)

@@ -21,10 +21,10 @@ from regulars.operators.keys import (
     key_set,
     matching,
 )
-from regulars.plans import customers
+from regulars.plans import customers, named_queries, sql_definitions
 from regulars.sources.parquet import read_table
 from regulars.storage.tables import CUSTOMER_MONTHS, TRANSACTIONS
-from tests.comparison import exact, physical_plan
+from tests.comparison import assert_matches_sql, exact, physical_plan
 from tests.rows import frame, txn_frame, values
 
 ROWS = 6000
@@ -184,6 +184,34 @@ def test_the_report_of_a_large_backlog_shuffles_no_unrelated_stored_rows(four_ye
     ]
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """For each table, the frames that have been written to it."""
+    append, frames = Store.append, defaultdict(list)
+
+    def recording_append(store, table, rows, tag=""):
+        frames[table].append(rows)
+        append(store, table, rows, tag)
+
+    monkeypatch.setattr(Store, "append", recording_append)
+    return frames
+
+
+def is_shuffled_whole(table, frames) -> bool:
+    return any(f"/{table.name}/" in scan for rows in frames for scan in shuffled_scans(rows))
+
+
+def assert_query_is_right(spark, data_dir: str, name: str) -> None:
+    assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, sql_definitions()[name])
+
+
+@pytest.mark.usefixtures("only_filters_fit")
+def test_large_deliveries_are_merged_without_shuffling_the_table_by_id(spark, awkward_dir, written):
+    assert_query_is_right(spark, awkward_dir, "ingest_mixed_sources")
+    _, *flushed = written[TRANSACTIONS.main]
+    assert flushed and not is_shuffled_whole(TRANSACTIONS.main, flushed)
+
+
 def test_a_pair_lookup_filters_before_any_shuffle(four_years):
     transactions.upsert_feed(four_years, small_batch(new_rows=5))
     listed = reads.pair_transactions(four_years, "b", "p")
