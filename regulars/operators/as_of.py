@@ -13,7 +13,13 @@ from regulars.functions.columns import all_present, or_zero, ratio_or_zero, sum_
 from regulars.functions.months import LOOKBACK_MONTHS, Month, month_from_text, month_index
 from regulars.functions.times import seconds, time_literal
 from regulars.operators.activity import business_rows
-from regulars.operators.skew import running_sum, scan_groups
+from regulars.operators.skew import (
+    NO_HOT_KEYS,
+    find_hot_keys,
+    in_one_shuffle,
+    running_sum,
+    scan_groups,
+)
 from regulars.operators.versions import visible_spans
 from regulars.schemas import PAIR
 from regulars.session import materialize
@@ -41,7 +47,8 @@ def count_changes(
 ) -> DataFrame:
     """By how much the counts of ``buid`` and ``month`` change ``at`` each time before its end.
 
-    ``customer_months`` holds the stored months of the pairs in the ledger ``entries``.
+    ``customer_months`` holds the stored months of the pairs in the ledger ``entries``. A row is
+    copied to the months that it bears on only after the shuffle, unless its pair is hot.
     """
     opening = customer_months.select(
         *PAIR, month_from_text("ym").alias("month"), F.col("txn_cnt").alias("sign")
@@ -49,19 +56,27 @@ def count_changes(
     bought, month = F.col("bought"), F.col("month")
     start = F.greatest(bought, month_index("at"), F.lit(first.index))
     end = F.least(bought + LOOKBACK_MONTHS, F.lit(last.index))
-    moves = (
+    rows = (
         entries.unionByName(opening, allowMissingColumns=True)
         .withColumnRenamed("month", "bought")
         .where(all_present("piid") & (start <= end))
-        .withColumn("month", F.explode(F.sequence(start, end)))
-        .groupBy(*PAIR, "month", "at")
-        .agg(
+    )
+    group = [*PAIR, "month"]
+    scans = {"own_cnt": running_sum(F.col("own")), "old_cnt": running_sum(F.col("old"))}
+
+    def moves(part: DataFrame) -> DataFrame:
+        copies = part.withColumn("month", F.explode(F.sequence(start, end)))
+        return copies.groupBy(*group, "at").agg(
             sum_if(bought == month, "sign").alias("own"),
             sum_if(bought < month, "sign").alias("old"),
         )
+
+    balances = in_one_shuffle(
+        rows,
+        find_hot_keys(entries.where(all_present("piid")), PAIR),
+        lambda part: scan_groups(moves(part), group, ["at"], scans, NO_HOT_KEYS),
+        lambda part: scan_groups(materialize(moves(part)), group, ["at"], scans),
     )
-    scans = {"own_cnt": running_sum(F.col("own")), "old_cnt": running_sum(F.col("old"))}
-    balances = scan_groups(materialize(moves), [*PAIR, "month"], ["at"], scans)
 
     def standing(own: Column, old: Column) -> tuple[Column, Column]:
         return (own > 0).cast("bigint"), ((own > 0) & (old > 0)).cast("bigint")

@@ -1,7 +1,7 @@
 """Joins and ordered windows that stay parallel when one key holds a large share of the rows.
 
 Aggregations need no help, because Spark combines their rows before the shuffle. Joins and
-windows send all rows of a key to one task. Both helpers here first look for hot keys in a sample;
+windows send all rows of a key to one task. The helpers here first look for hot keys in a sample;
 if there are none, the plan is the plain join or window. The sample only chooses the plan: results
 are the same whichever keys it finds.
 """
@@ -101,6 +101,23 @@ def salted_join(
     return salted.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def in_one_shuffle(
+    rows: DataFrame,
+    hot: HotKeys,
+    step: Callable[[DataFrame], DataFrame],
+    hot_step: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Apply a ``step`` whose aggregations and windows all group by ``hot.keys``, or by more.
+
+    Rows that are first shuffled by those keys need no further shuffle. The rows of hot keys would
+    crowd one task, so they go through ``hot_step``, by default the same step, as they lie.
+    """
+    if not hot:
+        return step(rows.repartition(*hot.keys))
+    usual = step(rows.where(~hot.matches()).repartition(*hot.keys))
+    return usual.unionByName((hot_step or step)(rows.where(hot.matches())))
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window function that can be computed on consecutive slices of a group and then mended.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regulars import Month, Store, schemas
 from regulars.jobs import reads, transactions
-from regulars.operators import lookups, overlap, periods, ratios, skew
+from regulars.operators import as_of, lookups, overlap, periods, ratios, skew
 from regulars.operators.components import component_roots
 from regulars.operators.keys import (
     BROADCAST_BYTES_SETTING,
@@ -212,6 +212,41 @@ def test_large_deliveries_are_merged_without_shuffling_the_table_by_id(spark, aw
     assert flushed and not is_shuffled_whole(TRANSACTIONS.main, flushed)
 
 
+def shuffle_count(rows) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", physical_plan(rows), re.MULTILINE))
+
+
+def test_count_changes_take_one_shuffle_and_are_the_same_for_a_hot_pair(configure):
+    first = Month.of("2021-09")
+    september, october = first.index, first.index + 1
+    entries = frame(
+        "buid string, piid string, month int, at timestamp_ntz, sign int",
+        *(("b", "busy", september, f"2021-09-{day}", 1) for day in range(10, 20)),
+        ("b", "known", september, "2021-09-21", 1),
+        ("b", "known", october, "2021-10-02", 1),
+        ("b", "known", october, "2021-10-03", -1),
+    )
+    known = frame(
+        "buid string, piid string, ym string, txn_cnt bigint", ("b", "known", "2021-01", 2)
+    )
+    plain = as_of.count_changes(entries, known, first, first + 1)
+    assert shuffle_count(plain) == 1 and "Generate" in physical_plan(plain)
+
+    configure(skew.HOT_ROWS_SETTING, 5)
+    for changes in (plain, as_of.count_changes(entries, known, first, first + 1)):
+        assert values(changes.withColumn("day", F.day("at")), "month", "day", *as_of.COUNTS) == [
+            (september, 10, 1, 0),
+            (september, 21, 1, 1),
+            (october, 2, 1, 1),
+            (october, 3, -1, -1),
+        ]
+
+
+@pytest.mark.usefixtures("only_filters_fit")
+def test_requests_are_answered_within_a_batch_too_large_to_broadcast(spark, awkward_dir):
+    assert_query_is_right(spark, awkward_dir, "serve_ratio_requests")
+
+
 def test_a_pair_lookup_filters_before_any_shuffle(four_years):
     transactions.upsert_feed(four_years, small_batch(new_rows=5))
     listed = reads.pair_transactions(four_years, "b", "p")
