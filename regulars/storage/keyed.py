@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regulars.operators.keys import KeyFilter, key_hash
 from regulars.operators.versions import from_version_on, latest_per_key
-from regulars.session import materialize
+from regulars.session import materialize, staged
 from regulars.storage.store import Months, Store, Table
 
 _UPSERT_NO = "upsert_no"
@@ -112,14 +112,22 @@ class KeyedTable:
             due, waiting_keys = self._months_due(store, keys, located, only_busy_months)
             merged = self._merged(store, keys, changes, due)
             entering = self._hashed(self._in_months(buffered, due))
+            store.clear(self.buffer)
+            if waiting_keys is not None:
+                self._carry_over(store, buffered, waiting_keys, located)
             store.together(
                 lambda: store.replace(self.main, merged, due),
                 lambda: self.locator and store.append(self.locator, entering),
-                lambda: store.clear(self.buffer),
             )
-            if waiting_keys is not None:
-                waiting = changes.join(waiting_keys, list(self.key), "left_semi")
-                store.append(self.buffer, waiting.withColumn(_UPSERT_NO, F.lit(_CARRIED_OVER)))
+
+    def _carry_over(
+        self, store: Store, buffered: DataFrame, waiting_keys: DataFrame, located: Months | None
+    ) -> None:
+        """Put the latest rows of the waiting keys back in the buffer, shuffling no others."""
+        with staged(waiting_keys) as waiting:
+            keys = KeyFilter(waiting, self.key)
+            latest = self._latest(keys.among(self._with_rivals(store, buffered, keys, located)))
+            store.append(self.buffer, latest.withColumn(_UPSERT_NO, F.lit(_CARRIED_OVER)))
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("key_hash", key_hash(self.key))

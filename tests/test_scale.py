@@ -247,6 +247,20 @@ def test_requests_are_answered_within_a_batch_too_large_to_broadcast(spark, awkw
     assert_query_is_right(spark, awkward_dir, "serve_ratio_requests")
 
 
+@pytest.mark.usefixtures("only_filters_fit")
+def test_a_large_buffer_is_read_and_partly_flushed_without_needless_shuffles(four_years, written):
+    transactions.upsert_feed(four_years, small_batch(new_rows=1000))
+    autumn = transactions.read_transactions(four_years, ["2021-09", "2021-10"])
+    assert not is_shuffled_whole(TRANSACTIONS.main, [autumn])
+    assert values(autumn, "ym") == ["2021-09"]
+
+    TRANSACTIONS.flush(four_years, only_busy_months=True)
+    _, carried_over = written[TRANSACTIONS.buffer]
+    assert not is_shuffled_whole(TRANSACTIONS.buffer, [carried_over])
+    assert values(four_years.read(TRANSACTIONS.buffer), "id") == [f"{'2021-10':x<128}"]
+    assert transactions.read_transactions(four_years).count() == 1048
+
+
 def test_a_pair_lookup_filters_before_any_shuffle(four_years):
     transactions.upsert_feed(four_years, small_batch(new_rows=5))
     listed = reads.pair_transactions(four_years, "b", "p")
