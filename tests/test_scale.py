@@ -261,6 +261,13 @@ def test_a_large_buffer_is_read_and_partly_flushed_without_needless_shuffles(fou
     assert transactions.read_transactions(four_years).count() == 1048
 
 
+@pytest.mark.usefixtures("only_filters_fit")
+def test_a_large_buffer_is_flushed_without_shuffling_the_table_by_id(spark, awkward_dir, written):
+    assert_query_is_right(spark, awkward_dir, "buffered_ingest_flush")
+    _, *flushed = written[TRANSACTIONS.main]
+    assert flushed and not is_shuffled_whole(TRANSACTIONS.main, flushed)
+
+
 def test_a_pair_lookup_filters_before_any_shuffle(four_years):
     transactions.upsert_feed(four_years, small_batch(new_rows=5))
     listed = reads.pair_transactions(four_years, "b", "p")
