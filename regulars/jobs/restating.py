@@ -7,6 +7,7 @@ from regulars.functions.months import LOOKBACK_MONTHS, Month
 from regulars.operators.activity import monthly_totals, purchases
 from regulars.operators.ratios import count_customers, with_ym
 from regulars.operators.restatement import changed_customer_months, changed_ratios
+from regulars.operators.skew import find_hot_keys, in_one_shuffle
 from regulars.schemas import PAIR
 from regulars.session import staged
 from regulars.storage.store import Months, Store
@@ -32,8 +33,10 @@ def set_current_month(store: Store, month: Month) -> None:
 
 def start(store: Store, txns: DataFrame) -> None:
     """Build the sets and ratios of every month from the transactions that the store holds."""
+    bought = purchases(txns)
+    totals = in_one_shuffle(bought, find_hot_keys(bought, PAIR), monthly_totals)
     with store.commit():
-        CUSTOMER_MONTHS.load(store, with_ym(monthly_totals(purchases(txns))))
+        CUSTOMER_MONTHS.load(store, with_ym(totals))
         ratios = count_customers(CUSTOMER_MONTHS.read(store), "buid", "ym")
         LIVE_RATIOS.load(store, ratios.withColumn("has_arrivals", F.lit(False)))
         store.set_note(_STARTED, True)

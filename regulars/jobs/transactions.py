@@ -62,11 +62,11 @@ def load_history(store: Store, txns: DataFrame, restate: bool = False) -> None:
     store also keeps restated sets and ratios from now on.
     """
     rows = checked_transactions(txns).withColumn("ym", ym_or_undated("tdate"))
-    steps = [lambda: TRANSACTIONS.load(store, rows)]
     with store.commit():
+        TRANSACTIONS.load(store, rows)
         if restate or restating.is_started(store):
-            steps.append(lambda: restating.start(store, rows))
-        store.together(*steps)
+            # The stored rows are sorted by pair, so they compress far better in a shuffle.
+            restating.start(store, read_transactions(store))
         store.set_note(_LOADED, True)
 
 

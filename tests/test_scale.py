@@ -268,6 +268,12 @@ def test_a_large_buffer_is_flushed_without_shuffling_the_table_by_id(spark, awkw
     assert flushed and not is_shuffled_whole(TRANSACTIONS.main, flushed)
 
 
+@pytest.mark.usefixtures("only_filters_fit")
+def test_customer_sets_start_from_one_shuffle_and_follow_a_large_batch(spark, awkward_dir, written):
+    assert_query_is_right(spark, awkward_dir, "stream_customer_sets")
+    assert shuffle_count(written[CUSTOMER_MONTHS.main][0]) == 1
+
+
 def test_a_pair_lookup_filters_before_any_shuffle(four_years):
     transactions.upsert_feed(four_years, small_batch(new_rows=5))
     listed = reads.pair_transactions(four_years, "b", "p")
