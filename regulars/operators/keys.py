@@ -21,6 +21,7 @@ BROADCAST_BYTES_SETTING = "spark.regulars.broadcastKeyBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 48
 _HASH_BYTES = 8
+_OWN_HASH = "_own_hash"
 _BLOCK_BYTES = 8 * (1 + len(membership.WORDS))
 
 # A Bloom filter this full lets about half of all other keys through, and is no longer worth it.
@@ -58,16 +59,16 @@ class KeyFilter:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.names = list(keys)
+        self.rows, self.names = rows, list(keys)
         wanted = rows.select(*keys)
         count, keys_fit = _count_and_fit(wanted)
         most_blocks = _broadcast_limit(rows.sparkSession) // (_BLOCK_BYTES + ROW_OVERHEAD_BYTES)
         self._keys = F.broadcast(wanted) if keys_fit else wanted.distinct()
         self._hashes = wanted.select(key_hash(keys).alias("key_hash"))
         self._block_cnt = min(math.ceil(count / membership.PAIRS_PER_BLOCK), most_blocks)
-        self._hashes_fit = count <= max_broadcast_hashes(rows.sparkSession)
+        self.hashes_fit = count <= max_broadcast_hashes(rows.sparkSession)
         self._blocks_fit = count <= _MOST_KEYS_PER_BLOCK * most_blocks
-        self._by_hash_first = not keys_fit and (self._hashes_fit or self._blocks_fit)
+        self._by_hash_first = not keys_fit and (self.hashes_fit or self._blocks_fit)
 
     def among(self, table: DataFrame) -> DataFrame:
         suspects = self._by_hash(table, "left_semi") if self._by_hash_first else table
@@ -81,11 +82,27 @@ class KeyFilter:
 
     def among_hashes(self, table: DataFrame) -> DataFrame:
         """The rows whose column ``key_hash`` is the hash of one of the keys."""
-        if self._hashes_fit:
+        if self.hashes_fit:
             return table.join(F.broadcast(self._hashes), "key_hash", "left_semi")
-        if self._blocks_fit:
-            table = self._by_blocks(table, F.col("key_hash"), "left_semi")
-        return table.join(self._hashes.distinct(), "key_hash", "left_semi")
+        return self._likely_hashes(table).join(self._hashes.distinct(), "key_hash", "left_semi")
+
+    def split_off_new(self, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Divide ``rows`` into those that may share their key, and those that certainly don't.
+
+        A key is shared if it occurs twice, or if its hash is in the column ``key_hash`` of
+        ``known``. All rows of a key go the same way, and nothing but hashes is shuffled.
+        """
+        hashes = self._hashes.union(self._likely_hashes(known).select("key_hash")).toDF(_OWN_HASH)
+        repeated = hashes.groupBy(_OWN_HASH).count().where("count > 1").drop("count")
+        shared = KeyFilter(materialize(repeated), [_OWN_HASH])
+        if not (shared.hashes_fit or shared._blocks_fit):
+            return self.rows, self.rows.limit(0)
+        hashed = self.rows.withColumn(_OWN_HASH, key_hash(self.names))
+        suspects, new = (shared._by_hash(hashed, how) for how in ("left_semi", "left_anti"))
+        return suspects.drop(_OWN_HASH), new.drop(_OWN_HASH)
+
+    def _likely_hashes(self, table: DataFrame) -> DataFrame:
+        return self._by_blocks(table, F.col("key_hash"), "left_semi") if self._blocks_fit else table
 
     @cached_property
     def _blocks(self) -> DataFrame:
@@ -97,7 +114,7 @@ class KeyFilter:
 
     def _by_hash(self, table: DataFrame, how: str) -> DataFrame:
         hashed = key_hash(self.names)
-        if not self._hashes_fit:
+        if not self.hashes_fit:
             return self._by_blocks(table, hashed, how)
         return table.join(F.broadcast(self._hashes), hashed == F.col("key_hash"), how)
 

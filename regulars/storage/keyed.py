@@ -106,11 +106,11 @@ class KeyedTable:
             if not self.buffered_upserts(store):
                 return
             buffered = store.read(self.buffer)
-            keys = KeyFilter(buffered, self.key)
+            keys, inserts = self._set_inserts_aside(store, buffered)
             located = self._locate(store, keys)
-            changes = self._latest(self._with_rivals(store, buffered, keys, located))
+            changes = self._latest(self._with_rivals(store, keys.rows, keys, located))
             due, waiting_keys = self._months_due(store, keys, located, only_busy_months)
-            merged = self._merged(store, keys, changes, due)
+            merged = self._merged(store, keys, changes.unionByName(inserts), due)
             entering = self._hashed(self._in_months(buffered, due))
             store.clear(self.buffer)
             if waiting_keys is not None:
@@ -120,6 +120,17 @@ class KeyedTable:
                 lambda: self.locator and store.append(self.locator, entering),
             )
 
+    def _set_inserts_aside(self, store: Store, buffered: DataFrame) -> tuple[KeyFilter, DataFrame]:
+        """The keys whose versions must be compared, and the rows that are their key's only one.
+
+        Telling them apart takes a pass over the locator, which only a large buffer is worth.
+        """
+        keys = KeyFilter(buffered, self.key)
+        if keys.hashes_fit or not self.locator:
+            return keys, buffered.limit(0)
+        contested, inserts = keys.split_off_new(store.read(self.locator))
+        return KeyFilter(contested, self.key), inserts
+
     def _carry_over(
         self, store: Store, buffered: DataFrame, waiting_keys: DataFrame, located: Months | None
     ) -> None:

@@ -30,6 +30,9 @@ from regulars.storage.files import Location
 
 _COMPACTED = "compacted-"
 
+# Most stored bytes are ids that never repeat, which Spark's default, Snappy, can hardly shorten.
+_CODEC = "zstd"
+
 Months = Collection[Month | str]
 
 
@@ -136,7 +139,7 @@ class Store:
         """Add rows in a new folder. Columns that ``rows`` lacks are null; others are left out."""
         with self.commit():
             folder = f"{table.name}/write={self._number}-{tag}{uuid.uuid4()}"
-            writer = table.arranged(table.conformed(rows)).write
+            writer = table.arranged(table.conformed(rows)).write.option("compression", _CODEC)
             writer.parquet(f"{self.root}/{folder}", partitionBy=table.month_column)
             parts = self._draft.setdefault(f"table/{table.name}", {})
             for name in (self.root / folder).names() if table.month_column else [""]:

@@ -268,6 +268,36 @@ def test_a_large_buffer_is_flushed_without_shuffling_the_table_by_id(spark, awkw
     assert flushed and not is_shuffled_whole(TRANSACTIONS.main, flushed)
 
 
+@pytest.mark.usefixtures("only_filters_fit")
+def test_the_new_ids_of_a_large_buffer_are_flushed_without_a_shuffle_by_id(four_years, written):
+    transactions.upsert_feed(four_years, small_batch(new_rows=1000))
+    TRANSACTIONS.flush(four_years)
+    (flushed,) = written[TRANSACTIONS.main]
+    assert not shuffled_scans(flushed)
+    autumn = four_years.read(TRANSACTIONS.main, ["2021-10", "2021-11", "2021-12"])
+    assert values(autumn.groupBy("ym").count()) == [("2021-11", 1), ("2021-12", 1002)]
+
+
+@pytest.mark.parametrize("limit", [20_000, 2000, 0], ids=["by hashes", "by filter", "undivided"])
+def test_the_greatest_seq_wins_when_a_large_buffer_is_flushed(store, configure, limit):
+    configure(BROADCAST_BYTES_SETTING, limit)
+    pick = random.Random(5)
+    days = ["2021-07-01", "2021-08-01", *["2021-09-01"] * 4]
+    history = [(f"t{number}", -1, pick.choice(days), "b", "p") for number in range(200)]
+    feed = [
+        (seq, days[-1], f"t{pick.randrange(2000)}", seq, pick.choice(days), "b", "p")
+        for seq in pick.sample(range(1200), 1200)
+    ]
+    transactions.load_history(store, txn_frame(*history))
+    for batch, only_busy in ((feed[:600], True), (feed[600:], False)):
+        transactions.upsert_feed(store, frame(schemas.FEED, *batch, *batch[:20]))
+        TRANSACTIONS.flush(store, only_busy)
+
+    oldest_first = history + [row[2:] for row in sorted(feed)]
+    winners = {own: (own, amt, day[:7]) for own, amt, day, _, _ in oldest_first}
+    assert values(store.read(TRANSACTIONS.main), "id", "amt", "ym") == sorted(winners.values())
+
+
 @pytest.mark.usefixtures("only_filters_fit")
 def test_customer_sets_start_from_one_shuffle_and_follow_a_large_batch(spark, awkward_dir, written):
     assert_query_is_right(spark, awkward_dir, "stream_customer_sets")

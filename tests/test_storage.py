@@ -124,6 +124,12 @@ def test_compaction_keeps_all_rows_and_rewrites_them_once(store, table):
     assert values(store.read(table)) == [AUGUST] * 4
 
 
+def test_random_ids_are_stored_in_far_fewer_bytes_than_they_have(spark, store):
+    store.append(PLAIN, spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("name")))
+    files = [Path(file.removeprefix("file://")) for file in store.read(PLAIN).inputFiles()]
+    assert sum(file.stat().st_size for file in files) < 0.7 * 32 * 20_000
+
+
 def test_superseded_folders_are_listed_but_not_removed(store):
     store.append(MONTHLY, rows(AUGUST, SEPTEMBER))
     old = store.folders(MONTHLY, ["2021-09"])
