Look up a batch's stored rows once when serving ratios

Symptom: serve_ratio_requests read 59.7 million rows to serve 3.7 million input rows.
Evidence: One batch scanned the stored transactions five times and the id locator twice: the ledger, its hot-key sample and the upsert each looked up the same ids, and one scan only listed months. The requests were filtered out of the whole batch seven times.
Fix: The stored rows of the batch's ids and its requests are staged once and shared. The history's months come from the table's folders unless rows are buffered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2418 -> 2343 s, shuffle 5.57 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 12.59 -> 8.68 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 9308 -> 8927 s, shuffle 34.62 -> 32.98 GB, spill 2.92 -> 2.84 GB, read 83.82 -> 57.53 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 2382 -> 2382 MB; with hot keys, at 1 GB of input CPU 2401 -> 2808 s, shuffle 5.31 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 12.51 -> 8.69 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -4,15 +4,17 @@ Sources have no clock or counter in common, so the store numbers their *deliveri
 two rows with one id, that of the later delivery wins, and within a delivery the source's own order.
 """
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.columns import all_present
-from regulars.functions.months import ym_or_undated
+from regulars.functions.months import Month, ym_or_undated
 from regulars.functions.times import epoch_micros
 from regulars.jobs import restating
+from regulars.operators.periods import months_in
 from regulars.operators.restatement import purchase_moves, replacements
 from regulars.operators.versions import merge_report
 from regulars.schemas import TXN_COLUMNS, checked_transactions
@@ -80,37 +82,56 @@ def read_transactions(store: Store, months: Months | None = None) -> DataFrame:
     return TRANSACTIONS.read(store, months)
 
 
-def upsert(store: Store, rows: DataFrame) -> None:
+def dated_months(store: Store) -> list[Month]:
+    """The months that have a current transaction, oldest first.
+
+    The table's folders tell them without a scan, unless buffered rows may fill or empty one.
+    """
+    with store.snapshot():
+        if TRANSACTIONS.buffered_upserts(store):
+            return months_in(read_transactions(store), "tdate")
+        names = [re.fullmatch(r"(\d+)-(\d+)", name) for name in store.months(TRANSACTIONS.main)]
+    return sorted(Month(12 * int(name[1]) + int(name[2]) - 1) for name in names if name)
+
+
+def current_rows(store: Store, arriving: DataFrame) -> DataFrame:
+    """The current transactions that have the id of an ``arriving`` row."""
+    return TRANSACTIONS.lookup(store, arriving, ["id"])
+
+
+def upsert(store: Store, rows: DataFrame, current: DataFrame | None = None) -> None:
     """Apply rows made by ``with_arrival``. Applying them again changes nothing.
 
-    If the store keeps restated sets and ratios, they follow in the same commit.
+    If the store keeps restated sets and ratios, they follow in the same commit. That takes the
+    ``current_rows`` of the ids, which a caller that has them already can pass as ``current``.
     """
     with store.commit():
         if not restating.is_started(store):
             TRANSACTIONS.upsert(store, rows)
             return
-        moves = purchase_moves(replacements(TRANSACTIONS.lookup(store, rows, ["id"]), rows))
+        current = current_rows(store, rows) if current is None else current
+        moves = purchase_moves(replacements(current, rows))
         store.together(
             lambda: TRANSACTIONS.upsert(store, rows),
             lambda: restating.apply_moves(store, moves),
         )
 
 
-def upsert_feed(store: Store, feed: DataFrame) -> None:
-    """Apply new feed rows: per id the greatest ``seq`` wins, and rows without id are set aside."""
+def upsert_feed(store: Store, feed: DataFrame, current: DataFrame | None = None) -> None:
+    """``upsert`` feed rows: per id the greatest ``seq`` wins, and rows without id are set aside."""
     with store.commit():
         rows = with_arrival(feed.where(all_present("id")), open_delivery(store, FEED), F.col("seq"))
         store.together(
-            lambda: upsert(store, rows),
+            lambda: upsert(store, rows, current),
             lambda: store.append(ROWS_WITHOUT_ID, feed.where(F.isnull("id"))),
         )
 
 
-def rivals_of_feed(store: Store, feed: DataFrame) -> DataFrame:
-    """The current rows of the feed's ids, each with the ``seq`` that a feed row has to beat."""
+def rivals_of_feed(store: Store, current: DataFrame) -> DataFrame:
+    """The ``current_rows`` of a feed's ids, each with the ``seq`` that a feed row has to beat."""
     is_same_delivery = F.col("arrival.delivery") == open_delivery(store, FEED).number
     seq = F.when(is_same_delivery, F.col("arrival.seq")).otherwise(_BEFORE_ANY_SEQ)
-    return TRANSACTIONS.lookup(store, feed, ["id"]).select(*TXN_COLUMNS, seq.alias("seq"))
+    return current.select(*TXN_COLUMNS, seq.alias("seq"))
 
 
 def merge_backlog(store: Store, feed: DataFrame) -> None:

@@ -135,6 +135,10 @@ class Store:
         wanted = parts if months is None else parts.keys() & _month_names(table, months)
         return [f"{self.root}/{folder}" for part in sorted(wanted) for folder in parts[part]]
 
+    def months(self, table: Table) -> list[str]:
+        """The months in which a table that is stored by month has rows."""
+        return sorted(_month_names(table, self._parts(table)))
+
     def append(self, table: Table, rows: DataFrame, tag: str = "") -> None:
         """Add rows in a new folder. Columns that ``rows`` lacks are null; others are left out."""
         with self.commit():

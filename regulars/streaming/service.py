@@ -52,14 +52,18 @@ def serve_ratios(events: DataFrame, store: Store, run: Run) -> None:
         opened = restating.current_month(store) or months[0]
         reached = max(opened, months[-1])
         feed = batch.where(F.isnull("request_id")).select("seq", "received_at", *TXN_COLUMNS)
-        with staged(as_of.ledger(transactions.rivals_of_feed(store, feed), feed)) as entries:
+        with (
+            staged(_requests(batch, opened)) as asked,
+            staged(transactions.current_rows(store, feed)) as current,
+            staged(as_of.ledger(transactions.rivals_of_feed(store, current), feed)) as entries,
+        ):
             known = CUSTOMER_MONTHS.lookup(
                 store, entries, PAIR, opened.lookback_start.through(reached)
             )
             with staged(as_of.count_changes(entries, known, opened, reached)) as changes:
                 _save_finished_months(store, entries, changes, opened, reached)
-                store.append(RATIO_ANSWERS, _answers(store, batch, changes, opened, reached))
-        transactions.upsert_feed(store, feed)
+                store.append(RATIO_ANSWERS, _answers(store, asked, changes, opened, reached))
+            transactions.upsert_feed(store, feed, current)
         restating.set_current_month(store, reached)
 
     apply_batches(events, store, run, apply, [*UPSERTED_TABLES, ROWS_WITHOUT_ID, RATIO_ANSWERS])
@@ -71,21 +75,23 @@ def _save_finished_months(
     """The first batch also saves the months of the history."""
     finished = set(opened.through(reached - 1))
     if restating.current_month(store) is None:
-        dated = months_in(transactions.read_transactions(store), "tdate")
-        finished |= {month for month in dated if month < opened}
+        finished |= {month for month in transactions.dated_months(store) if month < opened}
     if months := sorted(finished - set(closing.closed_months(store))):
         txns = transactions.read_transactions(store, months)
         counted = as_of.with_opening_counts(changes, LIVE_RATIOS.read(store, months))
         closing.save_ratios(store, as_of.counts_at_month_end(txns, entries, counted), months)
 
 
-def _answers(
-    store: Store, batch: DataFrame, changes: DataFrame, opened: Month, reached: Month
-) -> DataFrame:
+def _requests(batch: DataFrame, opened: Month) -> DataFrame:
     month = F.greatest(month_index("received_at"), F.lit(opened.index)).alias("month")
-    asked = batch.where(all_present("request_id")).select(
+    return batch.where(all_present("request_id")).select(
         "request_id", "buid", month, F.col("received_at").alias("at")
     )
+
+
+def _answers(
+    store: Store, asked: DataFrame, changes: DataFrame, opened: Month, reached: Month
+) -> DataFrame:
     points = LIVE_RATIOS.lookup(store, asked, ["buid"], opened.through(reached))
     counted = as_of.counts_when_asked(asked, as_of.with_opening_counts(changes, points))
 
