@@ -117,13 +117,21 @@ def upsert(store: Store, rows: DataFrame, current: DataFrame | None = None) -> N
         )
 
 
-def upsert_feed(store: Store, feed: DataFrame, current: DataFrame | None = None) -> None:
-    """``upsert`` feed rows: per id the greatest ``seq`` wins, and rows without id are set aside."""
+def upsert_feed(
+    store: Store, feed: DataFrame, current: DataFrame | None = None, may_overlap: bool = False
+) -> None:
+    """``upsert`` feed rows: per id the greatest ``seq`` wins, and rows without id are set aside.
+
+    If the rows ``may_overlap`` earlier ones, none is set aside a second time.
+    """
     with store.commit():
         rows = with_arrival(feed.where(all_present("id")), open_delivery(store, FEED), F.col("seq"))
+        without_id = feed.where(F.isnull("id"))
+        if may_overlap:
+            without_id = without_id.subtract(store.read(ROWS_WITHOUT_ID).select(feed.columns))
         store.together(
             lambda: upsert(store, rows, current),
-            lambda: store.append(ROWS_WITHOUT_ID, feed.where(F.isnull("id"))),
+            lambda: store.append(ROWS_WITHOUT_ID, without_id),
         )
 
 
@@ -137,10 +145,7 @@ def rivals_of_feed(store: Store, current: DataFrame) -> DataFrame:
 def merge_backlog(store: Store, feed: DataFrame) -> None:
     """Merge feed rows into the main table. They may overlap earlier ones, or be merged twice."""
     with store.commit():
-        unseen = feed.where(F.isnull("id")).subtract(
-            store.read(ROWS_WITHOUT_ID).select(feed.columns)
-        )
-        upsert_feed(store, feed.where(all_present("id")).union(unseen))
+        upsert_feed(store, feed, may_overlap=True)
         TRANSACTIONS.flush(store)
 
 

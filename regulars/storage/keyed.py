@@ -5,6 +5,7 @@ rewrite the table for each batch. An upsert therefore only lands its rows in a b
 buffer and main table as one, and a flush now and then rewrites the months that the buffer touches.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -107,9 +108,13 @@ class KeyedTable:
                 return
             buffered = store.read(self.buffer)
             keys, inserts = self._set_inserts_aside(store, buffered)
-            located = self._locate(store, keys)
+            arrivals = self._rows_by_month(buffered)
+            # A full flush rewrites every month that gets a row, whichever keys that month holds.
+            due_anyway = set() if only_busy_months else set(arrivals)
+            located = self._locate(store, keys, due_anyway)
             changes = self._latest(self._with_rivals(store, keys.rows, keys, located))
-            due, waiting_keys = self._months_due(store, keys, located, only_busy_months)
+            in_doubt = set(located or ()) - due_anyway
+            due, waiting_keys = self._months_due(store, keys, arrivals, in_doubt, only_busy_months)
             merged = self._merged(store, keys, changes.unionByName(inserts), due)
             entering = self._hashed(self._in_months(buffered, due))
             store.clear(self.buffer)
@@ -143,24 +148,38 @@ class KeyedTable:
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("key_hash", key_hash(self.key))
 
-    def _locate(self, store: Store, keys: KeyFilter) -> list[str] | None:
-        """The months that may hold the keys, or None for all."""
+    def _locate(self, store: Store, keys: KeyFilter, read_anyway: Months = ()) -> list[str] | None:
+        """The months that may hold the keys, or None for all.
+
+        The locator isn't read if it is larger than the months that it could spare the caller.
+        """
         if not (self.locator and keys.names == list(self.key) and store.folders(self.main)):
             return None
+        others = set(store.months(self.main)).difference(read_anyway)
+        if read_anyway and store.size(self.main, others) < store.size(self.locator):
+            return store.months(self.main)
         found = keys.among_hashes(store.read(self.locator))
         return [month for (month,) in found.drop("key_hash").distinct().collect()]
 
+    def _rows_by_month(self, rows: DataFrame) -> Counter:
+        month = self.main.month_column
+        return Counter(dict(rows.groupBy(month).count().collect()) if month else {})
+
     def _months_due(
-        self, store: Store, keys: KeyFilter, located: Months | None, only_busy: bool
+        self, store: Store, keys: KeyFilter, arrivals: Counter, in_doubt: Months, only_busy: bool
     ) -> tuple[list[str] | None, DataFrame | None]:
-        """The months to rewrite, and the keys that enter or leave any other month."""
+        """The months to rewrite, and the keys that enter or leave any other month.
+
+        ``arrivals`` counts the buffered rows by month. The rows that they replace are sought only
+        in the months ``in_doubt``.
+        """
         if not (month := self.main.month_column):
             return None, None
-        touched = store.read(self.buffer)
-        if located:
-            replaced = keys.among(store.read(self.main, located))
+        touched, counts = store.read(self.buffer), arrivals
+        if in_doubt:
+            replaced = keys.among(store.read(self.main, in_doubt))
             touched = touched.unionByName(replaced, allowMissingColumns=True)
-        counts = dict(touched.groupBy(month).count().collect())
+            counts = arrivals + self._rows_by_month(replaced)
         enough = mean(counts.values()) if only_busy and counts else 0
         due = sorted(name for name, count in counts.items() if count >= enough)
         waiting = touched.where(~F.col(month).isin(due)).select(*self.key).distinct()

@@ -139,6 +139,10 @@ class Store:
         """The months in which a table that is stored by month has rows."""
         return sorted(_month_names(table, self._parts(table)))
 
+    def size(self, table: Table, months: Months | None = None) -> int:
+        """Bytes in the current files of the table, or of some months of it."""
+        return sum(Location(self.spark, folder).size() for folder in self.folders(table, months))
+
     def append(self, table: Table, rows: DataFrame, tag: str = "") -> None:
         """Add rows in a new folder. Columns that ``rows`` lacks are null; others are left out."""
         with self.commit():

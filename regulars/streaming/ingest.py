@@ -85,10 +85,9 @@ def ingest_messages(messages: DataFrame, store: Store, run: Run) -> None:
                 part=F.col("msg_partition"),
                 seq=F.col("msg_offset"),
             )
-            store.together(
-                lambda: transactions.upsert(store, rows),
-                lambda: quarantine(rejected(parsed)),
-            )
+            # In turn, since two writes that start together both decode the batch to fill the cache.
+            transactions.upsert(store, rows)
+            quarantine(rejected(parsed))
 
     apply_batches(messages, store, run, apply, [*UPSERTED_TABLES, QUARANTINED_MESSAGES])
 

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from regulars import schemas
+from regulars import Store, schemas
 from regulars.jobs import restating, transactions
 from regulars.sources.parquet import stream_parquet
 from regulars.storage.tables import ROWS_WITHOUT_ID, TRANSACTIONS
 from regulars.streaming import service
 from regulars.streaming.runner import Run
+from tests.comparison import physical_plan
 from tests.rows import frame, txn_frame, values
 
 HISTORY = [
@@ -108,3 +109,45 @@ def test_months_are_listed_without_a_scan_unless_rows_are_buffered(store, passes
 
     transactions.upsert_feed(store, frame(schemas.FEED, *FEED))
     assert [*map(str, transactions.dated_months(store))] == ["2021-08", "2021-09", "12021-03"]
+
+
+def test_a_backlog_that_reaches_every_month_reads_the_table_only_to_rewrite_it(store, passes):
+    transactions.load_history(store, txn_frame(*HISTORY[3:]))
+    transactions.merge_backlog(store, frame(schemas.FEED, *FEED))
+    assert (passes[TRANSACTIONS.locator.name], passes[TRANSACTIONS.main.name]) == (0, 1)
+
+
+@pytest.mark.parametrize("bulk", [0, 5000], ids=["small locator", "large locator"])
+def test_a_backlog_rewrites_a_month_that_only_loses_a_row_and_no_unrelated_one(store, passes, bulk):
+    august = [(f"t{number}", 0, "2021-08-01", "other", "p") for number in range(bulk)]
+    transactions.load_history(store, txn_frame(*HISTORY, HISTORY[2], *august))
+    unrelated = store.folders(TRANSACTIONS.main, ["2021-05", "2021-06"])
+    transactions.merge_backlog(store, frame(schemas.FEED, *FEED, *FEED))
+    assert passes[TRANSACTIONS.locator.name] == (0 if bulk else 1)
+
+    transactions.merge_backlog(store, frame(schemas.FEED))
+    assert store.folders(TRANSACTIONS.main, ["2021-05", "2021-06", "2021-07"]) == unrelated
+    assert values(store.read(TRANSACTIONS.main), "id", "amt", "ym") == [
+        ("", None, "none"),
+        ("kept", 1, "2021-05"),
+        ("moved", 3, "2021-09"),
+        ("new", 2, "2021-09"),
+        ("no card", 1, "2021-06"),
+        ("resent", 1, "2021-08"),
+        *sorted((row[0], 0, "2021-08") for row in august),
+    ]
+    assert values(store.read(ROWS_WITHOUT_ID), "seq") == [2]
+
+
+def test_each_write_of_a_backlog_scans_it_once(spark, store, tmp_path, monkeypatch):
+    append, written = Store.append, {}
+
+    def recording_append(store, table, rows):
+        written[table] = rows
+        append(store, table, rows)
+
+    monkeypatch.setattr(Store, "append", recording_append)
+    frame(schemas.FEED, *FEED).write.parquet(str(tmp_path / "backlog"))
+    transactions.merge_backlog(store, spark.read.parquet(str(tmp_path / "backlog")))
+    for table in (TRANSACTIONS.buffer, ROWS_WITHOUT_ID):
+        assert physical_plan(written[table]).count(") Scan parquet") == 1
