@@ -14,6 +14,7 @@ from regulars.functions.columns import all_present
 from regulars.functions.months import Month, ym_or_undated
 from regulars.functions.times import epoch_micros
 from regulars.jobs import restating
+from regulars.operators.keys import KeyFilter
 from regulars.operators.periods import months_in
 from regulars.operators.restatement import purchase_moves, replacements
 from regulars.operators.versions import merge_report
@@ -142,16 +143,21 @@ def rivals_of_feed(store: Store, current: DataFrame) -> DataFrame:
     return current.select(*TXN_COLUMNS, seq.alias("seq"))
 
 
-def merge_backlog(store: Store, feed: DataFrame) -> None:
-    """Merge feed rows into the main table. They may overlap earlier ones, or be merged twice."""
+def merge_backlog(store: Store, feed: DataFrame) -> list[str]:
+    """Merge feed rows into the main table. They may overlap earlier ones, or be merged twice.
+
+    Returns the rewritten months, which include all that held or now hold one of the feed's ids.
+    """
     with store.commit():
         upsert_feed(store, feed, may_overlap=True)
-        TRANSACTIONS.flush(store)
+        return TRANSACTIONS.flush(store)
 
 
 def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
     """``merge_backlog``, and a report of what that did to each of its ids in the table."""
     with store.commit():
-        before = TRANSACTIONS.lookup(store, feed, ["id"])
-        merge_backlog(store, feed)
-        return merge_report(before, TRANSACTIONS.lookup(store, feed, ["id"]), feed)
+        earlier, ids = store.frozen(), KeyFilter(feed, ["id"])
+        rewritten = merge_backlog(store, feed)
+        before = TRANSACTIONS.lookup(earlier, ids, months=rewritten)
+        after = TRANSACTIONS.lookup(store, ids, months=rewritten)
+        return merge_report(before, after, feed)

@@ -89,23 +89,32 @@ class KeyedTable:
         return self._surviving(self._latest(rivals)).where(wanted)
 
     def lookup(
-        self, store: Store, wanted: DataFrame, on: Sequence[str], months: Months | None = None
+        self,
+        store: Store,
+        wanted: DataFrame | KeyFilter,
+        on: Sequence[str] | None = None,
+        months: Months | None = None,
     ) -> DataFrame:
-        """The current rows that match ``wanted`` on key columns, read only where they can lie."""
-        keys = KeyFilter(wanted, on)
+        """The current rows that match ``wanted`` on key columns, read only where they can lie.
+
+        Several lookups of the same keys can share a ``KeyFilter``, which measures them only once.
+        """
+        keys = wanted if isinstance(wanted, KeyFilter) else KeyFilter(wanted, on or self.key)
         with store.snapshot():
             located = self._locate(store, keys) if months is None else months
             return self._in_months(self._current(store, located, keys.among), months)
 
-    def flush(self, store: Store, only_busy_months: bool = False) -> None:
+    def flush(self, store: Store, only_busy_months: bool = False) -> list[str] | None:
         """Move the buffer into the main table, rewriting only the months that change.
 
+        Returns those months, or None for all.
+
         A few corrections aren't worth rewriting an old month for. With ``only_busy_months``, the
         changes to months that have fewer than average stay in the buffer until they add up.
         """
         with store.commit():
             if not self.buffered_upserts(store):
-                return
+                return []
             buffered = store.read(self.buffer)
             keys, inserts = self._set_inserts_aside(store, buffered)
             arrivals = self._rows_by_month(buffered)
@@ -124,6 +133,7 @@ class KeyedTable:
                 lambda: store.replace(self.main, merged, due),
                 lambda: self.locator and store.append(self.locator, entering),
             )
+        return due
 
     def _set_inserts_aside(self, store: Store, buffered: DataFrame) -> tuple[KeyFilter, DataFrame]:
         """The keys whose versions must be compared, and the rows that are their key's only one.

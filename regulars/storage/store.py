@@ -118,6 +118,12 @@ class Store:
         """A block whose reads all see the same commit."""
         return self.commit()
 
+    def frozen(self) -> "Store":
+        """A view, for reading only, that keeps showing the tables as they are now."""
+        view = copy.copy(self)
+        view._draft = copy.deepcopy(self._state())
+        return view
+
     def together(self, *steps: Callable[[], object]) -> None:
         """Run steps that write different tables at the same time, as part of one commit."""
         targets = [inheritable_thread_target(self.spark)(step) for step in steps]

@@ -151,3 +151,34 @@ def test_each_write_of_a_backlog_scans_it_once(spark, store, tmp_path, monkeypat
     transactions.merge_backlog(store, spark.read.parquet(str(tmp_path / "backlog")))
     for table in (TRANSACTIONS.buffer, ROWS_WITHOUT_ID):
         assert physical_plan(written[table]).count(") Scan parquet") == 1
+
+
+def test_the_report_of_a_merge_needs_no_search_of_its_own(store, passes):
+    transactions.load_history(store, txn_frame(*HISTORY))
+    report = transactions.merge_feed(store, frame(schemas.FEED, *FEED))
+    assert passes[TRANSACTIONS.locator.name] == 1
+    assert not re.search("ym=2021-0[56]", " ".join(report.inputFiles()))
+
+
+def test_the_report_of_a_merge_with_null_empty_and_repeated_ids(store):
+    transactions.load_history(store, txn_frame(*HISTORY))
+    assert values(transactions.merge_feed(store, frame(schemas.FEED))) == []
+    assert values(transactions.merge_feed(store, frame(schemas.FEED, *FEED))) == [
+        ("", 6, 1, "updated", None, None),
+        ("moved", 4, 2, "updated", "2021-07", "2021-09"),
+        ("new", 1, 2, "inserted", None, "2021-09"),
+        ("resent", 5, 1, "unchanged", "2021-08", "2021-08"),
+    ]
+
+
+def test_the_report_of_a_merge_starts_from_rows_that_were_still_buffered(store):
+    transactions.load_history(store, txn_frame(*HISTORY))
+    buffered = [
+        (0, "2021-09-20", "moved", 9, "2020-01-01", "b", "q"),
+        (9, "2021-09-20", "resent", 9, "2020-02-01", "b", "p"),
+    ]
+    transactions.upsert_feed(store, frame(schemas.FEED, *buffered))
+    assert values(transactions.merge_feed(store, frame(schemas.FEED, *FEED[3:6]))) == [
+        ("moved", 4, 2, "updated", "2020-01", "2021-09"),
+        ("resent", 5, 1, "unchanged", "2020-02", "2020-02"),
+    ]
